@@ -1,0 +1,64 @@
+"""The numbered JSON files that say which Parquet folders make up each version of a table."""
+
+import json
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
+
+from shoplake.storage import Storage
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first. Nothing was published, and the job can be run again."""
+
+
+@dataclass
+class Manifest:
+    """One version of a table. It grows with the number of days and writes, not with rows or files."""
+
+    version: int = 0
+    by_day: str | None = None
+    keys: list[str] = field(default_factory=list)
+    schemas: dict[str, dict] = field(default_factory=dict)
+    """The Spark schema of each part."""
+    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    """For each part and day, its folders below the table's path."""
+    marks: dict[str, int] = field(default_factory=dict)
+    """How far the writer has come, for example the last batch of a stream."""
+
+    def folders_of(self, part: str, days: Collection[str] | None = None) -> list[str]:
+        by_day = self.folders[part]
+        return [folder for day in by_day if days is None or day in days for folder in by_day[day]]
+
+    def drop(self, part: str) -> None:
+        self.schemas.pop(part, None)
+        self.folders.pop(part, None)
+
+
+class ManifestLog:
+    def __init__(self, storage: Storage, folder: str):
+        self._storage = storage
+        self._folder = folder
+        self._known = 0
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:010d}.json"
+
+    def newest_version(self) -> int:
+        """Versions have no gaps, so a few probes with growing steps find the end without listing the folder."""
+        step = 1
+        while step:
+            if self._storage.exists(self._path(self._known + step)):
+                self._known += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known
+
+    def read(self, version: int) -> Manifest:
+        return Manifest(**json.loads(self._storage.read_text(self._path(version))))
+
+    def publish(self, manifest: Manifest) -> None:
+        try:
+            self._storage.publish_text(self._path(manifest.version), json.dumps(asdict(manifest)))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"Version {manifest.version} already exists in {self._folder}.") from error
