@@ -12,6 +12,9 @@ ORDER_STATUSES = ("pending", "completed", "cancelled")
 ENGAGED_STATUSES = ("active", "premium")
 CHURNED_STATUSES = ("inactive", "suspended")
 
+# The user columns whose history the business cares about.
+TRACKED_USER_COLUMNS = ("address", "status")
+
 # The fields of a click event, all text. In JSON files ``event_timestamp`` is called ``timestamp``.
 EVENT_FIELDS = (
     "event_id",

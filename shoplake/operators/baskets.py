@@ -6,11 +6,12 @@ proposes can be frequent only if each of its items lies in enough large baskets;
 All counts are exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.joblog import measure
 from shoplake.operators.joins import lookup, union_all
+from shoplake.operators.ranking import top_per_key
 from shoplake.scratch import materialize
 
 SMALL_BASKET = 100
@@ -54,6 +55,27 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int, small_baske
     return union_all(levels).withColumn("baskets", F.lit(baskets["all"]))
 
 
+def companions(members: DataFrame, size: int, min_count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+    """For each ``item`` the ``size`` others that share the most baskets with it, at least ``min_count``.
+
+    Returns ``item``, ``other``, ``rank``, ``count``, ``confidence`` and ``lift``. Ties go to the lesser ``other``.
+    """
+
+    def direction(own: int, other: int) -> Column:
+        return F.struct(F.col("items")[own].alias("own"), F.col("items")[other].alias("partner"))
+
+    pairs = frequent_sets(members, min_count, 2, small_basket).select("*", F.inline(F.array(direction(0, 1), direction(1, 0))))
+    confidence = F.col("count") / F.col("own.count")
+    return top_per_key(pairs, ["own.id"], [F.desc("count"), "partner.id"], size, "rank").select(
+        F.col("own.id").alias("item"),
+        F.col("partner.id").alias("other"),
+        "rank",
+        "count",
+        confidence.alias("confidence"),
+        (confidence / (F.col("partner.count") / F.col("baskets"))).alias("lift"),
+    )
+
+
 def _set_large_aside(members: DataFrame, large: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """The members to search, of which those of large baskets only propose sets, and all members of large baskets."""
     marked = materialize(lookup(members, large, "basket").select("basket", "item_1", F.isnull("is_large").alias("counts")))

@@ -42,6 +42,11 @@ def lines_of(orders: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(items, orders, "order_id", "inner")
 
 
+def baskets_of(lines: DataFrame) -> DataFrame:
+    """Order lines as the ``basket`` and ``item`` rows that :mod:`shoplake.operators.baskets` takes."""
+    return lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).dropna()
+
+
 def status_summary(fact: DataFrame) -> DataFrame:
     """Orders and their mean value per status, numbered by size. The window sees one row per status."""
     by_size = Window.orderBy(F.desc("count"), F.asc_nulls_last("order_status"))

@@ -7,8 +7,8 @@ from shoplake.layouts import EVENT_FIELDS
 from shoplake.operators.events import CLEAN_COLUMNS, first_arrivals, identified, with_event_time
 from shoplake.operators.merging import unseen
 from shoplake.operators.ranking import first_per_key
-from shoplake.scratch import materialize
-from shoplake.sinks.table import Table, scratch_path
+from shoplake.scratch import materialize, scratch_path
+from shoplake.sinks.table import Table
 from shoplake.sources.event_files import parse_events, read_contents, split_records
 from shoplake.sources.raw_zone import RawZone
 

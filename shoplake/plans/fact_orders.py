@@ -15,10 +15,10 @@ from shoplake.operators.feed import is_load, live_rows, net_changes
 from shoplake.operators.merging import DELETED, apply_changes, matching
 from shoplake.operators.orders import USER_DETAILS, latest_dated, status_summary, with_user
 from shoplake.plans.user_dimension import build_dimension
-from shoplake.scratch import materialize
+from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks import ledger
-from shoplake.sinks.table import Commit, Table, scratch_path
-from shoplake.sources.change_files import read_feed
+from shoplake.sinks.table import Commit, Table
+from shoplake.sources.change_files import feed_paths, read_feed
 from shoplake.sources.raw_zone import RawZone
 
 BUYERS = "buyers"
@@ -50,6 +50,14 @@ def rebuild_fact_orders(feed: DataFrame, dimension: Table, table: Table) -> Figu
     )
 
 
+def run_orders_merge(spark: SparkSession, raw_folder: str, table_path: str, run: int) -> None:
+    """Merge the new CSV files of orders and users in a raw zone; see :func:`merge_fact_orders`."""
+    table = fact_table(spark, table_path)
+    applied = ledger.applied_files(table)
+    feeds = (read_feed(spark, layout, *feed_paths(raw_folder, layout), applied=applied) for layout in (ORDERS, USERS))
+    merge_fact_orders(*feeds, table, run)
+
+
 def merge_fact_orders(order_feed: DataFrame, user_feed: DataFrame, table: Table, run: int) -> None:
     """Merge the rows of both feeds that the table has not seen; the orders they reach get ``last_run`` = ``run``.
 
@@ -80,6 +88,11 @@ def fact_rows(raw: RawZone) -> DataFrame:
     return with_user(latest_dated(raw.feed(ORDERS)), users)
 
 
+def latest_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The version of each order that a rebuild puts into the fact table, before its buyer is joined."""
+    return latest_dated(RawZone(spark, raw_dir).feed(ORDERS))
+
+
 def fact_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The fact table, rebuilt after the user dimension has been written."""
     raw = RawZone(spark, raw_dir)

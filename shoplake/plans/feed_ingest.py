@@ -8,7 +8,8 @@ from shoplake.layouts import ORDERS, USERS, FeedLayout
 from shoplake.operators.feed import typed
 from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import cumulate
-from shoplake.sinks.table import Table, scratch_path
+from shoplake.scratch import scratch_path
+from shoplake.sinks.table import Table
 from shoplake.sources.change_files import CHANGE_FILES, LOAD_FILES, ParsedFiles, files_of, parse_files, read_files
 from shoplake.sources.raw_zone import RawZone
 

@@ -1,4 +1,4 @@
-"""The whole run: users, sessions and orders in this order, then the views and the quality rules.
+"""The whole run: users, sessions and orders in this order, then the quality rules and the views.
 
 A run is named by its ``run_time``. Each job's outcome goes into the table ``run_log``; the first failure is logged
 there and raised. Starting the same run again resumes at the job that failed.
@@ -23,7 +23,7 @@ from shoplake.plans.views import churn_view, funnel_view, revenue_view
 from shoplake.scratch import scratch_folder
 from shoplake.sinks.catalog import Catalog
 from shoplake.sinks.table import Table
-from shoplake.sources.change_files import CHANGE_FILES, LOAD_FILES
+from shoplake.sources.change_files import feed_paths
 from shoplake.sources.raw_zone import RawZone
 
 # The row counts that show how the data moves through each job.
@@ -65,16 +65,12 @@ class NightlyRun:
 
     def from_files(self, folder: str, *, joined: bool = False) -> DataFrame:
         """Run on the CSV and JSON files in ``cdc/users``, ``cdc/orders`` and ``clickstream`` below a folder."""
-        spark = self.spark
-
-        def files(name: str) -> tuple[str, str]:
-            return f"{folder}/cdc/{name}/{LOAD_FILES}", f"{folder}/cdc/{name}/{CHANGE_FILES}"
-
+        spark, user_files, order_files = self.spark, feed_paths(folder, USERS), feed_paths(folder, ORDERS)
         return self._run(
             {
-                "users": lambda: run_users_job(spark, *files("users"), self.users.path, self.run_time),
+                "users": lambda: run_users_job(spark, *user_files, self.users.path, self.run_time),
                 "sessions": lambda: run_sessions_job(spark, f"{folder}/clickstream", self.sessions.path, joined=joined),
-                "orders": lambda: run_orders_job(spark, *files("orders"), self.users.path, self.fact.path),
+                "orders": lambda: run_orders_job(spark, *order_files, self.users.path, self.fact.path),
             }
         )
 

@@ -13,8 +13,8 @@ from shoplake.operators.feed import effective, position, typed
 from shoplake.operators.merging import DELETED, matching
 from shoplake.operators.orders import is_cancelled
 from shoplake.operators.ranking import top
-from shoplake.scratch import materialize
-from shoplake.sinks.table import Table, scratch_path
+from shoplake.scratch import materialize, scratch_path
+from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.defaults import RUN_TIME
+from shoplake.functions.measures import money, or_zero
 from shoplake.joblog import log
 from shoplake.layouts import ORDERS
-from shoplake.operators.orders import USER_DETAILS
+from shoplake.operators.orders import USER_DETAILS, is_completed
 from shoplake.operators.quality import Rule, evaluate, profile
 from shoplake.plans.fact_orders import fact_rows
-from shoplake.scratch import materialize
-from shoplake.sinks.table import Table, scratch_path
+from shoplake.scratch import materialize, scratch_path
+from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
 ALERTS = "alerts"
@@ -54,6 +55,34 @@ def check_quality(
     return results.read().filter(of_this_run).drop("run_time")
 
 
+def drift(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """The orders for which a fact table disagrees with the live ``orders``, and what that adds to reported revenue.
+
+    A rebuild keeps deleted orders, repeats those of a doubled user, and prefers the latest date to the latest change.
+    ``finding`` is the first that applies of ``missing``, ``not_live``, ``other_version`` and ``repeated``.
+    """
+    version, revenue = F.struct(*ORDERS.attributes), F.when(is_completed(), F.col("total_amount"))
+    booked = fact.groupBy("order_id").agg(
+        F.count("*").alias("rows"), F.max(version).alias("booked"), F.sum(revenue).alias("booked_revenue")
+    )
+    finding = (
+        F.when(F.col("booked").isNull(), "missing")
+        .when(F.col("live").isNull(), "not_live")
+        .when(F.col("booked") != F.col("live"), "other_version")
+        .when(F.col("rows") > 1, "repeated")
+    )
+    return (
+        booked.join(orders.select("order_id", version.alias("live"), revenue.alias("revenue")), "order_id", "full_outer")
+        .select(
+            "order_id",
+            finding.alias("finding"),
+            or_zero("rows").alias("fact_rows"),
+            money(or_zero("booked_revenue") - or_zero("revenue")).alias("excess_revenue"),
+        )
+        .filter(F.col("finding").isNotNull())
+    )
+
+
 def fact_orders_quality(spark: SparkSession, raw_dir: str, rules: Sequence[Rule] = FACT_RULES) -> DataFrame:
     """The outcome of each rule on the fact table, whether it passes or not."""
     fact = materialize(fact_rows(RawZone(spark, raw_dir)))
@@ -63,3 +92,9 @@ def fact_orders_quality(spark: SparkSession, raw_dir: str, rules: Sequence[Rule]
 def fact_orders_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """A profile of every column of the fact table, as a basis for choosing rules and thresholds."""
     return profile(materialize(fact_rows(RawZone(spark, raw_dir))))
+
+
+def fact_orders_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Where the rebuilt fact table departs from the shop's own orders table."""
+    raw = RawZone(spark, raw_dir)
+    return drift(fact_rows(raw), raw.live(ORDERS))

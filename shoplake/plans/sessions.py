@@ -12,8 +12,8 @@ from shoplake.functions.measures import or_zero
 from shoplake.joblog import Figures, measure, report
 from shoplake.operators.events import SESSION_COUNTS, SESSION_INPUT, SESSION_KEY, count_sessions, first_arrivals
 from shoplake.operators.merging import unseen
-from shoplake.scratch import materialize
-from shoplake.sinks.table import Table, scratch_path
+from shoplake.scratch import materialize, scratch_path
+from shoplake.sinks.table import Table
 from shoplake.sources.event_files import read_events
 from shoplake.sources.raw_zone import RawZone
 

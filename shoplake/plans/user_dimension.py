@@ -6,15 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.defaults import MONTH_ENDS, RUN_TIME
+from shoplake.defaults import LAST_CLOSE, MONTH_ENDS, RUN_TIME
 from shoplake.functions.measures import or_zero
 from shoplake.joblog import Figures, measure, preview, report
-from shoplake.layouts import USERS
+from shoplake.layouts import TRACKED_USER_COLUMNS, USERS
 from shoplake.operators import scd2
-from shoplake.operators.feed import arrived_before, is_load
+from shoplake.operators.feed import FEED_ORDER, arrived_before, is_load
 from shoplake.operators.merging import matching
+from shoplake.scratch import scratch_path
 from shoplake.sinks import ledger
-from shoplake.sinks.table import Commit, Table, scratch_path
+from shoplake.sinks.table import Commit, Table
 from shoplake.sources.change_files import read_feed
 from shoplake.sources.raw_zone import RawZone
 
@@ -106,6 +107,13 @@ def users_scd2_job(spark: SparkSession, raw_dir: str, run_time: datetime = RUN_T
     return build_dimension(RawZone(spark, raw_dir), run_time).read()
 
 
+def users_scd2_job_tracked(
+    spark: SparkSession, raw_dir: str, tracked: Sequence[str] = TRACKED_USER_COLUMNS
+) -> DataFrame:
+    """Like :func:`users_scd2_job`, but an update that leaves the ``tracked`` columns as they are makes no version."""
+    return build_dimension(RawZone(spark, raw_dir), tracked=tracked).read()
+
+
 def users_scd2_incremental(
     spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -123,6 +131,25 @@ def users_scd2_incremental(
     return table.read()
 
 
+def users_scd2_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current and closed versions in the written dimension. More current versions than users means doubled users."""
+    versions = users_scd2_job(spark, raw_dir).groupBy("is_current")
+    return versions.agg(F.count("*").alias("version_count"), F.count_distinct("user_id").alias("user_count"))
+
+
+def current_users_sample(spark: SparkSession, raw_dir: str, size: int = 5) -> DataFrame:
+    """The current versions that the users job shows after its run."""
+    return current_sample(users_scd2_job(spark, raw_dir), size)
+
+
+def users_unapplied_changes(spark: SparkSession, raw_dir: str, last_run: datetime = LAST_CLOSE) -> DataFrame:
+    """The backlog: the changes that a dimension last brought up to date at ``last_run`` has yet to take in."""
+    feed = RawZone(spark, raw_dir).feed(USERS)
+    table = dimension_table(spark, scratch_path(spark, "users_scd2"))
+    update_dimension(feed.filter(arrived_before(last_run)), table, last_run)
+    return ledger.unapplied(feed, table.read(ledger.LEDGER)).select("op", *USERS.columns, *FEED_ORDER)
+
+
 def users_merge_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The users whose repeated changes would make the whole feed, taken as one batch, ambiguous or double them."""
     return scd2.merge_conflicts(RawZone(spark, raw_dir).feed(USERS), USERS)

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from shoplake.defaults import RELOAD_TIME
 from shoplake.joblog import Figures, measure, report
-from shoplake.layouts import DELETE, INSERT, UPDATE, USERS
+from shoplake.layouts import DELETE, INSERT, TRACKED_USER_COLUMNS, UPDATE, USERS
 from shoplake.operators import scd2
 from shoplake.operators.feed import change_rows, snapshot_diff, typed
-from shoplake.scratch import materialize
-from shoplake.sinks.table import Table, scratch_path
+from shoplake.scratch import materialize, scratch_path
+from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
-TRACKED = ("address", "status")
-
 
 def history_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, by_day="effective_date", keys=(USERS.key, "version_no"))
@@ -48,7 +46,7 @@ def users_scd2_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rebuild_history(RawZone(spark, raw_dir).feed(USERS), scratch_path(spark, "user_history")).read()
 
 
-def users_scd2_tracked(spark: SparkSession, raw_dir: str, tracked: Sequence[str] = TRACKED) -> DataFrame:
+def users_scd2_tracked(spark: SparkSession, raw_dir: str, tracked: Sequence[str] = TRACKED_USER_COLUMNS) -> DataFrame:
     """A history with a new version only where one of the ``tracked`` columns really changes."""
     return rebuild_history(RawZone(spark, raw_dir).feed(USERS), scratch_path(spark, "user_history"), tracked).read()
 

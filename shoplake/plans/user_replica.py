@@ -9,9 +9,9 @@ from shoplake.defaults import MONTH_ENDS
 from shoplake.joblog import report
 from shoplake.layouts import ORDERS, USERS
 from shoplake.operators.feed import net_changes
-from shoplake.scratch import materialize
+from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks import ledger
-from shoplake.sinks.table import Table, scratch_path
+from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
 _COLUMNS = ("user_id", "name", "email", "address", "status", "created_at")

@@ -10,7 +10,8 @@ from shoplake.joblog import Figures, measure, report
 from shoplake.layouts import DELETE, DEVICES, EVENT_TYPES, OPS, ORDER_STATUSES, ORDERS
 from shoplake.operators.events import CLOCK_TOLERANCE
 from shoplake.operators.feed import FEED_ORDER, typed
-from shoplake.sinks.table import Table, scratch_path
+from shoplake.scratch import scratch_path
+from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
 

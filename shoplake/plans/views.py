@@ -9,8 +9,9 @@ from shoplake.layouts import CHURNED_STATUSES
 from shoplake.plans.fact_orders import fact_rows, fact_table
 from shoplake.plans.sessions import build_sessions
 from shoplake.plans.user_dimension import build_dimension
+from shoplake.scratch import scratch_path
 from shoplake.sinks.catalog import Catalog
-from shoplake.sinks.table import Table, scratch_path
+from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
 _DAILY_REVENUE = """

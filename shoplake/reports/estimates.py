@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shoplake.functions.calendar import period_start
 from shoplake.layouts import ORDERS
 from shoplake.operators.events import with_event_time
-from shoplake.sinks.table import Table, scratch_path
+from shoplake.scratch import scratch_path
+from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
 # Sketches keep 2**14 registers or hashes, for a standard error of about 0.8 %.

@@ -1,16 +1,16 @@
 """Products: which sell fast, which are looked at but not bought, which go together and which are central to browsing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.calendar import period_start
 from shoplake.functions.measures import is_event, ratio
 from shoplake.layouts import ORDERS
-from shoplake.operators.baskets import frequent_sets
+from shoplake.operators.baskets import companions, frequent_sets
 from shoplake.operators.events import event_timeline, timed_events
 from shoplake.operators.graph import page_rank
 from shoplake.operators.joins import union_all
-from shoplake.operators.orders import is_completed, lines_of
+from shoplake.operators.orders import baskets_of, is_completed, lines_of
 from shoplake.operators.ranking import top_per_key
 from shoplake.sources.raw_zone import RawZone
 
@@ -72,33 +72,6 @@ def navigation_edges(raw_events: DataFrame) -> DataFrame:
     )
 
 
-def order_baskets(orders: DataFrame, items: DataFrame) -> DataFrame:
-    lines = lines_of(orders.select("order_id"), items.filter(F.col("product_id").isNotNull()))
-    return lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
-
-
-def companions(baskets: DataFrame, size: int, min_baskets: int) -> DataFrame:
-    """For each product the ``size`` others that share the most baskets with it, with confidence and lift."""
-
-    def direction(own: int, other: int) -> Column:
-        return F.struct(F.col("items")[own].alias("own"), F.col("items")[other].alias("other"))
-
-    confidence = ratio("count", "own.count")
-    pairs = (
-        frequent_sets(baskets, min_baskets, max_size=2)
-        .select("count", "baskets", F.inline(F.array(direction(0, 1), direction(1, 0))))
-        .select(
-            F.col("own.id").alias("product_id"),
-            F.col("other.id").alias("other_product_id"),
-            F.col("count").alias("pair_orders"),
-            confidence.alias("confidence"),
-            (confidence / ratio("other.count", "baskets")).alias("lift"),
-        )
-    )
-    ranked = top_per_key(pairs, ["product_id"], [F.desc("pair_orders"), "other_product_id"], size, "pair_rank")
-    return ranked.select("product_id", "other_product_id", "pair_rank", "pair_orders", "confidence", "lift")
-
-
 def fastest_moving_products(spark: SparkSession, raw_dir: str, size: int = 10) -> DataFrame:
     """The fastest-selling products of each category and week."""
     raw = RawZone(spark, raw_dir)
@@ -120,13 +93,15 @@ def product_navigation_rank(spark: SparkSession, raw_dir: str, iterations: int =
 def products_bought_together(spark: SparkSession, raw_dir: str, size: int = 5, min_orders: int = 2) -> DataFrame:
     """For each product, those most often bought in the same completed order."""
     raw = RawZone(spark, raw_dir)
-    return companions(order_baskets(raw.live(ORDERS).filter(is_completed()), raw.items()), size, min_orders)
+    baskets = baskets_of(lines_of(raw.live(ORDERS).filter(is_completed()), raw.items()))
+    pairs = companions(baskets, size, min_orders)
+    return pairs.toDF("product_id", "other_product_id", "pair_rank", "pair_orders", "confidence", "lift")
 
 
 def frequent_product_sets(spark: SparkSession, raw_dir: str, min_orders: int = 5, max_size: int = 4) -> DataFrame:
     """The sets of products that are often ordered together, as candidates for bundles."""
     raw = RawZone(spark, raw_dir)
-    return frequent_sets(order_baskets(raw.live(ORDERS), raw.items()), min_orders, max_size).select(
+    return frequent_sets(baskets_of(lines_of(raw.live(ORDERS), raw.items())), min_orders, max_size).select(
         F.array_join(F.sort_array("items.id"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("count").alias("basket_count"),

@@ -17,12 +17,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Storage(spark, root).make_temporary_folder(root, f"shoplake-{label}")
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path that does not exist yet, for a table or model that is needed only until the application ends."""
+    return f"{scratch_folder(spark, name)}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a Parquet copy in scratch space.
 
     This cuts the lineage like a checkpoint, but later scans can prune columns and joins know the true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

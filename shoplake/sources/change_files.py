@@ -41,8 +41,13 @@ class ParsedFiles(NamedTuple):
     """``file_path``, ``is_load``, ``record_no``, ``op`` and the layout's columns as text, of the accepted files."""
 
 
+def feed_paths(raw_folder: str, layout: FeedLayout) -> tuple[str, str]:
+    """Where a raw zone of files keeps the load files and the change files of a table."""
+    return f"{raw_folder}/cdc/{layout.name}/{LOAD_FILES}", f"{raw_folder}/cdc/{layout.name}/{CHANGE_FILES}"
+
+
 def read_files(
-    spark: SparkSession, layout: FeedLayout, load_path: str, changes_path: str, applied: DataFrame | None = None
+    spark: SparkSession, layout: FeedLayout, load_path: str, changes_path: str | None, applied: DataFrame | None = None
 ) -> ParsedFiles:
     """Read the files at two paths or glob patterns. Missing change files are no error; a missing load is.
 
@@ -51,7 +56,8 @@ def read_files(
     configure(spark)
     scans = [_scan(spark, layout, load_path, True, applied)]
     try:
-        scans.append(_scan(spark, layout, changes_path, False, applied))
+        if changes_path is not None:
+            scans.append(_scan(spark, layout, changes_path, False, applied))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -78,7 +84,7 @@ def read_feed(
     spark: SparkSession,
     layout: FeedLayout,
     load_path: str,
-    changes_path: str,
+    changes_path: str | None,
     *,
     load_time: datetime = LOAD_TIME,
     applied: DataFrame | None = None,

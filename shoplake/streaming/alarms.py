@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.defaults import MONTH_ENDS
 from shoplake.functions.measures import ratio
 from shoplake.operators.events import with_event_time
-from shoplake.sinks.table import Commit, Table, scratch_path
+from shoplake.scratch import scratch_path
+from shoplake.sinks.table import Commit, Table
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay, stream_into
 

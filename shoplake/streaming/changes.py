@@ -22,9 +22,9 @@ from shoplake.operators.scd2 import extend_history, history
 from shoplake.plans.fact_orders import fact_table
 from shoplake.plans.user_history import history_table
 from shoplake.plans.user_replica import replica_table
-from shoplake.scratch import materialize
+from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks import ledger
-from shoplake.sinks.table import Commit, Table, scratch_path
+from shoplake.sinks.table import Commit, Table
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay, stream_into
 
@@ -46,10 +46,14 @@ def start_user_history(
 def start_fact_orders(
     load: DataFrame | None, changes: DataFrame, users: Table, table_path: str, interval: timedelta | None = EVERY_MINUTE
 ) -> list[StreamingQuery]:
-    """Upsert and delete orders in the fact table, each with its buyer as the ``users`` replica has them by then."""
+    """Upsert and delete orders in the fact table, each with its buyer as ``users`` has them by then.
+
+    ``users`` is a replica, or a history of which the current versions are used.
+    """
 
     def apply(commit: Commit, feed: DataFrame) -> None:
-        orders = with_user(net_changes(feed, ORDERS), matching(users.read(), feed, [USERS.key]))
+        buyers = matching(users.read(), feed, [USERS.key])
+        orders = with_user(net_changes(feed, ORDERS), buyers.filter("is_current") if "is_current" in buyers.columns else buyers)
         commit.upsert(orders.select(*(name for name in orders.columns if name != "changed_at"), "changed_at"))
 
     return _follow(fact_table(changes.sparkSession, table_path), load, changes, apply, interval)

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.defaults import MONTH_ENDS
 from shoplake.operators.events import CLEAN_COLUMNS, first_arrivals, identified
 from shoplake.operators.merging import unseen
-from shoplake.scratch import materialize
-from shoplake.sinks.table import Commit, Table, scratch_path
+from shoplake.scratch import materialize, scratch_path
+from shoplake.sinks.table import Commit, Table
 from shoplake.sources.event_files import LANDED_AT_FORMAT, read_events
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay, stream_into, triggered

@@ -14,8 +14,8 @@ from shoplake.layouts import INSERT, ORDERS
 from shoplake.operators.events import identified, with_event_time
 from shoplake.operators.feed import typed
 from shoplake.operators.merging import unseen
-from shoplake.scratch import materialize
-from shoplake.sinks.table import Commit, Table, scratch_path
+from shoplake.scratch import materialize, scratch_path
+from shoplake.sinks.table import Commit, Table
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, checkpoint_of, replay, stream_into
 from shoplake.streaming.timeliness import distinct_on_time

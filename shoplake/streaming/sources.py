@@ -22,9 +22,9 @@ def event_stream(spark: SparkSession, folder: str) -> DataFrame:
     return scan_events(_reader(spark), folder)
 
 
-def change_stream(spark: SparkSession, layout: FeedLayout, folder: str) -> DataFrame:
-    """Feed rows from the CSV change files that appear in a folder. A file with another layout stops the stream."""
-    files = _reader(spark).text(f"{folder}/{change_files.CHANGE_FILES}", wholetext=True)
+def change_stream(spark: SparkSession, layout: FeedLayout, changes_path: str) -> DataFrame:
+    """Feed rows from the CSV change files that appear at a path or glob. A file of another layout stops it."""
+    files = _reader(spark).text(changes_path, wholetext=True)
     contents = files.select(change_files.source_name(layout).alias("file_path"), F.col("value").alias("content"))
     refusal = F.raise_error(F.concat(F.lit(f"The first record does not fit the columns of {layout.name}: "), "file_path"))
     accepted = change_files.is_accepted(change_files.expected_fields(layout))

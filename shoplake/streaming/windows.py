@@ -16,7 +16,8 @@ from shoplake.functions.measures import event_counts, ratio
 from shoplake.layouts import EVENT_FIELDS
 from shoplake.operators.events import SESSION_COUNTS, SESSION_KEY, identified, with_event_time
 from shoplake.plans.sessions import sessions_table
-from shoplake.sinks.table import Commit, Table, scratch_path
+from shoplake.scratch import scratch_path
+from shoplake.sinks.table import Commit, Table
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay, stream_into
 from shoplake.streaming.timeliness import distinct_on_time, is_on_time
