@@ -58,25 +58,30 @@ def hourly_volumes(raw_events: DataFrame, order_feed: DataFrame) -> DataFrame:
 def flag_anomalies(volumes: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
     """Add ``expected``, ``score`` in standard deviations and ``alarm``, which is spike, drop or null.
 
-    The first week of a series has no score. The windows run on hourly totals, so the calendar bounds their size.
+    The first two weeks of a series have no score: one shows the daily rhythm, the next the weekly one and the spread.
+    The windows run on hourly totals, so the calendar bounds their size.
     """
 
     def past(*same: Column) -> WindowSpec:
         return Window.partitionBy("series", *same).orderBy("hour_no").rangeBetween(-_MEMORY_HOURS, -1)
 
-    # Anscombe's square root gives counts of any size about the same spread: 1 if they come at random.
+    def once_warm(seen: Column, value: Column) -> Column:
+        return F.when(F.count(seen).over(past()) >= _WARM_UP_HOURS, value)
+
     level, usual, residual = F.col("level"), F.col("usual"), F.col("level") - F.col("usual")
+    weekday_factor = F.coalesce(F.percentile(level / usual, 0.5).over(past(F.weekday("hour"))), F.lit(1.0))
     spread = F.greatest(_DEVIATION_PER_MEAN_ABSOLUTE * F.avg(F.abs(residual)).over(past()), F.lit(1.0))
     limit = NormalDist().inv_cdf(1 - false_alarm_rate / 2)
     return (
         volumes.withColumn("hour_no", F.floor(F.unix_seconds("hour") / 3600))
+        # Anscombe's square root gives counts of any size about the same spread: 1 if they come at random.
         .withColumn("level", 2 * F.sqrt(F.col("observed") + 3 / 8))
-        .withColumn("usual", F.percentile(level, 0.5).over(past(F.hour("hour"))))
-        .withColumn("usual", usual + F.coalesce(F.percentile(residual, 0.5).over(past(F.weekday("hour"))), F.lit(0.0)))
-        .withColumn("score", F.when(F.count(residual).over(past()) >= _WARM_UP_HOURS, residual / spread))
+        .withColumn("usual", once_warm(level, F.percentile(level, 0.5).over(past(F.hour("hour")))))
+        .withColumn("usual", usual * weekday_factor)
+        .withColumn("score", once_warm(residual, residual / spread))
         .select(
             *volumes.columns,
-            F.when(usual.isNotNull(), F.greatest(usual * F.abs(usual) / 4 - 3 / 8, F.lit(0.0))).alias("expected"),
+            F.when(usual.isNotNull(), F.greatest(usual * usual / 4 - 3 / 8, F.lit(0.0))).alias("expected"),
             "score",
             F.when(F.col("score") > limit, "spike").when(F.col("score") < -limit, "drop").alias("alarm"),
         )

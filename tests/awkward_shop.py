@@ -34,7 +34,7 @@ class AwkwardShop:
             "users_cdc": self.changes(150, lambda _: self.user(self.some("u", 60))),
             "users_reload": users_load[:20] + [self.user(f"u{n}") for n in range(45, 70)],
             "orders_load": [self.order(f"o{n}", self.time()) for n in range(0, 200, 2)],
-            "orders_cdc": self.changes(400, lambda time: self.order(self.some("o", 200), time)),
+            "orders_cdc": self.changes(500, self.changed_order),
             "order_items": [self.item(n) for n in range(1200)],
             "products": [self.product(n) for n in range(14)],
             "click_events": events,
@@ -78,6 +78,11 @@ class AwkwardShop:
         amount = self.pick([*AMOUNTS, "NaN", None])
         return order_id, self.some("u", 65, nullable=True), dated, amount, self.pick(ORDER_STATUSES)
 
+    def changed_order(self, time: datetime) -> tuple:
+        """Mostly an order that the feed knows, otherwise one that it has hardly seen before."""
+        known, new = self.some("o", 200), f"n{self.random.randrange(1000)}"
+        return self.order(self.pick([known, known, known, new]), time)
+
     def changes(self, count: int, make_row) -> list[tuple]:
         rows = []
         for row_no in self.random.sample(range(1, 3_000_000), count):

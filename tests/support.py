@@ -1,7 +1,10 @@
 """Helpers for building raw zones and comparing results."""
 
+import gzip
 import math
+import re
 from datetime import UTC, datetime
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
@@ -10,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from shoplake.plain_sql import with_shared_relations
+from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import SCHEMAS
 
 _ARROW_TYPES = {
@@ -28,6 +32,36 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def read_time(text: str | None) -> datetime | None:
+    """Time text parsed without Spark."""
+    found = re.fullmatch(r"(\d{4}-\d\d-\d\d)(?:[T ](\d\d?)(:\d\d:\d\d.*))?", (text or "").strip(" "))
+    try:
+        time = found and datetime.fromisoformat(f"{found[1]} {found[2] or '':0>2}{found[3] or ''}")
+    except ValueError:
+        return None
+    return time.astimezone(UTC).replace(tzinfo=None) if time and time.tzinfo else time
+
+
+def read_amount(text: str) -> Decimal | None:
+    """Amount text parsed without Spark."""
+    if not re.fullmatch(r" *[+-]?\d+(\.\d+)? *", text):
+        return None
+    amount = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return amount if abs(amount) < 10**8 else None
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> None:
+    """Write each text under its relative path, zipped if that ends in ``.gz``."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+
+
+def data_files(table: Table, day: str = "") -> set[str]:
+    """The files that make up a table, or one ISO day of it."""
+    return {path for path in table.read().inputFiles() if not day or f"={day}/" in path}
+
+
 def write_raw_zone(folder: Path, **tables: list[tuple]) -> str:
     """Write the given rows as a raw zone; tables that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
