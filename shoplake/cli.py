@@ -62,6 +62,7 @@ _OPTIONS = {
     "old": {"required": True, "help": "the earlier snapshot, as Parquet"},
     "new": {"required": True, "help": "the later snapshot, as Parquet"},
     "every": {"type": _interval, "default": EVERY_MINUTE, "help": "seconds between batches (60), or catch-up"},
+    "keep": {"type": int, "default": 2, "help": "how many of the newest versions stay readable (2)"},
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
@@ -121,7 +122,8 @@ def merge_orders(spark: SparkSession, args: Namespace) -> None:
 @_command("table", "results", "run-time", "gate")
 def quality(spark: SparkSession, args: Namespace) -> None:
     """Check a fact table against the rule set, and store results and alerts."""
-    check_quality(Table(spark, args.table).read(), FACT_RULES, Table(spark, args.results), args.run_time, gate=args.gate)
+    fact, results = Table(spark, args.table), Table(spark, args.results)
+    check_quality(fact.read(), FACT_RULES, results, args.run_time, gate=args.gate)
 
 
 @_command("source", "folder", "table", "pattern")
@@ -155,6 +157,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     Table(spark, args.table).compact()
 
 
+@_command("table", "keep")
+def obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that only old versions of a table use, for a retention job to delete."""
+    for folder in Table(spark, args.table).obsolete_folders(args.keep):
+        print(folder)
+
+
 @_command("name", "raw", "output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, model or trial of a job on a raw zone of Parquet tables."""

@@ -13,11 +13,14 @@ LOAD_TIME = utc("2026-02-01")
 """When the full loads were taken and change capture began."""
 
 MONTH_ENDS = (utc("2026-03-01"), utc("2026-04-01"))
-"""Where a backfill cuts its input into increments."""
+"""Where an incremental batch job cuts its input into increments."""
 
 LAST_CLOSE = MONTH_ENDS[-1]
 """The latest closed month end: the cut-off for restatements, purges and model training."""
 
+REPLAY_CUTS = (LAST_CLOSE,)
+"""Where the replay of a stream is stopped and restarted."""
+
 RUN_TIME = utc("2026-05-01")
 """When the batch jobs run."""
 

@@ -43,4 +43,5 @@ def is_event(event_type: str) -> Column:
 
 def event_counts(names: Sequence[str] = tuple(EVENT_COUNTS)) -> list[Column]:
     """``event_count`` for events of any type, then the named counts of single types."""
-    return [F.count("*").alias("event_count"), *(F.count_if(is_event(EVENT_COUNTS[name])).alias(name) for name in names)]
+    by_type = (F.count_if(is_event(EVENT_COUNTS[name])).alias(name) for name in names)
+    return [F.count("*").alias("event_count"), *by_type]

@@ -4,14 +4,30 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 
+from shoplake.operators.joins import union_all
+
 log = logging.getLogger("shoplake")
 
 Figures = dict[str, int | float | None]
 
 
+def summary(rows: DataFrame, /, **aggregates: Column) -> DataFrame:
+    """Named aggregates over all of ``rows``, as a frame of one row."""
+    return rows.agg(*(column.alias(name) for name, column in aggregates.items()))
+
+
 def measure(rows: DataFrame, /, **aggregates: Column) -> Figures:
     """Evaluate named aggregates over all of ``rows`` in one pass."""
-    return rows.agg(*(column.alias(name) for name, column in aggregates.items())).first().asDict()
+    return summary(rows, **aggregates).first().asDict()
+
+
+def measure_together(*summaries: DataFrame) -> Figures:
+    """Evaluate several results of :func:`summary` in one query, so that their scans run side by side."""
+    rows = union_all(summaries)
+    figures = dict.fromkeys(rows.columns)
+    for row in rows.collect():
+        figures.update({name: value for name, value in row.asDict().items() if value is not None})
+    return figures
 
 
 def report(job: str, /, **figures: int | float | None) -> Figures:

@@ -93,5 +93,6 @@ def traffic_anomalies(spark: SparkSession, raw_dir: str, false_alarm_rate: float
     raw = RawZone(spark, raw_dir)
     hours = flag_anomalies(hourly_volumes(raw.events(), raw.feed(ORDERS)), false_alarm_rate)
     hours = Table(spark, scratch_path(spark, "traffic_anomalies")).replace(hours).read()
-    report("traffic", **measure(hours, **{f"{kind}s": F.count_if(F.col("alarm") == kind) for kind in ("spike", "drop")}))
+    alarm = F.col("alarm")
+    report("traffic", **measure(hours, spikes=F.count_if(alarm == "spike"), drops=F.count_if(alarm == "drop")))
     return hours

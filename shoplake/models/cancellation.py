@@ -43,7 +43,9 @@ def order_features(feed: DataFrame, cutoff: datetime) -> DataFrame:
         .select("order_id", "first.*", "cancelled", "cancelled_by_cutoff")
     )
     known, lost = arrived_before(cutoff).cast("int"), F.col("cancelled_by_cutoff").cast("int")
-    records = orders.groupBy("user_id").agg(F.sum(known).alias("buyer_orders"), F.sum(lost).alias("buyer_cancellations"))
+    records = orders.groupBy("user_id").agg(
+        F.sum(known).alias("buyer_orders"), F.sum(lost).alias("buyer_cancellations")
+    )
     mean_rate = orders.agg((F.sum(lost) + 1) / (F.sum(known) + 2)).scalar()
     rate = (or_zero(F.col("buyer_cancellations") - lost) + _PRIOR_ORDERS * mean_rate) / (
         or_zero(F.col("buyer_orders") - known) + _PRIOR_ORDERS
@@ -62,7 +64,8 @@ def order_features(feed: DataFrame, cutoff: datetime) -> DataFrame:
 def predict_cancellations(raw: RawZone, cutoff: datetime, model_path: str) -> DataFrame:
     """Train on the orders that had settled by ``cutoff``, save the model, and score the orders placed since."""
     orders = order_features(raw.feed(ORDERS), cutoff).filter(F.col("op") == INSERT)
-    examples = orders.filter(arrived_before(cutoff - SETTLING_TIME)).withColumn("cancelled", F.col("cancelled_by_cutoff"))
+    settled = orders.filter(arrived_before(cutoff - SETTLING_TIME))
+    examples = settled.withColumn("cancelled", F.col("cancelled_by_cutoff"))
     return CANCELLATION.backtest(examples, orders.filter(~arrived_before(cutoff)), "order_id", model_path)
 
 

@@ -74,7 +74,8 @@ def predict_churn(raw: RawZone, cutoff: datetime, model_path: str) -> DataFrame:
     """Train on the time before ``cutoff``, save the model, and score the users who are engaged at the cut-off."""
     sources = raw.feed(USERS), raw.feed(ORDERS), raw.events()
     changes, earlier = raw.changes(USERS), cutoff - HORIZON
-    examples = with_outcome(engaged_users(*sources, earlier), changes.filter(~arrived_before(earlier) & arrived_before(cutoff)))
+    within_horizon = changes.filter(~arrived_before(earlier) & arrived_before(cutoff))
+    examples = with_outcome(engaged_users(*sources, earlier), within_horizon)
     current = with_outcome(engaged_users(*sources, cutoff), changes.filter(~arrived_before(cutoff)))
     return CHURN.backtest(examples, current, "user_id", model_path)
 

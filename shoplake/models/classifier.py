@@ -10,6 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.rows import single_row
 from shoplake.joblog import Figures, measure, report
 from shoplake.operators.joins import union_all
 from shoplake.scratch import materialize
@@ -42,14 +43,16 @@ class Classifier:
             F.count("*").cast("double").alias("weight"), F.avg(F.col(self.label).cast("double")).alias("label")
         )
         # Laplace's prior, one case of each outcome, keeps the fit finite where only one outcome has been seen.
-        prior = examples.sparkSession.range(1, numPartitions=1).select(F.lit(2.0).alias("weight"), F.lit(0.5).alias("label"))
+        prior = single_row(examples.sparkSession, weight=2.0, label=0.5)
         cells = materialize(union_all([cells, prior]))
         penalty = _PRIOR_STRENGTH / measure(cells, examples=F.sum("weight"))["examples"]
-        stages = [
-            FeatureHasher(inputCols=[*self.numbers, *self.categories], outputCol="features", numFeatures=_HASHED_FEATURES),
-            GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, predictionCol=self.score),
-        ]
-        Pipeline(stages=stages).fit(cells).save(model_path)
+        hasher = FeatureHasher(
+            inputCols=[*self.numbers, *self.categories], outputCol="features", numFeatures=_HASHED_FEATURES
+        )
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", regParam=penalty, predictionCol=self.score
+        )
+        Pipeline(stages=[hasher, regression]).fit(cells).save(model_path)
 
     def predict(self, rows: DataFrame, model_path: str) -> DataFrame:
         """Add the score of the saved model."""

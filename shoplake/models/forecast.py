@@ -25,7 +25,7 @@ _HALF_TRUST_LINES = 20_000
 
 
 def forecast_categories(orders: DataFrame, items: DataFrame, products: DataFrame, start: date, days: int) -> DataFrame:
-    """``forecast`` for ``days`` days from ``start``, learned from the weeks before, beside ``actual`` and ``last_week``.
+    """``forecast`` for ``days`` days from ``start``, learned from earlier weeks, with ``actual`` and ``last_week``.
 
     ``last_week`` is the value of the same weekday in the week before ``start``: the forecast to beat.
     """
@@ -51,8 +51,13 @@ def forecast_categories(orders: DataFrame, items: DataFrame, products: DataFrame
 def assess_forecast(forecast: DataFrame) -> Figures:
     """Report the total absolute error beside that of repeating the last week."""
     actual = F.col("actual").cast("double")
-    errors = {"error": F.abs(F.col("forecast") - actual), "last_week_error": F.abs(F.col("last_week") - actual)}
-    return report("forecast", **measure(forecast, actual=F.sum(actual), **{name: F.sum(errors[name]) for name in errors}))
+    figures = measure(
+        forecast,
+        actual=F.sum(actual),
+        error=F.sum(F.abs(F.col("forecast") - actual)),
+        last_week_error=F.sum(F.abs(F.col("last_week") - actual)),
+    )
+    return report("forecast", **figures)
 
 
 def _past_value() -> Column:

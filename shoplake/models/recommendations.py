@@ -41,7 +41,8 @@ def recommend(raw: RawZone, cutoff: datetime, table: Table, size: int = 10) -> F
     lists = {"hits": table.read(), "best_seller_hits": best_sellers}
     offered = union_all(rows.select(*_PURCHASE, F.lit(name).alias("list")) for name, rows in lists.items())
     taken = offered.join(purchases.filter(F.col("order_date") >= cutoff).select(*_PURCHASE).distinct(), _PURCHASE)
-    hits = measure(taken.select("list", "user_id").distinct(), **{name: F.count_if(F.col("list") == name) for name in lists})
+    convinced = taken.select("list", "user_id").distinct()
+    hits = measure(convinced, **{name: F.count_if(F.col("list") == name) for name in lists})
     return report("recommendations", **hits)
 
 
@@ -70,8 +71,7 @@ def _candidates(purchases: DataFrame, size: int) -> DataFrame:
 def _sales_chart(owned: DataFrame) -> DataFrame:
     """All products numbered by their distinct buyers, with their share of all purchases."""
     products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"), F.lit(1).alias("count"))
-    band = F.struct(-F.col("buyers"), F.substring("product_id", 1, 2))
-    return cumulate(products, [], [F.desc("buyers"), "product_id"], band).select(
+    return cumulate(products, [], [F.desc("buyers"), "product_id"]).select(
         "product_id",
         (F.col("below") + 1).alias("sales_rank"),
         (F.col("buyers") / owned.agg(F.count("*")).scalar()).alias("share"),

@@ -6,9 +6,10 @@ proposes can be frequent only if each of its items lies in enough large baskets;
 All counts are exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.rows import record
 from shoplake.joblog import measure
 from shoplake.operators.joins import lookup, union_all
 from shoplake.operators.ranking import top_per_key
@@ -60,11 +61,9 @@ def companions(members: DataFrame, size: int, min_count: int, small_basket: int
 
     Returns ``item``, ``other``, ``rank``, ``count``, ``confidence`` and ``lift``. Ties go to the lesser ``other``.
     """
-
-    def direction(own: int, other: int) -> Column:
-        return F.struct(F.col("items")[own].alias("own"), F.col("items")[other].alias("partner"))
-
-    pairs = frequent_sets(members, min_count, 2, small_basket).select("*", F.inline(F.array(direction(0, 1), direction(1, 0))))
+    first, second = F.col("items")[0], F.col("items")[1]
+    both_ways = F.array(record(own=first, partner=second), record(own=second, partner=first))
+    pairs = frequent_sets(members, min_count, 2, small_basket).select("*", F.inline(both_ways))
     confidence = F.col("count") / F.col("own.count")
     return top_per_key(pairs, ["own.id"], [F.desc("count"), "partner.id"], size, "rank").select(
         F.col("own.id").alias("item"),
@@ -78,7 +77,8 @@ def companions(members: DataFrame, size: int, min_count: int, small_basket: int
 
 def _set_large_aside(members: DataFrame, large: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """The members to search, of which those of large baskets only propose sets, and all members of large baskets."""
-    marked = materialize(lookup(members, large, "basket").select("basket", "item_1", F.isnull("is_large").alias("counts")))
+    is_small = F.isnull("is_large")
+    marked = materialize(lookup(members, large, "basket").select("basket", "item_1", is_small.alias("counts")))
     in_large = marked.filter(~F.col("counts"))
     shared = in_large.groupBy("item_1").count().filter(F.col("count") >= min_count).select("item_1")
     return marked.filter("counts").unionByName(lookup(in_large, shared, "item_1", "left_semi")), in_large.drop("counts")

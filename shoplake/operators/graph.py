@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.measures import or_zero
+from shoplake.functions.rows import single_row
 from shoplake.joblog import measure
 from shoplake.operators.joins import lookup, union_all
 from shoplake.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
-# Node names get a prefix in PageRank, which leaves the empty name free for the pool.
-_NODE_PREFIX, _POOL = ":", ""
+# PageRank iterates on node numbers, which start at 0. This one stands for the pool of the dead ends' scores.
+_POOL = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,51 +54,59 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``node``, ``score`` and ``in_weight`` for weighted edges between the text ids ``source`` and ``target``.
+    """``node``, ``score`` and ``in_weight`` for edges from ``source`` to ``target`` that have a ``weight``.
 
     Scores start even. A dead end, that is a node without outgoing edges, passes its score evenly to all nodes.
     """
-    edges = materialize(edges.withColumns({end: F.concat(F.lit(_NODE_PREFIX), end) for end in ("source", "target")}))
-    ends = [
-        edges.select(F.col("source").alias("node"), F.col("weight").alias("out_weight")),
-        edges.select(F.col("target").alias("node"), F.col("weight").alias("in_weight")),
-    ]
-    weights = (or_zero(F.sum(name)).alias(name) for name in ("in_weight", "out_weight"))
-    nodes = materialize(union_all(ends).groupBy("node").agg(*weights))
+    edges = materialize(edges)
+    nodes = materialize(_numbered_nodes(edges))
     counts = measure(nodes, nodes=F.count("*"), dead_ends=F.count_if(F.col("out_weight") == 0))
     even = 1 / max(counts["nodes"], 1)
 
-    pool = edges.sparkSession.range(1).select(F.lit(_POOL).alias("node"), F.lit(counts["dead_ends"] * even).alias("score"))
-    scores = nodes.select("node", F.lit(even).alias("score")).unionByName(pool)
+    pool = single_row(edges.sparkSession, number=_POOL, score=counts["dead_ends"] * even)
+    scores = nodes.select("number", F.lit(even).alias("score")).unionByName(pool)
     flows = materialize(_flows(edges, nodes, scores, damping))
     for iteration in range(1, iterations + 1):
         scores = (
-            lookup(flows, scores, "node", "inner")
-            .groupBy(F.col("target").alias("node"))
+            lookup(flows, scores, "number", "inner")
+            .groupBy(F.col("receiver").alias("number"))
             .agg(F.sum(F.col("fixed") + F.col("factor") * F.col("score")).alias("score"))
         )
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
             scores = materialize(scores)
-    name = F.substr("node", F.lit(len(_NODE_PREFIX) + 1))
-    return scores.join(nodes, "node").select(name.alias("node"), "score", "in_weight")
+    return nodes.join(scores, "number").select("node", "score", "in_weight")
+
+
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    ends = [
+        edges.select(F.col("source").alias("node"), F.col("weight").alias("out_weight")),
+        edges.select(F.col("target").alias("node"), F.col("weight").alias("in_weight")),
+    ]
+    weights = (or_zero(F.sum(name)).alias(name) for name in ("in_weight", "out_weight"))
+    return union_all(ends).groupBy("node").agg(*weights).withColumn("number", F.monotonically_increasing_id())
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, start: DataFrame, damping: float) -> DataFrame:
-    """One iteration as a table: ``target`` receives ``fixed + factor * score`` of ``node``.
+    """One iteration as a table: ``receiver`` gets ``fixed + factor * score`` from the node ``number``.
 
     An extra node, the pool, receives a copy of all that reaches a dead end, so its score is always their total. It
     feeds every node, which spares each iteration a separate job for that total.
     """
-    out_weights = nodes.select(F.col("node").alias("source"), "out_weight")
-    along_edges = lookup(edges, out_weights, "source", "inner").select(
-        F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("out_weight")).alias("factor")
+    senders = nodes.select(F.col("node").alias("source"), "number", "out_weight")
+    also_pool = F.when(F.col("out_weight") == 0, _POOL)
+    receivers = nodes.select(
+        F.col("node").alias("target"), F.explode(F.array_compact(F.array("number", also_pool))).alias("receiver")
+    )
+    along_edges = lookup(lookup(edges, senders, "source", "inner"), receivers, "target", "inner").select(
+        "number",
+        "receiver",
+        (damping * F.col("weight") / F.col("out_weight")).alias("factor"),
+        F.lit(0.0).alias("fixed"),
     )
-    dead_ends = nodes.filter(F.col("out_weight") == 0).select(F.col("node").alias("target"))
-    into_pool = lookup(along_edges, dead_ends, "target", "left_semi").withColumn("target", F.lit(_POOL))
     from_pool = start.select(
-        F.lit(_POOL).alias("node"),
-        F.col("node").alias("target"),
+        F.lit(_POOL).alias("number"),
+        F.col("number").alias("receiver"),
         (damping * F.col("score")).alias("factor"),
         ((1 - damping) * F.col("score")).alias("fixed"),
     )
-    return union_all([along_edges, into_pool, from_pool]).fillna({"fixed": 0.0})
+    return along_edges.unionByName(from_pool)

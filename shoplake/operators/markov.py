@@ -72,9 +72,8 @@ def _reverse_visits(moves: DataFrame, core_states: int) -> DataFrame:
         "state", (1 / (1 - F.coalesce("chance", F.lit(0.0)))).alias("loops")
     )
     between = moves.filter(F.col("source") != F.col("target"))
-    detours = materialize(
-        loops.join(between.toDF("source", "state", "into"), "state").join(between.toDF("state", "target", "out"), "state")
-    )
+    entries, exits = between.toDF("source", "state", "into"), between.toDF("state", "target", "out")
+    detours = materialize(loops.join(entries, "state").join(exits, "state"))
     others = moves
     for end in _PAIR:
         others = lookup(others, gone.toDF(end), end, "left_anti")
@@ -118,4 +117,5 @@ def _invert(moves: DataFrame, core: DataFrame) -> DataFrame:
     system = np.eye(max(row.max(initial=0), column.max(initial=0)) + 1)
     system[row, column] -= chance
     solved = pa.table({"row": row, "column": column, "visits": np.linalg.inv(system)[column, row]})
-    return materialize(moves.join(moves.sparkSession.createDataFrame(solved), ["row", "column"]).select(*_PAIR, "visits"))
+    visits = moves.sparkSession.createDataFrame(solved)
+    return materialize(moves.join(visits, ["row", "column"]).select(*_PAIR, "visits"))

@@ -31,5 +31,5 @@ def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def unseen(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key does not occur in ``table``. A direct anti join would always shuffle the table."""
+    """The rows of ``batch`` whose key is not in ``table``. A direct anti join would always shuffle the table."""
     return join_null_safe(batch, matching(table.select(*keys), batch, keys), keys, "left_anti")

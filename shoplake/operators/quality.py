@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.measures import or_zero, ratio
+from shoplake.functions.rows import record
 from shoplake.operators.joins import union_all
 
 _KINDS = ("completeness", "uniqueness", "row_count")
@@ -35,12 +36,12 @@ class Rule:
     def outcome(self, observed: Column) -> Column:
         observed = observed.cast("double")
         passed = observed >= self.threshold if self.maximum is None else observed.between(self.threshold, self.maximum)
-        return F.struct(
-            F.lit(self.kind).alias("rule"),
-            F.lit(self.column).alias("column_name"),
-            observed.alias("observed"),
-            F.lit(float(self.threshold)).alias("threshold"),
-            F.coalesce(passed, F.lit(False)).alias("passed"),
+        return record(
+            rule=self.kind,
+            column_name=self.column,
+            observed=observed,
+            threshold=float(self.threshold),
+            passed=F.coalesce(passed, F.lit(False)),
         )
 
 

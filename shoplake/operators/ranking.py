@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.scratch import materialize
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in the column ``rank``.
@@ -25,34 +27,35 @@ def top(rows: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> Da
     return rows.orderBy(*order).limit(n).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def cumulate(counts: DataFrame, keys: Sequence[str], order: Sequence[Column | str], band: Column) -> DataFrame:
+def cumulate(counts: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add to a frequency table ``below``, the sum of ``count`` over a group's earlier rows, and its ``total``.
 
-    ``band`` must never decrease along ``order``. Each band is summed on its own and then shifted by the bands before
-    it, so a group of any size, even the whole table, is spread over as many tasks as it has bands.
+    Spark cuts the order into ranges of even size. Each is summed on its own and then shifted by the ranges before it,
+    so a group of any size, even the whole table, is spread over all tasks.
     """
-    banded = counts.withColumn("_band", F.struct(*keys, band.alias("_number")))
-    group = Window.partitionBy(*(F.col("_band")[key] for key in keys))
-    bands = (
-        banded.groupBy("_band")
+    in_ranges = counts.repartitionByRange(*keys, *order)
+    ranged = materialize(in_ranges.withColumn("_range", F.struct(*keys, F.spark_partition_id().alias("_number"))))
+    group = Window.partitionBy(*(F.col("_range")[key] for key in keys))
+    ranges = (
+        ranged.groupBy("_range")
         .agg(F.sum("count").alias("count"))
         .select(
-            "_band",
-            (F.sum("count").over(group.orderBy("_band._number")) - F.col("count")).alias("_before"),
+            "_range",
+            (F.sum("count").over(group.orderBy("_range._number")) - F.col("count")).alias("_before"),
             F.sum("count").over(group).alias("total"),
         )
     )
-    so_far = Window.partitionBy("_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        banded.withColumn("below", F.sum("count").over(so_far) - F.col("count"))
-        .join(bands, "_band")
+        ranged.withColumn("below", F.sum("count").over(so_far) - F.col("count"))
+        .join(ranges, "_range")
         .withColumn("below", F.col("below") + F.col("_before"))
-        .drop("_band", "_before")
+        .drop("_range", "_before")
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
-    """The ``median`` of each group's non-null values; ``band`` is a coarse form of the value, see :func:`cumulate`."""
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` of each group's non-null values. Spark's own would gather a group's values in one task."""
     counts = rows.filter(F.col(value).isNotNull()).groupBy(*keys, value).count()
     middle = (2 * F.col("below") <= F.col("total")) & (2 * (F.col("below") + F.col("count")) >= F.col("total"))
-    return cumulate(counts, keys, [value], band).filter(middle).groupBy(*keys).agg(F.avg(value).alias("median"))
+    return cumulate(counts, keys, [value]).filter(middle).groupBy(*keys).agg(F.avg(value).alias("median"))

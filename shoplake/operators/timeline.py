@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.shoplake.hotKeyRows"
-"""Session setting: the number of rows from which a key counts as hot. It affects speed, never results."""
+"""Session setting: a key with fewer rows never counts as hot. It affects speed, never results."""
 
 STRETCH = timedelta(minutes=10)
 """How much of a hot key's activity one task scans, on timelines that are ordered by time."""
@@ -88,18 +88,13 @@ class Timeline:
     def _cut_hot_keys(self, rows: DataFrame, census: DataFrame) -> DataFrame:
         """Add ``_hot`` and ``_stretch``, both null for keys that stay in one piece.
 
-        Keys are counted by hash bucket, which bounds what each task sends and what is broadcast. A key outside the
-        fullest buckets holds at most ``1 / _MAX_HOT_BUCKETS`` of the rows.
+        Keys are counted by hash bucket, which bounds what each task sends. A bucket is hot from
+        ``1 / _MAX_HOT_BUCKETS`` of all rows on, so no more than ``_MAX_HOT_BUCKETS`` numbers are broadcast.
         """
         threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         bucket = F.pmod(F.xxhash64(self.key), F.lit(_BUCKETS))
-        hot = (
-            census.groupBy(bucket.alias("_hot"))
-            .count()
-            .filter(F.col("count") >= threshold)
-            .orderBy(F.desc("count"), "_hot")
-            .limit(_MAX_HOT_BUCKETS)
-            .select("_hot")
-        )
+        counts = census.groupBy(bucket.alias("_hot")).count()
+        least = counts.agg(F.greatest(F.sum("count") / _MAX_HOT_BUCKETS, F.lit(threshold))).scalar()
+        hot = counts.filter(F.col("count") >= least).select("_hot")
         marked = rows.join(F.broadcast(hot), bucket == F.col("_hot"), "left")
         return marked.withColumn("_stretch", F.when(F.col("_hot").isNotNull(), self.stretch))

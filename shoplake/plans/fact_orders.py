@@ -6,18 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.defaults import MONTH_ENDS, RUN_TIME
+from shoplake.defaults import MONTH_ENDS
 from shoplake.functions.calendar import increments
-from shoplake.joblog import Figures, measure, preview, report
+from shoplake.joblog import Figures, measure_together, preview, report, summary
 from shoplake.layouts import ORDERS, USERS
-from shoplake.operators import scd2
 from shoplake.operators.feed import is_load, live_rows, net_changes
 from shoplake.operators.merging import DELETED, apply_changes, matching
 from shoplake.operators.orders import USER_DETAILS, latest_dated, status_summary, with_user
-from shoplake.plans.user_dimension import build_dimension
+from shoplake.plans.user_dimension import dimension_rows
 from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks import ledger
-from shoplake.sinks.table import Commit, Table
+from shoplake.sinks.table import Commit, Table, scratch_table
 from shoplake.sources.change_files import feed_paths, read_feed
 from shoplake.sources.raw_zone import RawZone
 
@@ -42,12 +41,12 @@ def rebuild_fact_orders(feed: DataFrame, dimension: Table, table: Table) -> Figu
     users = dimension.read().filter("is_current")
     fact = table.replace(with_user(latest_dated(feed), users)).read()
     preview("orders", "status", status_summary(fact))
-    return report(
-        "orders",
-        **measure(feed, load_rows=F.count_if(is_load()), change_rows=F.count_if(~is_load())),
-        **measure(fact, deduplicated_orders=F.count_distinct("order_id"), fact_rows=F.count("*")),
-        current_users=users.count(),
+    figures = measure_together(
+        summary(feed, load_rows=F.count_if(is_load()), change_rows=F.count_if(~is_load())),
+        summary(fact, deduplicated_orders=F.count_distinct("order_id"), fact_rows=F.count("*")),
+        summary(users, current_users=F.count("*")),
     )
+    return report("orders", **figures)
 
 
 def run_orders_merge(spark: SparkSession, raw_folder: str, table_path: str, run: int) -> None:
@@ -84,8 +83,7 @@ def _affected_orders(commit: Commit, order_feed: DataFrame, user_feed: DataFrame
 
 def fact_rows(raw: RawZone) -> DataFrame:
     """The rows that the users job and the orders job would write for a raw zone, as one plan."""
-    users = scd2.apply_batch(None, raw.feed(USERS), USERS, RUN_TIME).filter("is_current")
-    return with_user(latest_dated(raw.feed(ORDERS)), users)
+    return with_user(latest_dated(raw.feed(ORDERS)), dimension_rows(raw).filter("is_current"))
 
 
 def latest_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -97,7 +95,7 @@ def fact_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The fact table, rebuilt after the user dimension has been written."""
     raw = RawZone(spark, raw_dir)
     table = fact_table(spark, scratch_path(spark, "fact_orders"))
-    rebuild_fact_orders(raw.feed(ORDERS), build_dimension(raw), table)
+    rebuild_fact_orders(raw.feed(ORDERS), scratch_table(dimension_rows(raw), "users_scd2"), table)
     return table.read()
 
 

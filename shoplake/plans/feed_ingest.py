@@ -16,6 +16,9 @@ from shoplake.sources.raw_zone import RawZone
 FILES = "files"
 """The part of a feed table that lists the delivered files and whether each was accepted."""
 
+# A changed layout rejects every file from then on. The table lists them all; the log names only so many.
+_LOGGED_REJECTIONS = 1_000
+
 
 def run_feed_ingest(
     spark: SparkSession, layout: FeedLayout, folder: str, table_path: str, change_files: str = CHANGE_FILES
@@ -25,41 +28,41 @@ def run_feed_ingest(
     return write_feed(parsed, layout, Table(spark, table_path))
 
 
-def write_feed(parsed: ParsedFiles, layout: FeedLayout, table: Table) -> Table:
-    """Replace the table by the typed records, numbered in ``seq``, and log a warning for each rejected file."""
+def write_feed(parsed: ParsedFiles, layout: FeedLayout, table: Table, *, numbered: bool = True) -> Table:
+    """Replace the table by the typed records, and its part ``FILES`` by the verdict on each file.
+
+    If ``numbered``, the column ``seq`` counts all records in feed order. Rejected files are also named in the log.
+    """
     with table.commit() as commit:
         commit.replace(parsed.files, FILES)
         files = commit.read(FILES)
-        numbered = lookup(typed(parsed.records, layout), _records_before(files.filter("accepted")), "file_path", "inner")
-        seq = (F.col("below") + F.col("record_no")).alias("seq")
-        commit.replace(numbered.select("file_path", "record_no", seq, "op", *layout.columns))
-    for rejected in files.filter(~F.col("accepted")).toLocalIterator():
+        records = typed(parsed.records, layout).drop("is_load")
+        commit.replace(_numbered(records, files.filter("accepted")) if numbered else records)
+    for rejected in files.filter(~F.col("accepted")).take(_LOGGED_REJECTIONS):
         log.warning("Rejected %s with %d records: wrong number of fields", rejected.file_path, rejected.record_count)
     return table
 
 
-def _records_before(files: DataFrame) -> DataFrame:
-    """For each file, the records of all files before it: load files first, then by path."""
-    order = [(~F.col("is_load")).alias("is_change"), F.col("file_path")]
-    # Paths cut to one length sort like the paths; this length leaves about one band for each day of change files.
-    length = files.agg(F.max(F.length("file_path")) - len("-HHmmssSSS.csv")).scalar()
-    banded = files.withColumn("day", F.left("file_path", length))
-    return cumulate(banded.withColumn("count", F.col("record_count")), [], order, F.struct(order[0], "day")).select(
-        "file_path", "below"
+def _numbered(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Only the files are sorted, load files first; a record's number is its own plus the records of earlier files."""
+    starts = cumulate(files.withColumnRenamed("record_count", "count"), [], [F.desc("is_load"), "file_path"])
+    place = ["file_path", "record_no"]
+    return lookup(records, starts, "file_path", "inner").select(
+        *place, (F.col("below") + F.col("record_no")).alias("seq"), *records.drop(*place).columns
     )
 
 
-def _ingest(spark: SparkSession, raw_dir: str, layout: FeedLayout, change_files: str) -> DataFrame:
+def _ingest(spark: SparkSession, raw_dir: str, layout: FeedLayout, change_files: str, *, numbered: bool) -> DataFrame:
     contents = files_of(RawZone(spark, raw_dir).table("cdc_files"), f"cdc/{layout.name}/", change_files)
     table = Table(spark, scratch_path(spark, f"{layout.name}_feed"))
-    return write_feed(parse_files(contents, layout), layout, table).read()
+    return write_feed(parse_files(contents, layout), layout, table, numbered=numbered).read()
 
 
 def users_csv_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every record of the delivered user files, typed and numbered in feed order."""
-    return _ingest(spark, raw_dir, USERS, "*.csv")
+    return _ingest(spark, raw_dir, USERS, "*.csv", numbered=True)
 
 
 def orders_csv_ingest(spark: SparkSession, raw_dir: str, change_files: str = "2026*.csv") -> DataFrame:
     """Every record of the delivered order load files and of the change files that match a pattern, typed."""
-    return _ingest(spark, raw_dir, ORDERS, change_files).drop("seq")
+    return _ingest(spark, raw_dir, ORDERS, change_files, numbered=False)

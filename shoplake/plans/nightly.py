@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.defaults import RUN_TIME
+from shoplake.functions.rows import single_row
 from shoplake.joblog import Figures, log
 from shoplake.layouts import ORDERS, USERS
 from shoplake.operators.quality import Rule
@@ -110,13 +111,15 @@ class NightlyRun:
         return self.run_log.read().filter((F.col("run_time") == self.run_time) & F.col("error").isNull())
 
     def _note(self, step: int, job: str, figures: Figures, error: str | None) -> None:
-        entry = self.spark.range(1, numPartitions=1).select(
-            F.lit(self.run_time).alias("run_time"),
-            F.lit(step).alias("step"),
-            F.lit(job).alias("job"),
-            F.current_timestamp().alias("ended_at"),
-            F.create_map(*(F.lit(x) for pair in figures.items() for x in pair)).cast("map<string,bigint>").alias("figures"),
-            F.lit(error).cast("string").alias("error"),
+        pairs = (F.lit(value) for pair in figures.items() for value in pair)
+        entry = single_row(
+            self.spark,
+            run_time=self.run_time,
+            step=step,
+            job=job,
+            ended_at=F.current_timestamp(),
+            figures=F.create_map(*pairs).cast("map<string,bigint>"),
+            error=F.lit(error).cast("string"),
         )
         self.run_log.append(entry)
 

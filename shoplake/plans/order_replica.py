@@ -14,7 +14,7 @@ from shoplake.operators.merging import DELETED, matching
 from shoplake.operators.orders import is_cancelled
 from shoplake.operators.ranking import top
 from shoplake.scratch import materialize, scratch_path
-from shoplake.sinks.table import Table
+from shoplake.sinks.table import Table, scratch_table
 from shoplake.sources.raw_zone import RawZone
 
 
@@ -22,10 +22,6 @@ def orders_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, by_day="order_date", keys=(ORDERS.key,))
 
 
-def items_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, keys=("item_id",))
-
-
 def rebuild_orders(feed: DataFrame, table_path: str) -> Table:
     """Replace the table by the orders that still exist, each in its newest state and with its ``change_count``."""
     newest = F.max_by(F.struct("op", *ORDERS.attributes, "changed_at"), position())
@@ -73,8 +69,8 @@ def orders_live_state(spark: SparkSession, raw_dir: str) -> DataFrame:
 def cancelled_orders_purge(spark: SparkSession, raw_dir: str, before: datetime = LAST_CLOSE) -> DataFrame:
     """What remains of orders and order lines after the purge."""
     raw = RawZone(spark, raw_dir)
-    orders = rebuild_orders(raw.feed(ORDERS), scratch_path(spark, "orders"))
-    items = items_table(spark, scratch_path(spark, "order_items")).replace(raw.items())
+    orders = scratch_table(raw.live(ORDERS), "orders", keys=[ORDERS.key])
+    items = scratch_table(raw.items(), "order_items", keys=["item_id"])
     purge_cancelled_orders(orders, items, before)
 
     def remains(table: Table, name: str, key: str, amount: str) -> DataFrame:

@@ -65,6 +65,7 @@ def drift(fact: DataFrame, orders: DataFrame) -> DataFrame:
     booked = fact.groupBy("order_id").agg(
         F.count("*").alias("rows"), F.max(version).alias("booked"), F.sum(revenue).alias("booked_revenue")
     )
+    live = orders.select("order_id", version.alias("live"), revenue.alias("revenue"))
     finding = (
         F.when(F.col("booked").isNull(), "missing")
         .when(F.col("live").isNull(), "not_live")
@@ -72,7 +73,7 @@ def drift(fact: DataFrame, orders: DataFrame) -> DataFrame:
         .when(F.col("rows") > 1, "repeated")
     )
     return (
-        booked.join(orders.select("order_id", version.alias("live"), revenue.alias("revenue")), "order_id", "full_outer")
+        booked.join(live, "order_id", "full_outer")
         .select(
             "order_id",
             finding.alias("finding"),

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.defaults import MONTH_ENDS
 from shoplake.functions.calendar import increments
 from shoplake.functions.measures import or_zero
-from shoplake.joblog import Figures, measure, report
+from shoplake.joblog import Figures, report
 from shoplake.operators.events import SESSION_COUNTS, SESSION_INPUT, SESSION_KEY, count_sessions, first_arrivals
 from shoplake.operators.merging import unseen
 from shoplake.scratch import materialize, scratch_path
@@ -35,15 +35,19 @@ def run_sessions_job(spark: SparkSession, events_folder: str, table_path: str, *
 
 def rebuild_sessions(raw_events: DataFrame, table: Table) -> Figures:
     """Replace the table by the counts of all events. The events are read once, for the table and the report alike."""
-    counted = materialize(count_sessions(first_arrivals(raw_events, *SESSION_INPUT)))
-    table.replace(counted.drop("copies"))
-    figures = measure(
-        counted,
-        raw_events=or_zero(F.sum("copies")),
-        deduplicated_events=or_zero(F.sum("event_count")),
-        session_rows=F.count("*"),
-    )
-    return report("sessions", **figures)
+    figures = Observation()
+
+    def take_figures(sessions: DataFrame) -> DataFrame:
+        return sessions.observe(
+            figures,
+            or_zero(F.sum("copies")).alias("raw_events"),
+            or_zero(F.sum("event_count")).alias("deduplicated_events"),
+            F.count("*").alias("session_rows"),
+        ).drop("copies")
+
+    with table.commit() as commit:
+        commit.replace(count_sessions(first_arrivals(raw_events, *SESSION_INPUT)), last_step=take_figures)
+    return report("sessions", **figures.get)
 
 
 def add_to_sessions(raw_events: DataFrame, table: Table, run: int) -> None:
@@ -71,16 +75,16 @@ def add_to_sessions(raw_events: DataFrame, table: Table, run: int) -> None:
         commit.append(new.select("event_id"), COUNTED_EVENTS)
 
 
-def build_sessions(raw: RawZone) -> Table:
-    """A scratch sessions table of all events in a raw zone."""
-    table = sessions_table(raw.spark, scratch_path(raw.spark, "sessions"))
-    rebuild_sessions(raw.events(), table)
-    return table
+def session_rows(raw: RawZone) -> DataFrame:
+    """The rows that the sessions job would write for a raw zone."""
+    return count_sessions(first_arrivals(raw.events(), *SESSION_INPUT)).drop("copies")
 
 
 def clickstream_sessions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Events of each type per user, session, hour, device and referrer."""
-    return build_sessions(RawZone(spark, raw_dir)).read()
+    table = sessions_table(spark, scratch_path(spark, "sessions"))
+    rebuild_sessions(RawZone(spark, raw_dir).events(), table)
+    return table.read()
 
 
 def sessions_incremental(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.defaults import LAST_CLOSE, MONTH_ENDS, RUN_TIME
 from shoplake.functions.measures import or_zero
-from shoplake.joblog import Figures, measure, preview, report
+from shoplake.joblog import Figures, measure_together, preview, report, summary
 from shoplake.layouts import TRACKED_USER_COLUMNS, USERS
 from shoplake.operators import scd2
 from shoplake.operators.feed import FEED_ORDER, arrived_before, is_load
@@ -82,7 +82,7 @@ def _refuse_if_ambiguous(commit: Commit, feed: DataFrame) -> None:
 
 def _report_run(table: Table, run_time: datetime) -> Figures:
     """The figures come from the table and its ledger, so a repeated run reports the same."""
-    taken_in = measure(
+    taken_in = summary(
         table.read(ledger.LEDGER).filter(F.col("applied_at") == run_time),
         load_rows=or_zero(F.sum(F.when(is_load(), F.col("row_count")))),
         change_rows=or_zero(F.sum(F.when(~is_load(), F.col("row_count")))),
@@ -90,28 +90,30 @@ def _report_run(table: Table, run_time: datetime) -> Figures:
     )
     dimension = table.read()
     current = F.col("is_current")
-    versions = measure(dimension, current_versions=F.count_if(current), closed_versions=F.count_if(~current))
+    versions = summary(dimension, current_versions=F.count_if(current), closed_versions=F.count_if(~current))
     preview("users", "current", current_sample(dimension))
-    return report("users", **taken_in, **versions)
+    return report("users", **measure_together(taken_in, versions))
 
 
-def build_dimension(raw: RawZone, run_time: datetime = RUN_TIME, tracked: Sequence[str] | None = None) -> Table:
-    """A scratch dimension that has taken in the whole user feed of a raw zone as one batch."""
-    table = dimension_table(raw.spark, scratch_path(raw.spark, "users_scd2"))
-    update_dimension(raw.feed(USERS), table, run_time, tracked=tracked)
-    return table
+def dimension_rows(raw: RawZone) -> DataFrame:
+    """The rows that a first run of the users job would write for a raw zone."""
+    return scd2.apply_batch(None, raw.feed(USERS), USERS, RUN_TIME)
 
 
-def users_scd2_job(spark: SparkSession, raw_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def users_scd2_job(
+    spark: SparkSession, raw_dir: str, run_time: datetime = RUN_TIME, tracked: Sequence[str] | None = None
+) -> DataFrame:
     """The dimension after the load and all changes have gone into an empty table in one run."""
-    return build_dimension(RawZone(spark, raw_dir), run_time).read()
+    table = dimension_table(spark, scratch_path(spark, "users_scd2"))
+    update_dimension(RawZone(spark, raw_dir).feed(USERS), table, run_time, tracked=tracked)
+    return table.read()
 
 
 def users_scd2_job_tracked(
     spark: SparkSession, raw_dir: str, tracked: Sequence[str] = TRACKED_USER_COLUMNS
 ) -> DataFrame:
-    """Like :func:`users_scd2_job`, but an update that leaves the ``tracked`` columns as they are makes no version."""
-    return build_dimension(RawZone(spark, raw_dir), tracked=tracked).read()
+    """The dimension after one run in which an update that leaves the ``tracked`` columns alone makes no version."""
+    return users_scd2_job(spark, raw_dir, tracked=tracked)
 
 
 def users_scd2_incremental(
@@ -132,14 +134,14 @@ def users_scd2_incremental(
 
 
 def users_scd2_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Current and closed versions in the written dimension. More current versions than users means doubled users."""
-    versions = users_scd2_job(spark, raw_dir).groupBy("is_current")
+    """Current and closed versions in the dimension. More current versions than users means doubled users."""
+    versions = dimension_rows(RawZone(spark, raw_dir)).groupBy("is_current")
     return versions.agg(F.count("*").alias("version_count"), F.count_distinct("user_id").alias("user_count"))
 
 
 def current_users_sample(spark: SparkSession, raw_dir: str, size: int = 5) -> DataFrame:
     """The current versions that the users job shows after its run."""
-    return current_sample(users_scd2_job(spark, raw_dir), size)
+    return current_sample(dimension_rows(RawZone(spark, raw_dir)), size)
 
 
 def users_unapplied_changes(spark: SparkSession, raw_dir: str, last_run: datetime = LAST_CLOSE) -> DataFrame:

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.layouts import CHURNED_STATUSES
-from shoplake.plans.fact_orders import fact_rows, fact_table
-from shoplake.plans.sessions import build_sessions
-from shoplake.plans.user_dimension import build_dimension
-from shoplake.scratch import scratch_path
+from shoplake.plans.fact_orders import fact_rows
+from shoplake.plans.sessions import session_rows
+from shoplake.plans.user_dimension import dimension_rows
 from shoplake.sinks.catalog import Catalog
-from shoplake.sinks.table import Table
+from shoplake.sinks.table import Table, scratch_table
 from shoplake.sources.raw_zone import RawZone
 
 _DAILY_REVENUE = """
@@ -61,7 +60,8 @@ class View:
         catalog.publish_table(self.table_name, table)
         escaped = (status.replace("\\", "\\\\").replace("'", "\\'") for status in self.statuses)
         statuses = ", ".join(f"'{status}'" for status in escaped)
-        return catalog.publish_query(self.name, self.query.format(table=catalog.name(self.table_name), statuses=statuses))
+        query = self.query.format(table=catalog.name(self.table_name), statuses=statuses)
+        return catalog.publish_query(self.name, query)
 
 
 def revenue_view(statuses: Sequence[str] = ("completed",)) -> View:
@@ -79,17 +79,20 @@ def funnel_view() -> View:
     return View("conversion_funnel", "sessions", _CONVERSION_FUNNEL)
 
 
+def _publish_over(view: View, rows: DataFrame) -> DataFrame:
+    return view.publish(Catalog(rows.sparkSession), scratch_table(rows, view.table_name))
+
+
 def daily_revenue(spark: SparkSession, raw_dir: str, statuses: Sequence[str] = ("completed",)) -> DataFrame:
-    """Write the fact table and publish the revenue view over it."""
-    table = fact_table(spark, scratch_path(spark, "fact_orders")).replace(fact_rows(RawZone(spark, raw_dir)))
-    return revenue_view(statuses).publish(Catalog(spark), table)
+    """Completed orders and their revenue per day, published as a view over the fact table."""
+    return _publish_over(revenue_view(statuses), fact_rows(RawZone(spark, raw_dir)))
 
 
 def user_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write the user dimension and publish the churn view over it."""
-    return churn_view().publish(Catalog(spark), build_dimension(RawZone(spark, raw_dir)))
+    """Current users per status and which statuses mean churn, published as a view over the user dimension."""
+    return _publish_over(churn_view(), dimension_rows(RawZone(spark, raw_dir)))
 
 
 def conversion_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write the sessions table and publish the funnel view over it."""
-    return funnel_view().publish(Catalog(spark), build_sessions(RawZone(spark, raw_dir)))
+    """The funnel from views to purchases per referrer, published as a view over the sessions table."""
+    return _publish_over(funnel_view(), session_rows(RawZone(spark, raw_dir)))

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from shoplake import models, plans, reports, streaming
 
 
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "raw_dir"]
+
+
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function whose first parameters are ``spark`` and ``raw_dir``, by name."""
     found = {}
     for package in (plans, reports, streaming, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "raw_dir"]:
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_query))
     return found

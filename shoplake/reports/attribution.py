@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.calendar import time_bucket
 from shoplake.functions.measures import is_event
+from shoplake.functions.rows import record
 from shoplake.layouts import ORDERS
 from shoplake.operators.events import event_timeline, timed_events
 from shoplake.operators.joins import union_all
@@ -32,7 +33,7 @@ def first_and_last_touch(orders: DataFrame, raw_events: DataFrame, look_back: ti
     columns = ["order_id", "user_id", "order_date", "total_amount"]
     orders = materialize(orders.select(*columns))
     ends = {_LOOK_BACK_START: F.col("order_date") - look_back, _ORDER: F.col("order_date")}
-    marks = F.array(*(F.struct(F.lit(kind).alias("kind"), time.alias("event_time")) for kind, time in ends.items()))
+    marks = F.array(*(record(kind=kind, event_time=time) for kind, time in ends.items()))
     touches = timed_events(raw_events, "user_id", "referrer").dropna(subset=["user_id", "referrer"])
 
     kind = F.col("kind")
@@ -81,14 +82,16 @@ def journey_steps(raw_events: DataFrame) -> DataFrame:
     return annotated.select(
         "user_id",
         (F.col("purchases") - buys.cast("int")).alias("journey"),
-        F.inline(F.array(*(F.struct(source.alias("source"), target.alias("target")) for source, target in steps))),
+        F.inline(F.array(*(record(source=source, target=target) for source, target in steps))),
     ).filter(F.col("source") != F.col("target"))
 
 
 def removal_effect(raw_events: DataFrame) -> DataFrame:
     """The chance that a journey ends in a purchase, and what is left of it without each referrer."""
     steps = materialize(journey_steps(raw_events))
-    journeys = steps.groupBy(F.col("source").alias("state")).agg(F.count_distinct("user_id", "journey").alias("journeys"))
+    journeys = steps.groupBy(F.col("source").alias("state")).agg(
+        F.count_distinct("user_id", "journey").alias("journeys")
+    )
     effects = removal_effects(steps.groupBy("source", "target").count(), _START, _BUY)
     referrer = F.substr("state", F.lit(len(_VIA) + 1)).alias("referrer")
     return effects.join(journeys, "state").select(referrer, "journeys", "base_probability", "probability_without")

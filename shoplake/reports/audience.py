@@ -42,7 +42,10 @@ def rolling_active_users(raw_events: DataFrame, first_day: date, last_day: date)
         .withColumn("report_day", F.date_add("day", "idle_days"))
         .filter(F.col("report_day").between(first_day, last_day))
     )
-    counts = (or_zero(F.sum(F.when(F.col("idle_days") < n, F.col("count")))).alias(f"users_{n}d") for n in _LOOK_BACK_DAYS)
+    counts = (
+        or_zero(F.sum(F.when(F.col("idle_days") < days, F.col("count")))).alias(f"users_{days}d")
+        for days in _LOOK_BACK_DAYS
+    )
     return (
         union_all([idle, day_range(raw_events.sparkSession, first_day, last_day, "report_day")])
         .groupBy("report_day")

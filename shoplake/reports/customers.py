@@ -47,7 +47,7 @@ def overview(users: DataFrame, orders: DataFrame, raw_events: DataFrame) -> Data
 
 def _quintile(rows: DataFrame, value: str) -> Column:
     """1 to 5, by the share of rows with a strictly lower value. Each row is compared with five exact cut points."""
-    ranks = cumulate(rows.groupBy(value).count(), [], [value], F.floor(F.col(value) / 100))
+    ranks = cumulate(rows.groupBy(value).count(), [], [value])
     quintile = (F.call_function("div", 5 * F.col("below"), F.col("total")) + 1).cast("int")
     cuts = ranks.groupBy(quintile.alias("quintile")).agg(F.min(value).alias("lowest"))
     lowest = cuts.agg(F.array(*(F.min(F.when(F.col("quintile") >= n, F.col("lowest"))) for n in range(1, 6)))).scalar()

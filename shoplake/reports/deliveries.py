@@ -1,5 +1,6 @@
 """Watching what the source systems deliver: volumes, layouts, gaps, orphans and delays."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,7 +65,7 @@ def audit_files(contents: DataFrame, layout: FeedLayout) -> DataFrame:
     """For each CSV file: its records, how many are ragged or span lines, and whether an ingest would accept it."""
     expected = F.col("expected")
 
-    def count(array: str, condition) -> Column:
+    def count(array: str, condition: Callable[[Column], Column]) -> Column:
         return F.size(F.filter(array, condition)).cast("bigint")
 
     return (
@@ -95,6 +96,7 @@ def json_field_types(files: DataFrame) -> DataFrame:
     shape = F.map_entries(F.transform_values(F.from_json("record", "map<string,variant>"), json_type))
     # The objects of a file come in few shapes, so they are counted before their fields are unfolded.
     shapes = materialize(objects.groupBy("file_path", shape.alias("shape")).count())
+    expected = F.col("field_name").isin(*EVENT_JSON_FIELDS) & F.col("json_type").isin("string", "null")
     return (
         shapes.select("file_path", "count", F.inline(F.array_distinct("shape")).alias("field_name", "json_type"))
         .groupBy("field_name", "json_type")
@@ -110,7 +112,7 @@ def json_field_types(files: DataFrame) -> DataFrame:
             ratio("object_count", shapes.agg(F.sum("count")).scalar()).alias("share"),
             "file_count",
             "first_file",
-            (F.col("field_name").isin(*EVENT_JSON_FIELDS) & F.col("json_type").isin("string", "null")).alias("expected"),
+            expected.alias("expected"),
         )
     )
 
@@ -166,7 +168,8 @@ def event_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
 def referential_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The orphans on each foreign key between orders, order lines, events, users and products."""
     raw = RawZone(spark, raw_dir)
-    users, orders, items, events, products = raw.live(USERS), raw.live(ORDERS), raw.items(), raw.events(), raw.products()
+    users, orders = raw.live(USERS), raw.live(ORDERS)
+    items, events, products = raw.items(), raw.events(), raw.products()
     relations = {
         "order_user": orphan_counts(orders, users, "user_id"),
         "line_order": orphan_counts(items, orders, "order_id"),

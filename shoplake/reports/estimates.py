@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.calendar import period_start
+from shoplake.functions.rows import record
 from shoplake.layouts import ORDERS
 from shoplake.operators.events import with_event_time
 from shoplake.scratch import scratch_path
@@ -49,7 +50,7 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
         "month": period_start("day", "month"),
         "all": F.lit(None).cast("date"),
     }
-    periods = (F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items())
+    periods = (record(grain=grain, period_start=start) for grain, start in starts.items())
     return (
         sketches.select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")

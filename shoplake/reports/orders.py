@@ -56,7 +56,7 @@ def status_transitions(feed: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         F.avg("hours").alias("mean_hours"),
     )
-    medians = exact_median(moves, statuses, "hours", band=F.floor(F.col("hours") * 60))
+    medians = exact_median(moves, statuses, "hours")
     return join_null_safe(counts, medians.withColumnRenamed("median", "median_hours"), statuses, "left")
 
 

@@ -1,4 +1,4 @@
-"""Products: which sell fast, which are looked at but not bought, which go together and which are central to browsing."""
+"""Which products sell fast, are looked at but not bought, go together, or are central to browsing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +84,9 @@ def product_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
     return conversion(raw.events(), raw.live(ORDERS), raw.items(), raw.products())
 
 
-def product_navigation_rank(spark: SparkSession, raw_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def product_navigation_rank(
+    spark: SparkSession, raw_dir: str, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """The PageRank of each product in the graph of shoppers' moves from product to product."""
     edges = navigation_edges(RawZone(spark, raw_dir).events())
     return page_rank(edges, iterations, damping).withColumnRenamed("node", "product_id")

@@ -71,7 +71,7 @@ def category_rollup(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     Lines are folded into orders, orders into buyers and buyers into groups. Each step shrinks the rows and turns a
     distinct count into a plain one, where a cube with two distinct counts would copy every line twelve times.
     """
-    sold = orders.filter(is_completed()).select("order_id", "user_id", period_start("order_date", "month").alias("order_month"))
+    sold = orders.filter(is_completed()).withColumn("order_month", period_start("order_date", "month"))
     lines = lookup(lines_of(sold, items), products.select("product_id", "category"), "product_id")
 
     order = ["order_id", "user_id", "order_month"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.defaults import FIRST_DAY, LAST_DAY, utc
 from shoplake.functions.measures import or_zero, ratio
+from shoplake.functions.rows import record
 from shoplake.layouts import CHURNED_STATUSES, DELETE, ENGAGED_STATUSES, INSERT, UPDATE, USERS
 from shoplake.operators.as_of import day_end_spans, each_day, versions_at
 from shoplake.operators.feed import FEED_ORDER, effective, is_load, position, with_previous
@@ -20,16 +21,12 @@ MID_MONTHS = (utc("2026-02-15"), utc("2026-03-15"), utc("2026-04-15"))
 MONTHS = (date(2026, 2, 1), date(2026, 3, 1), date(2026, 4, 1))
 
 
-def attribute_changes(feed: DataFrame) -> DataFrame:
+def attribute_changes(feed: DataFrame, attributes: Sequence[str] = USERS.attributes) -> DataFrame:
     """One row for each attribute that a change to an existing user alters, with the old and the new text."""
-    edits = F.array(
-        *(
-            F.struct(F.lit(name).alias("attribute"), F.col("previous")[name].alias("old_value"), F.col(name).alias("new_value"))
-            for name in USERS.attributes
-        )
-    )
+    previous = F.col("previous")
+    edits = F.array(*(record(attribute=name, old_value=previous[name], new_value=F.col(name)) for name in attributes))
     return (
-        with_previous(feed, USERS, USERS.attributes)
+        with_previous(feed, USERS, attributes)
         .filter(~is_load() & (F.col("op") != DELETE) & F.col("previous").isNotNull())
         .select("user_id", *FEED_ORDER, F.inline(edits))
         .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))

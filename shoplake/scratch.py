@@ -1,27 +1,43 @@
 """Working space on shared storage, for intermediate results that must outlive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.storage import Storage
+from shoplake.storage import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Create a folder below ``spark.checkpoint.dir``. It lasts until the application or :func:`scratch_scope` ends."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = f"file://{tempfile.gettempdir()}"
-    return Storage(spark, root).make_temporary_folder(root, f"shoplake-{label}")
+    folder = TemporaryFolder(spark, root, f"shoplake-{label}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path that does not exist yet, for a table or model that is needed only until the application ends."""
+    """A path in scratch space that does not exist yet, for a table or a model."""
     return f"{scratch_folder(spark, name)}/{name}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block creates when it ends, so that a stream does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a Parquet copy in scratch space.
 

@@ -4,6 +4,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_TUNING = {
+    # Split the hot partition of a join as soon as it is twice the usual size and worth two tasks, even when the next
+    # operator then needs a shuffle of its own.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small increment still touches many days; keep several tasks so that its files are written in parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Hours of event ids do not fit on the heap. RocksDB keeps them on disk and checkpoints only what has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join of two streams then keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Put a session on UTC, and fill in the tuning settings that its owner has not chosen.
@@ -11,17 +30,9 @@ def configure(spark: SparkSession) -> SparkSession:
     Days, weeks and zone-less time text are UTC throughout the library, so the time zone is always set.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    tuning = {
-        # Split the hot partition of a join even when the next operator then needs a shuffle of its own.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # A small increment still touches many days; keep several tasks so that its files are written in parallel.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-        # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # List the day folders of a table with one task per core rather than one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    for name, value in tuning.items():
+    # List the day folders of a table with one task per core rather than one per folder.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (_TUNING | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -34,6 +45,9 @@ def build_session(app_name: str, master: str | None = None, settings: Mapping[st
             "spark.ui.enabled": "false",
             # Recording the Python call site of every column expression slows down the building of plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Micro-batches and iterations repeat their plans; keep the compiled code, also across a stream's restart.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )

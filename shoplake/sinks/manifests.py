@@ -1,6 +1,7 @@
 """The numbered JSON files that say which Parquet folders make up each version of a table."""
 
 import json
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -29,6 +30,14 @@ class Manifest:
         by_day = self.folders[part]
         return [folder for day in by_day if days is None or day in days for folder in by_day[day]]
 
+    def globs_of(self, part: str, days: Collection[str] | None = None) -> list[str]:
+        """The same folders with one pattern for each parent, which Spark resolves by a single listing."""
+        children = defaultdict(list)
+        for folder in self.folders_of(part, days):
+            parent, _, name = folder.rpartition("/")
+            children[parent].append(name)
+        return [f"{parent}/{{{','.join(names)}}}" for parent, names in children.items()]
+
     def drop(self, part: str) -> None:
         self.schemas.pop(part, None)
         self.folders.pop(part, None)

@@ -9,7 +9,7 @@ Beside its rows a table can hold further named parts, such as a ledger of applie
 
 import copy
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from shoplake.operators.merging import DELETED, apply_changes, matching, without_deleted
 from shoplake.operators.ranking import first_per_key
-from shoplake.scratch import materialize
+from shoplake.scratch import materialize, scratch_path
 from shoplake.session import configure
 from shoplake.sinks.manifests import Manifest, ManifestLog
 from shoplake.storage import Storage
@@ -59,6 +59,19 @@ class Table:
         """A part as it stands now or stood at ``version``; with ``days`` (ISO dates) only their folders are listed."""
         return _read(self, self.manifest(version), part, days)
 
+    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that only versions before the newest ``keep_versions`` use.
+
+        They can be deleted once no reader or published view is on those versions any more.
+        """
+        if keep_versions < 1:
+            raise ValueError("The newest version must be kept.")
+        last_used, newest = {}, self._log.newest_version()
+        for version in range(1, newest + 1):
+            manifest = self.manifest(version)
+            last_used.update({folder: version for part in manifest.folders for folder in manifest.folders_of(part)})
+        return [f"{self.path}/{folder}" for folder, version in last_used.items() if version <= newest - keep_versions]
+
     def days_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which such rows lie: one value per calendar day at most."""
         manifest = self.manifest()
@@ -98,6 +111,11 @@ class Table:
                     commit.replace(commit.read(part, days=days).hint("rebalance"), part, days=days)
 
 
+def scratch_table(rows: DataFrame, name: str, *, keys: Sequence[str] = ()) -> Table:
+    """``rows`` as a table in scratch space. It is read whole and soon gone, so it is not partitioned."""
+    return Table(rows.sparkSession, scratch_path(rows.sparkSession, name), keys=keys).replace(rows)
+
+
 class Commit:
     """The next version of a table while it is being written."""
 
@@ -120,16 +138,33 @@ class Commit:
         """Add rows, creating the part if it is missing."""
         self.replace(rows, part, days=())
 
-    def replace(self, rows: DataFrame, part: str = ROWS, *, days: Collection[str] | None = None) -> None:
-        """Let ``rows`` take the place of a whole part, or of its ``days``; rows of other days are added to those."""
+    def replace(
+        self,
+        rows: DataFrame,
+        part: str = ROWS,
+        *,
+        days: Collection[str] | None = None,
+        last_step: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Let ``rows`` take the place of a whole part, or of its ``days``; rows of other days are added to those.
+
+        ``last_step`` is applied in the tasks that write. Spark counts each of them once however often it is retried,
+        so metrics observed there stay exact when executors are lost.
+        """
         if days is None:
             for name in (ROWS, _DEFERRED) if part == ROWS else (part,):
                 self.manifest.drop(name)
         elif part == ROWS:
             self.merge_deferred()
 
+        by_day = self.manifest.by_day if part == ROWS else None
+        if by_day:
+            # Rebalancing gathers each day into few files and still splits a day that is too large for one task.
+            rows = rows.withColumn("_day", F.to_date(by_day)).hint("rebalance", "_day").drop("_day")
+        if last_step:
+            rows = last_step(rows)
         schema = StructType.fromJson(self.manifest.schemas.setdefault(part, rows.schema.toNullable().jsonValue()))
-        written = self._write(rows.select(*schema.names).to(schema), part)
+        written = self._write(rows.select(*schema.names).to(schema), part, by_day)
         folders = self.manifest.folders.setdefault(part, {})
         for day in days or ():
             folders.pop(day, None)
@@ -175,17 +210,15 @@ class Commit:
         days = self.table.days_of(matching(self.read(), changes, keys))
         self.replace(apply_changes(self.read(days=days), changes, keys), days=days)
 
-    def _write(self, rows: DataFrame, part: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, part: str, by_day: str | None) -> dict[str, str]:
         """Write rows into a new folder, and return the sub-folder of each of their days."""
         folder = f"{part}/{self.manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.table.path}/{folder}"
-        if part != ROWS or self.manifest.by_day is None:
+        if by_day is None:
             rows.write.parquet(path)
             return {_UNPARTITIONED: folder}
-        column = f"{self.manifest.by_day}_day"
-        # Rebalancing gathers each day into few files and still splits a day that is too large for one task.
-        by_day = rows.withColumn(column, F.to_date(self.manifest.by_day)).hint("rebalance", column)
-        by_day.write.partitionBy(column).parquet(path)
+        column = f"{by_day}_day"
+        rows.withColumn(column, F.to_date(by_day)).write.partitionBy(column).parquet(path)
         names = (name for name in self.table.storage.names_in(path) if name.startswith(f"{column}="))
         return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
 
@@ -194,8 +227,8 @@ def _read(table: Table, manifest: Manifest, part: str, days: Collection[str] | N
     if part not in manifest.schemas:
         raise FileNotFoundError(f"No committed '{part}' in table {table.path}.")
     schema = StructType.fromJson(manifest.schemas[part])
-    if folders := manifest.folders_of(part, days):
-        rows = table.spark.read.schema(schema).parquet(*(f"{table.path}/{folder}" for folder in folders))
+    if globs := manifest.globs_of(part, days):
+        rows = table.spark.read.schema(schema).parquet(*(f"{table.path}/{glob}" for glob in globs))
     else:
         rows = table.spark.createDataFrame([], schema).limit(0)
     if part != ROWS or _DEFERRED not in manifest.schemas:

@@ -18,16 +18,6 @@ class Storage:
     def names_in(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
-    def make_folder(self, folder: str) -> None:
-        self._fs.mkdirs(self._path(folder))
-
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Create a folder with a new name below ``parent``; it is removed again when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -45,3 +35,18 @@ class Storage:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
+
+
+class TemporaryFolder(Storage):
+    """A folder with a new name below ``parent``, removed when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._folder = self._path(self.path)
+        self._fs.mkdirs(self._folder)
+        self._fs.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._folder)
+        self._fs.delete(self._folder, True)

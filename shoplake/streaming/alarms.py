@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.defaults import MONTH_ENDS
+from shoplake.defaults import REPLAY_CUTS
 from shoplake.functions.measures import ratio
 from shoplake.operators.events import with_event_time
 from shoplake.scratch import scratch_path
@@ -44,14 +44,7 @@ def start_alarms(
         )
         if commit.has():
             counts = counts.unionByName(commit.read().select(*counts.columns))
-        in_alarm = F.col("in_alarm")
-        was_in_alarm = F.lag(in_alarm, default=False).over(Window.orderBy("landing_hour"))
-        commit.replace(
-            counts.groupBy("landing_hour")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            .withColumn("in_alarm", ratio("incomplete_rows", "row_count") > max_incomplete)
-            .withColumn("transition", F.when(in_alarm & ~was_in_alarm, "raised").when(was_in_alarm & ~in_alarm, "recovered"))
-        )
+        commit.replace(_hourly_verdicts(counts, max_incomplete))
         hours = commit.read()
         _alert(commit, hours.filter(F.col("landing_hour") < hours.agg(F.max("landing_hour")).scalar()))
 
@@ -64,6 +57,19 @@ def finish_alarms(spark: SparkSession, table_path: str) -> None:
         _alert(commit, commit.read())
 
 
+def _hourly_verdicts(counts: DataFrame, max_incomplete: float) -> DataFrame:
+    """The window runs on hourly totals, so the calendar bounds its size."""
+    in_alarm = F.col("in_alarm")
+    was_in_alarm = F.lag(in_alarm, default=False).over(Window.orderBy("landing_hour"))
+    transition = F.when(in_alarm & ~was_in_alarm, "raised").when(was_in_alarm & ~in_alarm, "recovered")
+    return (
+        counts.groupBy("landing_hour")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .withColumn("in_alarm", ratio("incomplete_rows", "row_count") > max_incomplete)
+        .withColumn("transition", transition)
+    )
+
+
 def _alert(commit: Commit, closed_hours: DataFrame) -> None:
     alerts = closed_hours.filter(F.col("transition").isNotNull()).select("landing_hour", "transition", *_COUNTS)
     if commit.has(ALERTS):
@@ -74,7 +80,7 @@ def _alert(commit: Commit, closed_hours: DataFrame) -> None:
 
 
 def stream_quality_alarms(
-    spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS, max_incomplete: float = MAX_INCOMPLETE
+    spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS, max_incomplete: float = MAX_INCOMPLETE
 ) -> DataFrame:
     """The hourly figures and alarm transitions after a replay of the event stream."""
     path = scratch_path(spark, "event_completeness")

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.defaults import MONTH_ENDS
+from shoplake.defaults import REPLAY_CUTS
 from shoplake.functions.measures import money_sum
 from shoplake.layouts import ORDERS, USERS
 from shoplake.operators.feed import net_changes, typed
 from shoplake.operators.joins import union_all
 from shoplake.operators.merging import DELETED, matching, without_deleted
-from shoplake.operators.orders import is_completed, with_user
+from shoplake.operators.orders import USER_DETAILS, is_completed, with_user
 from shoplake.operators.scd2 import extend_history, history
 from shoplake.plans.fact_orders import fact_table
 from shoplake.plans.user_history import history_table
@@ -38,7 +38,10 @@ def start_user_history(
     """Close and open versions in the user history as changes arrive."""
 
     def apply(commit: Commit, feed: DataFrame) -> None:
-        commit.upsert(extend_history(commit.read(), typed(feed, USERS), USERS) if commit.has() else history(feed, USERS))
+        if commit.has():
+            commit.upsert(extend_history(commit.read(), typed(feed, USERS), USERS))
+        else:
+            commit.append(history(feed, USERS))
 
     return _follow(history_table(changes.sparkSession, table_path), load, changes, apply, interval)
 
@@ -53,8 +56,10 @@ def start_fact_orders(
 
     def apply(commit: Commit, feed: DataFrame) -> None:
         buyers = matching(users.read(), feed, [USERS.key])
-        orders = with_user(net_changes(feed, ORDERS), buyers.filter("is_current") if "is_current" in buyers.columns else buyers)
-        commit.upsert(orders.select(*(name for name in orders.columns if name != "changed_at"), "changed_at"))
+        if "is_current" in buyers.columns:
+            buyers = buyers.filter("is_current")
+        orders = with_user(net_changes(feed, ORDERS), buyers)
+        commit.upsert(orders.select(*ORDERS.columns, *USER_DETAILS, "changed_at", DELETED))
 
     return _follow(fact_table(changes.sparkSession, table_path), load, changes, apply, interval)
 
@@ -110,7 +115,7 @@ def _follow(
     return [stream_into(table, changes, lambda commit, batch: apply_new(commit, materialize(batch)), interval)]
 
 
-def stream_users_scd2(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
+def stream_users_scd2(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
     """The user history after the load and a replay of the change stream."""
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "user_history")
     changes = (raw.changes(USERS), "file_time")
@@ -118,7 +123,7 @@ def stream_users_scd2(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime
     return Table(spark, path).read()
 
 
-def stream_fact_orders(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
+def stream_fact_orders(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
     """The fact table after the load and a replay of the order stream, enriched from the live users."""
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "fact_orders")
     users = replica_table(spark, scratch_path(spark, "users")).replace(raw.live(USERS))
@@ -127,7 +132,7 @@ def stream_fact_orders(spark: SparkSession, raw_dir: str, cuts: Sequence[datetim
     return Table(spark, path).read()
 
 
-def stream_daily_revenue(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
     """The daily totals after the load and a replay of the order stream."""
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "revenue")
     changes = (raw.changes(ORDERS), "file_time")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.defaults import MONTH_ENDS
+from shoplake.defaults import REPLAY_CUTS
 from shoplake.operators.events import CLEAN_COLUMNS, first_arrivals, identified
 from shoplake.operators.merging import unseen
 from shoplake.scratch import materialize, scratch_path
@@ -50,7 +50,7 @@ def start_deduplication(
     return [stream_into(Table(raw_events.sparkSession, table_path), raw_events, append_new, interval)]
 
 
-def stream_clickstream_landing(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
+def stream_clickstream_landing(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
     """All that the landing job has written for a replay of the events, read back as the sessions job would."""
     folder = scratch_path(spark, "clickstream")
     events = RawZone(spark, raw_dir).events()
@@ -58,7 +58,7 @@ def stream_clickstream_landing(spark: SparkSession, raw_dir: str, cuts: Sequence
     return read_events(spark, folder).withColumn("landing_day", F.to_date("landed_at"))
 
 
-def stream_events_dedup(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
+def stream_events_dedup(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
     """The table of distinct events after a replay of the event stream."""
     path = scratch_path(spark, "events")
     events = RawZone(spark, raw_dir).events()

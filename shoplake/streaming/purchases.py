@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.defaults import MONTH_ENDS
+from shoplake.defaults import REPLAY_CUTS
 from shoplake.functions.calendar import time_bucket
 from shoplake.functions.measures import is_event
 from shoplake.layouts import INSERT, ORDERS
@@ -65,7 +65,7 @@ def finish_matching(spark: SparkSession, table_path: str) -> None:
         commit.append(unseen(waiting, commit.read(), _PURCHASE).withColumns(no_order))
 
 
-def stream_purchase_order_match(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
+def stream_purchase_order_match(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
     """Matches and unmatched purchases after a replay of the event and order streams."""
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "purchase_orders")
     inputs = (raw.events(), "landed_at"), (raw.changes(ORDERS), "file_time")

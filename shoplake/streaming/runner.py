@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake.functions.calendar import increments
-from shoplake.scratch import scratch_folder
+from shoplake.scratch import scratch_folder, scratch_scope
 from shoplake.sinks.table import Commit, Table
 
 EVERY_MINUTE = timedelta(seconds=60)
@@ -41,7 +41,7 @@ def stream_into(
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        with table.commit() as commit:
+        with scratch_scope(), table.commit() as commit:
             last = commit.marks.get(_LAST_BATCH, -1)
             if number < last:
                 raise RuntimeError(f"{table.path} is at batch {last}, but its checkpoint has gone back to {number}.")

@@ -26,7 +26,7 @@ def change_stream(spark: SparkSession, layout: FeedLayout, changes_path: str) ->
     """Feed rows from the CSV change files that appear at a path or glob. A file of another layout stops it."""
     files = _reader(spark).text(changes_path, wholetext=True)
     contents = files.select(change_files.source_name(layout).alias("file_path"), F.col("value").alias("content"))
-    refusal = F.raise_error(F.concat(F.lit(f"The first record does not fit the columns of {layout.name}: "), "file_path"))
+    complaint = F.format_string(f"The first record of %s does not fit the columns of {layout.name}.", "file_path")
     accepted = change_files.is_accepted(change_files.expected_fields(layout))
-    checked = contents.withColumn("content", F.when(accepted, F.col("content")).otherwise(refusal))
+    checked = contents.withColumn("content", F.when(accepted, F.col("content")).otherwise(F.raise_error(complaint)))
     return change_files.as_feed(change_files.parse_files(checked, layout).records, layout)

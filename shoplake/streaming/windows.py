@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.defaults import MONTH_ENDS
+from shoplake.defaults import REPLAY_CUTS
 from shoplake.functions.measures import event_counts, ratio
 from shoplake.layouts import EVENT_FIELDS
 from shoplake.operators.events import SESSION_COUNTS, SESSION_KEY, identified, with_event_time
@@ -62,7 +62,7 @@ def start_funnel(
     return [stream_into(table, counts, Commit.upsert, interval, "update")]
 
 
-def stream_sessions(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
+def stream_sessions(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
     """The live sessions table after a replay of the event stream."""
     path, set_aside_path = scratch_path(spark, "live_sessions"), scratch_path(spark, "events_set_aside")
     events = RawZone(spark, raw_dir).events()
@@ -70,7 +70,7 @@ def stream_sessions(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime]
     return Table(spark, path).read()
 
 
-def stream_funnel_windows(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
+def stream_funnel_windows(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
     """The live funnel table after a replay of the event stream."""
     path = scratch_path(spark, "live_funnel")
     events = RawZone(spark, raw_dir).events()

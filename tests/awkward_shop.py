@@ -17,6 +17,7 @@ REFERRERS = ["search", "search", "direct", "social", "Search", "", "BUY", "START
 AMOUNTS = ["10", "19.99", "1.005", "-1.005", "-0.004", " 7.50 ", "+3", "0", "99999999.99", "99999999.995", "1,204.50"]
 BAD_TIMES = [None, "", "n/a", "2026", "10:00:00", "31/03/2026 18:20", "2026-02-30", "2026-03-12 25:61:00", "1769963672"]
 BOUNDARIES = ["2026-01-20", "2026-02-01", "2026-02-15", "2026-03-01", "2026-03-08", "2026-04-01", "2026-05-01"]
+FILE_DAYS = ["20251230", "20260102", "20260315"]
 NUDGES = [timedelta(seconds=n) for n in (0, 0, -1e-6, 1e-6, 20, 60, 300, 600, 1800, 3600, 7200, 86400, -86400)]
 LANDING_DELAYS = [timedelta(seconds=n) for n in (0, 30, 30, 60, 120, 3600, 7200, 7201, -300, -301, 86400, 9 * 86400)]
 
@@ -102,7 +103,8 @@ class AwkwardShop:
 
     def product(self, number: int) -> tuple:
         category = self.pick(["Toys", "Toys", "toys", "Décor", None])
-        return f"p{number}", self.pick(["Cup", None]), category, self.pick([Decimal("5.00"), None]), self.pick([0, 70, None])
+        name, price = self.pick(["Cup", None]), self.pick([Decimal("5.00"), None])
+        return f"p{number}", name, category, price, self.pick([0, 70, None])
 
     def events(self, count: int) -> list[tuple]:
         rows = {}
@@ -141,12 +143,13 @@ class AwkwardShop:
         for event in self.random.sample(events[:150], self.pick([0, 1, 8, 30])):
             fields = {name: value for name, value in zip(names, event) if self.random.random() < 0.95}
             text = json.dumps(fields | self.pick(extras), ensure_ascii=self.pick([True, False]))
-            content += self.pick([text] * 12 + ["{}", self.pick(damage)]) + self.pick(["", "", " ", "\n", "\r\n", "\n \n"])
+            content += self.pick([text] * 12 + ["{}", self.pick(damage)])
+            content += self.pick(["", "", " ", "\n", "\r\n", "\n \n"])
         return f"clickstream/2026/03/{number + 1:02d}/07/events-{number}.json.gz", content
 
     def csv_file(self, number: int) -> tuple[str, str]:
         table, is_load = self.pick(["users", "orders"]), self.random.random() < 0.2
-        name = f"LOAD{number:08d}" if is_load else f"{self.pick(['20251230', '20260102', '20260315'])}-1200{number:02d}000"
+        name = f"LOAD{number:08d}" if is_load else f"{self.pick(FILE_DAYS)}-1200{number:02d}000"
 
         def field(value: str | None) -> str:
             value = value or ""

@@ -14,6 +14,8 @@ from tests.support import write_raw_zone
 def application(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "8g",
+        # The tests run thousands of tiny jobs, which end before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

@@ -15,10 +15,11 @@ def close(estimate: int, truth: int, scale: int | None = None) -> bool:
 
 
 def test_active_users(spark, raw_dir):
+    starts = {"all": "NULL"} | {grain: f"date_trunc('{grain}', event_time)" for grain in ("day", "week", "month")}
     periods = " UNION ALL ".join(
         f"""SELECT '{grain}', CAST({start} AS DATE), count(*), count(DISTINCT user_id), count(DISTINCT session_id)
             FROM raw_events WHERE event_time IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 0"""
-        for grain, start in {"all": "NULL", **{n: f"date_trunc('{n}', event_time)" for n in ("day", "week", "month")}}.items()
+        for grain, start in starts.items()
     )
     found, exact = rows_of(estimates.approx_active_users(spark, raw_dir)), rows_of(select(raw_dir, periods))
     assert [row[:3] for row in found] == [row[:3] for row in exact]

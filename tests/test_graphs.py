@@ -16,10 +16,8 @@ from tests.support import assert_same_rows, select
 
 
 def sequences(raw_dir: str, key: str, columns: str, condition: str = "true") -> list[list[tuple]]:
-    rows = select(
-        raw_dir, f"SELECT {key}, event_time, event_id, {columns} FROM timed_events WHERE {key} IS NOT NULL AND {condition}"
-    )
-    rows.sort(key=lambda row: row[:3])
+    sql = f"SELECT {key}, event_time, event_id, {columns} FROM timed_events WHERE {key} IS NOT NULL AND {condition}"
+    rows = sorted(select(raw_dir, sql), key=lambda row: row[:3])
     return [[row[3:] for row in of_key] for _, of_key in groupby(rows, key=lambda row: row[0])]
 
 
@@ -60,7 +58,8 @@ def test_referrer_removal_effect(spark, raw_dir):
         for number, (event_type, referrer) in enumerate(events, 1):
             referrers += [] if referrer is None else [referrer]
             if event_type == "purchase" or number == len(events):
-                journeys.append([start, *(name for name, _ in groupby(referrers)), buy if event_type == "purchase" else lost])
+                end = buy if event_type == "purchase" else lost
+                journeys.append([start, *(name for name, _ in groupby(referrers)), end])
                 referrers = []
     steps = Counter(step for journey in journeys for step in pairwise(journey))
     holding = Counter(referrer for journey in journeys for referrer in set(journey[1:-1]))

@@ -121,7 +121,8 @@ def test_forecast(spark, zones, zone):
     days = [CUTOFF.date() + timedelta(days=n) for n in range(14)]
 
     rows = rows_of(revenue_forecast(spark, zones[zone]))
-    assert_same_rows([row[:3] for row in rows], [(name, day, values[name, day]) for (name,) in categories for day in days])
+    actuals = [(name, day, values[name, day]) for (name,) in categories for day in days]
+    assert_same_rows([row[:3] for row in rows], actuals)
     assert all(row[3] >= 0 for row in rows)
     if zone == "large":
         last_week = {day: days[n % 7] - timedelta(days=7) for n, day in enumerate(days)}
