@@ -1,20 +1,26 @@
 """Helpers for building raw zones and comparing results."""
 
 import gzip
+import json
 import math
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from shoplake.plain_sql import with_shared_relations
 from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import SCHEMAS
+from shoplake.storage import Storage
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -62,6 +68,27 @@ def data_files(table: Table, day: str = "") -> set[str]:
     return {path for path in table.read().inputFiles() if not day or f"={day}/" in path}
 
 
+@contextmanager
+def failing_commits(table: Table) -> Iterator[None]:
+    """Expect the block to stop at the worst moment: all data is written, and the table has yet to be switched to it."""
+    publish = Storage.publish_text
+
+    def publish_elsewhere_only(storage: Storage, path: str, text: str) -> None:
+        if path.startswith(f"{table.path}/"):
+            raise OSError("storage is down")
+        publish(storage, path, text)
+
+    with patch.object(Storage, "publish_text", publish_elsewhere_only):
+        with pytest.raises(Exception, match="storage is down"):
+            yield
+
+
+def event_line(event_id: str | None, time: str, event_type: str = "view", **fields: str) -> str:
+    """One line of an event file."""
+    usual = {"user_id": "u1", "session_id": "s1", "device": "mobile", "referrer": "direct"}
+    return json.dumps({"event_id": event_id, "timestamp": time, "event_type": event_type, **usual, **fields}) + "\n"
+
+
 def write_raw_zone(folder: Path, **tables: list[tuple]) -> str:
     """Write the given rows as a raw zone; tables that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
