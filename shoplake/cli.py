@@ -249,13 +249,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code: 1 if it failed."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in ``spark`` or a session of its own, and return the exit code: 1 if it failed."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.command(build_session(f"shoplake {args.command.__name__}"), args)
+        args.command(spark or build_session(f"shoplake {args.command.__name__}"), args)
     except Exception:
         log.exception("%s failed", args.command.__name__)
         return 1

@@ -28,14 +28,16 @@ def with_event_time(raw_events: DataFrame) -> DataFrame:
 def first_arrivals(raw_events: DataFrame, *columns: str) -> DataFrame:
     """One row per ``event_id`` with ``columns`` from the copy that landed first, and the number of ``copies``.
 
-    Rows without an id form one group. Each task reduces its own copies before the shuffle, and only the named
-    columns are read. Several uses of the result in one query share that shuffle.
+    Rows without an id form one group. Between copies that landed together their values decide, so every run and
+    every retried task picks the same. Each task reduces its own copies before the shuffle, only the named columns
+    are read, and several uses of the result in one query share that shuffle.
     """
+    first = F.min(F.struct(F.col("landed_at").alias("_landed"), *columns))
     return (
         with_event_time(raw_events)
         .groupBy("event_id")
-        .agg(F.min_by(F.struct(*columns), "landed_at").alias("first"), F.count("*").alias("copies"))
-        .select("event_id", "first.*", "copies")
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select("event_id", *(f"first.{name}" for name in columns), "copies")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplake.defaults import MONTH_ENDS
 from shoplake.functions.calendar import increments
 from shoplake.joblog import Figures, measure_together, preview, report, summary
-from shoplake.layouts import ORDERS, USERS
+from shoplake.layouts import ORDERS, USERS, FeedLayout
 from shoplake.operators.feed import is_load, live_rows, net_changes
 from shoplake.operators.merging import DELETED, apply_changes, matching
 from shoplake.operators.orders import USER_DETAILS, latest_dated, status_summary, with_user
@@ -23,7 +23,8 @@ from shoplake.sources.raw_zone import RawZone
 BUYERS = "buyers"
 """The part of a merged fact table that holds the details of all live users, for orders yet to come."""
 
-_BUYER_COLUMNS = (USERS.key, *USER_DETAILS.values())
+# The user feed, narrowed to what a fact row takes from it.
+_BUYER = FeedLayout(USERS.name, USERS.key, tuple(USER_DETAILS.values()))
 
 
 def fact_table(spark: SparkSession, path: str) -> Table:
@@ -73,9 +74,9 @@ def _affected_orders(commit: Commit, order_feed: DataFrame, user_feed: DataFrame
     """Bring the buyers up to date, and return the changed orders together with the stored ones of changed buyers."""
     changed = net_changes(order_feed, ORDERS).drop("changed_at")
     if not commit.has():
-        commit.replace(live_rows(user_feed, USERS).select(*_BUYER_COLUMNS), BUYERS)
+        commit.replace(live_rows(user_feed, USERS).select(*_BUYER.columns), BUYERS)
         return changed
-    buyers = materialize(net_changes(user_feed, USERS).select(*_BUYER_COLUMNS, DELETED))
+    buyers = materialize(net_changes(user_feed, USERS).select(*_BUYER.columns, DELETED))
     commit.replace(apply_changes(commit.read(BUYERS), buyers, [USERS.key]), BUYERS)
     stale = matching(commit.read(), buyers, [USERS.key]).select(*ORDERS.columns, F.lit(False).alias(DELETED))
     return changed.unionByName(stale.join(changed.select(ORDERS.key), ORDERS.key, "left_anti"))
@@ -83,7 +84,7 @@ def _affected_orders(commit: Commit, order_feed: DataFrame, user_feed: DataFrame
 
 def fact_rows(raw: RawZone) -> DataFrame:
     """The rows that the users job and the orders job would write for a raw zone, as one plan."""
-    return with_user(latest_dated(raw.feed(ORDERS)), dimension_rows(raw).filter("is_current"))
+    return with_user(latest_dated(raw.feed(ORDERS)), dimension_rows(raw, _BUYER).filter("is_current"))
 
 
 def latest_orders(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from shoplake.functions.measures import or_zero
 from shoplake.joblog import Figures, report
 from shoplake.layouts import DELETE, ORDERS
 from shoplake.operators.feed import effective, position, typed
-from shoplake.operators.merging import DELETED, matching
+from shoplake.operators.merging import matching
 from shoplake.operators.orders import is_cancelled
 from shoplake.operators.ranking import top
 from shoplake.scratch import materialize, scratch_path
@@ -42,12 +42,11 @@ def purge_cancelled_orders(orders: Table, items: Table, before: datetime) -> Fig
     """
     with orders.commit() as order_commit:
         old = order_commit.read().filter(is_cancelled() & (F.col("order_date") < before))
-        doomed = materialize(old.withColumn(DELETED, F.lit(True)))
+        doomed = materialize(old.select(ORDERS.key))
         with items.commit() as item_commit:
-            lines = materialize(matching(item_commit.read(), doomed, [ORDERS.key]).withColumn(DELETED, F.lit(True)))
-            item_commit.upsert(lines)
-        order_commit.upsert(doomed)
-    return report("purge", orders_removed=doomed.count(), order_items_removed=lines.count())
+            lines_removed = item_commit.delete(doomed)
+        orders_removed = order_commit.delete(doomed)
+    return report("purge", orders_removed=orders_removed, order_items_removed=lines_removed)
 
 
 def next_to_purge(orders: DataFrame, items: DataFrame, size: int) -> DataFrame:
@@ -69,8 +68,8 @@ def orders_live_state(spark: SparkSession, raw_dir: str) -> DataFrame:
 def cancelled_orders_purge(spark: SparkSession, raw_dir: str, before: datetime = LAST_CLOSE) -> DataFrame:
     """What remains of orders and order lines after the purge."""
     raw = RawZone(spark, raw_dir)
-    orders = scratch_table(raw.live(ORDERS), "orders", keys=[ORDERS.key])
-    items = scratch_table(raw.items(), "order_items", keys=["item_id"])
+    orders = scratch_table(raw.live(ORDERS), "orders")
+    items = scratch_table(raw.items(), "order_items")
     purge_cancelled_orders(orders, items, before)
 
     def remains(table: Table, name: str, key: str, amount: str) -> DataFrame:

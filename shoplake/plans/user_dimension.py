@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplake.defaults import LAST_CLOSE, MONTH_ENDS, RUN_TIME
 from shoplake.functions.measures import or_zero
 from shoplake.joblog import Figures, measure_together, preview, report, summary
-from shoplake.layouts import TRACKED_USER_COLUMNS, USERS
+from shoplake.layouts import TRACKED_USER_COLUMNS, USERS, FeedLayout
 from shoplake.operators import scd2
 from shoplake.operators.feed import FEED_ORDER, arrived_before, is_load
 from shoplake.operators.merging import matching
@@ -95,9 +95,9 @@ def _report_run(table: Table, run_time: datetime) -> Figures:
     return report("users", **measure_together(taken_in, versions))
 
 
-def dimension_rows(raw: RawZone) -> DataFrame:
-    """The rows that a first run of the users job would write for a raw zone."""
-    return scd2.apply_batch(None, raw.feed(USERS), USERS, RUN_TIME)
+def dimension_rows(raw: RawZone, layout: FeedLayout = USERS) -> DataFrame:
+    """The rows that a first run of the users job would write for a raw zone, with the user columns of ``layout``."""
+    return scd2.apply_batch(None, raw.feed(USERS), layout, RUN_TIME)
 
 
 def users_scd2_job(

@@ -15,9 +15,11 @@ from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
+VERSION_KEY = (USERS.key, "version_no")
+
 
 def history_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, by_day="effective_date", keys=(USERS.key, "version_no"))
+    return Table(spark, path, by_day="effective_date", keys=VERSION_KEY)
 
 
 def rebuild_history(feed: DataFrame, table_path: str, tracked: Sequence[str] | None = None) -> Table:
@@ -37,7 +39,7 @@ def resync_history(reload: DataFrame, table: Table, reload_time: datetime) -> Fi
         counts = measure(differences, **{name: F.count_if(F.col("op") == op) for name, op in kinds.items()})
         if any(counts.values()):
             dated = differences.withColumns({"file_time": F.lit(reload_time), "row_no": F.lit(1).cast("bigint")})
-            commit.upsert(scd2.extend_history(stored, change_rows(dated, USERS), USERS))
+            commit.merge(scd2.extend_history(stored, change_rows(dated, USERS), USERS))
     return report("resync", **counts, unchanged=reload.count() - counts["added"] - counts["changed"])
 
 
@@ -54,6 +56,7 @@ def users_scd2_tracked(spark: SparkSession, raw_dir: str, tracked: Sequence[str]
 def users_scd2_resync(spark: SparkSession, raw_dir: str, reload_time: datetime = RELOAD_TIME) -> DataFrame:
     """The history after the second full load has been merged into it."""
     raw = RawZone(spark, raw_dir)
-    table = rebuild_history(raw.feed(USERS), scratch_path(spark, "user_history"))
+    table = Table(spark, scratch_path(spark, "user_history"), keys=VERSION_KEY)
+    table.replace(scd2.history(raw.feed(USERS), USERS))
     resync_history(raw.table("users_reload"), table, reload_time)
     return table.read()

@@ -25,7 +25,7 @@ def update_replica(feed: DataFrame, table: Table) -> None:
     """Apply the last change of each user among the feed rows that the table has not seen."""
     with table.commit() as commit:
         for batch in ledger.claim(commit, feed):
-            commit.upsert(net_changes(batch, USERS))
+            commit.merge(net_changes(batch, USERS))
 
 
 def deactivate_dormant_users(table: Table, orders: DataFrame, since: datetime) -> DataFrame:
@@ -33,7 +33,7 @@ def deactivate_dormant_users(table: Table, orders: DataFrame, since: datetime) -
     buyers = orders.filter(F.col("order_date") >= since).select("user_id").distinct()
     with table.commit() as commit:
         dormant = materialize(commit.read().filter(F.col("status") == "active").join(buyers, "user_id", "left_anti"))
-        commit.upsert(dormant.withColumn("status", F.lit("inactive")))
+        commit.merge(dormant.withColumn("status", F.lit("inactive")))
     report("deactivation", updated_rows=dormant.count())
     return dormant.select("user_id")
 

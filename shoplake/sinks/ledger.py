@@ -4,12 +4,13 @@ Comparing values cannot do this: an old row offered again looks like a change. T
 is committed together with the rows. It notes a range of rows for each file, so a file may arrive in several pieces.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.joblog import log, measure
+from shoplake.joblog import log, measure_together, summary
 from shoplake.layouts import DELETE, INSERT, UPDATE
 from shoplake.operators.feed import is_load
 from shoplake.operators.joins import union_all
@@ -32,25 +33,29 @@ def unapplied(feed: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def claim(commit: Commit, *feeds: DataFrame, run_time: datetime | None = None) -> list[DataFrame]:
     """Enter the new rows of ``feeds`` into the ledger and return them, feed by feed; no frames if nothing is new."""
-    batch = list(feeds)
-    if commit.has(LEDGER):
-        ledger = commit.read(LEDGER)
-        batch = [unapplied(feed, ledger) for feed in feeds]
-        new = measure(
-            union_all(batch),
-            rows=F.count("*"),
-            load_rows=F.count_if(is_load()),
-            since=F.unix_micros(F.min("file_time")),
-            overtaken=F.min("changed_at") < ledger.agg(F.max("file_time")).scalar(),
-        )
-        if not new["rows"]:
-            return []
-        if new["overtaken"]:
-            log.warning("%s takes in a file that is older than one it has applied before", commit.table.path)
-        if not new["load_rows"]:
-            # The anti join alone would be right; this bound lets the scans skip what earlier runs have read.
-            batch = [feed.filter(F.col("file_time") >= F.timestamp_micros(F.lit(new["since"]))) for feed in batch]
-    commit.append(_entries(union_all(batch), run_time), LEDGER)
+    batch = _new_rows(feeds, commit) if commit.has(LEDGER) else list(feeds)
+    if batch:
+        commit.append(_entries(union_all(batch), run_time), LEDGER)
+    return batch
+
+
+def _new_rows(feeds: Sequence[DataFrame], commit: Commit) -> list[DataFrame]:
+    ledger = commit.read(LEDGER)
+    batch = [unapplied(feed, ledger) for feed in feeds]
+    start = F.unix_micros(F.min("file_time"))
+    found = measure_together(
+        summary(union_all(batch), rows=F.count("*"), load_rows=F.count_if(is_load()), start=start),
+        summary(ledger, applied_until=F.unix_micros(F.max("file_time"))),
+    )
+    if not found["rows"]:
+        return []
+    if found["load_rows"]:
+        return batch
+    if found["applied_until"] is None or found["start"] > found["applied_until"]:
+        # The usual case. A time filter then selects the same rows without a join, and lets scans skip older files.
+        return [feed.filter(F.col("file_time") >= F.timestamp_micros(F.lit(found["start"]))) for feed in feeds]
+    if found["start"] < found["applied_until"]:
+        log.warning("%s takes in a file that is older than one it has applied before", commit.table.path)
     return batch
 
 

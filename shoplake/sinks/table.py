@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplake.operators.joins import join_null_safe
 from shoplake.operators.merging import DELETED, apply_changes, matching, without_deleted
 from shoplake.operators.ranking import first_per_key
 from shoplake.scratch import materialize, scratch_path
@@ -111,9 +112,9 @@ class Table:
                     commit.replace(commit.read(part, days=days).hint("rebalance"), part, days=days)
 
 
-def scratch_table(rows: DataFrame, name: str, *, keys: Sequence[str] = ()) -> Table:
+def scratch_table(rows: DataFrame, name: str) -> Table:
     """``rows`` as a table in scratch space. It is read whole and soon gone, so it is not partitioned."""
-    return Table(rows.sparkSession, scratch_path(rows.sparkSession, name), keys=keys).replace(rows)
+    return Table(rows.sparkSession, scratch_path(rows.sparkSession, name)).replace(rows)
 
 
 class Commit:
@@ -178,8 +179,19 @@ class Commit:
         """
         self._merge(_flagged(changes))
 
+    def delete(self, doomed: DataFrame) -> int:
+        """Remove the rows that agree with a row of ``doomed`` in all its columns, and return their number.
+
+        Only the days that hold such a row are rewritten.
+        """
+        hits = matching(self.read(), doomed, doomed.columns)
+        per_day = dict(hits.groupBy(_day(self.manifest)).count().collect())
+        if per_day:
+            self.replace(join_null_safe(self.read(days=per_day), doomed, doomed.columns, "left_anti"), days=per_day)
+        return sum(per_day.values())
+
     def upsert(self, changes: DataFrame) -> None:
-        """Like :meth:`merge`, for frequent small changes: it costs only the writing of ``changes``.
+        """Like :meth:`merge`, for the frequent small changes of a stream: it costs only the writing of ``changes``.
 
         Readers lay them over the rows until enough have gathered to be worth one merge.
         """
