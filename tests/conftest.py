@@ -1,28 +1,45 @@
+"""Sessions and raw zones for the tests, which run side by side.
+
+A test is a chain of small Spark jobs that leaves most cores idle. So each runs in a thread, with a session and a
+folder of its own, and pytest is handed its outcome in turn. Tests therefore must not change global state. Set
+``TEST_THREADS=1`` to run them the ordinary way.
+"""
+
+import inspect
+import logging
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from shoplake.joblog import log
 from shoplake.session import build_session, configure
 from tests.awkward_shop import AwkwardShop
-from tests.support import write_raw_zone
+from tests.support import storage_that_can_fail, write_raw_zone
+
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
 def application(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "8g",
-        # The tests run thousands of tiny jobs, which end before the JVM's optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # Tiny jobs gain nothing from the optimising compiler, large memory pages or detailed plan descriptions.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("shoplake tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    log.setLevel(logging.INFO)
+    with storage_that_can_fail():
+        yield session
     session.stop()
 
 
@@ -47,3 +64,33 @@ def zones(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def raw_dir(request, zones) -> str:
     return zones[request.param]
+
+
+@pytest.fixture(scope="package", autouse=True)
+def side_by_side(request, application, zones, tmp_path_factory) -> Iterator[None]:
+    """Start all selected tests that need no other fixtures than ``spark``, ``zones``, ``raw_dir`` and ``tmp_path``."""
+
+    def run(test, arguments: dict) -> None:
+        arguments["spark"] = configure(application.newSession())
+        test(**{name: arguments[name] for name in inspect.signature(test).parameters})
+
+    threads = int(os.environ.get("TEST_THREADS", os.cpu_count()))
+    pool = ThreadPoolExecutor(threads)
+    for item in request.session.items:
+        if threads == 1 or item.path.parent != Path(__file__).parent:
+            continue
+        arguments = {"zones": zones, **(item.callspec.params if hasattr(item, "callspec") else {})}
+        arguments |= {"raw_dir": zones.get(arguments.get("raw_dir")), "tmp_path": tmp_path_factory.mktemp("test")}
+        if set(inspect.signature(item.function).parameters) <= {"spark", *arguments}:
+            item.stash[OUTCOME] = pool.submit(run, item.function, arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Wait for a test that runs in a thread, and raise what it raised."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

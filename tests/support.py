@@ -1,9 +1,12 @@
 """Helpers for building raw zones and comparing results."""
 
 import gzip
+import io
 import json
+import logging
 import math
 import re
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -17,6 +20,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from shoplake.joblog import log
 from shoplake.plain_sql import with_shared_relations
 from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import SCHEMAS
@@ -30,6 +34,8 @@ _ARROW_TYPES = {
     "decimal(10,2)": pa.decimal128(10, 2),
 }
 
+_FAILING_TABLES: set[str] = set()
+
 Rows = DataFrame | pa.Table | list[tuple]
 
 
@@ -69,18 +75,38 @@ def data_files(table: Table, day: str = "") -> set[str]:
 
 
 @contextmanager
-def failing_commits(table: Table) -> Iterator[None]:
-    """Expect the block to stop at the worst moment: all data is written, and the table has yet to be switched to it."""
+def storage_that_can_fail() -> Iterator[None]:
+    """Lets :func:`failing_commits` take effect; all other tables work as usual."""
     publish = Storage.publish_text
 
-    def publish_elsewhere_only(storage: Storage, path: str, text: str) -> None:
-        if path.startswith(f"{table.path}/"):
+    def publish_or_fail(storage: Storage, path: str, text: str) -> None:
+        if str(Path(path).parents[1]) in _FAILING_TABLES:
             raise OSError("storage is down")
         publish(storage, path, text)
 
-    with patch.object(Storage, "publish_text", publish_elsewhere_only):
-        with pytest.raises(Exception, match="storage is down"):
-            yield
+    with patch.object(Storage, "publish_text", publish_or_fail):
+        yield
+
+
+@contextmanager
+def failing_commits(table: Table) -> Iterator[None]:
+    """Expect the block to stop at the worst moment: all data is written, and the table has yet to be switched to it."""
+    _FAILING_TABLES.add(table.path)
+    with pytest.raises(OSError, match="storage is down"):
+        yield
+    _FAILING_TABLES.remove(table.path)
+
+
+@contextmanager
+def captured_log() -> Iterator[io.StringIO]:
+    """What the jobs in the block log, without the lines of tests in other threads."""
+    handler, thread = logging.StreamHandler(io.StringIO()), threading.get_ident()
+    handler.addFilter(lambda entry: entry.thread == thread)
+    log.addHandler(handler)
+    try:
+        yield handler.stream
+    finally:
+        log.removeHandler(handler)
 
 
 def event_line(event_id: str | None, time: str, event_type: str = "view", **fields: str) -> str:

@@ -2,7 +2,6 @@
 
 import csv
 import io
-import logging
 from fnmatch import fnmatchcase
 
 import pytest
@@ -16,7 +15,7 @@ from shoplake.plans.feed_ingest import FILES, orders_csv_ingest, run_feed_ingest
 from shoplake.reports.deliveries import cdc_file_audit
 from shoplake.sources.change_files import LayoutError, read_feed
 from shoplake.sources.raw_zone import RawZone
-from tests.support import assert_same_rows, at, read_amount, read_time, rows_of, run_sql, write_files
+from tests.support import assert_same_rows, at, captured_log, read_amount, read_time, rows_of, run_sql, write_files
 
 
 def files_in(raw_dir: str, layout: FeedLayout) -> list[tuple[str, bool, int, list[list[str]]]]:
@@ -77,11 +76,11 @@ def test_files_in_a_folder_give_the_same_feed_as_files_in_a_table(spark, zones,
     assert_same_rows(table.read(), expected)
 
 
-def test_a_rejected_file_is_reported_and_listed(spark, tmp_path, caplog):
+def test_a_rejected_file_is_reported_and_listed(spark, tmp_path):
     write_files(tmp_path, {"LOAD1.csv": "o1,u1,2026-01-01,5,pending\n", "20260301-000000000.csv": "U,o1,u1,,5,new,x"})
-    with caplog.at_level(logging.WARNING, "shoplake"):
+    with captured_log() as logged:
         table = run_feed_ingest(spark, ORDERS, str(tmp_path), f"{tmp_path}/feed")
-    assert "20260301-000000000.csv" in caplog.text
+    assert "20260301-000000000.csv" in logged.getvalue()
     assert rows_of(table.read().select("op", "order_id")) == [("I", "o1")]
     assert rows_of(table.read(FILES).filter("NOT accepted").select("file_path")) == [("orders/20260301-000000000.csv",)]
 

@@ -1,11 +1,12 @@
 """Whole runs as an operator starts them. The people and the damaged file here are made up for the tests."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from shoplake import cli
-from shoplake.joblog import log
 from shoplake.sinks.table import Table
 from shoplake.streaming.changes import DAILY_TOTALS
 from tests.support import at, event_line, rows_of, write_files
@@ -30,17 +31,15 @@ EVENTS = "--events ~/clickstream"
 ONCE = "--every catch-up"
 
 
-@pytest.fixture
-def run(spark, tmp_path: Path, monkeypatch):
-    """Run a command in which ``~`` stands for a folder that holds ``FILES``, and return its exit code."""
-    write_files(tmp_path, FILES)
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    level = log.level
-    yield lambda command: cli.main([word.replace("~", str(tmp_path)) for word in command.split()])
-    log.setLevel(level)
+def shell(spark: SparkSession, folder: Path) -> Callable[[str], int]:
+    """Put ``FILES`` into the folder. The result runs a command, with ``~`` for that folder, and gives its exit code."""
+    write_files(folder, FILES)
+    return lambda command: cli.main([word.replace("~", str(folder)) for word in command.split()], spark)
 
 
-def test_the_nightly_run_stops_at_a_failure_and_resumes_there(run, spark, tmp_path):
+def test_the_nightly_run_stops_at_a_failure_and_resumes_there(spark, tmp_path):
+    run = shell(spark, tmp_path)
+
     def table(name: str) -> Table:
         return Table(spark, f"{tmp_path}/warehouse/{name}")
 
@@ -61,7 +60,8 @@ def test_the_nightly_run_stops_at_a_failure_and_resumes_there(run, spark, tmp_pa
     assert rows_of(spark.table("shop.conversion_funnel")) == [("direct", 1, 0, 0, 1, 0.0, None, None)]
 
 
-def test_a_failed_rule_fails_a_gated_run_before_the_views_are_published(run, spark, tmp_path):
+def test_a_failed_rule_fails_a_gated_run_before_the_views_are_published(spark, tmp_path):
+    run = shell(spark, tmp_path)
     write_files(tmp_path, {"cdc/orders/20260302-000000000.csv": "I,o3,stranger,2026-03-02,5,pending\n"})
     assert run(f"{NIGHTLY} --gate") == 1
     assert not spark.catalog.tableExists("daily_revenue")
@@ -86,12 +86,14 @@ def test_a_failed_rule_fails_a_gated_run_before_the_views_are_published(run, spa
     ],
     ids=lambda value: str(value).split()[0],
 )
-def test_a_job_writes_its_table(run, spark, tmp_path, command, rows):
+def test_a_job_writes_its_table(spark, tmp_path, command, rows):
+    run = shell(spark, tmp_path)
     assert run(f"{command} --table ~/table") == 0
     assert Table(spark, f"{tmp_path}/table").read().count() == rows
 
 
-def test_the_change_streams_read_csv_files(run, spark, tmp_path):
+def test_the_change_streams_read_csv_files(spark, tmp_path):
+    run = shell(spark, tmp_path)
     assert run(f"stream-users {USER_FILES} --table ~/users {ONCE}") == 0
     assert run(f"stream-orders {ORDER_FILES} --users ~/users --table ~/fact {ONCE}") == 0
     assert run("compact --table ~/fact") == 0
@@ -104,7 +106,8 @@ def test_the_change_streams_read_csv_files(run, spark, tmp_path):
     assert run(f"stream-revenue {ORDER_FILES} --table ~/revenue {ONCE}") == 1
 
 
-def test_the_sessions_job_reads_what_the_landing_job_wrote(run, spark, tmp_path):
+def test_the_sessions_job_reads_what_the_landing_job_wrote(spark, tmp_path):
+    run = shell(spark, tmp_path)
     assert run(f"stream-landing {EVENTS} --folder ~/landed {ONCE}") == 0
     assert list(tmp_path.glob("landed/landing_day=2026-03-01/*.json.gz"))
     write_files(tmp_path, {"landed/landing_day=2026-03-01/unfinished.json.gz": event_line("e9", "2026-03-01")})
@@ -112,6 +115,7 @@ def test_the_sessions_job_reads_what_the_landing_job_wrote(run, spark, tmp_path)
     assert rows_of(Table(spark, f"{tmp_path}/sessions").read().select("event_count")) == [(2,)]
 
 
-def test_a_query_is_run_by_name(run, spark, zones, tmp_path):
+def test_a_query_is_run_by_name(spark, zones, tmp_path):
+    run = shell(spark, tmp_path)
     assert run(f"query --name oldest_cancelled_orders --raw {zones['sample']} --output ~/result") == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() == 50

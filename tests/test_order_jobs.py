@@ -1,6 +1,5 @@
 """The jobs that rebuild, merge, purge and validate orders. The people in these files are made up for the tests."""
 
-import logging
 from decimal import Decimal
 
 import pytest
@@ -14,7 +13,7 @@ from shoplake.plans.validation import validate_orders
 from shoplake.sinks.table import Table, scratch_table
 from shoplake.sources.change_files import LayoutError, feed_paths
 from shoplake.sources.raw_zone import RawZone
-from tests.support import data_files, failing_commits, rows_of, write_files
+from tests.support import captured_log, data_files, failing_commits, rows_of, write_files
 
 LOADS = {
     "cdc/users/LOAD1.csv": "u1,Ada,,,,active\nu2,Bo,,,,active\n",
@@ -27,7 +26,7 @@ LOADS = {
 }
 
 
-def test_the_rebuild_reads_files_joins_the_written_dimension_and_survives_a_bad_file(spark, tmp_path, caplog):
+def test_the_rebuild_reads_files_joins_the_written_dimension_and_survives_a_bad_file(spark, tmp_path):
     def run():
         return run_orders_job(spark, *feed_paths(str(tmp_path), ORDERS), f"{tmp_path}/users", table.path)
 
@@ -41,7 +40,7 @@ def test_the_rebuild_reads_files_joins_the_written_dimension_and_survives_a_bad_
 
     changes = "U,o1,u1,2026-01-01 09:00:00,10.005,completed\nU,o3,,2025-12-31,1,pending\nD,o4,,,,\n"
     write_files(tmp_path, {"cdc/orders/20260301-000000000.csv": changes})
-    with caplog.at_level(logging.INFO, "shoplake"):
+    with captured_log() as logged:
         figures = run()
     expected = [
         ("o1", Decimal("10.01"), "completed", "Ada"),
@@ -52,7 +51,7 @@ def test_the_rebuild_reads_files_joins_the_written_dimension_and_survives_a_bad_
     ]
     assert orders() == expected and data_files(table, "2026-01-03")
     assert figures == {"load_rows": 4, "change_rows": 3, "deduplicated_orders": 4, "current_users": 3, "fact_rows": 5}
-    assert "order_status=completed, count=2, avg_value=20.01" in caplog.text
+    assert "order_status=completed, count=2, avg_value=20.01" in logged.getvalue()
 
     write_files(tmp_path, {"cdc/orders/20260302-000000000.csv": "U,o1\n"})
     with pytest.raises(LayoutError):
@@ -87,7 +86,7 @@ def test_a_purge_stopped_halfway_leaves_no_orphan_and_a_restart_finishes_it(spar
 
     raw = RawZone(spark, zones["awkward"])
     orders = rebuild_orders(raw.feed(ORDERS), f"{tmp_path}/orders")
-    items = scratch_table(raw.items(), "items", keys=["item_id"])
+    items = scratch_table(raw.items(), "items")
     doomed = orders.read().filter("order_status = 'cancelled' AND order_date < '2026-04-01'").count()
     orphans_before = orphans()
 

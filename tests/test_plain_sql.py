@@ -1,9 +1,5 @@
 """Every query that has plain SQL returns the rows that DuckDB gets from it."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
 from shoplake.operators.timeline import HOT_KEY_ROWS
@@ -27,23 +23,10 @@ SETTINGS = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, application, zones) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, run several at a time: one alone is a chain of small jobs that leaves most cores idle."""
-
-    def run(name: str, zone: str) -> pa.Table:
-        session = application.newSession()
-        for setting, value in SETTINGS[zone].items():
-            session.conf.set(setting, value)
-        return QUERIES[name](session, zones[zone]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["zone"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("zone", SETTINGS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_agrees_with_its_sql(results, zones, name, zone):
-    assert_same_rows(results[name, zone].result(), run_sql(zones[zone], plain_sql(QUERIES[name])))
+def test_query_agrees_with_its_sql(spark, zones, name, zone):
+    for setting, value in SETTINGS[zone].items():
+        spark.conf.set(setting, value)
+    query = QUERIES[name]
+    assert_same_rows(query(spark, zones[zone]), run_sql(zones[zone], plain_sql(query)))

@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup
@@ -14,21 +14,14 @@ from shoplake.reports.audience import active_users_rolling
 from shoplake.sources.raw_zone import RawZone
 
 
-@pytest.fixture
-def plan_of(capsys):
+def plan_of(rows: DataFrame) -> str:
     """The physical plan that a frame ran with."""
+    rows.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
-    def plan_of(rows: DataFrame) -> str:
-        rows.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 1000)
-        rows.toArrow()
-        rows.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
-    return plan_of
-
-
-@pytest.fixture
-def skewed(spark) -> DataFrame:
+def skewed_rows(spark: SparkSession) -> DataFrame:
     """120,000 rows, of which one key holds a third, in a session that neither broadcasts nor merges small tasks."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -41,13 +34,13 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
-def test_sessions_take_one_scan_and_two_shuffles_each_after_a_partial_aggregate(spark, zones, plan_of):
+def test_sessions_take_one_scan_and_two_shuffles_each_after_a_partial_aggregate(spark, zones):
     plan = plan_of(session_rows(RawZone(spark, zones["sample"])))
     assert plan.count("FileScan") == 1 and "product_id" not in plan
     assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*partial_", plan)) == 2
 
 
-def test_superseded_order_versions_are_dropped_before_the_only_shuffle(spark, zones, plan_of):
+def test_superseded_order_versions_are_dropped_before_the_only_shuffle(spark, zones):
     plan = plan_of(latest_orders(spark, zones["sample"]))
     assert plan.count("Exchange") == 1 and re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
     assert "Not(EqualTo(op,D))" in plan
@@ -56,17 +49,18 @@ def test_superseded_order_versions_are_dropped_before_the_only_shuffle(spark, zo
 @pytest.mark.parametrize(
     ("query", "unused"), [(active_users_rolling, ["referrer", "session_id"]), (order_status_summary, ["address"])]
 )
-def test_unused_columns_are_not_read(spark, zones, plan_of, query, unused):
+def test_unused_columns_are_not_read(spark, zones, query, unused):
     scanned = "".join(re.findall(r"ReadSchema: \S+", plan_of(query(spark, zones["sample"]))))
     assert scanned and not any(column in scanned for column in unused)
 
 
-def test_a_timeline_spreads_a_hot_key(skewed):
+def test_a_timeline_spreads_a_hot_key(spark):
     timeline = Timeline("key", ["id"], F.floor(F.col("id") / 1000))
-    assert largest_task_share(timeline.annotate(skewed, before={"previous": F.col("id")})) < 0.2
+    assert largest_task_share(timeline.annotate(skewed_rows(spark), before={"previous": F.col("id")})) < 0.2
 
 
-def test_a_lookup_in_a_freshly_grouped_table_spreads_a_hot_key(spark, skewed):
+def test_a_lookup_in_a_freshly_grouped_table_spreads_a_hot_key(spark):
+    skewed = skewed_rows(spark)
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         spark.conf.set(f"spark.sql.adaptive.{setting}", "100k")
     assert largest_task_share(lookup(skewed, skewed.groupBy("key").count(), "key")) < 0.2

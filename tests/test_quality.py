@@ -1,6 +1,7 @@
 """Quality rules, their stored results and the gate."""
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.defaults import utc
 from shoplake.operators.quality import Rule, evaluate
@@ -9,8 +10,7 @@ from shoplake.sinks.table import Table
 from tests.support import rows_of
 
 
-@pytest.fixture
-def rows(spark):
+def notes(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([("a", ""), ("a", None), ("b", "x"), (None, "y")], "id string, note string")
 
 
@@ -24,8 +24,8 @@ def rows(spark):
         (Rule("row_count", maximum=3), 4, False),
     ],
 )
-def test_a_rule_compares_what_it_observes_with_its_bounds(rows, rule, observed, passed):
-    assert rows_of(evaluate(rows, [rule]).select("observed", "passed")) == [(observed, passed)]
+def test_a_rule_compares_what_it_observes_with_its_bounds(spark, rule, observed, passed):
+    assert rows_of(evaluate(notes(spark), [rule]).select("observed", "passed")) == [(observed, passed)]
 
 
 @pytest.mark.parametrize("arguments", [("freshness", "id"), ("completeness",), ("row_count", "id")])
@@ -34,11 +34,13 @@ def test_a_malformed_rule_is_refused(arguments):
         Rule(*arguments)
 
 
-def test_each_run_is_stored_once_and_the_gate_closes_after_storing(spark, rows, tmp_path):
+def test_each_run_is_stored_once_and_the_gate_closes_after_storing(spark, tmp_path):
+    rows = notes(spark)
     results, rules = Table(spark, f"{tmp_path}/results"), [Rule("completeness", "note"), Rule("row_count")]
     check_quality(rows, rules, results, utc("2026-03-01"))
     check_quality(rows.dropna(), rules, results, utc("2026-03-01"), gate=True)
     with pytest.raises(QualityGateError, match="completeness of note is 0.75"):
         check_quality(rows, rules, results, utc("2026-03-02"), gate=True)
-    assert rows_of(results.read().selectExpr("day(run_time)", "passed")) == [(1, True), (1, True), (2, False), (2, True)]
+    outcomes = rows_of(results.read().selectExpr("day(run_time)", "passed"))
+    assert outcomes == [(1, True), (1, True), (2, False), (2, True)]
     assert rows_of(results.read(ALERTS).selectExpr("day(run_time)", "rule")) == [(2, "completeness")]

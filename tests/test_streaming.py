@@ -1,62 +1,122 @@
 """Streams give the same tables however they are cut into batches, stopped or made to repeat a batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import timedelta
+from pathlib import Path
 
-import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.defaults import utc
-from shoplake.layouts import ORDERS
+from shoplake.layouts import ORDERS, USERS
 from shoplake.plain_sql import plain_sql
-from shoplake.queries import all_queries
-from shoplake.sinks.table import Table
+from shoplake.sinks.table import Table, scratch_table
+from shoplake.sources.event_files import read_events
 from shoplake.sources.raw_zone import RawZone
-from shoplake.streaming import alarms, changes, windows
-from shoplake.streaming.runner import CATCH_UP, await_all, replay
+from shoplake.streaming import alarms, changes, events, purchases, windows
+from shoplake.streaming.runner import CATCH_UP, replay
 from shoplake.streaming.sources import event_stream
-from tests.support import assert_same_rows, event_line, rows_of, run_sql, write_files
-
-STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
+from tests.support import assert_same_rows, event_line, rows_of, run_sql, select, write_files
 
 # Both cuts fall into the middle of a busy hour of the awkward zone.
 CUTS = [utc("2026-03-01 00:00:30"), utc("2026-03-01 00:31:00")]
 
 
-def replay_with_crashes(start, *inputs, cuts: Sequence) -> None:
-    """A replay in which every query dies once, after its second batch is written but before Spark has noted that."""
+def replay_with_crashes(folder: Path, start: Callable, *inputs: tuple[DataFrame, str]) -> None:
+    """A replay in which every stop loses the checkpoint's note that the last batch is done, so Spark repeats it."""
 
-    def start_until_it_works(*streams) -> list[StreamingQuery]:
-        while True:
-            try:
-                await_all(start(*streams))
-                return []
-            except StreamingQueryException as error:
-                assert "power cut" in str(error)
+    def restart(*streams: DataFrame) -> list[StreamingQuery]:
+        for commits in folder.rglob("commits"):
+            newest = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+            for path in commits.glob(f"*{newest.name}*"):
+                path.unlink()
+                lost.append(path)
+        return start(*streams)
 
-    def for_each_batch(writer: DataStreamWriter, write) -> DataStreamWriter:
-        def write_and_crash(batch, number: int) -> None:
-            write(batch, number)
-            if number == 1 and batch.columns not in crashed:
-                crashed.append(batch.columns)
-                raise OSError("power cut")
+    lost, settings = [], inputs[0][0].sparkSession.conf
+    settings.set("spark.sql.shuffle.partitions", 2)
+    settings.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    replay(restart, *inputs, cuts=CUTS)
+    assert lost
 
-        return original(writer, write_and_crash)
 
-    crashed, original = [], DataStreamWriter.foreachBatch
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataStreamWriter, "foreachBatch", for_each_batch)
-        replay(start_until_it_works, *inputs, cuts=cuts)
+def result_of(query: Callable, raw: RawZone) -> list[tuple]:
+    return run_sql(raw.folder, plain_sql(query))
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_other_cuts_and_a_repeated_batch_change_nothing(spark, zones, monkeypatch, name):
-    spark.conf.set("spark.sql.shuffle.partitions", 2)
-    query = STREAMS[name]
-    monkeypatch.setattr(f"{query.__module__}.replay", replay_with_crashes)
-    assert_same_rows(query(spark, zones["awkward"], CUTS), run_sql(zones["awkward"], plain_sql(query)))
+def test_landing_survives_crashes(spark, zones, tmp_path):
+    rows, folder = RawZone(spark, zones["awkward"]).events(), f"{tmp_path}/landed"
+    replay_with_crashes(tmp_path, lambda stream: events.start_landing(stream, folder, CATCH_UP), (rows, "landed_at"))
+    assert_same_rows(read_events(spark, folder), rows)
+
+
+def test_deduplication_sessions_and_funnel_survive_crashes(spark, zones, tmp_path):
+    raw = RawZone(spark, zones["awkward"])
+    distinct, sessions, aside, funnel = (Table(spark, f"{tmp_path}/{number}") for number in range(4))
+
+    def start(stream: DataFrame) -> list[StreamingQuery]:
+        return [
+            *events.start_deduplication(stream, distinct.path, CATCH_UP),
+            *windows.start_sessions(stream, sessions.path, aside.path, CATCH_UP),
+            *windows.start_funnel(stream, funnel.path, CATCH_UP),
+        ]
+
+    replay_with_crashes(tmp_path, start, (raw.events(), "landed_at"))
+    assert_same_rows(distinct.read(), result_of(events.stream_events_dedup, raw))
+    assert_same_rows(sessions.read(), result_of(windows.stream_sessions, raw))
+    assert_same_rows(funnel.read(), result_of(windows.stream_funnel_windows, raw))
+    untimely = """SELECT * EXCLUDE (event_time, copy_no) FROM raw_events
+                  WHERE event_id IS NULL OR event_time IS NULL
+                     OR event_time NOT BETWEEN landed_at - INTERVAL 2 HOUR AND landed_at + INTERVAL 5 MINUTE"""
+    assert_same_rows(aside.read(), select(raw.folder, untimely))
+
+
+def test_matching_survives_crashes_and_can_be_finished_twice(spark, zones, tmp_path):
+    raw, table = RawZone(spark, zones["awkward"]), Table(spark, f"{tmp_path}/matches")
+    inputs = (raw.events(), "landed_at"), (raw.changes(ORDERS), "file_time")
+    replay_with_crashes(tmp_path, lambda *streams: purchases.start_matching(*streams, table.path, CATCH_UP), *inputs)
+    for _ in range(2):
+        purchases.finish_matching(spark, table.path)
+    assert_same_rows(table.read(), result_of(purchases.stream_purchase_order_match, raw))
+
+
+def test_the_user_history_survives_crashes(spark, zones, tmp_path):
+    raw, table = RawZone(spark, zones["awkward"]), Table(spark, f"{tmp_path}/history")
+    replay_with_crashes(
+        tmp_path,
+        lambda stream: changes.start_user_history(raw.load(USERS), stream, table.path, CATCH_UP),
+        (raw.changes(USERS), "file_time"),
+    )
+    assert_same_rows(table.read(), result_of(changes.stream_users_scd2, raw))
+
+
+def test_orders_and_revenue_survive_crashes(spark, zones, tmp_path):
+    raw = RawZone(spark, zones["awkward"])
+    users = scratch_table(raw.live(USERS), "users")
+    fact, revenue = Table(spark, f"{tmp_path}/fact"), Table(spark, f"{tmp_path}/revenue")
+
+    def start(stream: DataFrame) -> list[StreamingQuery]:
+        return [
+            *changes.start_fact_orders(raw.load(ORDERS), stream, users, fact.path, CATCH_UP),
+            *changes.start_daily_revenue(raw.load(ORDERS), stream, revenue.path, CATCH_UP),
+        ]
+
+    replay_with_crashes(tmp_path, start, (raw.changes(ORDERS), "file_time"))
+    assert_same_rows(fact.read(), result_of(changes.stream_fact_orders, raw))
+    assert_same_rows(revenue.read(changes.DAILY_TOTALS), result_of(changes.stream_daily_revenue, raw))
+
+
+def test_alarms_survive_crashes_and_each_transition_is_alerted_once(spark, zones, tmp_path):
+    raw, table = RawZone(spark, zones["awkward"]), Table(spark, f"{tmp_path}/hours")
+    replay_with_crashes(
+        tmp_path, lambda stream: alarms.start_alarms(stream, table.path, CATCH_UP), (raw.events(), "landed_at")
+    )
+    for _ in range(2):
+        alarms.finish_alarms(spark, table.path)
+    assert_same_rows(table.read(), result_of(alarms.stream_quality_alarms, raw))
+    transitions = rows_of(table.read().select("landing_hour", "transition").dropna())
+    assert transitions and rows_of(table.read(alarms.ALERTS).select("landing_hour", "transition")) == transitions
 
 
 def test_a_live_stream_shows_open_hours_sets_late_rows_aside_and_releases_state(spark, tmp_path):
@@ -87,17 +147,6 @@ def test_a_live_stream_shows_open_hours_sets_late_rows_aside_and_releases_state(
     assert state == [1, 1]
 
 
-def test_each_transition_is_alerted_once(spark, zones, tmp_path):
-    table, events = Table(spark, f"{tmp_path}/hours"), RawZone(spark, zones["awkward"]).events()
-    replay_with_crashes(
-        lambda stream: alarms.start_alarms(stream, table.path, CATCH_UP, 0.15), (events, "landed_at"), cuts=CUTS
-    )
-    for _ in range(2):
-        alarms.finish_alarms(spark, table.path)
-    transitions = rows_of(table.read().select("landing_hour", "transition").dropna())
-    assert transitions and rows_of(table.read(alarms.ALERTS).select("landing_hour", "transition")) == transitions
-
-
 def test_old_changes_delivered_again_do_not_revive_deleted_orders(spark, zones, tmp_path):
     raw, table = RawZone(spark, zones["awkward"]), Table(spark, f"{tmp_path}/revenue")
     feed, much_later = raw.changes(ORDERS), utc("2027-01-01")
@@ -107,5 +156,4 @@ def test_old_changes_delivered_again_do_not_revive_deleted_orders(spark, zones,
         (feed.withColumn("delivered", F.col("file_time")).unionByName(again), "delivered"),
         cuts=[much_later],
     )
-    expected = run_sql(zones["awkward"], plain_sql(changes.stream_daily_revenue))
-    assert_same_rows(table.read(changes.DAILY_TOTALS), expected)
+    assert_same_rows(table.read(changes.DAILY_TOTALS), result_of(changes.stream_daily_revenue, raw))

@@ -1,6 +1,7 @@
 """Tables change all or nothing, rewrite only what they must, and keep scratch data on shared storage."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -25,13 +26,13 @@ def content(rows: DataFrame) -> list[tuple]:
     return rows_of(rows.select("key", F.day("time"), "value"))
 
 
-@pytest.fixture
-def table(spark, tmp_path) -> Table:
-    table = Table(spark, f"{tmp_path}/table", by_day="time", keys=["key"])
+def small_table(spark: SparkSession, folder: Path) -> Table:
+    table = Table(spark, f"{folder}/table", by_day="time", keys=["key"])
     return table.replace(frame(spark, ("a", 1, 10), ("b", 2, 20), ("c", 3, 30), (None, None, 40)))
 
 
-def test_a_failed_commit_changes_no_part(spark, table):
+def test_a_failed_commit_changes_no_part(spark, tmp_path):
+    table = small_table(spark, tmp_path)
     before = content(table.read())
     with pytest.raises(PySparkException, match="bad row"), table.commit() as commit:
         commit.append(frame(spark, ("x", 1, 1)), "notes")
@@ -41,21 +42,24 @@ def test_a_failed_commit_changes_no_part(spark, table):
     assert content(table.read()) == before and not table.has("notes")
 
 
-def test_a_table_can_be_rebuilt_from_itself_while_readers_keep_their_version(table):
+def test_a_table_can_be_rebuilt_from_itself_while_readers_keep_their_version(spark, tmp_path):
+    table = small_table(spark, tmp_path)
     reader = table.read()
     table.replace(table.read().filter("key = 'a'"))
     assert content(table.read()) == [("a", 1, 10)]
     assert reader.count() == table.read(version=1).count() == 4
 
 
-def test_the_second_of_two_writers_is_refused(spark, table):
+def test_the_second_of_two_writers_is_refused(spark, tmp_path):
+    table = small_table(spark, tmp_path)
     with pytest.raises(ConcurrentWriteError), table.commit() as commit:
         commit.replace(frame(spark, ("slow", 1, 1)))
         Table(spark, table.path).replace(frame(spark, ("quick", 1, 1)))
     assert content(table.read()) == [("quick", 1, 1)]
 
 
-def test_a_merge_moves_and_removes_rows_and_leaves_other_days_alone(spark, table):
+def test_a_merge_moves_and_removes_rows_and_leaves_other_days_alone(spark, tmp_path):
+    table = small_table(spark, tmp_path)
     untouched = data_files(table, "2026-03-03")
     changes = frame(spark, ("a", 5, 11), ("b", None, 0), (None, 5, 41), ("new", 1, 50), ("unknown", None, 0))
     with table.commit() as commit:
@@ -65,7 +69,8 @@ def test_a_merge_moves_and_removes_rows_and_leaves_other_days_alone(spark, table
     assert not data_files(table, "2026-03-02")
 
 
-def test_upserts_show_at_once_and_are_merged_when_enough_have_gathered(spark, table):
+def test_upserts_show_at_once_and_are_merged_when_enough_have_gathered(spark, tmp_path):
+    table = small_table(spark, tmp_path)
     spark.conf.set(MAX_DEFERRED_UPSERTS, 2)
     first_day = data_files(table, "2026-03-01")
     for value in (1, 2, 3):
@@ -76,7 +81,8 @@ def test_upserts_show_at_once_and_are_merged_when_enough_have_gathered(spark, ta
     assert not data_files(table, "2026-03-01")
 
 
-def test_compaction_keeps_the_rows_and_tells_which_folders_are_left_over(spark, table):
+def test_compaction_keeps_the_rows_and_tells_which_folders_are_left_over(spark, tmp_path):
+    table = small_table(spark, tmp_path)
     table.append(frame(spark, ("d", 1, 1))).append(frame(spark, ("e", 1, 2)))
     rows, scattered = content(table.read()), data_files(table, "2026-03-01")
     table.compact()
@@ -87,13 +93,15 @@ def test_compaction_keeps_the_rows_and_tells_which_folders_are_left_over(spark,
     assert left_over == {path.rpartition("/")[0] for path in scattered}
 
 
-def test_a_missing_table_is_an_error_and_an_empty_one_has_its_columns(spark, table, tmp_path):
+def test_a_missing_table_is_an_error_and_an_empty_one_has_its_columns(spark, tmp_path):
+    table = small_table(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
         Table(spark, f"{tmp_path}/missing").read()
     assert table.replace(frame(spark)).read().columns == ["key", "time", "value"]
 
 
-def test_a_published_table_is_found_by_other_sessions(spark, table):
+def test_a_published_table_is_found_by_other_sessions(spark, tmp_path):
+    table = small_table(spark, tmp_path)
     with table.commit() as commit:
         commit.upsert(frame(spark, ("a", 9, 99)))
     catalog, other = Catalog(spark, "published"), spark.newSession()
@@ -103,8 +111,7 @@ def test_a_published_table_is_found_by_other_sessions(spark, table):
     assert other.table("published.things").isEmpty()
 
 
-def test_scratch_data_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(application, tmp_path):
-    spark = application.newSession()
+def test_scratch_data_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark, tmp_path):
     spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     spark.conf.set("spark.checkpoint.dir", str(tmp_path))
     kept = scratch_folder(spark, "kept")
@@ -113,9 +120,7 @@ def test_scratch_data_lies_in_the_shared_folder_and_a_scope_removes_only_its_own
     assert list(tmp_path.iterdir()) == [Path(kept)]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+def test_a_cluster_without_a_shared_folder_is_refused():
+    on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(spark, "stage")
+        scratch_folder(on_cluster, "stage")

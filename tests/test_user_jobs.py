@@ -1,10 +1,11 @@
 """The jobs that keep the user dimension, history and replica. The people in these files are made up for the tests."""
 
-import logging
+from pathlib import Path
 
 import pytest
 
 from shoplake.defaults import RELOAD_TIME, utc
+from shoplake.joblog import Figures
 from shoplake.layouts import ORDERS, USERS
 from shoplake.operators.feed import typed
 from shoplake.plans.user_dimension import AmbiguousBatchError, run_users_job
@@ -12,37 +13,29 @@ from shoplake.plans.user_history import rebuild_history, resync_history
 from shoplake.plans.user_replica import deactivate_dormant_users, replica_table, update_replica
 from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
-from tests.support import assert_same_rows, data_files, failing_commits, rows_of, write_files
+from tests.support import assert_same_rows, captured_log, data_files, failing_commits, rows_of, write_files
 
 LOAD = {"LOAD1.csv": 'u1,Ada,,"1 Row\nTown",2026-01-01,active\nu2,Bo,,,,active\nu3,Cy,,,,active\n'}
 CHANGES = {"20260301-120000000.csv": "U,u1,Ada,,,,premium\nD,u2,,,,,\nI,u4,Di,,,,active\nu,u3,Cy,,,,inactive\n"}
 
 
-@pytest.fixture
-def table(spark, tmp_path) -> Table:
-    return Table(spark, f"{tmp_path}/users_scd2")
-
-
-@pytest.fixture
-def run(spark, table, tmp_path):
-    """Deliver files, then run the users job on a day of March."""
-
-    def run(day: int, files: dict[str, str], **options):
-        write_files(tmp_path / "raw", files)
-        paths = f"{tmp_path}/raw/LOAD*.csv", f"{tmp_path}/raw/2026*.csv"
-        return run_users_job(spark, *paths, table.path, utc(f"2026-03-{day:02d}"), **options)
-
-    return run
+def run(table: Table, day: int, files: dict[str, str], **options) -> Figures:
+    """Deliver files into a folder beside the table, then run the users job on a day of March."""
+    folder = Path(table.path).with_name("raw")
+    write_files(folder, files)
+    paths = f"{folder}/LOAD*.csv", f"{folder}/2026*.csv"
+    return run_users_job(table.spark, *paths, table.path, utc(f"2026-03-{day:02d}"), **options)
 
 
 def versions(table: Table) -> list[tuple]:
     return rows_of(table.read().selectExpr("user_id", "status", "day(effective_date)", "day(expiration_date)"))
 
 
-def test_changes_close_and_open_versions_and_the_run_is_reported(run, table, caplog):
-    run(1, LOAD)
-    with caplog.at_level(logging.INFO, "shoplake"):
-        figures = run(2, CHANGES)
+def test_changes_close_and_open_versions_and_the_run_is_reported(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/users")
+    run(table, 1, LOAD)
+    with captured_log() as logged:
+        figures = run(table, 2, CHANGES)
     assert versions(table) == [
         ("u1", "active", 1, 2),
         ("u1", "premium", 2, None),
@@ -52,42 +45,47 @@ def test_changes_close_and_open_versions_and_the_run_is_reported(run, table, cap
     ]
     taken_in = {"load_rows": 0, "change_rows": 4, "inserts": 1, "updates": 1, "deletes": 1}
     assert figures == {**taken_in, "current_versions": 3, "closed_versions": 2}
-    assert "user_id=u4" in caplog.text
+    assert "user_id=u4" in logged.getvalue()
 
 
-def test_a_stopped_run_applies_nothing_and_a_repeated_run_nothing_twice(run, table):
-    run(1, LOAD)
+def test_a_stopped_run_applies_nothing_and_a_repeated_run_nothing_twice(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/users")
+    run(table, 1, LOAD)
     with failing_commits(table):
-        run(2, CHANGES)
+        run(table, 2, CHANGES)
     assert len(versions(table)) == 3
-    run(2, {})
+    run(table, 2, {})
     manifest = table.manifest()
-    run(3, {})
+    run(table, 3, {})
     assert table.manifest() == manifest and len(versions(table)) == 5
 
 
-def test_a_file_that_arrives_late_is_still_applied_and_closed_days_are_not_rewritten(run, table, caplog):
-    run(1, LOAD | CHANGES)
+def test_a_file_that_arrives_late_is_still_applied_and_closed_days_are_not_rewritten(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/users")
+    run(table, 1, LOAD | CHANGES)
     first_day = data_files(table, "2026-03-01")
-    run(2, {"20260215-000000000.csv": "I,u5,Ed,,,,active\n"})
+    with captured_log() as logged:
+        run(table, 2, {"20260215-000000000.csv": "I,u5,Ed,,,,active\n"})
     assert ("u5", "active", 2, None) in versions(table) and len(versions(table)) == 6
     assert data_files(table, "2026-03-01") == first_day
-    assert "older than one it has applied" in caplog.text
+    assert "older than one it has applied" in logged.getvalue()
 
 
-def test_strict_mode_refuses_two_updates_of_a_stored_user(run, table):
-    run(1, LOAD, strict=True)
+def test_strict_mode_refuses_two_updates_of_a_stored_user(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/users")
+    run(table, 1, LOAD, strict=True)
     twice = {"20260301-120000000.csv": "U,u1,Ada,,,,premium\nU,u1,Ada,,,,inactive\n"}
     with pytest.raises(AmbiguousBatchError, match="u1"):
-        run(2, twice, strict=True)
+        run(table, 2, twice, strict=True)
     assert table.manifest().version == 1
-    run(2, {})
+    run(table, 2, {})
     assert ("u1", "inactive", 2, None) in versions(table)
 
 
-def test_only_tracked_columns_make_a_version(run, table):
-    run(1, LOAD)
-    run(2, {"20260301-120000000.csv": "U,u2,Bob,,,,active\nU,u3,Cy,,,,inactive\n"}, tracked=["address", "status"])
+def test_only_tracked_columns_make_a_version(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/users")
+    run(table, 1, LOAD)
+    run(table, 2, {"20260301-120000000.csv": "U,u2,Bob,,,,active\nU,u3,Cy,,,,inactive\n"}, tracked=["address", "status"])
     assert versions(table)[1:] == [("u2", "active", 1, None), ("u3", "active", 1, 2), ("u3", "inactive", 2, None)]
 
 
@@ -106,11 +104,11 @@ def test_a_resync_makes_the_current_versions_equal_the_reload_once(spark, zones,
     assert table.manifest() == manifest
 
 
-def test_changes_offered_again_do_not_undo_a_bulk_update(spark, zones, tmp_path, caplog):
+def test_changes_offered_again_do_not_undo_a_bulk_update(spark, zones, tmp_path):
     raw, table = RawZone(spark, zones["sample"]), replica_table(spark, f"{tmp_path}/users")
     update_replica(raw.feed(USERS), table)
-    with caplog.at_level(logging.INFO, "shoplake"):
+    with captured_log() as logged:
         updated = deactivate_dormant_users(table, raw.live(ORDERS), utc("2026-03-01"))
     update_replica(raw.changes(USERS), table)
     assert rows_of(table.read().join(updated, "user_id").select("status").distinct()) == [("inactive",)]
-    assert f"updated_rows={updated.count()}" in caplog.text
+    assert f"updated_rows={updated.count()}" in logged.getvalue()
