@@ -63,7 +63,7 @@ _OPTIONS = {
     "new": {"required": True, "help": "the later snapshot, as Parquet"},
     "every": {"type": _interval, "default": EVERY_MINUTE, "help": "seconds between batches (60), or catch-up"},
     "keep": {"type": int, "default": 2, "help": "how many of the newest versions stay readable (2)"},
-    "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
 
@@ -237,6 +237,11 @@ def _load_and_changes(spark: SparkSession, layout: FeedLayout, args: Namespace)
     return load, change_stream(spark, layout, args.changes)
 
 
+def _query_list() -> str:
+    purposes = {name: inspect.getdoc(function).splitlines()[0] for name, function in all_queries().items()}
+    return "queries:\n" + "\n".join(f"  {name}\n      {purposes[name]}" for name in sorted(purposes))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoplake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -246,6 +251,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(command=function)
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
+        if function is query:
+            command.epilog, command.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
     return parser
 
 
