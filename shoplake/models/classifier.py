@@ -55,8 +55,9 @@ class Classifier:
         Pipeline(stages=[hasher, regression]).fit(cells).save(model_path)
 
     def predict(self, rows: DataFrame, model_path: str) -> DataFrame:
-        """Add the score of the saved model."""
-        return PipelineModel.load(model_path).transform(rows).drop("features")
+        """Add the score of the saved model, without the last digits that depend on the order of sums in the fit."""
+        scored = PipelineModel.load(model_path).transform(rows).drop("features")
+        return scored.withColumn(self.score, F.round(self.score, 9))
 
     def assess(self, scored: DataFrame) -> Figures:
         """Report the area under the ROC curve; it is ``None`` unless both outcomes occur."""

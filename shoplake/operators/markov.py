@@ -11,9 +11,11 @@ in backwards (the selected inversion of Takahashi, Fagan and Chen, 1973). No ste
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.measures import or_zero
+from shoplake.functions.rows import record
 from shoplake.operators.joins import lookup, union_all
 from shoplake.scratch import materialize
 
@@ -35,9 +37,8 @@ def removal_effects(steps: DataFrame, start: str, goal: str, core_states: int =
     # Entries of N are found for the reverse of every move, so moves that never happen ask for the ones needed here.
     state, first, last = F.col("state"), F.lit(start), F.lit(goal)
     wanted = {"from_start": (state, first), "returns": (state, state), "to_goal": (last, state)}
-    questions = states.select(
-        "state", F.inline(F.array(*(_entry(*pair, F.lit(name).alias("name")) for name, pair in wanted.items())))
-    )
+    asked = F.array(*(record(source=source, target=target, name=name) for name, (source, target) in wanted.items()))
+    questions = states.select("state", F.inline(asked))
     moves = _summed(union_all([chances, questions.select(*_PAIR, F.lit(0.0).alias("chance"))]), "chance")
     visits = _reverse_visits(materialize(moves), core_states)
 
@@ -51,10 +52,6 @@ def removal_effects(steps: DataFrame, start: str, goal: str, core_states: int =
     )
 
 
-def _entry(source: Column, target: Column, value: Column) -> Column:
-    return F.struct(source.alias("source"), target.alias("target"), value)
-
-
 def _summed(entries: DataFrame, value: str) -> DataFrame:
     return entries.groupBy(*_PAIR).agg(F.sum(value).alias(value))
 
@@ -67,27 +64,39 @@ def _reverse_visits(moves: DataFrame, core_states: int) -> DataFrame:
         return _invert(moves, core)
 
     gone = materialize(_independent_states(moves, costs.join(core, "state", "left_anti")))
-    stays = lookup(moves.filter(F.col("source") == F.col("target")), gone.toDF("source"), "source", "left_semi")
-    loops = gone.join(stays.select(F.col("source").alias("state"), "chance"), "state", "left").select(
-        "state", (1 / (1 - F.coalesce("chance", F.lit(0.0)))).alias("loops")
-    )
+    loops = _loops(moves, gone)
     between = moves.filter(F.col("source") != F.col("target"))
     entries, exits = between.toDF("source", "state", "into"), between.toDF("state", "target", "out")
     detours = materialize(loops.join(entries, "state").join(exits, "state"))
-    others = moves
+    known = _reverse_visits(materialize(_bypass(moves, gone, detours)), core_states)
+    return materialize(known.unionByName(_fill_in(known, detours, loops)))
+
+
+def _loops(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """``loops``: how many steps a walk that enters each of the states is expected to stay there."""
+    stays = moves.filter(F.col("source") == F.col("target")).select(F.col("source").alias("state"), "chance")
+    return states.join(stays, "state", "left").select("state", (1 / (1 - or_zero("chance"))).alias("loops"))
+
+
+def _bypass(moves: DataFrame, gone: DataFrame, detours: DataFrame) -> DataFrame:
+    """The chain without the states ``gone``: each detour through one of them becomes a direct move."""
     for end in _PAIR:
-        others = lookup(others, gone.toDF(end), end, "left_anti")
+        moves = lookup(moves, gone.toDF(end), end, "left_anti")
     shortcuts = detours.select(*_PAIR, (F.col("into") * F.col("loops") * F.col("out")).alias("chance"))
-    known = _reverse_visits(materialize(_summed(others.unionByName(shortcuts), "chance")), core_states)
+    return _summed(moves.unionByName(shortcuts), "chance")
+
 
-    source, state, target = F.col("source"), F.col("state"), F.col("target")
+def _fill_in(known: DataFrame, detours: DataFrame, loops: DataFrame) -> DataFrame:
+    """The visits for the moves into, out of and within the eliminated states, from those of their shortcuts."""
+    source, state, target, visits = map(F.col, ("source", "state", "target", "visits"))
     into, out = F.col("into") * F.col("loops"), F.col("out") * F.col("loops")
-    shares = [(source, state, out), (state, target, into), (state, state, into * out)]
-    spread = detours.join(known, _PAIR).select(
-        F.inline(F.array(*(_entry(a, b, (share * F.col("visits")).alias("visits")) for a, b, share in shares)))
+    shares = F.array(
+        record(source=source, target=state, visits=out * visits),
+        record(source=state, target=target, visits=into * visits),
+        record(source=state, target=state, visits=into * out * visits),
     )
     own = loops.select(state.alias("source"), state.alias("target"), F.col("loops").alias("visits"))
-    return materialize(known.unionByName(_summed(spread.unionByName(own), "visits")))
+    return _summed(detours.join(known, _PAIR).select(F.inline(shares)).unionByName(own), "visits")
 
 
 def _elimination_costs(moves: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ A run is named by its ``run_time``. Each job's outcome goes into the table ``run
 there and raised. Starting the same run again resumes at the job that failed.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -91,15 +92,12 @@ class NightlyRun:
             if job in done:
                 log.info("%s: finished by an earlier attempt of this run", job)
                 continue
-            try:
+            with self._noting_failure(step, job):
                 figures = run_job()
-            except Exception as error:
-                log.error("%s: failed, the run stops: %s", job, error)
-                self._note(step, job, {}, f"{type(error).__name__}: {error}")
-                raise
             self._note(step, job, figures, None)
 
-        check_quality(self.fact.read(), self.rules, self.quality_results, self.run_time, gate=self.gate)
+        with self._noting_failure(len(jobs) + 1, "quality"):
+            check_quality(self.fact.read(), self.rules, self.quality_results, self.run_time, gate=self.gate)
         catalog = Catalog(self.spark, self.database)
         for view, table in ((churn_view(), self.users), (funnel_view(), self.sessions), (revenue_view(), self.fact)):
             view.publish(catalog, table)
@@ -107,6 +105,15 @@ class NightlyRun:
         counts = self._successes().select("step", "job", F.explode("figures").alias("metric", "row_count"))
         return counts.filter(F.col("metric").isin(*STAGE_COUNTS))
 
+    @contextmanager
+    def _noting_failure(self, step: int, job: str) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            log.error("%s: failed, the run stops: %s", job, error)
+            self._note(step, job, {}, f"{type(error).__name__}: {error}")
+            raise
+
     def _successes(self) -> DataFrame:
         return self.run_log.read().filter((F.col("run_time") == self.run_time) & F.col("error").isNull())
 

@@ -50,6 +50,7 @@ class Table:
         self._blank = Manifest(by_day=by_day, keys=list(keys))
 
     def manifest(self, version: int | None = None) -> Manifest:
+        """What makes up the newest or the given version. Version 0 is the table before its first commit."""
         version = self._log.newest_version() if version is None else version
         return self._log.read(version) if version else copy.deepcopy(self._blank)
 
@@ -94,11 +95,13 @@ class Table:
             self._log.publish(commit.manifest)
 
     def replace(self, rows: DataFrame) -> "Table":
+        """Create or replace the rows in a commit of their own."""
         with self.commit() as commit:
             commit.replace(rows)
         return self
 
     def append(self, rows: DataFrame) -> "Table":
+        """Add rows in a commit of their own."""
         with self.commit() as commit:
             commit.append(rows)
         return self
@@ -109,7 +112,8 @@ class Table:
             commit.merge_deferred()
             for part, folders in list(commit.manifest.folders.items()):
                 if days := {day for day, of_day in folders.items() if len(of_day) > 1}:
-                    commit.replace(commit.read(part, days=days).hint("rebalance"), part, days=days)
+                    rows = commit.read(part, days=days)
+                    commit.replace(rows.hint("rebalance") if _UNPARTITIONED in days else rows, part, days=days)
 
 
 def scratch_table(rows: DataFrame, name: str) -> Table:
@@ -164,9 +168,9 @@ class Commit:
             rows = rows.withColumn("_day", F.to_date(by_day)).hint("rebalance", "_day").drop("_day")
         if last_step:
             rows = last_step(rows)
-        schema = StructType.fromJson(self.manifest.schemas.setdefault(part, rows.schema.toNullable().jsonValue()))
+        schema = self._create_if_missing(part, rows.schema)
         written = self._write(rows.select(*schema.names).to(schema), part, by_day)
-        folders = self.manifest.folders.setdefault(part, {})
+        folders = self.manifest.folders[part]
         for day in days or ():
             folders.pop(day, None)
         for day, folder in written.items():
@@ -196,15 +200,14 @@ class Commit:
         Readers lay them over the rows until enough have gathered to be worth one merge.
         """
         changes = _flagged(changes)
-        if not self.has():
-            self._merge(changes)
-            return
+        self._create_if_missing(ROWS, without_deleted(changes).schema)
         waiting = len(self.manifest.folders[_DEFERRED][_UNPARTITIONED]) if self.has(_DEFERRED) else 0
         self.append(changes.withColumn("_upsert_no", F.lit(waiting)), _DEFERRED)
         if waiting >= int(self.table.spark.conf.get(MAX_DEFERRED_UPSERTS, str(_DEFAULT_MAX_DEFERRED_UPSERTS))):
             self.merge_deferred()
 
     def merge_deferred(self) -> None:
+        """Merge the upserts that are waiting, if any, into the rows."""
         if self.has(_DEFERRED):
             changes = _newest(self.read(_DEFERRED), self.manifest.keys)
             self.manifest.drop(_DEFERRED)
@@ -222,6 +225,11 @@ class Commit:
         days = self.table.days_of(matching(self.read(), changes, keys))
         self.replace(apply_changes(self.read(days=days), changes, keys), days=days)
 
+    def _create_if_missing(self, part: str, schema: StructType) -> StructType:
+        """Returns the part's schema, which is the one that it was created with."""
+        self.manifest.folders.setdefault(part, {})
+        return StructType.fromJson(self.manifest.schemas.setdefault(part, schema.toNullable().jsonValue()))
+
     def _write(self, rows: DataFrame, part: str, by_day: str | None) -> dict[str, str]:
         """Write rows into a new folder, and return the sub-folder of each of their days."""
         folder = f"{part}/{self.manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"

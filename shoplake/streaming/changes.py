@@ -21,10 +21,9 @@ from shoplake.operators.orders import USER_DETAILS, is_completed, with_user
 from shoplake.operators.scd2 import extend_history, history
 from shoplake.plans.fact_orders import fact_table
 from shoplake.plans.user_history import history_table
-from shoplake.plans.user_replica import replica_table
 from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks import ledger
-from shoplake.sinks.table import Commit, Table
+from shoplake.sinks.table import Commit, Table, scratch_table
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay, stream_into
 
@@ -37,13 +36,10 @@ def start_user_history(
 ) -> list[StreamingQuery]:
     """Close and open versions in the user history as changes arrive."""
 
-    def apply(commit: Commit, feed: DataFrame) -> None:
-        if commit.has():
-            commit.upsert(extend_history(commit.read(), typed(feed, USERS), USERS))
-        else:
-            commit.append(history(feed, USERS))
+    def changed_rows(commit: Commit, feed: DataFrame) -> DataFrame:
+        return extend_history(commit.read(), typed(feed, USERS), USERS) if commit.has() else history(feed, USERS)
 
-    return _follow(history_table(changes.sparkSession, table_path), load, changes, apply, interval)
+    return _follow(history_table(changes.sparkSession, table_path), load, changes, changed_rows, interval)
 
 
 def start_fact_orders(
@@ -54,14 +50,14 @@ def start_fact_orders(
     ``users`` is a replica, or a history of which the current versions are used.
     """
 
-    def apply(commit: Commit, feed: DataFrame) -> None:
+    def changed_rows(commit: Commit, feed: DataFrame) -> DataFrame:
         buyers = matching(users.read(), feed, [USERS.key])
         if "is_current" in buyers.columns:
             buyers = buyers.filter("is_current")
         orders = with_user(net_changes(feed, ORDERS), buyers)
-        commit.upsert(orders.select(*ORDERS.columns, *USER_DETAILS, "changed_at", DELETED))
+        return orders.select(*ORDERS.columns, *USER_DETAILS, "changed_at", DELETED)
 
-    return _follow(fact_table(changes.sparkSession, table_path), load, changes, apply, interval)
+    return _follow(fact_table(changes.sparkSession, table_path), load, changes, changed_rows, interval)
 
 
 def start_daily_revenue(
@@ -80,7 +76,7 @@ def start_daily_revenue(
             (sign * F.col("total_amount")).alias("revenue"),
         )
 
-    def apply(commit: Commit, feed: DataFrame) -> None:
+    def changed_rows(commit: Commit, feed: DataFrame) -> DataFrame:
         dropped = (F.col(DELETED) | ~is_completed().eqNullSafe(True)).alias(DELETED)
         orders = materialize(net_changes(feed, ORDERS).select(ORDERS.key, "order_date", "total_amount", dropped))
         entries = [contribution(without_deleted(orders), 1)]
@@ -92,27 +88,30 @@ def start_daily_revenue(
             .agg(F.sum("order_count").alias("order_count"), money_sum("revenue").alias("revenue"))
         )
         commit.replace(totals.filter(F.col("order_count") > 0), DAILY_TOTALS)
-        commit.upsert(orders)
+        return orders
 
-    return _follow(fact_table(changes.sparkSession, table_path), load, changes, apply, interval)
+    return _follow(fact_table(changes.sparkSession, table_path), load, changes, changed_rows, interval)
 
 
 def _follow(
     table: Table,
     load: DataFrame | None,
     changes: DataFrame,
-    apply: Callable[[Commit, DataFrame], None],
+    changed_rows: Callable[[Commit, DataFrame], DataFrame],
     interval: timedelta | None,
 ) -> list[StreamingQuery]:
-    def apply_new(commit: Commit, feed: DataFrame) -> None:
-        for batch in ledger.claim(commit, feed):
-            apply(commit, batch)
-
+    """``changed_rows`` turns new feed rows into the rows to insert, update or delete in the table."""
     if load is not None and not table.has():
         with table.commit() as commit:
-            apply_new(commit, load)
-    # A stored batch is parsed only once, and has a size that joins can be planned by.
-    return [stream_into(table, changes, lambda commit, batch: apply_new(commit, materialize(batch)), interval)]
+            for feed in ledger.claim(commit, load):
+                commit.merge(changed_rows(commit, feed))
+
+    def apply_batch(commit: Commit, batch: DataFrame) -> None:
+        # A stored batch is parsed only once, and has a size that joins can be planned by.
+        for feed in ledger.claim(commit, materialize(batch)):
+            commit.upsert(changed_rows(commit, feed))
+
+    return [stream_into(table, changes, apply_batch, interval)]
 
 
 def stream_users_scd2(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
@@ -126,7 +125,7 @@ def stream_users_scd2(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime
 def stream_fact_orders(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
     """The fact table after the load and a replay of the order stream, enriched from the live users."""
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "fact_orders")
-    users = replica_table(spark, scratch_path(spark, "users")).replace(raw.live(USERS))
+    users = scratch_table(raw.live(USERS), "users")
     changes = (raw.changes(ORDERS), "file_time")
     replay(lambda stream: start_fact_orders(raw.load(ORDERS), stream, users, path, CATCH_UP), changes, cuts=cuts)
     return Table(spark, path).read()

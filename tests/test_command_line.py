@@ -65,6 +65,8 @@ def test_a_failed_rule_fails_a_gated_run_before_the_views_are_published(spark, t
     write_files(tmp_path, {"cdc/orders/20260302-000000000.csv": "I,o3,stranger,2026-03-02,5,pending\n"})
     assert run(f"{NIGHTLY} --gate") == 1
     assert not spark.catalog.tableExists("daily_revenue")
+    failures = Table(spark, f"{tmp_path}/warehouse/run_log").read().filter("error IS NOT NULL")
+    assert rows_of(failures.select("step", "job")) == [(4, "quality")]
     assert run("quality --table ~/warehouse/fact_orders --results ~/results --run-time 2026-05-01") == 0
 
 

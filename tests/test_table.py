@@ -81,6 +81,24 @@ def test_upserts_show_at_once_and_are_merged_when_enough_have_gathered(spark, tm
     assert not data_files(table, "2026-03-01")
 
 
+def test_a_table_can_begin_with_upserts(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table", by_day="time", keys=["key"])
+    with table.commit() as commit:
+        commit.upsert(frame(spark, ("a", 1, 1), ("b", 1, 1)))
+        commit.upsert(frame(spark, ("a", 1, 2)))
+    assert content(table.read()) == [("a", 1, 2), ("b", 1, 1)]
+    table.compact()
+    assert content(table.read()) == [("a", 1, 2), ("b", 1, 1)] and len(data_files(table)) == 1
+
+
+def test_a_delete_counts_its_rows_and_leaves_other_days_alone(spark, tmp_path):
+    table = small_table(spark, tmp_path).append(frame(spark, ("a", 2, 21)))
+    untouched = data_files(table, "2026-03-03")
+    with table.commit() as commit:
+        assert commit.delete(spark.createDataFrame([("a",), ("a",), (None,), ("unknown",)], "key string")) == 3
+    assert content(table.read()) == [("b", 2, 20), ("c", 3, 30)] and data_files(table, "2026-03-03") == untouched
+
+
 def test_compaction_keeps_the_rows_and_tells_which_folders_are_left_over(spark, tmp_path):
     table = small_table(spark, tmp_path)
     table.append(frame(spark, ("d", 1, 1))).append(frame(spark, ("e", 1, 2)))
