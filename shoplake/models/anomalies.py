@@ -89,7 +89,10 @@ def flag_anomalies(volumes: DataFrame, false_alarm_rate: float = FALSE_ALARM_RAT
 
 
 def traffic_anomalies(spark: SparkSession, raw_dir: str, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
-    """Every hour of the event and order series with its expected volume and, if it is unusual, an alarm."""
+    """Every hour of the event and order series with its expected volume and, if it is unusual, an alarm.
+
+    ``score`` is the distance from the expected volume in standard deviations, and ``alarm`` is ``spike`` or ``drop``.
+    """
     raw = RawZone(spark, raw_dir)
     hours = flag_anomalies(hourly_volumes(raw.events(), raw.feed(ORDERS)), false_alarm_rate)
     hours = Table(spark, scratch_path(spark, "traffic_anomalies")).replace(hours).read()

@@ -70,5 +70,8 @@ def predict_cancellations(raw: RawZone, cutoff: datetime, model_path: str) -> Da
 
 
 def order_cancellation_risk(spark: SparkSession, raw_dir: str, cutoff: datetime = LAST_CLOSE) -> DataFrame:
-    """The risk score of each order placed from the cut-off on, beside whether it was cancelled."""
+    """The risk score of each order placed from the cut-off on, beside whether it was cancelled.
+
+    A score uses only the order as it was inserted and what had arrived before the cut-off.
+    """
     return predict_cancellations(RawZone(spark, raw_dir), cutoff, scratch_path(spark, "cancellation_model"))

@@ -81,5 +81,8 @@ def predict_churn(raw: RawZone, cutoff: datetime, model_path: str) -> DataFrame:
 
 
 def churn_prediction(spark: SparkSession, raw_dir: str, cutoff: datetime = LAST_CLOSE) -> DataFrame:
-    """Each engaged user's churn score at the cut-off, beside whether they did churn afterwards."""
+    """Each engaged user's churn score at the cut-off, beside whether they did churn afterwards.
+
+    Nothing that arrived from the cut-off on enters the model or the scores; it only decides ``churned``.
+    """
     return predict_churn(RawZone(spark, raw_dir), cutoff, scratch_path(spark, "churn_model"))

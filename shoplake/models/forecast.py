@@ -94,7 +94,10 @@ def _category_history(orders: DataFrame, items: DataFrame, products: DataFrame,
 
 
 def revenue_forecast(spark: SparkSession, raw_dir: str, start: date = LAST_CLOSE.date(), days: int = 14) -> DataFrame:
-    """The forecast for each category and each of the coming days, beside the value that was then ordered."""
+    """The forecast for each category and each of the coming days, beside the value that was then ordered.
+
+    The value is that of the lines of live orders in any status. Only days before ``start`` are learned from.
+    """
     raw = RawZone(spark, raw_dir)
     forecast = forecast_categories(raw.live(ORDERS), raw.items(), raw.products(), start, days)
     assess_forecast(forecast)

@@ -42,5 +42,8 @@ def predict_purchases(raw: RawZone, cutoff: datetime, model_path: str) -> DataFr
 
 
 def purchase_propensity(spark: SparkSession, raw_dir: str, cutoff: datetime = LAST_CLOSE) -> DataFrame:
-    """The purchase score of each session from the cut-off on, beside whether it did lead to a purchase."""
+    """The purchase score of each session from the cut-off on, beside whether it did lead to a purchase.
+
+    A score uses only the type, device and referrer of the session's first event.
+    """
     return predict_purchases(RawZone(spark, raw_dir), cutoff, scratch_path(spark, "purchase_model"))

@@ -94,7 +94,10 @@ def _ranks_to_try(owned: DataFrame, size: int) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, raw_dir: str, cutoff: datetime = LAST_CLOSE) -> DataFrame:
-    """Ten products for each buyer that they had not bought by the cut-off, the best first."""
+    """Ten products for each buyer that they had not bought by the cut-off, the best first.
+
+    Only products that somebody had bought by then are suggested, so a buyer who has nearly all gets fewer.
+    """
     table = Table(spark, scratch_path(spark, "recommendations"))
     recommend(RawZone(spark, raw_dir), cutoff, table)
     return table.read()

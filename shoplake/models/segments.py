@@ -57,6 +57,9 @@ def segment_buyers(buyers: DataFrame, model_path: str, segments: int = 5) -> Dat
 
 
 def customer_segments(spark: SparkSession, raw_dir: str, today: date = RUN_TIME.date()) -> DataFrame:
-    """Every buyer with their recency, frequency and spending, in one of five segments."""
+    """Every buyer with their recency, frequency and spending, in one of five segments.
+
+    Only completed, dated orders count. The numbers of the segments have no meaning of their own.
+    """
     buyers = buyer_measures(RawZone(spark, raw_dir).live(ORDERS), today)
     return segment_buyers(buyers, scratch_path(spark, "segment_model"))

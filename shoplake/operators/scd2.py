@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.layouts import DELETE, INSERT, UPDATE, FeedLayout
-from shoplake.operators.feed import effective, feed_timeline, newest_first, position, typed, with_previous
+from shoplake.operators.feed import effective, feed_timeline, position, typed, with_previous
 from shoplake.operators.joins import join_null_safe, lookup, union_all
 from shoplake.operators.merging import matching
 from shoplake.operators.ranking import first_per_key

@@ -20,7 +20,11 @@ def capture_changes(old: DataFrame, new: DataFrame, layout: FeedLayout, folder:
 
 
 def users_change_capture(spark: SparkSession, raw_dir: str, file_time: datetime = RELOAD_TIME) -> DataFrame:
-    """The inserts, updates and deletes that lead from the first full load of users to the second."""
+    """The inserts, updates and deletes that lead from the first full load of users to the second.
+
+    Users are compared as raw text, and those who are the same in both get no row. The rows are also shipped as a change
+    file that the users job can read.
+    """
     raw = RawZone(spark, raw_dir)
     folder = scratch_folder(spark, "changes")
     return capture_changes(raw.table("users_load"), raw.table("users_reload"), USERS, folder, file_time)

@@ -56,14 +56,22 @@ def clean_events(raw_events: DataFrame, table_path: str) -> Table:
 
 
 def events_json_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every object and every corrupt record of the delivered event files, numbered within its file."""
+    """Every object and every corrupt record of the delivered event files, numbered within its file.
+
+    Nothing is deduplicated or typed yet. A corrupt record shows as a row of nulls with ``is_corrupt``; its text is in
+    the table's quarantine.
+    """
     table = ingest_events(RawZone(spark, raw_dir).table("event_files"), scratch_path(spark, "events"))
     corrupt = table.read(QUARANTINE).select("file_path", "record_no", F.lit(True).alias("is_corrupt"))
     return table.read().withColumn("is_corrupt", F.lit(False)).unionByName(corrupt, allowMissingColumns=True)
 
 
 def clickstream_compaction(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """What each day of the compacted table holds, and from how many delivered files."""
+    """What each day of the compacted table holds, and from how many delivered files.
+
+    An event is filed under the day of its own time, not that of its folder; unreadable times share a null day. Corrupt
+    records and events without an id are left out.
+    """
     table = compact_events(RawZone(spark, raw_dir).table("event_files"), scratch_path(spark, "events"))
     return (
         table.read()
@@ -78,5 +86,8 @@ def clickstream_compaction(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def events_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """One typed row per event id, from the copy that landed first, with the number of copies."""
+    """One typed row per event id, from the copy that landed first, with the number of copies.
+
+    An event whose time cannot be read stays, with a null ``event_time``. Rows without an id go to quarantine.
+    """
     return clean_events(RawZone(spark, raw_dir).events(), scratch_path(spark, "events")).read()

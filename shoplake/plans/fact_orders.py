@@ -93,7 +93,11 @@ def latest_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fact_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The fact table, rebuilt after the user dimension has been written."""
+    """The fact table, rebuilt after the user dimension has been written.
+
+    A row pairs an order's latest-dated version with a current version of its buyer, or with nulls if there is none.
+    Deleted orders stay on the books, and a buyer with two current versions doubles their orders.
+    """
     raw = RawZone(spark, raw_dir)
     table = fact_table(spark, scratch_path(spark, "fact_orders"))
     rebuild_fact_orders(raw.feed(ORDERS), scratch_table(dimension_rows(raw), "users_scd2"), table)
@@ -101,7 +105,11 @@ def fact_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fact_orders_incremental(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
-    """The fact table after a run for both loads and one for each increment of changes."""
+    """The fact table after a run for both loads and one for each increment of changes.
+
+    It has one row for each order that still exists, with its buyer as they are now. ``last_run`` tells which run last
+    brought a change of either; nothing else depends on the ``cuts``.
+    """
     raw = RawZone(spark, raw_dir)
     table = fact_table(spark, scratch_path(spark, "fact_orders"))
     merge_fact_orders(raw.load(ORDERS), raw.load(USERS), table, 1)
@@ -111,5 +119,8 @@ def fact_orders_incremental(spark: SparkSession, raw_dir: str, cuts: Sequence[da
 
 
 def order_status_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Orders and their mean value per status in the fact table, the largest status first."""
+    """Orders and their mean value per status in the fact table, the largest status first.
+
+    Orders without an amount are counted but do not enter the mean, which is rounded to cents.
+    """
     return status_summary(fact_rows(RawZone(spark, raw_dir)))

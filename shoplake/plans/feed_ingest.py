@@ -59,10 +59,17 @@ def _ingest(spark: SparkSession, raw_dir: str, layout: FeedLayout, change_files:
 
 
 def users_csv_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every record of the delivered user files, typed and numbered in feed order."""
+    """Every record of the delivered user files, typed and numbered in feed order.
+
+    ``record_no`` counts within a file and ``seq`` across all of them, load files first. Files of another layout give no
+    rows; records with an unknown operation stay.
+    """
     return _ingest(spark, raw_dir, USERS, "*.csv", numbered=True)
 
 
 def orders_csv_ingest(spark: SparkSession, raw_dir: str, change_files: str = "2026*.csv") -> DataFrame:
-    """Every record of the delivered order load files and of the change files that match a pattern, typed."""
+    """Every record of the delivered order load files and of the change files that match a pattern, typed.
+
+    ``record_no`` counts within a file. Files of another layout give no rows; deletes and repeats stay.
+    """
     return _ingest(spark, raw_dir, ORDERS, change_files, numbered=False)

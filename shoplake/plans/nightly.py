@@ -132,5 +132,8 @@ class NightlyRun:
 
 
 def all_jobs_run(spark: SparkSession, raw_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Do a whole run into a scratch warehouse, and return the row counts of each job's stages."""
+    """Do a whole run into a scratch warehouse, and return the row counts of each job's stages.
+
+    There is one row per ``job`` and ``metric``: what it read, what was left after deduplication, and what it wrote.
+    """
     return NightlyRun(spark, scratch_folder(spark, "warehouse"), run_time).from_tables(RawZone(spark, raw_dir))

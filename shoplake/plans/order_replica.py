@@ -61,12 +61,19 @@ def next_to_purge(orders: DataFrame, items: DataFrame, size: int) -> DataFrame:
 
 
 def orders_live_state(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The orders that exist after the whole feed, deletes honoured."""
+    """The orders that exist after the whole feed, deletes honoured.
+
+    The last change wins even if it moves the order's date back, and a change after a delete brings the order back.
+    """
     return rebuild_orders(RawZone(spark, raw_dir).feed(ORDERS), scratch_path(spark, "orders")).read()
 
 
 def cancelled_orders_purge(spark: SparkSession, raw_dir: str, before: datetime = LAST_CLOSE) -> DataFrame:
-    """What remains of orders and order lines after the purge."""
+    """What remains of orders and order lines after the purge.
+
+    ``table_name`` tells the two kinds of row apart. Orders without a readable date are spared, and so are lines that
+    had no order to begin with.
+    """
     raw = RawZone(spark, raw_dir)
     orders = scratch_table(raw.live(ORDERS), "orders")
     items = scratch_table(raw.items(), "order_items")
@@ -82,6 +89,9 @@ def cancelled_orders_purge(spark: SparkSession, raw_dir: str, before: datetime =
 
 
 def oldest_cancelled_orders(spark: SparkSession, raw_dir: str, size: int = 50) -> DataFrame:
-    """The next batch for a limited clean-up of cancelled orders."""
+    """The next batch for a limited clean-up of cancelled orders.
+
+    These are the ``size`` with the earliest date, undated ones last, each with the number of its lines.
+    """
     raw = RawZone(spark, raw_dir)
     return next_to_purge(raw.live(ORDERS), raw.items(), size)

@@ -85,13 +85,19 @@ def drift(fact: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def fact_orders_quality(spark: SparkSession, raw_dir: str, rules: Sequence[Rule] = FACT_RULES) -> DataFrame:
-    """The outcome of each rule on the fact table, whether it passes or not."""
+    """The outcome of each rule on the fact table, whether it passes or not.
+
+    By default every column must be filled, ``order_id`` must be unique and the table must not be empty.
+    """
     fact = materialize(fact_rows(RawZone(spark, raw_dir)))
     return check_quality(fact, rules, Table(spark, scratch_path(spark, "quality_results")), RUN_TIME)
 
 
 def fact_orders_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A profile of every column of the fact table, as a basis for choosing rules and thresholds."""
+    """A profile of every column of the fact table, as a basis for choosing rules and thresholds.
+
+    Counts are exact. The least, greatest and commonest value are found in the column's own type and shown as text.
+    """
     return profile(materialize(fact_rows(RawZone(spark, raw_dir))))
 
 

@@ -81,14 +81,21 @@ def session_rows(raw: RawZone) -> DataFrame:
 
 
 def clickstream_sessions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Events of each type per user, session, hour, device and referrer."""
+    """Events of each type per user, session, hour, device and referrer.
+
+    Only the first copy of an event counts, and all rows without an id pass for one event. A session that runs into the
+    next hour gets a row for each. Unknown event types show only in ``event_count``.
+    """
     table = sessions_table(spark, scratch_path(spark, "sessions"))
     rebuild_sessions(RawZone(spark, raw_dir).events(), table)
     return table.read()
 
 
 def sessions_incremental(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
-    """The sessions table after taking in the events in increments, cut by landing time."""
+    """The sessions table after taking in the events in increments, cut by landing time.
+
+    The counts equal those of a rebuild. ``last_run`` is the last increment that added an event to a row.
+    """
     events = RawZone(spark, raw_dir).events()
     table = sessions_table(spark, scratch_path(spark, "sessions"))
     for run, landed in enumerate(increments("landed_at", cuts), 1):

@@ -103,7 +103,11 @@ def dimension_rows(raw: RawZone, layout: FeedLayout = USERS) -> DataFrame:
 def users_scd2_job(
     spark: SparkSession, raw_dir: str, run_time: datetime = RUN_TIME, tracked: Sequence[str] | None = None
 ) -> DataFrame:
-    """The dimension after the load and all changes have gone into an empty table in one run."""
+    """The dimension after the load and all changes have gone into an empty table in one run.
+
+    Each insert and each user's last update is a version that starts at ``run_time``. Updates close the inserted
+    versions and deletes close all, whatever order they came in; :mod:`shoplake.plans.user_history` follows that order.
+    """
     table = dimension_table(spark, scratch_path(spark, "users_scd2"))
     update_dimension(RawZone(spark, raw_dir).feed(USERS), table, run_time, tracked=tracked)
     return table.read()
@@ -153,5 +157,9 @@ def users_unapplied_changes(spark: SparkSession, raw_dir: str, last_run: datetim
 
 
 def users_merge_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The users whose repeated changes would make the whole feed, taken as one batch, ambiguous or double them."""
+    """The users whose repeated changes would make the whole feed, taken as one batch, ambiguous or double them.
+
+    Each comes with their number of inserts, updates and deletes. The users job in strict mode refuses a batch in which
+    any is ``ambiguous``.
+    """
     return scd2.merge_conflicts(RawZone(spark, raw_dir).feed(USERS), USERS)

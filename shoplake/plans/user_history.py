@@ -44,17 +44,28 @@ def resync_history(reload: DataFrame, table: Table, reload_time: datetime) -> Fi
 
 
 def users_scd2_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A version for every insert and update of a user, in feed order."""
+    """A version for every insert and update of a user, in feed order.
+
+    A version lasts until the user's next change, so at most one is current. Changes in the same file share its time and
+    leave versions of no length.
+    """
     return rebuild_history(RawZone(spark, raw_dir).feed(USERS), scratch_path(spark, "user_history")).read()
 
 
 def users_scd2_tracked(spark: SparkSession, raw_dir: str, tracked: Sequence[str] = TRACKED_USER_COLUMNS) -> DataFrame:
-    """A history with a new version only where one of the ``tracked`` columns really changes."""
+    """A history with a new version only where one of the ``tracked`` columns really changes.
+
+    The other columns keep the values that they had when the version was opened.
+    """
     return rebuild_history(RawZone(spark, raw_dir).feed(USERS), scratch_path(spark, "user_history"), tracked).read()
 
 
 def users_scd2_resync(spark: SparkSession, raw_dir: str, reload_time: datetime = RELOAD_TIME) -> DataFrame:
-    """The history after the second full load has been merged into it."""
+    """The history after the second full load has been merged into it.
+
+    Whatever capture missed is dated ``reload_time``: versions that differ from the load or are not in it end there, and
+    new ones start there.
+    """
     raw = RawZone(spark, raw_dir)
     table = Table(spark, scratch_path(spark, "user_history"), keys=VERSION_KEY)
     table.replace(scd2.history(raw.feed(USERS), USERS))

@@ -39,7 +39,10 @@ def deactivate_dormant_users(table: Table, orders: DataFrame, since: datetime) -
 
 
 def users_current(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The replica after the load has been written and the changes have been merged into it."""
+    """The replica after the load has been written and the changes have been merged into it.
+
+    A user's last change supplies the whole row, nulls included, and ``changed_at`` is its time.
+    """
     raw = RawZone(spark, raw_dir)
     table = replica_table(spark, scratch_path(spark, "users"))
     update_replica(raw.load(USERS), table)
@@ -48,7 +51,10 @@ def users_current(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def users_bulk_status_update(spark: SparkSession, raw_dir: str, since: datetime = MONTH_ENDS[0]) -> DataFrame:
-    """The replica after its dormant users have been deactivated; ``was_updated`` shows who they are."""
+    """The replica after its dormant users have been deactivated; ``was_updated`` shows who they are.
+
+    Dormant means active but without an order, of any status, dated ``since`` or later.
+    """
     raw = RawZone(spark, raw_dir)
     table = replica_table(spark, scratch_path(spark, "users")).replace(raw.live(USERS))
     updated = deactivate_dormant_users(table, raw.live(ORDERS), since).withColumn("was_updated", F.lit(True))

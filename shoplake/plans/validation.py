@@ -75,14 +75,20 @@ def _count_reasons(quarantine: Table, column: str, names: Iterable[str]) -> Figu
 
 
 def events_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The click events that fail validation, each with its reason."""
+    """The click events that fail validation, each with its reason.
+
+    Copies are checked like any row. Guests, late arrivals and events without a product or referrer are valid.
+    """
     valid, quarantine = (Table(spark, scratch_path(spark, name)) for name in ("valid_events", "quarantined_events"))
     validate_events(RawZone(spark, raw_dir).events(), valid, quarantine)
     return quarantine.read()
 
 
 def orders_feed_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The rows of the order feed that fail validation, each with all its faults."""
+    """The rows of the order feed that fail validation, each with all its faults.
+
+    Values stay as the text that was delivered, and ``reasons`` is a comma-separated list.
+    """
     valid, quarantine = (Table(spark, scratch_path(spark, name)) for name in ("valid_orders", "quarantined_orders"))
     validate_orders(RawZone(spark, raw_dir).feed(ORDERS), valid, quarantine)
     return quarantine.read()

@@ -84,15 +84,25 @@ def _publish_over(view: View, rows: DataFrame) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, raw_dir: str, statuses: Sequence[str] = ("completed",)) -> DataFrame:
-    """Completed orders and their revenue per day, published as a view over the fact table."""
+    """Completed orders and their revenue per day, published as a view over the fact table.
+
+    It counts fact rows as they are, doubled and deleted orders too. Orders without a date form a null day.
+    """
     return _publish_over(revenue_view(statuses), fact_rows(RawZone(spark, raw_dir)))
 
 
 def user_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Current users per status and which statuses mean churn, published as a view over the user dimension."""
+    """Current users per status and which statuses mean churn, published as a view over the user dimension.
+
+    ``share`` is the status's part of all current versions. Misspelt and missing statuses get rows of their own.
+    """
     return _publish_over(churn_view(), dimension_rows(RawZone(spark, raw_dir)))
 
 
 def conversion_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The funnel from views to purchases per referrer, published as a view over the sessions table."""
+    """The funnel from views to purchases per referrer, published as a view over the sessions table.
+
+    Each rate divides a step's events by those of the step before, regardless of order, so it can exceed 1.
+    ``ordered_funnel`` follows sessions through the steps instead.
+    """
     return _publish_over(funnel_view(), session_rows(RawZone(spark, raw_dir)))

@@ -98,11 +98,19 @@ def removal_effect(raw_events: DataFrame) -> DataFrame:
 
 
 def order_attribution(spark: SparkSession, raw_dir: str, look_back: timedelta = timedelta(days=7)) -> DataFrame:
-    """Each completed order with its buyer's first and last referrer in the week before."""
+    """Each completed order with its buyer's first and last referrer in the week before.
+
+    Any event of the buyer that has a referrer is a touch, from ``look_back`` before the order up to its very time. An
+    order without one has a ``touch_count`` of 0.
+    """
     raw = RawZone(spark, raw_dir)
     return first_and_last_touch(raw.live(ORDERS).filter(is_completed()), raw.events(), look_back)
 
 
 def referrer_removal_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Multi-touch attribution by a Markov chain over the referrers in shoppers' journeys."""
+    """Multi-touch attribution by a Markov chain over the referrers in shoppers' journeys.
+
+    For each referrer, ``probability_without`` is the chance of reaching a purchase without passing it. The further that
+    lies below ``base_probability``, the more the shop depends on the referrer.
+    """
     return removal_effect(RawZone(spark, raw_dir).events())

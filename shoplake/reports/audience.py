@@ -85,12 +85,20 @@ def bursts(raw_events: DataFrame, min_events: int, window: timedelta) -> DataFra
 def active_users_rolling(
     spark: SparkSession, raw_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """Exact daily, weekly and monthly active users for every day, with stickiness."""
+    """Exact daily, weekly and monthly active users for every day, with stickiness.
+
+    Any event with a user id makes that id active on the event's day. Stickiness is the day's users over those of the
+    last 30 days.
+    """
     return rolling_active_users(RawZone(spark, raw_dir).events(), first_day, last_day)
 
 
 def burst_users(
     spark: SparkSession, raw_dir: str, min_events: int = 20, window: timedelta = timedelta(seconds=60)
 ) -> DataFrame:
-    """Likely scrapers and bots, which distort sessions and the funnel."""
+    """Likely scrapers and bots, which distort sessions and the funnel.
+
+    A user is listed for ``min_events`` or more within a sliding ``window``, with the first time that their peak was
+    reached and their share of all events that have a user.
+    """
     return bursts(RawZone(spark, raw_dir).events(), min_events, window)

@@ -77,12 +77,20 @@ def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def customer_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Profile, lifetime orders and browsing of every live user."""
+    """Profile, lifetime orders and browsing of every live user.
+
+    Only completed orders add to the lifetime value. ``value_quintile`` runs from 1 for the lowest values to 5, and
+    users of equal value share one.
+    """
     raw = RawZone(spark, raw_dir)
     return overview(raw.live(USERS), raw.live(ORDERS), raw.events())
 
 
 def signup_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """How many users of each sign-up month buy in each later month, and what they spend."""
+    """How many users of each sign-up month buy in each later month, and what they spend.
+
+    Only live users with a readable sign-up time belong to a cohort, and only completed orders count. Months in which a
+    cohort bought nothing have no row.
+    """
     raw = RawZone(spark, raw_dir)
     return cohort_retention(raw.live(USERS), raw.live(ORDERS))

@@ -138,35 +138,58 @@ def lateness(raw_events: DataFrame) -> DataFrame:
 
 
 def feed_op_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The daily volume of both change feeds."""
+    """The daily volume of both change feeds.
+
+    Every delivered row counts under the operation that it came with, so damaged operations stand out. Each load is one
+    file with a null day.
+    """
     raw = RawZone(spark, raw_dir)
     return union_all(op_counts(raw.feed(layout), layout) for layout in (USERS, ORDERS))
 
 
 def feed_sequence_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The changes in both feeds that do not fit the state before them."""
+    """The changes in both feeds that do not fit the state before them.
+
+    These are inserts of a key that exists, updates and deletes of one that does not, and updates that alter nothing.
+    Each still takes effect for the changes after it.
+    """
     raw = RawZone(spark, raw_dir)
     return union_all(sequence_anomalies(raw.feed(layout), layout) for layout in (USERS, ORDERS))
 
 
 def cdc_file_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every delivered CSV file checked against its layout, to catch ragged records and added columns early."""
+    """Every delivered CSV file checked against its layout, to catch ragged records and added columns early.
+
+    A file is ``accepted`` unless its first record has the wrong number of fields. Leftovers that do not end in ``.csv``
+    are not listed.
+    """
     contents = RawZone(spark, raw_dir).table("cdc_files")
     return union_all(audit_files(files_of(contents, f"cdc/{layout.name}/"), layout) for layout in (USERS, ORDERS))
 
 
 def events_json_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The schema of the delivered event files, showing which fields and types drifted in, and when."""
+    """The schema of the delivered event files, showing which fields and types drifted in, and when.
+
+    There is one row per top-level field and JSON type. It is ``expected`` if it is one of the event fields as a string
+    or null.
+    """
     return json_field_types(RawZone(spark, raw_dir).table("event_files"))
 
 
 def event_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """How late events and their copies land, which tells how long streaming jobs must wait and remember."""
+    """How late events and their copies land, which tells how long streaming jobs must wait and remember.
+
+    Rows are counted per landing day and band of delay. ``early`` means a clock that runs ahead, ``unknown`` an
+    unreadable time.
+    """
     return lateness(RawZone(spark, raw_dir).events())
 
 
 def referential_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The orphans on each foreign key between orders, order lines, events, users and products."""
+    """The orphans on each foreign key between orders, order lines, events, users and products.
+
+    Deleted users and orders do not count as parents. A null reference is no orphan and is counted apart.
+    """
     raw = RawZone(spark, raw_dir)
     users, orders = raw.live(USERS), raw.live(ORDERS)
     items, events, products = raw.items(), raw.events(), raw.products()

@@ -116,21 +116,35 @@ def referrer_overlap(raw_events: DataFrame, size: int) -> DataFrame:
 
 
 def approx_active_users(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Store one small summary per day, and estimate active users and sessions of all periods from the stored ones."""
+    """Store one small summary per day, and estimate active users and sessions of all periods from the stored ones.
+
+    ``grain`` is day, week, month or all. ``row_count`` is exact; the estimates have a standard error of about 1 %.
+    """
     sketches = daily_sketches(RawZone(spark, raw_dir).events())
     return period_estimates(Table(spark, scratch_path(spark, "daily_sketches")).replace(sketches).read())
 
 
 def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The median and upper quantiles of order value per month and status."""
+    """The median and upper quantiles of order value per month and status.
+
+    Each is the amount of a live order whose rank is within a ten-thousandth of the wanted one. Orders without a date or
+    amount are left out.
+    """
     return order_value_quantiles(RawZone(spark, raw_dir).live(ORDERS))
 
 
 def approx_heavy_keys(spark: SparkSession, raw_dir: str, min_share: float = 0.005) -> DataFrame:
-    """The users, sessions and products that dominate the event stream and overload its shards."""
+    """The users, sessions and products that dominate the event stream and overload its shards.
+
+    A value is listed if it holds ``min_share`` of all raw rows. Its ``row_estimate`` is in fact exact.
+    """
     return heavy_keys(RawZone(spark, raw_dir).events(), _SHARD_KEYS, min_share)
 
 
 def approx_referrer_overlap(spark: SparkSession, raw_dir: str, size: int = 10) -> DataFrame:
-    """How far the audiences of the main referrers overlap."""
+    """How far the audiences of the main referrers overlap.
+
+    Each pair of the ``size`` busiest referrers gets a row. The error of ``users_both`` scales with the union, so a
+    small overlap is known only roughly.
+    """
     return referrer_overlap(RawZone(spark, raw_dir).events(), size)

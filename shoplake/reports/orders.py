@@ -108,24 +108,37 @@ def reconcile_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def orders_as_of_users(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each live order with its buyer as they were when it was placed, not as they are now."""
+    """Each live order with its buyer as they were when it was placed, not as they are now.
+
+    The buyer's columns are null if the order has no date, or if the user did not exist at that time.
+    """
     raw = RawZone(spark, raw_dir)
     return with_user_at_order_time(raw.live(ORDERS).select(*ORDERS.columns), raw.feed(USERS), raw.load_time)
 
 
 def order_status_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Where orders drop off: the moves between statuses with their mean and exact median age."""
+    """Where orders drop off: the moves between statuses with their mean and exact median age.
+
+    The age is the hours from the order's date to the arrival of the change. A return after a delete is no move.
+    """
     return status_transitions(RawZone(spark, raw_dir).feed(ORDERS))
 
 
 def pending_orders_backlog(
     spark: SparkSession, raw_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """The backlog of pending orders at the end of every day, reconstructed from the feed."""
+    """The backlog of pending orders at the end of every day, reconstructed from the feed.
+
+    An order that is placed and settled between two midnights never shows. Days without a backlog have zeros.
+    """
     return pending_backlog(RawZone(spark, raw_dir).feed(ORDERS), first_day, last_day)
 
 
 def order_totals_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The live orders that disagree with their lines, and the lines that have no live order."""
+    """The live orders that disagree with their lines, and the lines that have no live order.
+
+    ``finding`` is ``no_order``, ``no_lines``, ``unknown_amount`` if a total, price or quantity is missing, or
+    ``mismatch``.
+    """
     raw = RawZone(spark, raw_dir)
     return reconcile_totals(raw.live(ORDERS), raw.items())

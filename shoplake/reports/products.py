@@ -73,13 +73,21 @@ def navigation_edges(raw_events: DataFrame) -> DataFrame:
 
 
 def fastest_moving_products(spark: SparkSession, raw_dir: str, size: int = 10) -> DataFrame:
-    """The fastest-selling products of each category and week."""
+    """The fastest-selling products of each category and week.
+
+    Units come from the lines of completed orders, returns and unknown products left out. ``days_of_stock`` is how long
+    the stock would last at that week's pace.
+    """
     raw = RawZone(spark, raw_dir)
     return fastest_moving(raw.live(ORDERS), raw.items(), raw.products(), size)
 
 
 def product_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Traffic against real sales, to find the products that many look at and few buy."""
+    """Traffic against real sales, to find the products that many look at and few buy.
+
+    Every product of the catalogue gets a row. ``conversion`` is the share of its identified viewers who went on to
+    complete an order for it.
+    """
     raw = RawZone(spark, raw_dir)
     return conversion(raw.events(), raw.live(ORDERS), raw.items(), raw.products())
 
@@ -87,13 +95,21 @@ def product_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
 def product_navigation_rank(
     spark: SparkSession, raw_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """The PageRank of each product in the graph of shoppers' moves from product to product."""
+    """The PageRank of each product in the graph of shoppers' moves from product to product.
+
+    A move is two successive events of a session on different products. Products that no move touches get no row, and
+    the scores sum to 1.
+    """
     edges = navigation_edges(RawZone(spark, raw_dir).events())
     return page_rank(edges, iterations, damping).withColumnRenamed("node", "product_id")
 
 
 def products_bought_together(spark: SparkSession, raw_dir: str, size: int = 5, min_orders: int = 2) -> DataFrame:
-    """For each product, those most often bought in the same completed order."""
+    """For each product, those most often bought in the same completed order.
+
+    Pairs need ``min_orders`` orders. ``confidence`` is the share of the product's orders that hold the other too, and
+    ``lift`` how many times likelier that is than in any order.
+    """
     raw = RawZone(spark, raw_dir)
     baskets = baskets_of(lines_of(raw.live(ORDERS).filter(is_completed()), raw.items()))
     pairs = companions(baskets, size, min_orders)
@@ -101,7 +117,11 @@ def products_bought_together(spark: SparkSession, raw_dir: str, size: int = 5, m
 
 
 def frequent_product_sets(spark: SparkSession, raw_dir: str, min_orders: int = 5, max_size: int = 4) -> DataFrame:
-    """The sets of products that are often ordered together, as candidates for bundles."""
+    """The sets of products that are often ordered together, as candidates for bundles.
+
+    A set has two to ``max_size`` products and lies in at least ``min_orders`` live orders of any status. ``support`` is
+    its share of all orders that have a product.
+    """
     raw = RawZone(spark, raw_dir)
     return frequent_sets(baskets_of(lines_of(raw.live(ORDERS), raw.items())), min_orders, max_size).select(
         F.array_join(F.sort_array("items.id"), ",").alias("product_ids"),

@@ -102,16 +102,27 @@ def category_rollup(orders: DataFrame, items: DataFrame, products: DataFrame) ->
 
 
 def daily_revenue_restatement(spark: SparkSession, raw_dir: str, close: datetime = LAST_CLOSE) -> DataFrame:
-    """The days reported at a month end that later completions, cancellations, corrections or deletes have changed."""
+    """The days reported at a month end that later completions, cancellations, corrections or deletes have changed.
+
+    The ``then`` columns use the changes that had arrived before ``close``, the ``now`` columns all of them.
+    """
     return restatements(RawZone(spark, raw_dir).feed(ORDERS), close)
 
 
 def revenue_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The revenue series of the dashboard."""
+    """The revenue series of the dashboard.
+
+    It runs from the first to the last day with a completed live order, with 0 for days between that have none.
+    ``weekly_change`` is relative to the same weekday a week earlier.
+    """
     return trend(RawZone(spark, raw_dir).live(ORDERS))
 
 
 def category_revenue_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Sales by product category and month, with subtotals and a grand total."""
+    """Sales by product category and month, with subtotals and a grand total.
+
+    ``grain`` names the level of a row, which tells a subtotal's null from that of an unknown category or date. Orders
+    and buyers are distinct on every level.
+    """
     raw = RawZone(spark, raw_dir)
     return category_rollup(raw.live(ORDERS), raw.items(), raw.products())

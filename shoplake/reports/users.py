@@ -93,28 +93,44 @@ def account_clusters(accounts: DataFrame) -> DataFrame:
 
 
 def users_as_of(spark: SparkSession, raw_dir: str, instants: Sequence[datetime] = MID_MONTHS) -> DataFrame:
-    """Every user as they stood at each of the given instants."""
+    """Every user as they stood at each of the given instants.
+
+    A row is the version valid at ``as_of``. Users who had not signed up yet or were deleted then have none.
+    """
     versions = history(RawZone(spark, raw_dir).feed(USERS), USERS)
     return versions_at(versions.drop("is_current", "version_no"), instants)
 
 
 def users_attribute_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The audit log of user edits."""
+    """The audit log of user edits.
+
+    ``file_time`` and ``row_no`` point to the change. Sign-ups, deletes and returns after a delete are no edits.
+    """
     return attribute_changes(RawZone(spark, raw_dir).feed(USERS))
 
 
 def monthly_churn_rate(spark: SparkSession, raw_dir: str, months: Sequence[date] = MONTHS) -> DataFrame:
-    """Per month: who was engaged at its start, and who had churned, left or come back by its end."""
+    """Per month: who was engaged at its start, and who had churned, left or come back by its end.
+
+    Only the two instants are compared, so a user who churns and returns within the month counts as neither.
+    """
     return churn_by_month(RawZone(spark, raw_dir).feed(USERS), months)
 
 
 def user_status_daily(
     spark: SparkSession, raw_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """The headcount of users per status at the end of every day."""
+    """The headcount of users per status at the end of every day.
+
+    A user keeps their status over days without a change and drops out when deleted. ``share`` is of that day's users.
+    """
     return status_headcounts(history(RawZone(spark, raw_dir).feed(USERS), USERS), first_day, last_day)
 
 
 def linked_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Clusters of accounts that ever shared an e-mail or address, so that a customer is not counted twice."""
+    """Clusters of accounts that ever shared an e-mail or address, so that a customer is not counted twice.
+
+    E-mails match in any case, and both ignore spaces around them; blank values link nobody. Every user, also a deleted
+    one, gets the least user id of the cluster as ``cluster_id``.
+    """
     return account_clusters(RawZone(spark, raw_dir).feed(USERS).filter(F.col("op").isin(INSERT, UPDATE)))

@@ -171,21 +171,36 @@ def _long_contenders(pieces: DataFrame, short: DataFrame, size: int) -> DataFram
 
 
 def sessions_by_inactivity(spark: SparkSession, raw_dir: str, idle: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """Real visits, rebuilt from event times because the senders' session ids cannot be trusted."""
+    """Real visits, rebuilt from event times because the senders' session ids cannot be trusted.
+
+    A pause of more than ``idle`` ends a visit, and ``visit_no`` counts each user's from 1. Events without a user are
+    left out.
+    """
     return visits(RawZone(spark, raw_dir).events(), idle)
 
 
 def ordered_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The funnel that counts a step only if the steps before it came first in the same session."""
+    """The funnel that counts a step only if the steps before it came first in the same session.
+
+    Sessions are grouped by the referrer and device of their first event. Other events may lie between the steps.
+    """
     return funnel_in_order(RawZone(spark, raw_dir).events())
 
 
 def cart_abandonment(spark: SparkSession, raw_dir: str, grace: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Abandoned cart events with the price at stake."""
+    """Abandoned cart events with the price at stake.
+
+    A purchase of the same product by the same user within ``grace``, in any session, settles a cart event. Unknown
+    products have no category or price.
+    """
     raw = RawZone(spark, raw_dir)
     return abandoned_carts(raw.events(), raw.products(), grace)
 
 
 def top_session_paths(spark: SparkSession, raw_dir: str, size: int = 100) -> DataFrame:
-    """The most common routes through the shop."""
+    """The most common routes through the shop.
+
+    A route is a session's known event types in order with repeats shortened, such as ``view>click>view``. ``share`` is
+    of all sessions that have one.
+    """
     return common_paths(RawZone(spark, raw_dir).events(), size)

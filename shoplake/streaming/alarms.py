@@ -82,7 +82,11 @@ def _alert(commit: Commit, closed_hours: DataFrame) -> None:
 def stream_quality_alarms(
     spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS, max_incomplete: float = MAX_INCOMPLETE
 ) -> DataFrame:
-    """The hourly figures and alarm transitions after a replay of the event stream."""
+    """The hourly figures and alarm transitions after a replay of the event stream.
+
+    A row is incomplete without an event id, a session id or a readable time. ``transition`` compares an hour with the
+    last earlier one that had rows.
+    """
     path = scratch_path(spark, "event_completeness")
     events = RawZone(spark, raw_dir).events()
     replay(lambda stream: start_alarms(stream, path, CATCH_UP, max_incomplete), (events, "landed_at"), cuts=cuts)

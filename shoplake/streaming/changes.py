@@ -115,7 +115,10 @@ def _follow(
 
 
 def stream_users_scd2(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
-    """The user history after the load and a replay of the change stream."""
+    """The user history after the load and a replay of the change stream.
+
+    It equals the history that ``users_scd2_history`` builds in one batch, wherever the stream is cut.
+    """
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "user_history")
     changes = (raw.changes(USERS), "file_time")
     replay(lambda stream: start_user_history(raw.load(USERS), stream, path, CATCH_UP), changes, cuts=cuts)
@@ -123,7 +126,10 @@ def stream_users_scd2(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime
 
 
 def stream_fact_orders(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
-    """The fact table after the load and a replay of the order stream, enriched from the live users."""
+    """The fact table after the load and a replay of the order stream, enriched from the live users.
+
+    Each order that still exists has one row with the values and the time of its last change.
+    """
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "fact_orders")
     users = scratch_table(raw.live(USERS), "users")
     changes = (raw.changes(ORDERS), "file_time")
@@ -132,7 +138,10 @@ def stream_fact_orders(spark: SparkSession, raw_dir: str, cuts: Sequence[datetim
 
 
 def stream_daily_revenue(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
-    """The daily totals after the load and a replay of the order stream."""
+    """The daily totals after the load and a replay of the order stream.
+
+    An order counts while it is completed, under the day of its current date. A day that loses its last order goes.
+    """
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "revenue")
     changes = (raw.changes(ORDERS), "file_time")
     replay(lambda stream: start_daily_revenue(raw.load(ORDERS), stream, path, CATCH_UP), changes, cuts=cuts)

@@ -51,7 +51,10 @@ def start_deduplication(
 
 
 def stream_clickstream_landing(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
-    """All that the landing job has written for a replay of the events, read back as the sessions job would."""
+    """All that the landing job has written for a replay of the events, read back as the sessions job would.
+
+    Every row comes back as often as it went in, copies and corrupt ones too, with the ``landing_day`` of its folder.
+    """
     folder = scratch_path(spark, "clickstream")
     events = RawZone(spark, raw_dir).events()
     replay(lambda stream: start_landing(stream, folder, CATCH_UP), (events, "landed_at"), cuts=cuts)
@@ -59,7 +62,10 @@ def stream_clickstream_landing(spark: SparkSession, raw_dir: str, cuts: Sequence
 
 
 def stream_events_dedup(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
-    """The table of distinct events after a replay of the event stream."""
+    """The table of distinct events after a replay of the event stream.
+
+    The copy that landed first supplies the values. No event is lost for being late, but rows without an id are dropped.
+    """
     path = scratch_path(spark, "events")
     events = RawZone(spark, raw_dir).events()
     replay(lambda stream: start_deduplication(stream, path, CATCH_UP), (events, "landed_at"), cuts=cuts)

@@ -66,7 +66,10 @@ def finish_matching(spark: SparkSession, table_path: str) -> None:
 
 
 def stream_purchase_order_match(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
-    """Matches and unmatched purchases after a replay of the event and order streams."""
+    """Matches and unmatched purchases after a replay of the event and order streams.
+
+    Only purchases and inserted orders that arrived on time take part; see :mod:`shoplake.streaming.timeliness`.
+    """
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "purchase_orders")
     inputs = (raw.events(), "landed_at"), (raw.changes(ORDERS), "file_time")
     replay(lambda events, orders: start_matching(events, orders, path, CATCH_UP), *inputs, cuts=cuts)

@@ -63,7 +63,11 @@ def start_funnel(
 
 
 def stream_sessions(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
-    """The live sessions table after a replay of the event stream."""
+    """The live sessions table after a replay of the event stream.
+
+    It counts the events that arrived on time, see :mod:`shoplake.streaming.timeliness`. Unlike in the batch job, rows
+    are copies only if all their event fields agree.
+    """
     path, set_aside_path = scratch_path(spark, "live_sessions"), scratch_path(spark, "events_set_aside")
     events = RawZone(spark, raw_dir).events()
     replay(lambda stream: start_sessions(stream, path, set_aside_path, CATCH_UP), (events, "landed_at"), cuts=cuts)
@@ -71,7 +75,10 @@ def stream_sessions(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime]
 
 
 def stream_funnel_windows(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
-    """The live funnel table after a replay of the event stream."""
+    """The live funnel table after a replay of the event stream.
+
+    Each on-time event counts once in the four windows that hold it. ``conversion`` is purchases per view.
+    """
     path = scratch_path(spark, "live_funnel")
     events = RawZone(spark, raw_dir).events()
     replay(lambda stream: start_funnel(stream, path, CATCH_UP), (events, "landed_at"), cuts=cuts)

@@ -85,7 +85,8 @@ def test_strict_mode_refuses_two_updates_of_a_stored_user(spark, tmp_path):
 def test_only_tracked_columns_make_a_version(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/users")
     run(table, 1, LOAD)
-    run(table, 2, {"20260301-120000000.csv": "U,u2,Bob,,,,active\nU,u3,Cy,,,,inactive\n"}, tracked=["address", "status"])
+    changes = {"20260301-120000000.csv": "U,u2,Bob,,,,active\nU,u3,Cy,,,,inactive\n"}
+    run(table, 2, changes, tracked=["address", "status"])
     assert versions(table)[1:] == [("u2", "active", 1, None), ("u3", "active", 1, 2), ("u3", "inactive", 2, None)]
 
 
