@@ -13,14 +13,18 @@ from shoplake.defaults import LOAD_TIME, utc
 from shoplake.joblog import log
 from shoplake.layouts import ORDERS, USERS, FeedLayout
 from shoplake.plans.change_capture import capture_changes
-from shoplake.plans.event_ingest import compact_events, run_event_ingest
+from shoplake.plans.event_ingest import clean_events, compact_events, run_event_ingest
 from shoplake.plans.fact_orders import run_orders_job, run_orders_merge
 from shoplake.plans.feed_ingest import run_feed_ingest
 from shoplake.plans.nightly import NightlyRun
+from shoplake.plans.order_replica import rebuild_orders
 from shoplake.plans.quality import FACT_RULES, check_quality
 from shoplake.plans.sessions import add_to_sessions, run_sessions_job, sessions_table
 from shoplake.plans.user_dimension import run_users_job
-from shoplake.queries import all_queries
+from shoplake.plans.user_history import rebuild_history, resync_history
+from shoplake.plans.user_replica import replica_table, update_replica
+from shoplake.plans.validation import validate_events, validate_orders
+from shoplake.queries import all_queries, read_parameters, settable_parameters
 from shoplake.session import build_session
 from shoplake.sinks.table import Table
 from shoplake.sources.change_files import CHANGE_FILES, read_feed
@@ -53,6 +57,7 @@ _OPTIONS = {
     "table": {"required": True, "help": "path of the table"},
     "users": {"required": True, "help": "path of the table to take the buyers from"},
     "results": {"required": True, "help": "path of the table of quality results"},
+    "quarantine": {"required": True, "help": "path of the table for rows that fail validation"},
     "set-aside": {"required": True, "help": "path of the table for rows that are late or have no id"},
     "tracked": {"nargs": "+", "choices": USERS.attributes, "help": "make a version only if one of these changes"},
     "strict": {"action": "store_true", "help": "refuse a batch that changes a user more than once"},
@@ -64,6 +69,7 @@ _OPTIONS = {
     "every": {"type": _interval, "default": EVERY_MINUTE, "help": "seconds between batches (60), or catch-up"},
     "keep": {"type": int, "default": 2, "help": "how many of the newest versions stay readable (2)"},
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
+    "set": {"nargs": "+", "default": (), "metavar": "PARAMETER=VALUE", "help": "ISO times, seconds, lists with commas"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
 
@@ -110,7 +116,7 @@ def orders(spark: SparkSession, args: Namespace) -> None:
 @_command("events", "table", "run", "joined")
 def merge_sessions(spark: SparkSession, args: Namespace) -> None:
     """Add a folder of newly landed event files to a sessions table."""
-    add_to_sessions(read_events(spark, args.events, joined=args.joined), sessions_table(spark, args.table), args.run)
+    add_to_sessions(_events(spark, args), sessions_table(spark, args.table), args.run)
 
 
 @_command("raw", "table", "run")
@@ -119,6 +125,48 @@ def merge_orders(spark: SparkSession, args: Namespace) -> None:
     run_orders_merge(spark, args.raw, args.table, args.run)
 
 
+@_command("load", "load-time", "changes", "table", "tracked")
+def user_history(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the user history in true order, with versions that start at the times of the changes."""
+    rebuild_history(_whole_feed(spark, USERS, args), args.table, args.tracked)
+
+
+@_command("load", "table", "run-time")
+def resync_users(spark: SparkSession, args: Namespace) -> None:
+    """Repair a user history from a fresh full load, taken at the run time."""
+    resync_history(read_feed(spark, USERS, args.load, None), Table(spark, args.table), args.run_time)
+
+
+@_command("load", "load-time", "changes", "table")
+def replicate_users(spark: SparkSession, args: Namespace) -> None:
+    """Merge new files into a replica of the users table."""
+    update_replica(_whole_feed(spark, USERS, args), replica_table(spark, args.table))
+
+
+@_command("load", "load-time", "changes", "table")
+def replicate_orders(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a replica of the orders table."""
+    rebuild_orders(_whole_feed(spark, ORDERS, args), args.table)
+
+
+@_command("load", "load-time", "changes", "table", "quarantine")
+def check_orders(spark: SparkSession, args: Namespace) -> None:
+    """Divide the order feed into sound, typed rows and a quarantine."""
+    validate_orders(_whole_feed(spark, ORDERS, args), Table(spark, args.table), Table(spark, args.quarantine))
+
+
+@_command("events", "table", "quarantine", "joined")
+def check_events(spark: SparkSession, args: Namespace) -> None:
+    """Divide events into valid ones and a quarantine."""
+    validate_events(_events(spark, args), Table(spark, args.table), Table(spark, args.quarantine))
+
+
+@_command("events", "table", "joined")
+def dedup_events(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the table of typed events without copies."""
+    clean_events(_events(spark, args), args.table)
+
+
 @_command("table", "results", "run-time", "gate")
 def quality(spark: SparkSession, args: Namespace) -> None:
     """Check a fact table against the rule set, and store results and alerts."""
@@ -164,10 +212,11 @@ def obsolete(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-@_command("name", "raw", "output")
+@_command("name", "raw", "set", "output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, model or trial of a job on a raw zone of Parquet tables."""
-    result = all_queries()[args.name](spark, args.raw)
+    function = all_queries()[args.name]
+    result = function(spark, args.raw, **read_parameters(function, args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -230,6 +279,14 @@ def stream_revenue(spark: SparkSession, args: Namespace) -> None:
     await_all(changes.start_daily_revenue(*_load_and_changes(spark, ORDERS, args), args.table, args.every))
 
 
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_events(spark, args.events, joined=args.joined)
+
+
+def _whole_feed(spark: SparkSession, layout: FeedLayout, args: Namespace) -> DataFrame:
+    return read_feed(spark, layout, args.load, args.changes, load_time=args.load_time)
+
+
 def _load_and_changes(spark: SparkSession, layout: FeedLayout, args: Namespace) -> tuple[DataFrame | None, DataFrame]:
     """The load is read only on the first start."""
     started = Table(spark, args.table).has()
@@ -238,8 +295,11 @@ def _load_and_changes(spark: SparkSession, layout: FeedLayout, args: Namespace)
 
 
 def _query_list() -> str:
-    purposes = {name: inspect.getdoc(function).splitlines()[0] for name, function in all_queries().items()}
-    return "queries:\n" + "\n".join(f"  {name}\n      {purposes[name]}" for name in sorted(purposes))
+    lines = ["queries and their parameters:"]
+    for name, function in sorted(all_queries().items()):
+        lines.append(f"  {name}({', '.join(settable_parameters(function))})")
+        lines.append(f"      {inspect.getdoc(function).splitlines()[0]}")
+    return "\n".join(lines)
 
 
 def build_parser() -> argparse.ArgumentParser:

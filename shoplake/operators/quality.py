@@ -1,4 +1,4 @@
-"""Data-quality rules and column profiles for any table."""
+"""Data-quality rules, column profiles and comparisons for any table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.measures import or_zero, ratio
 from shoplake.functions.rows import record
+from shoplake.layouts import FeedLayout
 from shoplake.operators.joins import union_all
 
 _KINDS = ("completeness", "uniqueness", "row_count")
@@ -97,6 +98,27 @@ def _profile_column(rows: DataFrame, name: str, kind: str) -> DataFrame:
     )
 
 
+def departures(copy: DataFrame, source: DataFrame, layout: FeedLayout) -> DataFrame:
+    """The keys for which a copy of a table differs from its ``source``, which has each key once.
+
+    Gives the number of ``rows`` in the copy, the structs ``copied`` and ``live``, and as ``finding`` the first that
+    applies of ``missing``, ``not_live``, ``other_version`` and ``repeated``. Of several rows the greatest is compared.
+    """
+    values = F.struct(*layout.attributes)
+    copied = copy.groupBy(layout.key).agg(F.count("*").alias("rows"), F.max(values).alias("copied"))
+    finding = (
+        F.when(F.col("copied").isNull(), "missing")
+        .when(F.col("live").isNull(), "not_live")
+        .when(F.col("copied") != F.col("live"), "other_version")
+        .when(F.col("rows") > 1, "repeated")
+    )
+    return (
+        copied.join(source.select(layout.key, values.alias("live")), layout.key, "full_outer")
+        .withColumns({"finding": finding, "rows": or_zero("rows")})
+        .filter(F.col("finding").isNotNull())
+    )
+
+
 def orphan_counts(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """One row that tells how many children have no ``key``, and how many have one that no parent has."""
     orphan = F.col(key).isNotNull() & (F.col("parents") == 0)

@@ -1,18 +1,19 @@
-"""Quality checks on the fact table, with a record of every run and an alert for every failed rule."""
+"""Quality checks on the curated tables, with a record of every run and an alert for every failed rule."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.defaults import RUN_TIME
 from shoplake.functions.measures import money, or_zero
 from shoplake.joblog import log
-from shoplake.layouts import ORDERS
-from shoplake.operators.orders import USER_DETAILS, is_completed
-from shoplake.operators.quality import Rule, evaluate, profile
+from shoplake.layouts import ORDERS, USERS
+from shoplake.operators.orders import USER_DETAILS
+from shoplake.operators.quality import Rule, departures, evaluate, profile
 from shoplake.plans.fact_orders import fact_rows
+from shoplake.plans.user_dimension import dimension_rows
 from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
@@ -55,32 +56,15 @@ def check_quality(
     return results.read().filter(of_this_run).drop("run_time")
 
 
-def drift(fact: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders for which a fact table disagrees with the live ``orders``, and what that adds to reported revenue.
+def order_drift(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """The orders for which a fact table departs from the live ``orders``, and what that adds to reported revenue."""
 
-    A rebuild keeps deleted orders, repeats those of a doubled user, and prefers the latest date to the latest change.
-    ``finding`` is the first that applies of ``missing``, ``not_live``, ``other_version`` and ``repeated``.
-    """
-    version, revenue = F.struct(*ORDERS.attributes), F.when(is_completed(), F.col("total_amount"))
-    booked = fact.groupBy("order_id").agg(
-        F.count("*").alias("rows"), F.max(version).alias("booked"), F.sum(revenue).alias("booked_revenue")
-    )
-    live = orders.select("order_id", version.alias("live"), revenue.alias("revenue"))
-    finding = (
-        F.when(F.col("booked").isNull(), "missing")
-        .when(F.col("live").isNull(), "not_live")
-        .when(F.col("booked") != F.col("live"), "other_version")
-        .when(F.col("rows") > 1, "repeated")
-    )
-    return (
-        booked.join(live, "order_id", "full_outer")
-        .select(
-            "order_id",
-            finding.alias("finding"),
-            or_zero("rows").alias("fact_rows"),
-            money(or_zero("booked_revenue") - or_zero("revenue")).alias("excess_revenue"),
-        )
-        .filter(F.col("finding").isNotNull())
+    def revenue(order: Column) -> Column:
+        return or_zero(F.when(order["order_status"] == "completed", order["total_amount"]))
+
+    excess = F.col("rows") * revenue(F.col("copied")) - revenue(F.col("live"))
+    return departures(fact, orders, ORDERS).select(
+        "order_id", "finding", F.col("rows").alias("fact_rows"), money(excess).alias("excess_revenue")
     )
 
 
@@ -102,6 +86,26 @@ def fact_orders_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fact_orders_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Where the rebuilt fact table departs from the shop's own orders table."""
+    """Where the rebuilt fact table departs from the shop's own orders table.
+
+    A rebuild keeps deleted orders (``not_live``), prefers the latest date to the latest change (``other_version``) and
+    doubles the orders of a doubled user (``repeated``).
+    """
     raw = RawZone(spark, raw_dir)
-    return drift(fact_rows(raw), raw.live(ORDERS))
+    return order_drift(fact_rows(raw), raw.live(ORDERS))
+
+
+def users_scd2_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Where the current versions of the user dimension depart from the shop's own users table.
+
+    A batch applies deletes last and adds every insert. So it loses users who came back (``missing``), can end on
+    outdated values (``other_version``), and doubles users who were inserted twice (``repeated``).
+    """
+    raw = RawZone(spark, raw_dir)
+    return departures(dimension_rows(raw).filter("is_current"), raw.live(USERS), USERS).select(
+        "user_id",
+        "finding",
+        F.col("rows").alias("current_versions"),
+        F.col("copied.status").alias("dimension_status"),
+        F.col("live.status").alias("live_status"),
+    )

@@ -3,11 +3,23 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from shoplake import models, plans, reports, streaming
+from shoplake.defaults import utc
+
+# How the text for a parameter is read, by the type of its default.
+_READERS = {
+    datetime: utc,
+    date: date.fromisoformat,
+    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
+    int: int,
+    float: float,
+    str: str,
+}
 
 
 def _is_query(member: object) -> bool:
@@ -23,3 +35,25 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             found.update(inspect.getmembers(importlib.import_module(module.name), _is_query))
     return found
+
+
+def settable_parameters(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """The parameters of a query that can be given as text, with their defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    return {name: default for name, default in defaults.items() if _reader_for(default)}
+
+
+def read_parameters(query: Callable[..., DataFrame], assignments: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments from ``name=value`` texts. Times are ISO, spans are seconds, and lists take commas."""
+    defaults, arguments = settable_parameters(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}.")
+        read = _reader_for(defaults[name])
+        arguments[name] = tuple(map(read, text.split(","))) if isinstance(defaults[name], tuple) else read(text)
+    return arguments
+
+
+def _reader_for(default: object) -> Callable[[str], object] | None:
+    return _READERS.get(type(default[0] if isinstance(default, tuple) else default))

@@ -49,26 +49,23 @@ def visits(raw_events: DataFrame, idle: timedelta) -> DataFrame:
 def funnel_in_order(raw_events: DataFrame) -> DataFrame:
     """Per entry referrer and device, the sessions that pass view, click, add-to-cart and purchase in this order.
 
-    Nothing is sorted. A session passes all four steps exactly if its first click after a view comes before its last
-    cart event before a purchase, and those are minima and maxima.
+    A session passes all four steps exactly if its first click after a view comes before its last cart event before a
+    purchase. So one look back and ahead is enough, where matching step by step would take a pass for each.
     """
     events = timed_events(raw_events, "session_id", "event_type", "referrer", "device")
-    events = events.filter(F.col("session_id").isNotNull())
-    place = F.struct(*EVENT_ORDER)
-    bounds = events.groupBy("session_id").agg(
-        F.min(F.when(is_event("view"), place)).alias("first_view"),
-        F.max(F.when(is_event("purchase"), place)).alias("last_purchase"),
+    marked = event_timeline("session_id").annotate(
+        events.filter(F.col("session_id").isNotNull()),
+        before={"after_view": F.when(is_event("view"), True)},
+        after={"before_purchase": F.when(is_event("purchase"), True)},
+        census=raw_events,
     )
-    sessions = (
-        lookup(events, bounds, "session_id", "inner")
-        .groupBy("session_id")
-        .agg(
-            F.min_by(F.struct("referrer", "device"), place).alias("entry"),
-            F.bool_or(is_event("view")).alias("viewed"),
-            F.min(F.when(is_event("click") & (place > F.col("first_view")), place)).alias("click"),
-            F.max(F.when(is_event("add_to_cart"), place)).alias("cart"),
-            F.max(F.when(is_event("add_to_cart") & (place < F.col("last_purchase")), place)).alias("bought_cart"),
-        )
+    place = F.struct(*EVENT_ORDER)
+    sessions = marked.groupBy("session_id").agg(
+        F.min_by(F.struct("referrer", "device"), place).alias("entry"),
+        F.bool_or(is_event("view")).alias("viewed"),
+        F.min(F.when(is_event("click") & F.col("after_view"), place)).alias("click"),
+        F.max(F.when(is_event("add_to_cart"), place)).alias("cart"),
+        F.max(F.when(is_event("add_to_cart") & F.col("before_purchase"), place)).alias("bought_cart"),
     )
     return sessions.groupBy("entry.referrer", "entry.device").agg(
         F.count("*").alias("sessions"),

@@ -168,7 +168,7 @@ class Commit:
             rows = rows.withColumn("_day", F.to_date(by_day)).hint("rebalance", "_day").drop("_day")
         if last_step:
             rows = last_step(rows)
-        schema = self._create_if_missing(part, rows.schema)
+        schema = self._admit(part, rows.schema)
         written = self._write(rows.select(*schema.names).to(schema), part, by_day)
         folders = self.manifest.folders[part]
         for day in days or ():
@@ -200,7 +200,7 @@ class Commit:
         Readers lay them over the rows until enough have gathered to be worth one merge.
         """
         changes = _flagged(changes)
-        self._create_if_missing(ROWS, without_deleted(changes).schema)
+        self._admit(ROWS, without_deleted(changes).schema)
         waiting = len(self.manifest.folders[_DEFERRED][_UNPARTITIONED]) if self.has(_DEFERRED) else 0
         self.append(changes.withColumn("_upsert_no", F.lit(waiting)), _DEFERRED)
         if waiting >= int(self.table.spark.conf.get(MAX_DEFERRED_UPSERTS, str(_DEFAULT_MAX_DEFERRED_UPSERTS))):
@@ -220,15 +220,19 @@ class Commit:
         if not self.has():
             self.append(without_deleted(changes))
             return
+        self._admit(ROWS, without_deleted(changes).schema)
         self.merge_deferred()
         changes = materialize(changes)
         days = self.table.days_of(matching(self.read(), changes, keys))
         self.replace(apply_changes(self.read(days=days), changes, keys), days=days)
 
-    def _create_if_missing(self, part: str, schema: StructType) -> StructType:
-        """Returns the part's schema, which is the one that it was created with."""
+    def _admit(self, part: str, schema: StructType) -> StructType:
+        """Create a missing part with ``schema``, or check that it has these columns. Returns the part's schema."""
         self.manifest.folders.setdefault(part, {})
-        return StructType.fromJson(self.manifest.schemas.setdefault(part, schema.toNullable().jsonValue()))
+        stored = StructType.fromJson(self.manifest.schemas.setdefault(part, schema.toNullable().jsonValue()))
+        if odd := set(stored.names) ^ set(schema.names):
+            raise ValueError(f"The new rows and '{part}' of {self.table.path} differ in the columns {sorted(odd)}.")
+        return stored
 
     def _write(self, rows: DataFrame, part: str, by_day: str | None) -> dict[str, str]:
         """Write rows into a new folder, and return the sub-folder of each of their days."""
@@ -268,4 +272,4 @@ def _flagged(changes: DataFrame) -> DataFrame:
 
 
 def _newest(deferred: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return first_per_key(deferred, keys, [F.desc("_upsert_no")])
+    return first_per_key(deferred, keys, [F.desc("_upsert_no")]).drop("_upsert_no")

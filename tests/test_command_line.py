@@ -78,6 +78,11 @@ def test_a_failed_rule_fails_a_gated_run_before_the_views_are_published(spark, t
         (f"merge-sessions {EVENTS} --run 1", 1),
         ("merge-orders --raw ~ --run 1", 2),
         ("ingest-feed --source orders --folder ~/cdc/orders --pattern 2027*.csv", 1),
+        (f"replicate-users {USER_FILES}", 1),
+        (f"replicate-orders {ORDER_FILES}", 2),
+        (f"check-orders {ORDER_FILES} --quarantine ~/quarantine", 2),
+        (f"check-events {EVENTS} --quarantine ~/quarantine", 3),
+        (f"dedup-events {EVENTS}", 2),
         (f"ingest-events {EVENTS}", 3),
         (f"fold-events {EVENTS}", 2),
         (f"stream-dedup {EVENTS} {ONCE}", 2),
@@ -117,7 +122,18 @@ def test_the_sessions_job_reads_what_the_landing_job_wrote(spark, tmp_path):
     assert rows_of(Table(spark, f"{tmp_path}/sessions").read().select("event_count")) == [(2,)]
 
 
-def test_a_query_is_run_by_name(spark, zones, tmp_path):
+def test_a_history_is_built_and_repaired_from_files(spark, tmp_path):
     run = shell(spark, tmp_path)
-    assert run(f"query --name oldest_cancelled_orders --raw {zones['sample']} --output ~/result") == 0
-    assert spark.read.parquet(f"{tmp_path}/result").count() == 50
+    write_files(tmp_path, {"reload/LOAD1.csv": "u2,Bo,,,,active\n"})
+    assert run(f"user-history {USER_FILES} --table ~/history") == 0
+    assert run("resync-users --load ~/reload/LOAD*.csv --table ~/history --run-time 2026-05-08") == 0
+    versions = Table(spark, f"{tmp_path}/history").read().select("user_id", "version_no", "expiration_date")
+    assert rows_of(versions) == [("u1", 1, at("2026-03-01 09:00")), ("u1", 2, at("2026-05-08")), ("u2", 1, None)]
+
+
+def test_a_query_is_run_by_name_with_parameters(spark, zones, tmp_path):
+    run, query = shell(spark, tmp_path), f"query --name users_as_of --raw {zones['sample']}"
+    assert run(f"{query} --set instants=2026-03-02,2026-03-03T12:00 --output ~/result") == 0
+    instants = spark.read.parquet(f"{tmp_path}/result").select("as_of").distinct()
+    assert rows_of(instants) == [(at("2026-03-02"),), (at("2026-03-03 12:00"),)]
+    assert run(f"{query} --set size=3") == 1

@@ -4,6 +4,8 @@ from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -147,6 +149,14 @@ def test_a_live_stream_shows_open_hours_sets_late_rows_aside_and_releases_state(
     assert state == [1, 1]
 
 
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start_over(spark, zones, tmp_path):
+    rows, table = RawZone(spark, zones["awkward"]).events(), Table(spark, f"{tmp_path}/events")
+    with table.commit() as commit:
+        commit.marks["last_batch"] = 7
+    with pytest.raises(StreamingQueryException, match="checkpoint has gone back"):
+        replay(lambda stream: events.start_deduplication(stream, table.path, CATCH_UP), (rows, "landed_at"), cuts=[])
+
+
 def test_old_changes_delivered_again_do_not_revive_deleted_orders(spark, zones, tmp_path):
     raw, table = RawZone(spark, zones["awkward"]), Table(spark, f"{tmp_path}/revenue")
     feed, much_later = raw.changes(ORDERS), utc("2027-01-01")

@@ -111,6 +111,14 @@ def test_compaction_keeps_the_rows_and_tells_which_folders_are_left_over(spark,
     assert left_over == {path.rpartition("/")[0] for path in scattered}
 
 
+def test_rows_with_other_columns_are_refused(spark, tmp_path):
+    table, wider = small_table(spark, tmp_path), frame(spark, ("a", 1, 1)).withColumn("note", F.lit("new"))
+    with pytest.raises(ValueError, match="note"):
+        table.append(wider)
+    with pytest.raises(ValueError, match="note"), table.commit() as commit:
+        commit.merge(wider)
+
+
 def test_a_missing_table_is_an_error_and_an_empty_one_has_its_columns(spark, tmp_path):
     table = small_table(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
