@@ -10,7 +10,7 @@ from shoplake.functions.measures import or_zero
 from shoplake.layouts import DELETE, INSERT, ORDERS
 from shoplake.models.classifier import Classifier
 from shoplake.operators.feed import arrived_before, effective, position, typed
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import salted_lookup
 from shoplake.operators.orders import is_cancelled
 from shoplake.scratch import materialize, scratch_path
 from shoplake.sources.raw_zone import RawZone
@@ -51,7 +51,7 @@ def order_features(feed: DataFrame, cutoff: datetime) -> DataFrame:
         or_zero(F.col("buyer_orders") - known) + _PRIOR_ORDERS
     )
     log_amount = F.log(F.when(F.col("total_amount") > 0, F.col("total_amount") / 100))
-    return lookup(orders, records, "user_id").withColumns(
+    return salted_lookup(orders, records, "user_id", census=orders, spread_by="order_id").withColumns(
         {
             "log_amount": log_amount,
             "has_amount": log_amount.isNotNull(),

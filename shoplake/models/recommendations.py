@@ -10,7 +10,7 @@ from shoplake.functions.measures import or_zero
 from shoplake.joblog import Figures, measure, report
 from shoplake.layouts import ORDERS
 from shoplake.operators.baskets import companions
-from shoplake.operators.joins import lookup, union_all
+from shoplake.operators.joins import lookup, salted_lookup, union_all
 from shoplake.operators.orders import baskets_of, is_completed, lines_of
 from shoplake.operators.ranking import cumulate, top_per_key
 from shoplake.scratch import materialize, scratch_path
@@ -56,7 +56,8 @@ def _candidates(purchases: DataFrame, size: int) -> DataFrame:
     chart = materialize(_sales_chart(owned))
     neighbours = companions(baskets_of(purchases), _NEIGHBOURS, _MIN_SHARED_ORDERS)
     neighbours = lookup(neighbours.withColumnRenamed("other", "product_id"), chart, "product_id", "inner")
-    votes = lookup(owned.toDF("user_id", "item"), neighbours, "item", "inner")
+    voters = owned.toDF("user_id", "item")
+    votes = salted_lookup(voters, neighbours, "item", "inner", census=voters, spread_by="user_id")
     fillers = lookup(_ranks_to_try(owned, size), chart, "sales_rank", "inner")
     return (
         union_all([votes, fillers])

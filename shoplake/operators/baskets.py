@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.rows import record
 from shoplake.joblog import measure
-from shoplake.operators.joins import lookup, union_all
+from shoplake.operators.joins import lookup, salted_lookup, union_all
 from shoplake.operators.ranking import top_per_key
 from shoplake.scratch import materialize
 
@@ -32,7 +32,7 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int, small_baske
 
     # An item is its count and id, so that sets are spelled rarest item first.
     common = members.groupBy("item").count().filter(F.col("count") >= min_count)
-    searched = lookup(members, common, "item", "inner").select(
+    searched = salted_lookup(members, common, "item", "inner", census=members, spread_by="basket").select(
         "basket", F.struct("count", F.col("item").alias("id")).alias("item_1")
     )
     in_large = None

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.hot_keys import PIECES, HotKeys
+
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the key columns of ``rows``."""
@@ -28,6 +30,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return join_null_safe(rows, table, keys, how)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", *, census: DataFrame, spread_by: str
+) -> DataFrame:
+    """A :func:`lookup` for keys of which some are known to be hot, such as users and products.
+
+    Unless ``table`` is small enough for Spark to broadcast, the rows of each key that is hot in ``census`` are dealt
+    out by a hash of ``spread_by``, and only those keys are repeated in ``table``. A hash, unlike a random number,
+    sends a row to the same task again when its stage is retried.
+    """
+    if _is_broadcast(table):
+        return lookup(rows, table, key, how)
+    hot, pieces = HotKeys(census, key), F.coalesce(PIECES, F.lit(1))
+    dealt = hot.mark(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
+    repeated = hot.mark(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(dealt.drop(PIECES), repeated.drop(PIECES), [key, "_salt"], how).drop("_salt")
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

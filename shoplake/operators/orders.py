@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.layouts import DELETE, ORDERS
 from shoplake.operators.feed import newest_first, typed
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import lookup, salted_lookup
 from shoplake.operators.ranking import first_per_key
 
 # The columns that a fact row takes from its user, and their names in the user table.
@@ -31,10 +31,13 @@ def latest_dated(feed: DataFrame) -> DataFrame:
     return first_per_key(versions, [ORDERS.key], order).select(*ORDERS.columns)
 
 
-def with_user(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the buyer's details, null for an unknown buyer. Several rows of one user repeat the order."""
+def with_user(orders: DataFrame, users: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add the buyer's details, null for an unknown buyer. Several rows of one user repeat the order.
+
+    ``feed`` is the one that the orders came from. It is only used to spot very active buyers.
+    """
     details = users.select("user_id", *(F.col(column).alias(name) for name, column in USER_DETAILS.items()))
-    return lookup(orders, details, "user_id")
+    return salted_lookup(orders, details, "user_id", census=feed, spread_by="order_id")
 
 
 def lines_of(orders: DataFrame, items: DataFrame) -> DataFrame:

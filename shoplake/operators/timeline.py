@@ -12,16 +12,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = "spark.shoplake.hotKeyRows"
-"""Session setting: a key with fewer rows never counts as hot. It affects speed, never results."""
+from shoplake.operators.hot_keys import PIECES, HotKeys
 
 STRETCH = timedelta(minutes=10)
 """How much of a hot key's activity one task scans, on timelines that are ordered by time."""
 
-_DEFAULT_HOT_KEY_ROWS = 10_000
-_BUCKETS = 65_536
-_MAX_HOT_BUCKETS = 2_048
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -64,9 +59,11 @@ class Timeline:
         def position_if_filled(name: str) -> Column:
             return F.when(F.col(name).isNotNull(), F.struct(*self.order))
 
-        cut = self._cut_hot_keys(rows.withColumns({**before, **after, **totals}), rows if census is None else census)
+        is_hot = F.col(PIECES).isNotNull()
+        marked = HotKeys(rows if census is None else census, self.key).mark(rows)
+        cut = marked.withColumns({**before, **after, **totals, "_stretch": F.when(is_hot, self.stretch)})
         stretches = (
-            cut.filter(F.col("_hot").isNotNull())
+            cut.filter(is_hot)
             .groupBy(self.key, "_stretch")
             .agg(
                 *(F.max_by(name, position_if_filled(name)).alias(name) for name in before),
@@ -84,17 +81,3 @@ class Timeline:
             *(F.coalesce(name, f"_carried_{name}").alias(name) for name in (*before, *after)),
             *((F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name) for name in totals),
         )
-
-    def _cut_hot_keys(self, rows: DataFrame, census: DataFrame) -> DataFrame:
-        """Add ``_hot`` and ``_stretch``, both null for keys that stay in one piece.
-
-        Keys are counted by hash bucket, which bounds what each task sends. A bucket is hot from
-        ``1 / _MAX_HOT_BUCKETS`` of all rows on, so no more than ``_MAX_HOT_BUCKETS`` numbers are broadcast.
-        """
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(_BUCKETS))
-        counts = census.groupBy(bucket.alias("_hot")).count()
-        least = counts.agg(F.greatest(F.sum("count") / _MAX_HOT_BUCKETS, F.lit(threshold))).scalar()
-        hot = counts.filter(F.col("count") >= least).select("_hot")
-        marked = rows.join(F.broadcast(hot), bucket == F.col("_hot"), "left")
-        return marked.withColumn("_stretch", F.when(F.col("_hot").isNotNull(), self.stretch))

@@ -40,7 +40,7 @@ def run_orders_job(spark: SparkSession, load_path: str, changes_path: str, users
 def rebuild_fact_orders(feed: DataFrame, dimension: Table, table: Table) -> Figures:
     """Replace the table by the latest version of every order, joined to the current versions of its buyer."""
     users = dimension.read().filter("is_current")
-    fact = table.replace(with_user(latest_dated(feed), users)).read()
+    fact = table.replace(with_user(latest_dated(feed), users, feed)).read()
     preview("orders", "status", status_summary(fact))
     figures = measure_together(
         summary(feed, load_rows=F.count_if(is_load()), change_rows=F.count_if(~is_load())),
@@ -66,8 +66,9 @@ def merge_fact_orders(order_feed: DataFrame, user_feed: DataFrame, table: Table,
     """
     with table.commit() as commit:
         if batch := ledger.claim(commit, order_feed, user_feed):
-            orders = _affected_orders(commit, *batch)
-            commit.merge(with_user(orders, commit.read(BUYERS)).withColumn("last_run", F.lit(run)))
+            new_orders, new_users = batch
+            orders = _affected_orders(commit, new_orders, new_users)
+            commit.merge(with_user(orders, commit.read(BUYERS), new_orders).withColumn("last_run", F.lit(run)))
 
 
 def _affected_orders(commit: Commit, order_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def _affected_orders(commit: Commit, order_feed: DataFrame, user_feed: DataFrame
 
 def fact_rows(raw: RawZone) -> DataFrame:
     """The rows that the users job and the orders job would write for a raw zone, as one plan."""
-    return with_user(latest_dated(raw.feed(ORDERS)), dimension_rows(raw, _BUYER).filter("is_current"))
+    feed = raw.feed(ORDERS)
+    return with_user(latest_dated(feed), dimension_rows(raw, _BUYER).filter("is_current"), feed)
 
 
 def latest_orders(spark: SparkSession, raw_dir: str) -> DataFrame:

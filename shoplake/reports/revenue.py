@@ -10,7 +10,7 @@ from shoplake.functions.calendar import period_start
 from shoplake.functions.measures import line_value, money, money_sum, or_zero, ratio
 from shoplake.layouts import DELETE, ORDERS
 from shoplake.operators.feed import arrived_before, effective, position, typed
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import salted_lookup
 from shoplake.operators.orders import is_completed, lines_of
 from shoplake.sources.raw_zone import RawZone
 
@@ -72,7 +72,8 @@ def category_rollup(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     distinct count into a plain one, where a cube with two distinct counts would copy every line twelve times.
     """
     sold = orders.filter(is_completed()).withColumn("order_month", period_start("order_date", "month"))
-    lines = lookup(lines_of(sold, items), products.select("product_id", "category"), "product_id")
+    categories = products.select("product_id", "category")
+    lines = salted_lookup(lines_of(sold, items), categories, "product_id", census=items, spread_by="order_id")
 
     order = ["order_id", "user_id", "order_month"]
     per_order = lines.groupingSets([[*order, "category"], order], *order, "category").agg(

@@ -9,7 +9,7 @@ from shoplake.functions.calendar import time_bucket
 from shoplake.functions.measures import is_event, ratio
 from shoplake.layouts import EVENT_TYPES
 from shoplake.operators.events import EVENT_ORDER, event_timeline, timed_events
-from shoplake.operators.joins import lookup, union_all
+from shoplake.operators.joins import lookup, salted_lookup, union_all
 from shoplake.operators.ranking import top
 from shoplake.scratch import materialize
 from shoplake.sources.raw_zone import RawZone
@@ -100,7 +100,8 @@ def abandoned_carts(raw_events: DataFrame, products: DataFrame, grace: timedelta
         .filter(~settled.eqNullSafe(True))
         .select("event_id", "user_id", "product_id", time.alias("cart_time"))
     )
-    return lookup(abandoned, products.select("product_id", "category", "price"), "product_id")
+    prices = products.select("product_id", "category", "price")
+    return salted_lookup(abandoned, prices, "product_id", census=raw_events, spread_by="event_id")
 
 
 def common_paths(raw_events: DataFrame, size: int, events_per_piece: int = EVENTS_PER_PIECE) -> DataFrame:

@@ -43,6 +43,8 @@ def build_session(app_name: str, master: str | None = None, settings: Mapping[st
     builder = SparkSession.builder.appName(app_name).config(
         map={
             "spark.ui.enabled": "false",
+            # Above 2,000 partitions Spark would average the sizes of shuffle blocks, and so overlook a hot partition.
+            "spark.shuffle.accurateBlockSkewedFactor": "2",
             # Recording the Python call site of every column expression slows down the building of plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Micro-batches and iterations repeat their plans; keep the compiled code, also across a stream's restart.

@@ -54,7 +54,7 @@ def start_fact_orders(
         buyers = matching(users.read(), feed, [USERS.key])
         if "is_current" in buyers.columns:
             buyers = buyers.filter("is_current")
-        orders = with_user(net_changes(feed, ORDERS), buyers)
+        orders = with_user(net_changes(feed, ORDERS), buyers, feed)
         return orders.select(*ORDERS.columns, *USER_DETAILS, "changed_at", DELETED)
 
     return _follow(fact_table(changes.sparkSession, table_path), load, changes, changed_rows, interval)

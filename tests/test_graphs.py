@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from shoplake.operators.graph import connected_components
+from shoplake.operators.hot_keys import HOT_KEY_ROWS
 from shoplake.operators.markov import removal_effects
-from shoplake.operators.timeline import HOT_KEY_ROWS
 from shoplake.reports.attribution import referrer_removal_effect
 from shoplake.reports.products import product_navigation_rank
 from tests.support import assert_same_rows, select

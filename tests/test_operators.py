@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.parsing import parse_amount, parse_time
 from shoplake.operators.baskets import frequent_sets
+from shoplake.operators.hot_keys import HOT_KEY_ROWS
 from shoplake.operators.ranking import exact_median
-from shoplake.operators.timeline import HOT_KEY_ROWS, Timeline
+from shoplake.operators.timeline import Timeline
 from tests.support import assert_same_rows, at
 
 TIMES = {

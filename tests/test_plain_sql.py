@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplake.operators.timeline import HOT_KEY_ROWS
+from shoplake.operators.hot_keys import HOT_KEY_ROWS
 from shoplake.plain_sql import has_plain_sql, plain_sql
 from shoplake.queries import all_queries
 from shoplake.sinks.table import MAX_DEFERRED_UPSERTS

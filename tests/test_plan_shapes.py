@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import lookup, salted_lookup
 from shoplake.operators.timeline import Timeline
 from shoplake.plans.fact_orders import latest_orders, order_status_summary
 from shoplake.plans.sessions import session_rows
 from shoplake.reports.audience import active_users_rolling
 from shoplake.sources.raw_zone import RawZone
+from tests.support import assert_same_rows
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -59,6 +60,20 @@ def test_a_timeline_spreads_a_hot_key(spark):
     assert largest_task_share(timeline.annotate(skewed_rows(spark), before={"previous": F.col("id")})) < 0.2
 
 
+def test_a_salted_lookup_spreads_a_hot_key_by_itself_and_keeps_every_row(spark):
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", False)
+    skewed, table = skewed_rows(spark), spark.range(-1, 5_000).select(F.col("id").alias("key"), F.hex("id"))
+    joined = salted_lookup(skewed, table, "key", census=skewed, spread_by="id")
+    assert largest_task_share(joined) < 0.2
+    assert_same_rows(joined, skewed.join(table, "key", "left").select(*joined.columns))
+
+
+def test_a_small_table_is_broadcast_instead_of_salted(spark):
+    rows = spark.range(100).withColumn("key", F.col("id") % 3)
+    plan = plan_of(salted_lookup(rows, spark.range(3).toDF("key"), "key", census=rows, spread_by="id"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_a_lookup_in_a_freshly_grouped_table_spreads_a_hot_key(spark):
     skewed = skewed_rows(spark)
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
