@@ -69,7 +69,7 @@ _OPTIONS = {
     "every": {"type": _interval, "default": EVERY_MINUTE, "help": "seconds between batches (60), or catch-up"},
     "keep": {"type": int, "default": 2, "help": "how many of the newest versions stay readable (2)"},
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
-    "set": {"nargs": "+", "default": (), "metavar": "PARAMETER=VALUE", "help": "ISO times, seconds, lists with commas"},
+    "set": {"nargs": "+", "default": (), "metavar": "PARAMETER=VALUE", "help": "ISO times, seconds, comma lists"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
 
@@ -223,40 +223,40 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-@_command("events", "folder", "every")
+@_command("events", "folder", "every", "joined")
 def stream_landing(spark: SparkSession, args: Namespace) -> None:
     """Land arriving events as gzip JSON files in dated folders."""
-    await_all(events.start_landing(event_stream(spark, args.events), args.folder, args.every))
+    await_all(events.start_landing(_arriving_events(spark, args), args.folder, args.every))
 
 
-@_command("events", "table", "every")
+@_command("events", "table", "every", "joined")
 def stream_dedup(spark: SparkSession, args: Namespace) -> None:
     """Append each arriving event to a table exactly once."""
-    await_all(events.start_deduplication(event_stream(spark, args.events), args.table, args.every))
+    await_all(events.start_deduplication(_arriving_events(spark, args), args.table, args.every))
 
 
-@_command("events", "table", "set-aside", "every")
+@_command("events", "table", "set-aside", "every", "joined")
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Count arriving events per session and hour."""
-    await_all(windows.start_sessions(event_stream(spark, args.events), args.table, args.set_aside, args.every))
+    await_all(windows.start_sessions(_arriving_events(spark, args), args.table, args.set_aside, args.every))
 
 
-@_command("events", "table", "every")
+@_command("events", "table", "every", "joined")
 def stream_funnel(spark: SparkSession, args: Namespace) -> None:
     """Keep the conversion funnel of the last hour."""
-    await_all(windows.start_funnel(event_stream(spark, args.events), args.table, args.every))
+    await_all(windows.start_funnel(_arriving_events(spark, args), args.table, args.every))
 
 
-@_command("events", "table", "every")
+@_command("events", "table", "every", "joined")
 def stream_alarms(spark: SparkSession, args: Namespace) -> None:
     """Watch the completeness of arriving events."""
-    await_all(alarms.start_alarms(event_stream(spark, args.events), args.table, args.every))
+    await_all(alarms.start_alarms(_arriving_events(spark, args), args.table, args.every))
 
 
-@_command("events", "changes", "table", "every")
+@_command("events", "changes", "table", "every", "joined")
 def stream_matches(spark: SparkSession, args: Namespace) -> None:
     """Match purchase events with new orders."""
-    streams = event_stream(spark, args.events), change_stream(spark, ORDERS, args.changes)
+    streams = _arriving_events(spark, args), change_stream(spark, ORDERS, args.changes)
     await_all(purchases.start_matching(*streams, args.table, args.every))
 
 
@@ -283,6 +283,10 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_events(spark, args.events, joined=args.joined)
 
 
+def _arriving_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    return event_stream(spark, args.events, joined=args.joined)
+
+
 def _whole_feed(spark: SparkSession, layout: FeedLayout, args: Namespace) -> DataFrame:
     return read_feed(spark, layout, args.load, args.changes, load_time=args.load_time)
 

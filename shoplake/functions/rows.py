@@ -1,4 +1,4 @@
-"""Turning named values into rows."""
+"""Turning values into rows and columns."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ def record(**values: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value, for a column of its own. Spark would otherwise copy it into every filter that reads it."""
+    return F.explode(F.array(value))
+
+
 def single_row(spark: SparkSession, /, **values: object) -> DataFrame:
     """A frame of one row. Unlike ``createDataFrame`` it needs no Python worker."""
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))

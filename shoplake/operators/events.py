@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.calendar import time_bucket
 from shoplake.functions.measures import EVENT_COUNTS, event_counts
 from shoplake.functions.parsing import parse_time
+from shoplake.functions.rows import computed_once
 from shoplake.operators.timeline import STRETCH, Timeline
 
 EVENT_ORDER = ("event_time", "event_id")
@@ -22,7 +23,8 @@ CLOCK_TOLERANCE = timedelta(minutes=5)
 
 
 def with_event_time(raw_events: DataFrame) -> DataFrame:
-    return raw_events.withColumn("event_time", parse_time("event_timestamp"))
+    """Add ``event_time``, the parsed ``event_timestamp``."""
+    return raw_events.withColumn("event_time", computed_once(parse_time("event_timestamp")))
 
 
 def first_arrivals(raw_events: DataFrame, *columns: str) -> DataFrame:
@@ -42,6 +44,7 @@ def first_arrivals(raw_events: DataFrame, *columns: str) -> DataFrame:
 
 
 def identified(raw_events: DataFrame) -> DataFrame:
+    """The rows that have an event id; corrupt lines have none."""
     return raw_events.filter(F.col("event_id").isNotNull())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.parsing import parse_amount, parse_time
 from shoplake.joblog import Figures, measure, report
 from shoplake.layouts import DELETE, DEVICES, EVENT_TYPES, OPS, ORDER_STATUSES, ORDERS
-from shoplake.operators.events import CLOCK_TOLERANCE
+from shoplake.operators.events import CLOCK_TOLERANCE, with_event_time
 from shoplake.operators.feed import FEED_ORDER, typed
 from shoplake.scratch import scratch_path
 from shoplake.sinks.table import Table
@@ -20,8 +20,8 @@ def _not_among(column: str, values: Collection[str]) -> Column:
 
 
 def event_faults() -> dict[str, Column]:
-    """What can be wrong with a raw event, the gravest first."""
-    event_time = parse_time("event_timestamp")
+    """What can be wrong with an event whose time has been parsed, the gravest first."""
+    event_time = F.col("event_time")
     return {
         "missing_event_id": F.col("event_id").isNull(),
         "bad_timestamp": event_time.isNull(),
@@ -48,7 +48,8 @@ def order_faults() -> dict[str, Column]:
 def validate_events(raw_events: DataFrame, valid: Table, quarantine: Table) -> Figures:
     """Divide events between two tables; a quarantined row gets the first ``reason`` that applies. Counts by reason."""
     faults = event_faults()
-    checked = raw_events.withColumn("reason", F.coalesce(*(F.when(fault, name) for name, fault in faults.items())))
+    reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
+    checked = with_event_time(raw_events).select(*raw_events.columns, reason.alias("reason"))
     quarantine.replace(checked.filter(F.col("reason").isNotNull()))
     valid.replace(checked.filter(F.col("reason").isNull()).drop("reason"))
     return report("event validation", **_count_reasons(quarantine, "reason", faults))

@@ -30,7 +30,8 @@ class Catalog:
         with table.commit() as commit:
             commit.merge_deferred()
         if folders := table.manifest().folders_of(ROWS):
-            self.publish_query(view, f"SELECT * FROM parquet.`{table.path}/{{{','.join(folders)}}}`")
+            root = table.storage.absolute(table.path)
+            self.publish_query(view, f"SELECT * FROM parquet.`{root}/{{{','.join(folders)}}}`")
         else:
             columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.read().dtypes)
             self.publish_query(view, f"SELECT {columns} WHERE false")

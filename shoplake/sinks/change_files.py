@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from shoplake.layouts import FeedLayout
 from shoplake.sources.change_files import CSV_DIALECT
 
+# A reader cannot split these files, so they are kept to what one task should take.
+_RECORDS_PER_FILE = 500_000
+
 
 def write_changes(changes: DataFrame, layout: FeedLayout, folder: str, file_time: datetime) -> str:
     """Write ``op`` and the layout's columns to ``<folder>/<yyyyMMdd-HHmmssSSS>.csv`` and return that path.
@@ -16,6 +19,6 @@ def write_changes(changes: DataFrame, layout: FeedLayout, folder: str, file_time
     """
     stamp = file_time.astimezone(UTC).strftime("%Y%m%d-%H%M%S%f")[:-3]
     path = f"{folder.rstrip('/')}/{stamp}.csv"
-    writer = changes.select("op", *layout.columns).write.options(**CSV_DIALECT)
+    writer = changes.select("op", *layout.columns).write.options(**CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return path

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shoplake.functions.rows import computed_once
 from shoplake.layouts import EVENT_FIELDS, EVENT_JSON_FIELDS, text_schema
 from shoplake.session import configure
 
@@ -17,11 +18,26 @@ LANDED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _RECORDS_PER_BATCH = 10_000
 
 
-def scan_events(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Raw events from files with one object per line. A corrupt line gives a row that is null but for ``landed_at``.
+def read_events(spark: SparkSession, folder: str, *, joined: bool = False) -> DataFrame:
+    """The raw events below a folder. A corrupt line gives a row that is null but for ``landed_at``.
+
+    Pass ``joined`` if a line may hold several objects: Spark's JSON reader would silently keep only the first.
+    """
+    return scan_events(configure(spark).read, folder, joined=joined)
+
+
+def read_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``landed_at`` and unzipped ``content`` of each file. A file is one flush of a bounded buffer."""
+    return _scan_contents(configure(spark).read, folder)
+
 
-    An event landed when its file was written, unless the landing job has noted the time in it.
+def scan_events(reader: DataFrameReader | DataStreamReader, folder: str, *, joined: bool) -> DataFrame:
+    """:func:`read_events` for a batch or a stream.
+
+    An event landed when its file was written. The landing job, whose files are never joined, notes the time in them.
     """
+    if joined:
+        return parse_events(split_records(_scan_contents(reader, folder))).select(*EVENT_FIELDS, "landed_at")
     schema = f"{text_schema(*EVENT_JSON_FIELDS)}, landed_at timestamp"
     rows = reader.schema(schema).json(folder, recursiveFileLookup=True)
     return rows.select(
@@ -30,20 +46,8 @@ def scan_events(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     )
 
 
-def read_events(spark: SparkSession, folder: str, *, joined: bool = False) -> DataFrame:
-    """The raw events below a folder.
-
-    Pass ``joined`` if a line may hold several objects: Spark's JSON reader would silently keep only the first.
-    """
-    if not joined:
-        return scan_events(configure(spark).read, folder)
-    return parse_events(split_records(read_contents(spark, folder))).select(*EVENT_FIELDS, "landed_at")
-
-
-def read_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``landed_at`` and unzipped ``content`` of each file. A file is one flush of a bounded buffer."""
-    files = configure(spark).read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(
+def _scan_contents(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
         "_metadata.file_path",
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("content"),
@@ -100,6 +104,6 @@ def split_records(files: DataFrame) -> DataFrame:
 def parse_events(records: DataFrame) -> DataFrame:
     """Add the event fields to split records. Values that are not strings appear as their JSON text."""
     event = F.when(~F.col("is_corrupt"), F.from_json("record", text_schema(*EVENT_JSON_FIELDS)))
-    return records.withColumn("event", event).select(
+    return records.withColumn("event", computed_once(event)).select(
         *records.columns, *(F.col("event")[field].alias(name) for field, name in zip(EVENT_JSON_FIELDS, EVENT_FIELDS))
     )

@@ -15,6 +15,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path with its file system and from its root, so that it means the same to any other application."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 

@@ -88,7 +88,7 @@ def stream_quality_alarms(
     last earlier one that had rows.
     """
     path = scratch_path(spark, "event_completeness")
-    events = RawZone(spark, raw_dir).events()
+    events = RawZone(spark, raw_dir).events().select("event_id", "session_id", "event_timestamp", "landed_at")
     replay(lambda stream: start_alarms(stream, path, CATCH_UP, max_incomplete), (events, "landed_at"), cuts=cuts)
     finish_alarms(spark, path)
     return Table(spark, path).read()

@@ -71,7 +71,8 @@ def stream_purchase_order_match(spark: SparkSession, raw_dir: str, cuts: Sequenc
     Only purchases and inserted orders that arrived on time take part; see :mod:`shoplake.streaming.timeliness`.
     """
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "purchase_orders")
-    inputs = (raw.events(), "landed_at"), (raw.changes(ORDERS), "file_time")
+    raw_events = raw.events().select("event_id", "user_id", "event_type", "event_timestamp", "landed_at")
+    inputs = (raw_events, "landed_at"), (raw.changes(ORDERS), "file_time")
     replay(lambda events, orders: start_matching(events, orders, path, CATCH_UP), *inputs, cuts=cuts)
     finish_matching(spark, path)
     return Table(spark, path).read()

@@ -17,9 +17,9 @@ def _reader(spark: SparkSession) -> DataStreamReader:
     return configure(spark).readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
-def event_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw events from the JSON files that appear below a folder."""
-    return scan_events(_reader(spark), folder)
+def event_stream(spark: SparkSession, folder: str, *, joined: bool = False) -> DataFrame:
+    """Raw events from the JSON files that appear below a folder; with ``joined`` a line may hold several."""
+    return scan_events(_reader(spark), folder, joined=joined)
 
 
 def change_stream(spark: SparkSession, layout: FeedLayout, changes_path: str) -> DataFrame:

@@ -122,6 +122,13 @@ def test_the_sessions_job_reads_what_the_landing_job_wrote(spark, tmp_path):
     assert rows_of(Table(spark, f"{tmp_path}/sessions").read().select("event_count")) == [(2,)]
 
 
+def test_a_stream_can_take_joined_objects(spark, tmp_path):
+    run = shell(spark, tmp_path)
+    write_files(tmp_path, {"clickstream/2026/03/01/11/b.json.gz": '{"event_id": "e3"}{"event_id": "e4"}'})
+    assert run(f"stream-dedup {EVENTS} --joined --table ~/events {ONCE}") == 0
+    assert Table(spark, f"{tmp_path}/events").read().count() == 4
+
+
 def test_a_history_is_built_and_repaired_from_files(spark, tmp_path):
     run = shell(spark, tmp_path)
     write_files(tmp_path, {"reload/LOAD1.csv": "u2,Bo,,,,active\n"})
