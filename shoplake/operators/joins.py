@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.hot_keys import PIECES, HotKeys
@@ -39,7 +39,7 @@ def salted_lookup(
     out by a hash of ``spread_by``, and only those keys are repeated in ``table``. A hash, unlike a random number,
     sends a row to the same task again when its stage is retried.
     """
-    if _is_broadcast(table):
+    if fits_broadcast(table):
         return lookup(rows, table, key, how)
     hot, pieces = HotKeys(census, key), F.coalesce(PIECES, F.lit(1))
     dealt = hot.mark(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
@@ -47,10 +47,14 @@ def salted_lookup(
     return lookup(dealt.drop(PIECES), repeated.drop(PIECES), [key, "_salt"], how).drop("_salt")
 
 
-def _is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if the session allows no broadcasts."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is small enough for it to broadcast ``rows`` by itself."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(rows.sparkSession)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -74,7 +74,7 @@ def side_by_side(request, application, zones, tmp_path_factory) -> Iterator[None
         arguments["spark"] = configure(application.newSession())
         test(**{name: arguments[name] for name in inspect.signature(test).parameters})
 
-    threads = int(os.environ.get("TEST_THREADS", os.cpu_count()))
+    threads = int(os.environ.get("TEST_THREADS", min(os.cpu_count(), 8)))
     pool = ThreadPoolExecutor(threads)
     for item in request.session.items:
         if threads == 1 or item.path.parent != Path(__file__).parent:

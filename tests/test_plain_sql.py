@@ -16,7 +16,8 @@ SETTINGS = {
     "awkward": {
         HOT_KEY_ROWS: "5",
         MAX_DEFERRED_UPSERTS: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "256",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     },
     "empty": {},

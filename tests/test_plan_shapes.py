@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import lookup, salted_lookup
+from shoplake.operators.merging import matching, probably_matching
 from shoplake.operators.timeline import Timeline
 from shoplake.plans.fact_orders import latest_orders, order_status_summary
 from shoplake.plans.sessions import session_rows
@@ -74,6 +75,17 @@ def test_a_small_table_is_broadcast_instead_of_salted(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_a_batch_too_large_to_broadcast_thins_out_the_table_before_its_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    table = spark.range(200_000).select(F.nullifzero("id").alias("key"))
+    batch = spark.range(5_000).select((F.nullifzero("id") * 7).cast("int").alias("key"))
+    assert 5_000 <= probably_matching(table, batch, ["key"]).count() < 10_000
+
+    matched = matching(table, batch, ["key"])
+    assert_same_rows(matched, batch)
+    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*BroadcastHashJoin \[_word", plan_of(matched))
+
+
 def test_a_lookup_in_a_freshly_grouped_table_spreads_a_hot_key(spark):
     skewed = skewed_rows(spark)
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
