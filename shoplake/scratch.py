@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.session import is_local
 from shoplake.storage import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -16,7 +17,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a folder below ``spark.checkpoint.dir``. It lasts until the application or :func:`scratch_scope` ends."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = f"file://{tempfile.gettempdir()}"
     folder = TemporaryFolder(spark, root, f"shoplake-{label}")

@@ -23,6 +23,14 @@ _TUNING = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# The defaults of these are made for clusters. One machine does best with a task per core.
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Put a session on UTC, and fill in the tuning settings that its owner has not chosen.
@@ -30,9 +38,10 @@ def configure(spark: SparkSession) -> SparkSession:
     Days, weeks and zone-less time text are UTC throughout the library, so the time zone is always set.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # List the day folders of a table with one task per core rather than one per folder.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (_TUNING | listing).items():
+    tuning = dict(_TUNING)
+    if is_local(spark):
+        tuning |= dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
+    for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
