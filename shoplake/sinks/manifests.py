@@ -1,6 +1,7 @@
 """The numbered JSON files that say which Parquet folders make up each version of a table."""
 
 import json
+import uuid
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -12,6 +13,15 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was published, and the job can be run again."""
 
 
+def new_folder(part: str, version: int) -> str:
+    """A name for the output of one write. It is never used twice, not even by a second attempt at that version."""
+    return f"{part}/{version:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.split("/")[1].partition("-")[0])
+
+
 @dataclass
 class Manifest:
     """One version of a table. It grows with the number of days and writes, not with rows or files."""
@@ -38,6 +48,17 @@ class Manifest:
             children[parent].append(name)
         return [f"{parent}/{{{','.join(names)}}}" for parent, names in children.items()]
 
+    def take_scattered(self, after_version: int) -> "Manifest":
+        """Move the folders written after that version into a manifest of their own, wherever a day has several."""
+        taken = Manifest(schemas=dict(self.schemas))
+        for part, by_day in self.folders.items():
+            for day, folders in by_day.items():
+                recent = [folder for folder in folders if _version_of(folder) > after_version]
+                if len(recent) > 1:
+                    taken.folders.setdefault(part, {})[day] = recent
+                    by_day[day] = [folder for folder in folders if _version_of(folder) <= after_version]
+        return taken
+
     def drop(self, part: str) -> None:
         self.schemas.pop(part, None)
         self.folders.pop(part, None)

@@ -8,7 +8,6 @@ Beside its rows a table can hold further named parts, such as a ledger of applie
 """
 
 import copy
-import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -21,15 +20,12 @@ from shoplake.operators.merging import DELETED, apply_changes, matching, without
 from shoplake.operators.ranking import first_per_key
 from shoplake.scratch import materialize, scratch_path
 from shoplake.session import configure
-from shoplake.sinks.manifests import Manifest, ManifestLog
+from shoplake.sinks.manifests import Manifest, ManifestLog, new_folder
 from shoplake.storage import Storage
 
 ROWS = "rows"
+"""The part that holds a table's own rows."""
 
-MAX_DEFERRED_UPSERTS = "spark.shoplake.maxDeferredUpserts"
-"""Session setting: how many upserts may wait beside a table before they are merged into its rows."""
-
-_DEFAULT_MAX_DEFERRED_UPSERTS = 30
 _DEFERRED = "deferred"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _UNPARTITIONED = "all"
@@ -107,13 +103,9 @@ class Table:
         return self
 
     def compact(self) -> None:
-        """Merge deferred upserts, and rewrite every day that is spread over several writes."""
+        """Compact the whole table in a commit of its own; see :meth:`Commit.compact`."""
         with self.commit() as commit:
-            commit.merge_deferred()
-            for part, folders in list(commit.manifest.folders.items()):
-                if days := {day for day, of_day in folders.items() if len(of_day) > 1}:
-                    rows = commit.read(part, days=days)
-                    commit.replace(rows.hint("rebalance") if _UNPARTITIONED in days else rows, part, days=days)
+            commit.compact()
 
 
 def scratch_table(rows: DataFrame, name: str) -> Table:
@@ -128,6 +120,11 @@ class Commit:
         self.table = table
         self.manifest = manifest
 
+    @property
+    def version(self) -> int:
+        """The version that this commit will be published as."""
+        return self.manifest.version + 1
+
     @property
     def marks(self) -> dict[str, int]:
         return self.manifest.marks
@@ -181,7 +178,17 @@ class Commit:
 
         ``changes`` holds each key at most once. Only the days with a changed key are rewritten.
         """
-        self._merge(_flagged(changes))
+        changes, keys = _flagged(changes), self.manifest.keys
+        if not keys:
+            raise ValueError(f"Table {self.table.path} has no keys to merge by.")
+        if not self.has():
+            self.append(without_deleted(changes))
+            return
+        self._admit(ROWS, without_deleted(changes).schema)
+        self.merge_deferred()
+        changes = materialize(changes)
+        days = self.table.days_of(matching(self.read(), changes, keys))
+        self.replace(apply_changes(self.read(days=days), changes, keys), days=days)
 
     def delete(self, doomed: DataFrame) -> int:
         """Remove the rows that agree with a row of ``doomed`` in all its columns, and return their number.
@@ -197,34 +204,27 @@ class Commit:
     def upsert(self, changes: DataFrame) -> None:
         """Like :meth:`merge`, for the frequent small changes of a stream: it costs only the writing of ``changes``.
 
-        Readers lay them over the rows until enough have gathered to be worth one merge.
+        Readers lay them over the rows until :meth:`compact` merges all that have gathered at once.
         """
         changes = _flagged(changes)
         self._admit(ROWS, without_deleted(changes).schema)
         waiting = len(self.manifest.folders[_DEFERRED][_UNPARTITIONED]) if self.has(_DEFERRED) else 0
         self.append(changes.withColumn("_upsert_no", F.lit(waiting)), _DEFERRED)
-        if waiting >= int(self.table.spark.conf.get(MAX_DEFERRED_UPSERTS, str(_DEFAULT_MAX_DEFERRED_UPSERTS))):
-            self.merge_deferred()
 
     def merge_deferred(self) -> None:
         """Merge the upserts that are waiting, if any, into the rows."""
         if self.has(_DEFERRED):
             changes = _newest(self.read(_DEFERRED), self.manifest.keys)
             self.manifest.drop(_DEFERRED)
-            self._merge(changes)
+            self.merge(changes)
 
-    def _merge(self, changes: DataFrame) -> None:
-        keys = self.manifest.keys
-        if not keys:
-            raise ValueError(f"Table {self.table.path} has no keys to merge by.")
-        if not self.has():
-            self.append(without_deleted(changes))
-            return
-        self._admit(ROWS, without_deleted(changes).schema)
+    def compact(self, after_version: int = 0) -> None:
+        """Merge deferred upserts, and gather the folders that a day has gained since ``after_version`` into one."""
         self.merge_deferred()
-        changes = materialize(changes)
-        days = self.table.days_of(matching(self.read(), changes, keys))
-        self.replace(apply_changes(self.read(days=days), changes, keys), days=days)
+        scattered = self.manifest.take_scattered(after_version)
+        for part, days in scattered.folders.items():
+            rows = _read(self.table, scattered, part, None)
+            self.append(rows.hint("rebalance") if _UNPARTITIONED in days else rows, part)
 
     def _admit(self, part: str, schema: StructType) -> StructType:
         """Create a missing part with ``schema``, or check that it has these columns. Returns the part's schema."""
@@ -236,7 +236,7 @@ class Commit:
 
     def _write(self, rows: DataFrame, part: str, by_day: str | None) -> dict[str, str]:
         """Write rows into a new folder, and return the sub-folder of each of their days."""
-        folder = f"{part}/{self.manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folder = new_folder(part, self.version)
         path = f"{self.table.path}/{folder}"
         if by_day is None:
             rows.write.parquet(path)

@@ -14,7 +14,11 @@ EVERY_MINUTE = timedelta(seconds=60)
 CATCH_UP = None
 """As an interval: work off what has arrived, then stop."""
 
-_LAST_BATCH = "last_batch"
+COMPACT_EVERY = "spark.shoplake.compactEvery"
+"""Session setting: after how many batches a stream gathers their small writes and merges their upserts."""
+
+_DEFAULT_COMPACT_EVERY = 30
+_LAST_BATCH, _COMPACTED_VERSION = "last_batch", "compacted_version"
 
 
 def triggered(writer: DataStreamWriter, interval: timedelta | None) -> DataStreamWriter:
@@ -39,6 +43,7 @@ def stream_into(
 
     After a crash Spark repeats the last batch. Its number is committed with its rows, so a repeat is recognised.
     """
+    compact_every = int(table.spark.conf.get(COMPACT_EVERY, str(_DEFAULT_COMPACT_EVERY)))
 
     def write(batch: DataFrame, number: int) -> None:
         with scratch_scope(), table.commit() as commit:
@@ -51,6 +56,9 @@ def stream_into(
                 return
             apply_batch(commit, batch)
             commit.marks[_LAST_BATCH] = number
+            if (number + 1) % compact_every == 0:
+                commit.compact(after_version=commit.marks.get(_COMPACTED_VERSION, 0))
+                commit.marks[_COMPACTED_VERSION] = commit.version
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_of(table))
     return triggered(writer.foreachBatch(write), interval).start()

@@ -5,7 +5,7 @@ import pytest
 from shoplake.operators.hot_keys import HOT_KEY_ROWS
 from shoplake.plain_sql import has_plain_sql, plain_sql
 from shoplake.queries import all_queries
-from shoplake.sinks.table import MAX_DEFERRED_UPSERTS
+from shoplake.streaming.runner import COMPACT_EVERY
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(query)}
@@ -15,7 +15,7 @@ SETTINGS = {
     "sample": {},
     "awkward": {
         HOT_KEY_ROWS: "5",
-        MAX_DEFERRED_UPSERTS: "1",
+        COMPACT_EVERY: "2",
         "spark.sql.autoBroadcastJoinThreshold": "256",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -17,9 +17,9 @@ from shoplake.sinks.table import Table, scratch_table
 from shoplake.sources.event_files import read_events
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming import alarms, changes, events, purchases, windows
-from shoplake.streaming.runner import CATCH_UP, replay
+from shoplake.streaming.runner import CATCH_UP, COMPACT_EVERY, replay
 from shoplake.streaming.sources import event_stream
-from tests.support import assert_same_rows, event_line, rows_of, run_sql, select, write_files
+from tests.support import assert_same_rows, data_files, event_line, rows_of, run_sql, select, write_files
 
 # Both cuts fall into the middle of a busy hour of the awkward zone.
 CUTS = [utc("2026-03-01 00:00:30"), utc("2026-03-01 00:31:00")]
@@ -39,6 +39,7 @@ def replay_with_crashes(folder: Path, start: Callable, *inputs: tuple[DataFrame,
     lost, settings = [], inputs[0][0].sparkSession.conf
     settings.set("spark.sql.shuffle.partitions", 2)
     settings.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    settings.set(COMPACT_EVERY, 2)
     replay(restart, *inputs, cuts=CUTS)
     assert lost
 
@@ -149,6 +150,18 @@ def test_a_live_stream_shows_open_hours_sets_late_rows_aside_and_releases_state(
     assert state == [1, 1]
 
 
+def test_a_stream_gathers_its_small_writes_and_rewrites_each_only_once(spark, zones, tmp_path):
+    spark.conf.set(COMPACT_EVERY, 2)
+    raw, table = RawZone(spark, zones["awkward"]), Table(spark, f"{tmp_path}/events")
+    replay(
+        lambda stream: events.start_deduplication(stream, table.path, CATCH_UP),
+        (raw.events(), "landed_at"),
+        cuts=[*CUTS, utc("2026-04-01")],
+    )
+    assert_same_rows(table.read(), result_of(events.stream_events_dedup, raw))
+    assert len(data_files(table)) == 2 and set(table.read(version=2).inputFiles()) < data_files(table)
+
+
 def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start_over(spark, zones, tmp_path):
     rows, table = RawZone(spark, zones["awkward"]).events(), Table(spark, f"{tmp_path}/events")
     with table.commit() as commit:

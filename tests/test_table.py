@@ -12,7 +12,7 @@ from shoplake.operators.merging import DELETED
 from shoplake.scratch import materialize, scratch_folder, scratch_scope
 from shoplake.sinks.catalog import Catalog
 from shoplake.sinks.manifests import ConcurrentWriteError
-from shoplake.sinks.table import MAX_DEFERRED_UPSERTS, Table
+from shoplake.sinks.table import Table
 from tests.support import data_files, failing_commits, rows_of
 
 
@@ -69,16 +69,17 @@ def test_a_merge_moves_and_removes_rows_and_leaves_other_days_alone(spark, tmp_p
     assert not data_files(table, "2026-03-02")
 
 
-def test_upserts_show_at_once_and_are_merged_when_enough_have_gathered(spark, tmp_path):
+def test_upserts_show_at_once_and_rewrite_nothing_until_they_are_merged(spark, tmp_path):
     table = small_table(spark, tmp_path)
-    spark.conf.set(MAX_DEFERRED_UPSERTS, 2)
     first_day = data_files(table, "2026-03-01")
     for value in (1, 2, 3):
-        assert data_files(table, "2026-03-01") == first_day
         with table.commit() as commit:
             commit.upsert(frame(spark, ("a", 2, value)))
         assert content(table.read(days=["2026-03-01", "2026-03-02"])) == [("a", 2, value), ("b", 2, 20)]
-    assert not data_files(table, "2026-03-01")
+        assert data_files(table, "2026-03-01") == first_day
+    rows = content(table.read())
+    table.compact()
+    assert content(table.read()) == rows and not data_files(table, "2026-03-01")
 
 
 def test_a_table_can_begin_with_upserts(spark, tmp_path):
