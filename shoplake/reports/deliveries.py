@@ -188,7 +188,7 @@ def event_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
 def referential_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The orphans on each foreign key between orders, order lines, events, users and products.
 
-    Deleted users and orders do not count as parents. A null reference is no orphan and is counted apart.
+    Deleted users and orders do not count as parents. A null key is no orphan and is counted apart.
     """
     raw = RawZone(spark, raw_dir)
     users, orders = raw.live(USERS), raw.live(ORDERS)

@@ -12,6 +12,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small increment still touches many days; keep several tasks so that its files are written in parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Daily sketches have a group per day. Beyond the default of 128 groups a task would start sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hours of event ids do not fit on the heap. RocksDB keeps them on disk and checkpoints only what has changed.
