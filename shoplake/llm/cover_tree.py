@@ -77,6 +77,9 @@ class CoverTree:
         counts = np.bincount(parents, minlength=len(self.points))
         return finer[np.argsort(parents)][ranges(offsets_of(counts)[nodes], counts[nodes])], counts[nodes]
 
+    def node_weights(self, level: int) -> np.ndarray:
+        return np.bincount(self.levels[level], self.weights, len(self.points))
+
     def below(self, level: int, nodes: np.ndarray) -> np.ndarray:
         """The points of these nodes."""
         return np.flatnonzero(np.isin(self.levels[level], nodes))
@@ -104,7 +107,8 @@ def join_trees(left: CoverTree, right: CoverTree | None, threshold: float) -> tu
         undecided = ~single & ~linked & (distances - spread <= reach)
 
         own, other = a[linked], b[linked]
-        for tree, nodes, gains, shift in ((left, own, right.weights[other], 0), (right, other, left.weights[own], split)):
+        sides = (left, own, right.node_weights(level)[other], 0), (right, other, left.node_weights(level)[own], split)
+        for tree, nodes, gains, shift in sides:
             points = tree.below(level, nodes)
             centres = tree.levels[level][points]
             links[points + shift] += np.bincount(nodes, gains, len(tree.points))[centres]
