@@ -137,8 +137,8 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
         hashes = minhashes(*shingle_sets(texts, 5), _MINHASHES, 0, np.uint64)
         return list_array(np.arange(len(texts) + 1) * _MINHASHES, hashes.view(np.int64).ravel())
 
-    hashes = sample.select("doc_id", "toxic", F.explode_outer(sketch("text")).alias("minhash"))
-    firsts = hashes.groupBy("minhash", "toxic").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    hashes = sample.select("doc_id", "toxic", F.posexplode_outer(sketch("text")).alias("order", "minhash"))
+    firsts = hashes.groupBy("order", "minhash", "toxic").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
     return sample.join(F.broadcast(materialize(firsts.filter(F.col("count") >= _OWN_MINHASHES))), "doc_id", "left_semi")
 
 
