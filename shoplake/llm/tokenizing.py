@@ -61,7 +61,8 @@ def decode(docs: DataFrame, model: PieceModel, *, ids: str = "ids", into: str =
             numbers = np.where((numbers >= 0) & (numbers < len(table)), numbers, unknown_id)
             data, offsets = text_bytes(table.take(numbers))
             firsts = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            starts = offsets[firsts[:-1]] + drops_space[np.append(numbers, unknown_id)[firsts[:-1]]]
+            first_visible = np.searchsorted(offsets, offsets[firsts[:-1]], side="right") - 1
+            starts = offsets[firsts[:-1]] + drops_space[np.append(numbers, unknown_id)[first_visible]]
             texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, offsets[firsts[1:]])]
             yield pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
 
