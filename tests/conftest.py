@@ -77,7 +77,7 @@ def side_by_side(request, application, zones, tmp_path_factory) -> Iterator[None
     threads = int(os.environ.get("TEST_THREADS", min(os.cpu_count(), 8)))
     pool = ThreadPoolExecutor(threads)
     for item in request.session.items:
-        if threads == 1 or item.path.parent != Path(__file__).parent:
+        if threads == 1 or Path(__file__).parent not in item.path.parents:
             continue
         arguments = {"zones": zones, **(item.callspec.params if hasattr(item, "callspec") else {})}
         arguments |= {"raw_dir": zones.get(arguments.get("raw_dir")), "tmp_path": tmp_path_factory.mktemp("test")}
