@@ -4,9 +4,10 @@ Each hour is judged by the four weeks before it, as a live monitor would have to
 time of day and its weekday, as medians that earlier incidents do not move, and how far normal hours stray from that.
 """
 
+from datetime import timedelta
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.joblog import measure, report
@@ -22,7 +23,7 @@ FALSE_ALARM_RATE = 1 / (24 * 365)
 """The share of normal hours that may raise an alarm."""
 
 _MEMORY_HOURS = 28 * 24
-_WARM_UP_HOURS = 7 * 24
+_WARM_UP_HOURS = 14 * 24
 # The standard deviation of a normal distribution per unit of mean absolute deviation.
 _DEVIATION_PER_MEAN_ABSOLUTE = 1.2533
 
@@ -30,22 +31,27 @@ _DEVIATION_PER_MEAN_ABSOLUTE = 1.2533
 def hourly_volumes(raw_events: DataFrame, order_feed: DataFrame) -> DataFrame:
     """``observed`` per ``series`` and ``hour``: events by their first landing, orders by the time they were placed.
 
-    Silent hours get a 0, since an outage is an anomaly too. After four silent weeks a series pauses, so that one
-    wrong date does not add years of them.
+    An order that is dated after its arrival, or over a day before the change file that brought it, counts when it
+    arrived. Every silent hour gets a 0, up to the last hour of either series, so an outage shows while it lasts. Only
+    stray dates before a series has begun, more than four weeks from the next, are not followed by silence.
     """
-    inserts = typed(order_feed.filter(F.col("op") == INSERT), ORDERS)
+    inserts = typed(order_feed.filter(F.col("op") == INSERT), ORDERS).filter(F.col("order_date").isNotNull())
+    is_stale = F.col("order_date") < F.col("file_time") - timedelta(days=1)
+    placed = F.when(is_stale, F.col("file_time")).otherwise(F.least("order_date", "changed_at"))
     times = {
         "events": identified(raw_events).groupBy("event_id").agg(F.min("landed_at").alias("time")),
-        "orders": inserts.groupBy("order_id").agg(F.min("order_date").alias("time")).dropna(),
+        "orders": inserts.groupBy("order_id").agg(F.min(placed).alias("time")).dropna(),
     }
     counts = union_all(
         rows.groupBy(F.lit(series).alias("series"), F.date_trunc("hour", "time").alias("hour")).count()
         for series, rows in times.items()
     )
-    gap = F.timestamp_diff("HOUR", "hour", F.lead("hour").over(Window.partitionBy("series").orderBy("hour")))
-    silent = F.least(F.coalesce(gap - 1, F.lit(0)), F.lit(_MEMORY_HOURS))
+    in_time, end = Window.partitionBy("series").orderBy("hour"), F.max("hour").over(Window.partitionBy())
+    gap = F.timestamp_diff("HOUR", "hour", F.coalesce(F.lead("hour").over(in_time), end + timedelta(hours=1))) - 1
+    has_begun = F.min("gap").over(in_time) <= _MEMORY_HOURS
     return (
-        counts.withColumn("silent", silent)
+        counts.withColumn("gap", gap)
+        .withColumn("silent", F.when(has_begun, F.col("gap")).otherwise(0))
         .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("silent").cast("int"))))
         .select(
             "series",
@@ -58,30 +64,37 @@ def hourly_volumes(raw_events: DataFrame, order_feed: DataFrame) -> DataFrame:
 def flag_anomalies(volumes: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
     """Add ``expected``, ``score`` in standard deviations and ``alarm``, which is spike, drop or null.
 
-    The first two weeks of a series have no score: one shows the daily rhythm, the next the weekly one and the spread.
-    The windows run on hourly totals, so the calendar bounds their size.
+    The first two weeks of a series have too little past, and are judged by the weeks around them instead. A silent hour
+    is judged together with the silence before it, so that an outage shows even where a single hour is often empty. The
+    windows run on hourly totals, so the calendar bounds their size.
     """
 
-    def past(*same: Column) -> WindowSpec:
-        return Window.partitionBy("series", *same).orderBy("hour_no").rangeBetween(-_MEMORY_HOURS, -1)
+    def usually(statistic: Column, *same: Column) -> Column:
+        hours = Window.partitionBy("series", *same).orderBy("hour_no")
+        past, around = (statistic.over(hours.rangeBetween(-_MEMORY_HOURS, last)) for last in (-1, _MEMORY_HOURS))
+        return F.coalesce(F.when(F.col("is_warm"), past), around)
 
-    def once_warm(seen: Column, value: Column) -> Column:
-        return F.when(F.count(seen).over(past()) >= _WARM_UP_HOURS, value)
+    def stabilised(count: Column) -> Column:
+        """Anscombe's square root gives counts of any size about the same spread: 1 if they come at random."""
+        return 2 * F.sqrt(count + 3 / 8)
 
-    level, usual, residual = F.col("level"), F.col("usual"), F.col("level") - F.col("usual")
-    weekday_factor = F.coalesce(F.percentile(level / usual, 0.5).over(past(F.weekday("hour"))), F.lit(1.0))
-    spread = F.greatest(_DEVIATION_PER_MEAN_ABSOLUTE * F.avg(F.abs(residual)).over(past()), F.lit(1.0))
+    level, usual, observed = F.col("level"), F.col("usual"), F.col("observed")
+    in_time = Window.partitionBy("series").orderBy("hour_no")
+    silence = Window.partitionBy("series", "busy_hours", observed == 0).orderBy("hour_no")
+    due = F.when(observed == 0, stabilised(F.sum("expected").over(silence))).otherwise(usual)
+    spread = F.greatest(_DEVIATION_PER_MEAN_ABSOLUTE * usually(F.avg(F.abs(level - usual))), F.lit(1.0))
     limit = NormalDist().inv_cdf(1 - false_alarm_rate / 2)
     return (
-        volumes.withColumn("hour_no", F.floor(F.unix_seconds("hour") / 3600))
-        # Anscombe's square root gives counts of any size about the same spread: 1 if they come at random.
-        .withColumn("level", 2 * F.sqrt(F.col("observed") + 3 / 8))
-        .withColumn("usual", once_warm(level, F.percentile(level, 0.5).over(past(F.hour("hour")))))
-        .withColumn("usual", usual * weekday_factor)
-        .withColumn("score", once_warm(residual, residual / spread))
+        volumes.withColumns({"hour_no": F.floor(F.unix_seconds("hour") / 3600), "level": stabilised(observed)})
+        .withColumn("is_warm", F.row_number().over(in_time) > _WARM_UP_HOURS)
+        .withColumn("busy_hours", F.count_if(observed > 0).over(in_time))
+        .withColumn("usual", usually(F.percentile(level, 0.5), F.hour("hour")))
+        .withColumn("usual", usual * usually(F.percentile(level / usual, 0.5), F.weekday("hour")))
+        .withColumn("expected", F.greatest(usual * usual / 4 - 3 / 8, F.lit(0.0)))
+        .withColumn("score", (level - due) / spread)
         .select(
             *volumes.columns,
-            F.when(usual.isNotNull(), F.greatest(usual * usual / 4 - 3 / 8, F.lit(0.0))).alias("expected"),
+            "expected",
             "score",
             F.when(F.col("score") > limit, "spike").when(F.col("score") < -limit, "drop").alias("alarm"),
         )

@@ -20,7 +20,7 @@ CANCELLATION = Classifier(
 )
 
 SETTLING_TIME = timedelta(days=7)
-"""Younger orders are no examples yet: many of their cancellations are still to come."""
+"""By default, younger orders are no examples yet: many of their cancellations are still to come."""
 
 # A buyer's record starts out as if they had this many orders with the shop's mean rate.
 _PRIOR_ORDERS = 4
@@ -61,17 +61,23 @@ def order_features(feed: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def predict_cancellations(raw: RawZone, cutoff: datetime, model_path: str) -> DataFrame:
+def predict_cancellations(
+    raw: RawZone, cutoff: datetime, model_path: str, settling_time: timedelta = SETTLING_TIME
+) -> DataFrame:
     """Train on the orders that had settled by ``cutoff``, save the model, and score the orders placed since."""
     orders = order_features(raw.feed(ORDERS), cutoff).filter(F.col("op") == INSERT)
-    settled = orders.filter(arrived_before(cutoff - SETTLING_TIME))
+    settled = orders.filter(arrived_before(cutoff - settling_time))
     examples = settled.withColumn("cancelled", F.col("cancelled_by_cutoff"))
     return CANCELLATION.backtest(examples, orders.filter(~arrived_before(cutoff)), "order_id", model_path)
 
 
-def order_cancellation_risk(spark: SparkSession, raw_dir: str, cutoff: datetime = LAST_CLOSE) -> DataFrame:
+def order_cancellation_risk(
+    spark: SparkSession, raw_dir: str, cutoff: datetime = LAST_CLOSE, settling_time: timedelta = SETTLING_TIME
+) -> DataFrame:
     """The risk score of each order placed from the cut-off on, beside whether it was cancelled.
 
-    A score uses only the order as it was inserted and what had arrived before the cut-off.
+    A score uses only the order as it was inserted and what had arrived before the cut-off. Orders of the last
+    ``settling_time`` before it count in their buyers' records, but are no examples, since their outcome is still open.
     """
-    return predict_cancellations(RawZone(spark, raw_dir), cutoff, scratch_path(spark, "cancellation_model"))
+    model_path = scratch_path(spark, "cancellation_model")
+    return predict_cancellations(RawZone(spark, raw_dir), cutoff, model_path, settling_time)

@@ -40,9 +40,12 @@ def engaged_users(user_feed: DataFrame, order_feed: DataFrame, raw_events: DataF
         )
     )
     browsed = (
-        raw_events.filter((F.col("landed_at") >= as_of - _RECENT) & (F.col("landed_at") < as_of))
+        raw_events.filter(F.col("landed_at") < as_of)
         .groupBy("user_id")
-        .agg(F.count("*").alias("recent_events"), F.max("landed_at").alias("last_visit"))
+        .agg(
+            F.count_if(F.col("landed_at") >= as_of - _RECENT).alias("recent_events"),
+            F.max("landed_at").alias("last_visit"),
+        )
     )
 
     def log_days_since(time: Column) -> Column:

@@ -15,7 +15,6 @@ from shoplake.joblog import Figures, measure, report
 from shoplake.operators.joins import union_all
 from shoplake.scratch import materialize
 
-_HASHED_FEATURES = 512
 # The penalty on coefficients, as a number of examples: it matters for small data and fades for large.
 _PRIOR_STRENGTH = 20.0
 
@@ -25,6 +24,7 @@ class Classifier:
     """Predicts the boolean column ``label`` as a probability in the column ``score``.
 
     Categories are hashed, so null and unseen values are scored like any other and no dictionary of values is built.
+    ``hash_slots``, at most 4,096, should be well above their number of values; the fit costs its square.
     Numbers should be of the order of 1; a null number counts as 0.
     """
 
@@ -32,14 +32,14 @@ class Classifier:
     score: str
     numbers: Sequence[str] = ()
     categories: Sequence[str] = ()
+    hash_slots: int = 512
 
     def train(self, examples: DataFrame, model_path: str) -> None:
         """Fit the model and save it at ``model_path``, which must not exist yet.
 
-        Examples that agree to one decimal are merged into one weighted row, so the data is read once and the
-        iterations of the fit run on a table that hardly grows with it.
+        The fit sees the very values that are later scored. Equal examples are merged into one weighted row.
         """
-        cells = examples.groupBy(*self.categories, *(F.round(name, 1).alias(name) for name in self.numbers)).agg(
+        cells = examples.groupBy(*self.categories, *self.numbers).agg(
             F.count("*").cast("double").alias("weight"), F.avg(F.col(self.label).cast("double")).alias("label")
         )
         # Laplace's prior, one case of each outcome, keeps the fit finite where only one outcome has been seen.
@@ -47,7 +47,7 @@ class Classifier:
         cells = materialize(union_all([cells, prior]))
         penalty = _PRIOR_STRENGTH / measure(cells, examples=F.sum("weight"))["examples"]
         hasher = FeatureHasher(
-            inputCols=[*self.numbers, *self.categories], outputCol="features", numFeatures=_HASHED_FEATURES
+            inputCols=[*self.numbers, *self.categories], outputCol="features", numFeatures=self.hash_slots
         )
         regression = GeneralizedLinearRegression(
             family="binomial", weightCol="weight", regParam=penalty, predictionCol=self.score

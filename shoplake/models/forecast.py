@@ -1,11 +1,13 @@
 """A forecast of ordered value per category and day: recent level, times linear growth, times a weekday pattern.
 
+All earlier weeks are learned from, by least squares in which a week's weight halves with every half-life of its age.
 A small category's own growth and pattern are mostly noise, so both are drawn towards those of the whole shop, the
 more so the fewer order lines it has. Fitting needs only sums, so it is one aggregation.
 """
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,33 +19,39 @@ from shoplake.operators.orders import lines_of
 from shoplake.scratch import materialize
 from shoplake.sources.raw_zone import RawZone
 
-_WEEKS = 8
-_MIDDLE_WEEK = -(_WEEKS + 1) / 2
-_WEEK_VARIANCE = (_WEEKS**2 - 1) / 12
+HALF_LIFE_WEEKS = 8.0
+
 # With this many lines a category's own shape and the shop's count equally.
 _HALF_TRUST_LINES = 20_000
 
 
-def forecast_categories(orders: DataFrame, items: DataFrame, products: DataFrame, start: date, days: int) -> DataFrame:
+def forecast_categories(
+    orders: DataFrame, items: DataFrame, products: DataFrame, start: date, days: int, half_life: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """``forecast`` for ``days`` days from ``start``, learned from earlier weeks, with ``actual`` and ``last_week``.
 
     ``last_week`` is the value of the same weekday in the week before ``start``: the forecast to beat.
     """
-    history = materialize(_category_history(orders, items, products, start, days))
-    shop = measure(history, **{name: or_zero(ratio(F.sum(name), F.sum("total"))) for name in _shape_sums()})
+    history = materialize(_category_history(orders, items, products, start, days, half_life))
+    shares = {name: or_zero(ratio(F.sum(name), F.sum("total"))) for name in _shape_sums(half_life)}
+    shop = measure(history, first_day=F.least(F.min("first_day"), F.lit(-7)), **shares)
+    weeks = np.arange(shop["first_day"], 0) // 7
+    weights = 0.5 ** (-weeks / half_life) / 7
+    middle = float(np.average(weeks, weights=weights))
+    variance = float(np.average((weeks - middle) ** 2, weights=weights))
     trust = F.col("lines") / (F.col("lines") + _HALF_TRUST_LINES)
 
     def blended(name: str) -> Column:
         return F.coalesce(trust * ratio(name, "total") + (1 - trust) * shop[name], F.lit(shop[name]))
 
     day = F.col("day")
-    growth = 1 + blended("moment") / _WEEK_VARIANCE * (F.floor(day / 7) - _MIDDLE_WEEK)
+    growth = 1 + (blended("moment") - middle) / max(variance, 1) * (F.floor(day / 7) - middle)
     weekday_share = F.array(*(blended(f"weekday_{n}") for n in range(7)))[day % 7]
     return history.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
         "category",
         F.date_add(F.lit(start), day).alias("forecast_day"),
         money(F.try_element_at("values", day), 28).alias("actual"),
-        F.greatest(F.col("total") / _WEEKS * growth * weekday_share, F.lit(0.0)).alias("forecast"),
+        F.greatest(F.col("total") / float(weights.sum()) * growth * weekday_share, F.lit(0.0)).alias("forecast"),
         money(F.try_element_at("values", day % 7 - 7), 28).alias("last_week"),
     )
 
@@ -60,21 +68,25 @@ def assess_forecast(forecast: DataFrame) -> Figures:
     return report("forecast", **figures)
 
 
-def _past_value() -> Column:
-    return F.when(F.col("day") < 0, F.col("value").cast("double")).otherwise(0.0)
+def _past_value(half_life: float) -> Column:
+    weight = F.pow(0.5, -F.floor(F.col("day") / 7) / half_life)
+    return F.when(F.col("day") < 0, weight * F.col("value").cast("double")).otherwise(0.0)
 
 
-def _shape_sums() -> dict[str, Column]:
+def _shape_sums(half_life: float) -> dict[str, Column]:
     """Divided by the total, these give the centre of mass in time and the share of each weekday."""
-    sums = {f"weekday_{n}": F.sum(F.when(F.pmod("day", F.lit(7)) == n, _past_value()).otherwise(0.0)) for n in range(7)}
-    return {"moment": F.sum(_past_value() * (F.floor(F.col("day") / 7) - _MIDDLE_WEEK)), **sums}
+    value = _past_value(half_life)
+    sums = {f"weekday_{n}": F.sum(F.when(F.pmod("day", F.lit(7)) == n, value).otherwise(0.0)) for n in range(7)}
+    return {"moment": F.sum(value * F.floor(F.col("day") / 7)), **sums}
 
 
-def _category_history(orders: DataFrame, items: DataFrame, products: DataFrame, start: date, days: int) -> DataFrame:
+def _category_history(
+    orders: DataFrame, items: DataFrame, products: DataFrame, start: date, days: int, half_life: float
+) -> DataFrame:
     """One row per category: its daily ``values`` by days since ``start``, and the sums over the days before it."""
     dated = orders.select("order_id", F.datediff("order_date", F.lit(start)).alias("day"))
     sold = (
-        lines_of(dated.filter(F.col("day").between(-7 * _WEEKS, days - 1)), items)
+        lines_of(dated.filter(F.col("day") < days), items)
         .groupBy("product_id", "day")
         .agg(F.sum(line_value()).alias("value"), F.count("*").alias("lines"))
     )
@@ -87,18 +99,25 @@ def _category_history(orders: DataFrame, items: DataFrame, products: DataFrame,
         .agg(
             F.map_from_entries(F.collect_list(F.when(F.isnotnull("day"), F.struct("day", "value")))).alias("values"),
             or_zero(F.sum(F.when(F.col("day") < 0, F.col("lines")))).alias("lines"),
-            F.sum(_past_value()).alias("total"),
-            *(column.alias(name) for name, column in _shape_sums().items()),
+            F.min("day").alias("first_day"),
+            F.sum(_past_value(half_life)).alias("total"),
+            *(column.alias(name) for name, column in _shape_sums(half_life).items()),
         )
     )
 
 
-def revenue_forecast(spark: SparkSession, raw_dir: str, start: date = LAST_CLOSE.date(), days: int = 14) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession,
+    raw_dir: str,
+    start: date = LAST_CLOSE.date(),
+    days: int = 14,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
+) -> DataFrame:
     """The forecast for each category and each of the coming days, beside the value that was then ordered.
 
-    The value is that of the lines of live orders in any status. Only days before ``start`` are learned from.
+    The value is that of the lines of live orders in any status. All days before ``start``, and no others, are learned from.
     """
     raw = RawZone(spark, raw_dir)
-    forecast = forecast_categories(raw.live(ORDERS), raw.items(), raw.products(), start, days)
+    forecast = forecast_categories(raw.live(ORDERS), raw.items(), raw.products(), start, days, half_life_weeks)
     assess_forecast(forecast)
     return forecast.drop("last_week")

@@ -1,6 +1,7 @@
 """Products to suggest to each buyer: those that go with what they have bought, filled up with best-sellers."""
 
 from datetime import datetime
+from math import log, sqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from shoplake.defaults import LAST_CLOSE
 from shoplake.functions.measures import or_zero
 from shoplake.joblog import Figures, measure, report
 from shoplake.layouts import ORDERS
-from shoplake.operators.baskets import companions
+from shoplake.operators.baskets import directed_pairs
 from shoplake.operators.joins import lookup, salted_lookup, union_all
 from shoplake.operators.orders import baskets_of, is_completed, lines_of
 from shoplake.operators.ranking import cumulate, top_per_key
@@ -17,10 +18,6 @@ from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
-# The model: each product's nearest neighbours, among those that share at least this many orders with it.
-_NEIGHBOURS = 20
-_MIN_SHARED_ORDERS = 2
-
 _RANKS_PER_ROW = 1_000
 _PURCHASE = ["user_id", "product_id"]
 
@@ -49,26 +46,45 @@ def recommend(raw: RawZone, cutoff: datetime, table: Table, size: int = 10) -> F
 def _candidates(purchases: DataFrame, size: int) -> DataFrame:
     """Products that a buyer does not own, with ``score`` and ``sales_rank``.
 
-    Each owned product votes for its neighbours with the share of its orders that hold them. A product's share of all
-    purchases is added, which ranks the products without votes.
+    Each owned product votes for all that it has an affinity with. A product's share of all purchases is added, which
+    ranks the products without votes.
     """
     owned = materialize(purchases.select(*_PURCHASE).distinct())
     chart = materialize(_sales_chart(owned))
-    neighbours = companions(baskets_of(purchases), _NEIGHBOURS, _MIN_SHARED_ORDERS)
-    neighbours = lookup(neighbours.withColumnRenamed("other", "product_id"), chart, "product_id", "inner")
+    neighbours = lookup(affinities(baskets_of(purchases), chart.count()), chart, "product_id", "inner")
     voters = owned.toDF("user_id", "item")
     votes = salted_lookup(voters, neighbours, "item", "inner", census=voters, spread_by="user_id")
     fillers = lookup(_ranks_to_try(owned, size), chart, "sales_rank", "inner")
     return (
         union_all([votes, fillers])
         .groupBy(*_PURCHASE)
-        .agg((or_zero(F.sum("confidence")) + F.max("share")).alias("score"), F.max("sales_rank").alias("sales_rank"))
+        .agg((or_zero(F.sum("affinity")) + F.max("share")).alias("score"), F.max("sales_rank").alias("sales_rank"))
         # The order of a sum changes its last digits; without them equal scores tie the same way in every run.
         .withColumn("score", F.round("score", 12))
         .join(owned, _PURCHASE, "left_anti")
     )
 
 
+def affinities(baskets: DataFrame, products: int) -> DataFrame:
+    """For each ``item``, the share of its orders that hold ``product_id`` beyond what chance explains, if positive.
+
+    Chance explains one order, the number expected of unrelated products, and the largest deviation from it that is
+    likely among so many ``products``. So a best-seller is not tied to the whole catalogue, while a product with many
+    true companions keeps them all.
+    """
+    expected = F.col("own.count") * (F.col("partner.count") / F.col("baskets"))
+    by_chance = 1 + expected + sqrt(2 * log(products + 1)) * F.sqrt(expected)
+    return (
+        directed_pairs(baskets, 2)
+        .filter(F.col("count") > by_chance)
+        .select(
+            F.col("own.id").alias("item"),
+            F.col("partner.id").alias("product_id"),
+            ((F.col("count") - by_chance) / F.col("own.count")).alias("affinity"),
+        )
+    )
+
+
 def _sales_chart(owned: DataFrame) -> DataFrame:
     """All products numbered by their distinct buyers, with their share of all purchases."""
     products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"), F.lit(1).alias("count"))

@@ -2,8 +2,8 @@
 
 Only frequent sets are extended, and only small baskets are searched for extensions. A large basket is instead asked
 whether it holds each candidate, which costs a join rather than the square of its size. A set that no small basket
-proposes can be frequent only if each of its items lies in enough large baskets; just those items are searched there.
-All counts are exact.
+proposes can be frequent only if each of its items lies in enough large baskets; just those items are searched there,
+in blocks whose pairs go to different tasks. All counts are exact.
 """
 
 from pyspark.sql import DataFrame
@@ -27,8 +27,9 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int, small_baske
     if max_size < 2:
         raise ValueError("A set has at least two items.")
     members = materialize(members.select("basket", "item").distinct())
-    sizes = members.groupBy("basket").agg((F.count("*") > small_basket).alias("is_large"))
-    baskets = measure(sizes, all=F.count("*"), large=F.count_if("is_large"))
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    is_large = F.col("size") > small_basket
+    baskets = measure(sizes, all=F.count("*"), large=F.count_if(is_large))
 
     # An item is its count and id, so that sets are spelled rarest item first.
     common = members.groupBy("item").count().filter(F.col("count") >= min_count)
@@ -37,9 +38,10 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int, small_baske
     )
     in_large = None
     if baskets["large"]:
-        searched, in_large = _set_large_aside(searched, sizes.filter("is_large"), min_count)
+        large = sizes.filter(is_large).select("basket", F.ceil(F.col("size") / max(small_basket, 2)).alias("blocks"))
+        searched, in_large = _set_large_aside(searched, large, min_count)
     else:
-        searched = searched.withColumn("counts", F.lit(True))
+        searched = searched.withColumns({"counts": F.lit(True), "blocks": F.lit(1)})
 
     levels = []
     for size in range(2, max_size + 1):
@@ -56,14 +58,19 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int, small_baske
     return union_all(levels).withColumn("baskets", F.lit(baskets["all"]))
 
 
+def directed_pairs(members: DataFrame, min_count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+    """Each frequent pair in both directions: the items ``own`` and ``partner``, its ``count``, and all ``baskets``."""
+    first, second = F.col("items")[0], F.col("items")[1]
+    both_ways = F.array(record(own=first, partner=second), record(own=second, partner=first))
+    return frequent_sets(members, min_count, 2, small_basket).select("count", "baskets", F.inline(both_ways))
+
+
 def companions(members: DataFrame, size: int, min_count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """For each ``item`` the ``size`` others that share the most baskets with it, at least ``min_count``.
 
     Returns ``item``, ``other``, ``rank``, ``count``, ``confidence`` and ``lift``. Ties go to the lesser ``other``.
     """
-    first, second = F.col("items")[0], F.col("items")[1]
-    both_ways = F.array(record(own=first, partner=second), record(own=second, partner=first))
-    pairs = frequent_sets(members, min_count, 2, small_basket).select("*", F.inline(both_ways))
+    pairs = directed_pairs(members, min_count, small_basket)
     confidence = F.col("count") / F.col("own.count")
     return top_per_key(pairs, ["own.id"], [F.desc("count"), "partner.id"], size, "rank").select(
         F.col("own.id").alias("item"),
@@ -77,18 +84,22 @@ def companions(members: DataFrame, size: int, min_count: int, small_basket: int
 
 def _set_large_aside(members: DataFrame, large: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """The members to search, of which those of large baskets only propose sets, and all members of large baskets."""
-    is_small = F.isnull("is_large")
-    marked = materialize(lookup(members, large, "basket").select("basket", "item_1", is_small.alias("counts")))
+    sizes = {"counts": F.isnull("blocks"), "blocks": F.coalesce("blocks", F.lit(1))}
+    marked = materialize(lookup(members, large, "basket").withColumns(sizes))
     in_large = marked.filter(~F.col("counts"))
     shared = in_large.groupBy("item_1").count().filter(F.col("count") >= min_count).select("item_1")
-    return marked.filter("counts").unionByName(lookup(in_large, shared, "item_1", "left_semi")), in_large.drop("counts")
+    searched = marked.filter("counts").unionByName(lookup(in_large, shared, "item_1", "left_semi"))
+    return searched, in_large.select("basket", "item_1")
 
 
 def _extend(found: DataFrame, items: list[str]) -> DataFrame:
-    """Combine the sets in a basket that differ only in their last item."""
+    """Combine the sets in a basket that differ only in their last item, one pair of its ``blocks`` at a time."""
     *prefix, last, added = items
-    extensions = found.drop("counts").withColumnRenamed(last, added)
-    return found.join(extensions, ["basket", *prefix]).filter(F.col(last) < F.col(added))
+    dealt = found.withColumn("own", F.pmod(F.xxhash64(last), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    extensions = dealt.select("basket", *prefix, last, "other", "own").toDF("basket", *prefix, added, "own", "other")
+    paired = dealt.join(extensions, ["basket", *prefix, "own", "other"])
+    return paired.filter(F.col(last) < F.col(added)).drop("own", "other")
 
 
 def _add_large_baskets(counted: DataFrame, in_large: DataFrame, items: list[str]) -> DataFrame:

@@ -9,13 +9,14 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from shoplake.defaults import LAST_CLOSE, RUN_TIME, utc
-from shoplake.layouts import ORDERS
-from shoplake.models.anomalies import flag_anomalies, traffic_anomalies
+from shoplake.layouts import ORDERS, USERS
+from shoplake.models.anomalies import FALSE_ALARM_RATE, flag_anomalies, traffic_anomalies
 from shoplake.models.cancellation import order_cancellation_risk
-from shoplake.models.churn import churn_prediction
+from shoplake.models.churn import churn_prediction, engaged_users
+from shoplake.models.classifier import Classifier
 from shoplake.models.forecast import revenue_forecast
 from shoplake.models.propensity import PURCHASE, predict_purchases, purchase_propensity
-from shoplake.models.recommendations import recommend
+from shoplake.models.recommendations import affinities, recommend
 from shoplake.models.segments import buyer_measures, customer_segments, segment_buyers
 from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
@@ -165,10 +166,64 @@ def test_traffic_series_count_everything_once_and_seldom_alarm(spark, zones, zon
                 SELECT 'orders', count(DISTINCT order_id) AS n FROM order_feed
                 WHERE op = 'I' AND order_date IS NOT NULL HAVING n > 0"""
     assert_same_rows(hours.groupBy("series").sum("observed"), select(zones[zone], totals))
+    assert hours.filter("score IS NULL").isEmpty()
     if zone == "large":
         assert hours.filter("alarm IS NOT NULL").count() < 0.02 * hours.count()
 
 
+def test_normal_hours_raise_alarms_at_about_the_stated_rate(spark):
+    noise, hours = np.random.default_rng(1), [utc("2026-02-01") + timedelta(hours=n) for n in range(100 * 24)]
+    volumes = [(str(usual), hour, int(noise.poisson(usual))) for usual in (3, 30, 300, 3_000) for hour in hours]
+    flagged = flag_anomalies(spark.createDataFrame(volumes, "series string, hour timestamp, observed bigint"))
+    assert flagged.filter("alarm IS NOT NULL").count() <= 3 * FALSE_ALARM_RATE * len(volumes)
+
+
+def test_an_outage_that_has_not_ended_raises_alarms(spark, zones, tmp_path):
+    tables = {name: rows_of(RawZone(spark, zones["sample"]).table(name)) for name in ("orders_cdc", "click_events")}
+    tables["click_events"] = [row for row in tables["click_events"] if row[-1] < at("2026-04-20")]
+    hours = traffic_anomalies(spark, write_raw_zone(tmp_path, **tables))
+    silent = rows_of(hours.filter("series = 'events' AND hour >= '2026-04-21'").select("observed", "alarm"))
+    assert len(silent) > 230 and set(silent) == {(0, "drop")}
+
+
+def test_the_forecast_learns_a_trend_from_all_weeks(spark, tmp_path):
+    def forecast(price) -> list[float]:
+        days = range(-210, 0)
+        raw_dir = write_raw_zone(
+            tmp_path / str(price(-210)),
+            products=[("p", None, "Books", None, None)],
+            orders_load=[(f"o{n}", None, str(CUTOFF + timedelta(days=n)), None, None) for n in days],
+            order_items=[(f"i{n}", f"o{n}", "p", 1, price(n)) for n in days],
+        )
+        return [row[3] for row in rows_of(revenue_forecast(spark, raw_dir))]
+
+    assert forecast(lambda day: 100 + day // 7) == pytest.approx(7 * [100] + 7 * [101])
+    assert forecast(lambda day: 100 if day > -140 else 50)[0] > 101
+
+
+def test_churn_features_see_a_visit_long_ago(spark, tmp_path):
+    visit = ("e", "u", *[None] * 6, CUTOFF - timedelta(days=50))
+    user = ("u", None, None, None, "2025-01-01", "active")
+    raw = RawZone(spark, write_raw_zone(tmp_path, users_load=[user], click_events=[visit]))
+    features = engaged_users(raw.feed(USERS), raw.feed(ORDERS), raw.events(), LAST_CLOSE).first()
+    assert (features.since_visit, features.recent_events) == (pytest.approx(np.log1p(50)), 0)
+
+
+def test_a_classifier_learns_from_small_differences(spark, tmp_path):
+    examples = spark.range(100_000).selectExpr("id % 2 = 0 AS outcome", "IF(id % 2 = 0, 0.04D, 0D) AS number")
+    classifier = Classifier("outcome", "score", numbers=["number"], hash_slots=4)
+    classifier.train(examples, f"{tmp_path}/model")
+    low, high = rows_of(classifier.predict(examples.limit(2), f"{tmp_path}/model"))
+    assert low[-1] < 0.1 and high[-1] > 0.9
+
+
+def test_a_product_keeps_all_its_true_companions_and_a_best_seller_none_by_chance(spark):
+    baskets = [(n, item) for n in range(400) for item in ("hub", f"companion {n % 40}")]
+    baskets += [(n, f"other {n % 50}") for n in range(400, 8_000)] + [(n, "best") for n in range(0, 8_000, 3)]
+    found = affinities(spark.createDataFrame(baskets, ["basket", "item"]), 92).groupBy("item").count()
+    assert dict(rows_of(found)) == {"hub": 40, **{f"companion {n}": 1 for n in range(40)}}
+
+
 @pytest.mark.parametrize("usual", [200, 2_000_000])
 def test_an_outage_and_a_flood_are_found_at_any_volume(spark, usual):
     def rhythm(hour: datetime) -> float:
