@@ -6,9 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.calendar import time_bucket
 from shoplake.operators.joins import union_all
-from shoplake.operators.timeline import STRETCH, Timeline
+from shoplake.operators.timeline import Timeline
 from shoplake.scratch import materialize
 
 
@@ -59,7 +58,7 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, time: str, value
     )
     probes = facts.withColumns({"_time": F.col(time), "_is_fact": F.lit(True)})
 
-    timeline = Timeline(key, ("_time", "_is_fact"), time_bucket("_time", STRETCH))
+    timeline = Timeline(key, ("_time", "_is_fact"))
     merged = timeline.annotate(materialize(union_all([probes, starts])), before={"_version": F.col("_version")})
     lasts = F.col("_version._end").isNull() | (F.col("_version._end") > F.col(time))
     return merged.filter("_is_fact").select(

@@ -5,11 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.calendar import time_bucket
 from shoplake.functions.measures import EVENT_COUNTS, event_counts
 from shoplake.functions.parsing import parse_time
 from shoplake.functions.rows import computed_once
-from shoplake.operators.timeline import STRETCH, Timeline
+from shoplake.operators.timeline import Timeline
 
 EVENT_ORDER = ("event_time", "event_id")
 CLEAN_COLUMNS = ("user_id", "event_type", "product_id", "event_time", "session_id", "device", "referrer", "landed_at")
@@ -56,7 +55,7 @@ def timed_events(raw_events: DataFrame, *columns: str) -> DataFrame:
 
 def event_timeline(key: str) -> Timeline:
     """The events of each user or session in time order."""
-    return Timeline(key, EVENT_ORDER, time_bucket("event_time", STRETCH))
+    return Timeline(key, EVENT_ORDER)
 
 
 def count_sessions(arrivals: DataFrame) -> DataFrame:

@@ -21,8 +21,6 @@ from shoplake.operators.timeline import Timeline
 
 FEED_ORDER = ("file_time", "row_no")
 
-_ROWS_PER_STRETCH = 1_000_000
-
 
 def load_rows(load: DataFrame, layout: FeedLayout, load_time: datetime) -> DataFrame:
     """A full load as the inserts that start a feed."""
@@ -89,9 +87,8 @@ def live_rows(feed: DataFrame, layout: FeedLayout) -> DataFrame:
 
 
 def feed_timeline(layout: FeedLayout) -> Timeline:
-    """Each key's rows in feed order. A hot key is cut between files, and inside very large files."""
-    stretch = F.struct("file_time", F.floor(F.col("row_no") / _ROWS_PER_STRETCH).alias("block"))
-    return Timeline(layout.key, FEED_ORDER, stretch)
+    """Each key's rows in feed order."""
+    return Timeline(layout.key, FEED_ORDER)
 
 
 def with_previous(feed: DataFrame, layout: FeedLayout, columns: Sequence[str]) -> DataFrame:

@@ -1,39 +1,43 @@
 """Finding the keys that hold too many rows for one task.
 
-Keys are counted by hash bucket, which bounds what each task sends however many keys there are. The few cold keys that
-share a hot key's bucket are treated as hot too, which is harmless.
+Keys are counted in a sample that is just dense enough to tell such a key, so the bound holds at any size of table.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.shoplake.hotKeyRows"
-"""Session setting: a key with fewer rows never counts as hot. It affects speed, never results."""
+"""Session setting: about how many rows of one key a task should take. It affects speed, never results."""
 
 PIECES = "_pieces"
 """The column that tells over how many tasks a hot key should be spread. It is null for all other keys."""
 
 _DEFAULT_HOT_KEY_ROWS = 10_000
-_BUCKETS = 2**16
-# A bucket is hot from one in this many rows on, so at most this many buckets are hot.
-_MAX_HOT_BUCKETS = 2_048
+_SAMPLED_AT_LIMIT = 100
+# Several small pieces in place of each large one fall more evenly on the tasks.
+_PIECES_PER_TASK = 8
+# This bounds the broadcast. Should more keys be hot, each of the others holds less than one in so many rows.
+_MOST_HOT_KEYS = 1_000_000
 
 
 class HotKeys:
-    """The hot values of the column ``key`` in ``census``, which should be cheap to scan. Nothing runs before use."""
+    """The hot values of the column ``key`` in ``census``, which should be cheap to scan. False if there are none."""
 
     def __init__(self, census: DataFrame, key: str):
-        threshold = int(census.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        # Unlike a remainder this is never null, so Spark adds no filter and all uses of the counts share one scan.
-        self._bucket = F.xxhash64(key).bitwiseAND(_BUCKETS - 1)
-        counts = census.groupBy(self._bucket.alias("_bucket")).count()
-        pieces = F.floor(F.col("count") * _MAX_HOT_BUCKETS / counts.agg(F.sum("count")).scalar())
-        self._hot = (
-            counts.filter(F.col("count") >= threshold)
-            .select("_bucket", pieces.alias(PIECES))
-            .filter(F.col(PIECES) >= 1)
-        )
+        spark, self._hash = census.sparkSession, F.xxhash64(key)
+        limit = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        tasks, rate = int(spark.conf.get("spark.sql.shuffle.partitions")), min(_SAMPLED_AT_LIMIT / limit, 1.0)
+        counts = census.select(self._hash.alias("_hash")).sample(rate, seed=0).groupBy("_hash").count()
+        pieces = F.least(F.ceil(F.col("count") / (rate * limit)), F.lit(tasks)) * _PIECES_PER_TASK
+        hot = counts.filter(F.col("count") >= rate * limit).select("_hash", pieces.alias(PIECES), "count")
+        self._found = hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+
+    def __bool__(self) -> bool:
+        return bool(self._found)
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the column ``PIECES``, without a shuffle."""
-        return rows.join(F.broadcast(self._hot), self._bucket == F.col("_bucket"), "left").drop("_bucket")
+        columns = {name: pa.array([row[name] for row in self._found], pa.int64()) for name in ("_hash", PIECES)}
+        hot = rows.sparkSession.createDataFrame(pa.table(columns))
+        return rows.join(F.broadcast(hot), self._hash == F.col("_hash"), "left").drop("_hash")

@@ -39,9 +39,9 @@ def salted_lookup(
     out by a hash of ``spread_by``, and only those keys are repeated in ``table``. A hash, unlike a random number,
     sends a row to the same task again when its stage is retried.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) or not (hot := HotKeys(census, key)):
         return lookup(rows, table, key, how)
-    hot, pieces = HotKeys(census, key), F.coalesce(PIECES, F.lit(1))
+    pieces = F.coalesce(PIECES, F.lit(1))
     dealt = hot.mark(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
     repeated = hot.mark(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return lookup(dealt.drop(PIECES), repeated.drop(PIECES), [key, "_salt"], how).drop("_salt")

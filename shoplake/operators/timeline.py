@@ -1,34 +1,26 @@
 """Looking back and ahead along the rows of a key, also when that key holds a large share of all rows.
 
-A window partitioned by the key alone sorts a hot key in a single task. Here the rows of hot keys are cut into
-consecutive stretches that are scanned in parallel, and one summary row per stretch carries values across the cuts.
-All other keys stay in one piece, so the rows are shuffled once, as for a plain window.
+A window partitioned by the key alone sorts a hot key in a single task. Here Spark cuts the rows of hot keys into
+stretches of even size, wherever they lie in time, and one summary row per stretch carries values across the cuts. All
+other keys go through a plain window.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoplake.operators.hot_keys import PIECES, HotKeys
-
-STRETCH = timedelta(minutes=10)
-"""How much of a hot key's activity one task scans, on timelines that are ordered by time."""
+from shoplake.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each ``key`` in the order ``order``.
-
-    ``stretch`` tells where a hot key may be cut, and must never decrease along the order. Rows with a null key or
-    stretch are kept, but nothing is carried to them across a cut.
-    """
+    """The rows of each ``key`` in the order ``order``. Null is a key, and sorts first."""
 
     key: str
     order: Sequence[str]
-    stretch: Column
 
     def annotate(
         self,
@@ -56,28 +48,31 @@ class Timeline:
                 **{name: F.sum(name).over(so_far) for name in totals},
             }
 
-        def position_if_filled(name: str) -> Column:
-            return F.when(F.col(name).isNotNull(), F.struct(*self.order))
+        values = rows.withColumns({**before, **after, **totals})
+        whole_keys = scan(Window.partitionBy(self.key).orderBy(*self.order))
+        columns = [*(name for name in rows.columns if name not in whole_keys), *whole_keys]
+        if not (hot_keys := HotKeys(rows if census is None else census, self.key)):
+            return values.withColumns(whole_keys).select(*columns)
+
+        marked, place = hot_keys.mark(values), [*self.order, "_tie"]
+        hot = materialize(marked.filter(F.isnotnull(PIECES)).withColumn("_tie", F.monotonically_increasing_id()))
+        stretch = F.struct(F.col(self.key).alias("key"), F.spark_partition_id().alias("number"))
+        cut = materialize(hot.repartitionByRange(self.key, *place).withColumn("_stretch", stretch))
 
-        is_hot = F.col(PIECES).isNotNull()
-        marked = HotKeys(rows if census is None else census, self.key).mark(rows)
-        cut = marked.withColumns({**before, **after, **totals, "_stretch": F.when(is_hot, self.stretch)})
-        stretches = (
-            cut.filter(is_hot)
-            .groupBy(self.key, "_stretch")
-            .agg(
-                *(F.max_by(name, position_if_filled(name)).alias(name) for name in before),
-                *(F.min_by(name, position_if_filled(name)).alias(name) for name in after),
-                *(F.sum(name).alias(name) for name in totals),
-            )
+        def place_if_filled(name: str) -> Column:
+            return F.when(F.col(name).isNotNull(), F.struct(*place))
+
+        stretches = cut.groupBy("_stretch").agg(
+            *(F.max_by(name, place_if_filled(name)).alias(name) for name in before),
+            *(F.min_by(name, place_if_filled(name)).alias(name) for name in after),
+            *(F.sum(name).alias(name) for name in totals),
         )
-        across = scan(Window.partitionBy(self.key).orderBy("_stretch"))
+        across = scan(Window.partitionBy("_stretch.key").orderBy("_stretch.number"))
         across.update({name: across[name] - F.col(name) for name in totals})
-        carried = stretches.select(self.key, "_stretch", *(across[name].alias(f"_carried_{name}") for name in across))
+        carried = stretches.select("_stretch", *(across[name].alias(f"_carried_{name}") for name in across))
+        mended = {name: F.coalesce(name, f"_carried_{name}") for name in (*before, *after)}
+        mended |= {name: F.col(name) + F.col(f"_carried_{name}") for name in totals}
 
-        within = cut.withColumns(scan(Window.partitionBy(self.key, "_stretch").orderBy(*self.order)))
-        return within.join(carried, [self.key, "_stretch"], "left").select(
-            *(name for name in rows.columns if name not in across),
-            *(F.coalesce(name, f"_carried_{name}").alias(name) for name in (*before, *after)),
-            *((F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name) for name in totals),
-        )
+        within = cut.withColumns(scan(Window.partitionBy("_stretch").orderBy(*place)))
+        cold = marked.filter(F.isnull(PIECES)).withColumns(whole_keys)
+        return cold.select(*columns).union(within.join(carried, "_stretch").withColumns(mended).select(*columns))

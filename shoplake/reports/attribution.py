@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.calendar import time_bucket
 from shoplake.functions.measures import is_event
 from shoplake.functions.rows import record
 from shoplake.layouts import ORDERS
@@ -13,7 +12,7 @@ from shoplake.operators.events import event_timeline, timed_events
 from shoplake.operators.joins import union_all
 from shoplake.operators.markov import removal_effects
 from shoplake.operators.orders import is_completed
-from shoplake.operators.timeline import STRETCH, Timeline
+from shoplake.operators.timeline import Timeline
 from shoplake.scratch import materialize
 from shoplake.sources.raw_zone import RawZone
 
@@ -37,7 +36,7 @@ def first_and_last_touch(orders: DataFrame, raw_events: DataFrame, look_back: ti
     touches = timed_events(raw_events, "user_id", "referrer").dropna(subset=["user_id", "referrer"])
 
     kind = F.col("kind")
-    annotated = Timeline("user_id", ("event_time", "kind", "event_id"), time_bucket("event_time", STRETCH)).annotate(
+    annotated = Timeline("user_id", ("event_time", "kind", "event_id")).annotate(
         union_all([touches.withColumn("kind", F.lit(_TOUCH)), orders.select(*columns, F.inline(marks))]),
         before={"last": F.when(kind == _TOUCH, F.struct("referrer", "event_time"))},
         after={"next_referrer": F.col("referrer")},

@@ -42,8 +42,9 @@ def test_text_is_parsed_or_null(spark, parse, cases):
 @pytest.mark.parametrize("hot_from", [1, 50, 1_000_000])
 def test_a_timeline_gives_the_same_whichever_keys_are_cut(spark, hot_from):
     spark.conf.set(HOT_KEY_ROWS, hot_from)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     pick = random.Random(1).choice
-    rows = [(pick(["hot", "hot", *"abcd"]), place, pick([None] * 9 + [place])) for place in range(200)]
+    rows = [(pick(["hot", "hot", None, *"abc"]), place, pick([None] * 9 + [place])) for place in range(200)]
     expected = []
     for key, place, value in rows:
         earlier = [other[2] for other in rows if other[0] == key and other[1] < place]
@@ -51,7 +52,7 @@ def test_a_timeline_gives_the_same_whichever_keys_are_cut(spark, hot_from):
         nearest = [next((value for value in values if value is not None), None) for values in (earlier[::-1], later)]
         expected.append((key, place, value, *nearest, len(earlier) + 1))
 
-    annotated = Timeline("key", ["place"], F.floor(F.col("place") / 10)).annotate(
+    annotated = Timeline("key", ["place"]).annotate(
         spark.createDataFrame(rows, "key string, place int, value int"),
         before={"last": F.col("value")},
         after={"next": F.col("value")},
