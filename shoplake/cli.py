@@ -44,8 +44,8 @@ def _interval(text: str) -> timedelta | None:
 _OPTIONS = {
     "raw": {"required": True, "help": "folder of the raw zone"},
     "landed": {"action": "store_true", "help": "the raw zone holds Parquet tables, not CSV and JSON files"},
-    "warehouse": {"required": True, "help": "folder of the curated tables"},
-    "database": {"help": "catalog database for the views; without it they end with the run"},
+    "warehouse": {"help": "folder of the curated tables; by default that of the database"},
+    "database": {"help": "catalog database for the tables and views; without it the names end with the run"},
     "run-time": {"required": True, "type": utc, "help": "ISO time that names the run and stamps what it writes"},
     "run": {"required": True, "type": int, "help": "number of this run, stored in last_run"},
     "gate": {"action": "store_true", "help": "fail if a quality rule fails"},
@@ -53,12 +53,10 @@ _OPTIONS = {
     "load-time": {"type": utc, "default": LOAD_TIME, "help": "ISO time at which the load was taken"},
     "changes": {"required": True, "help": "path or glob of the CSV change files"},
     "events": {"required": True, "help": "folder of JSON event files"},
-    "joined": {"action": "store_true", "help": "a line of an event file may hold several objects"},
-    "table": {"required": True, "help": "path of the table"},
-    "users": {"required": True, "help": "path of the table to take the buyers from"},
-    "results": {"required": True, "help": "path of the table of quality results"},
-    "quarantine": {"required": True, "help": "path of the table for rows that fail validation"},
-    "set-aside": {"required": True, "help": "path of the table for rows that are late or have no id"},
+    "table": {"required": True, "help": "name or path of the table"},
+    "users": {"required": True, "help": "name or path of the table to take the buyers from"},
+    "results": {"required": True, "help": "name or path of the table of quality results"},
+    "set-aside": {"required": True, "help": "name or path of the table for rows that are late or have no id"},
     "tracked": {"nargs": "+", "choices": USERS.attributes, "help": "make a version only if one of these changes"},
     "strict": {"action": "store_true", "help": "refuse a batch that changes a user more than once"},
     "source": {"required": True, "choices": _LAYOUTS, "help": "the captured table"},
@@ -67,7 +65,6 @@ _OPTIONS = {
     "old": {"required": True, "help": "the earlier snapshot, as Parquet"},
     "new": {"required": True, "help": "the later snapshot, as Parquet"},
     "every": {"type": _interval, "default": EVERY_MINUTE, "help": "seconds between batches (60), or catch-up"},
-    "keep": {"type": int, "default": 2, "help": "how many of the newest versions stay readable (2)"},
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
     "set": {"nargs": "+", "default": (), "metavar": "PARAMETER=VALUE", "help": "ISO times, seconds, comma lists"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
@@ -87,11 +84,11 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("raw", "warehouse", "run-time", "landed", "joined", "database", "gate")
+@_command("raw", "warehouse", "run-time", "landed", "database", "gate")
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Run the users, sessions and orders jobs, the quality rules and the views; resumes after a failure."""
     run = NightlyRun(spark, args.warehouse, args.run_time, args.database, gate=args.gate)
-    counts = run.from_tables(RawZone(spark, args.raw)) if args.landed else run.from_files(args.raw, joined=args.joined)
+    counts = run.from_tables(RawZone(spark, args.raw)) if args.landed else run.from_files(args.raw)
     counts.orderBy("step", "metric").show(truncate=False)
 
 
@@ -101,10 +98,10 @@ def users(spark: SparkSession, args: Namespace) -> None:
     run_users_job(spark, args.load, args.changes, args.table, args.run_time, tracked=args.tracked, strict=args.strict)
 
 
-@_command("events", "table", "joined")
+@_command("events", "table")
 def sessions(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the sessions table from all event files."""
-    run_sessions_job(spark, args.events, args.table, joined=args.joined)
+    run_sessions_job(spark, args.events, args.table)
 
 
 @_command("load", "changes", "users", "table")
@@ -113,7 +110,7 @@ def orders(spark: SparkSession, args: Namespace) -> None:
     run_orders_job(spark, args.load, args.changes, args.users, args.table)
 
 
-@_command("events", "table", "run", "joined")
+@_command("events", "table", "run")
 def merge_sessions(spark: SparkSession, args: Namespace) -> None:
     """Add a folder of newly landed event files to a sessions table."""
     add_to_sessions(_events(spark, args), sessions_table(spark, args.table), args.run)
@@ -149,19 +146,19 @@ def replicate_orders(spark: SparkSession, args: Namespace) -> None:
     rebuild_orders(_whole_feed(spark, ORDERS, args), args.table)
 
 
-@_command("load", "load-time", "changes", "table", "quarantine")
+@_command("load", "load-time", "changes", "table")
 def check_orders(spark: SparkSession, args: Namespace) -> None:
     """Divide the order feed into sound, typed rows and a quarantine."""
-    validate_orders(_whole_feed(spark, ORDERS, args), Table(spark, args.table), Table(spark, args.quarantine))
+    validate_orders(_whole_feed(spark, ORDERS, args), args.table)
 
 
-@_command("events", "table", "quarantine", "joined")
+@_command("events", "table")
 def check_events(spark: SparkSession, args: Namespace) -> None:
     """Divide events into valid ones and a quarantine."""
-    validate_events(_events(spark, args), Table(spark, args.table), Table(spark, args.quarantine))
+    validate_events(_events(spark, args), args.table)
 
 
-@_command("events", "table", "joined")
+@_command("events", "table")
 def dedup_events(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the table of typed events without copies."""
     clean_events(_events(spark, args), args.table)
@@ -201,14 +198,21 @@ def capture(spark: SparkSession, args: Namespace) -> None:
 
 @_command("table")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the days of a table that many small commits have scattered. No job may write to it meanwhile."""
-    Table(spark, args.table).compact()
+    """Rewrite the partitions that many small commits have scattered. No job may write to the table meanwhile."""
+    with Table(spark, args.table).commit() as commit:
+        commit.compact()
 
 
-@_command("table", "keep")
+@_command("table")
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Enter a stored table under its name in a catalog that does not know it yet."""
+    Table(spark, args.table).publish()
+
+
+@_command("table")
 def obsolete(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that only old versions of a table use, for a retention job to delete."""
-    for folder in Table(spark, args.table).obsolete_folders(args.keep):
+    """Print the folders that neither a table nor its views read any more, for a retention job to delete."""
+    for folder in Table(spark, args.table).obsolete_folders():
         print(folder)
 
 
@@ -223,37 +227,37 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-@_command("events", "folder", "every", "joined")
+@_command("events", "folder", "every")
 def stream_landing(spark: SparkSession, args: Namespace) -> None:
     """Land arriving events as gzip JSON files in dated folders."""
     await_all(events.start_landing(_arriving_events(spark, args), args.folder, args.every))
 
 
-@_command("events", "table", "every", "joined")
+@_command("events", "table", "every")
 def stream_dedup(spark: SparkSession, args: Namespace) -> None:
     """Append each arriving event to a table exactly once."""
     await_all(events.start_deduplication(_arriving_events(spark, args), args.table, args.every))
 
 
-@_command("events", "table", "set-aside", "every", "joined")
+@_command("events", "table", "set-aside", "every")
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Count arriving events per session and hour."""
     await_all(windows.start_sessions(_arriving_events(spark, args), args.table, args.set_aside, args.every))
 
 
-@_command("events", "table", "every", "joined")
+@_command("events", "table", "every")
 def stream_funnel(spark: SparkSession, args: Namespace) -> None:
     """Keep the conversion funnel of the last hour."""
     await_all(windows.start_funnel(_arriving_events(spark, args), args.table, args.every))
 
 
-@_command("events", "table", "every", "joined")
+@_command("events", "table", "every")
 def stream_alarms(spark: SparkSession, args: Namespace) -> None:
     """Watch the completeness of arriving events."""
     await_all(alarms.start_alarms(_arriving_events(spark, args), args.table, args.every))
 
 
-@_command("events", "changes", "table", "every", "joined")
+@_command("events", "changes", "table", "every")
 def stream_matches(spark: SparkSession, args: Namespace) -> None:
     """Match purchase events with new orders."""
     streams = _arriving_events(spark, args), change_stream(spark, ORDERS, args.changes)
@@ -280,11 +284,11 @@ def stream_revenue(spark: SparkSession, args: Namespace) -> None:
 
 
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_events(spark, args.events, joined=args.joined)
+    return read_events(spark, args.events)
 
 
 def _arriving_events(spark: SparkSession, args: Namespace) -> DataFrame:
-    return event_stream(spark, args.events, joined=args.joined)
+    return event_stream(spark, args.events)
 
 
 def _whole_feed(spark: SparkSession, layout: FeedLayout, args: Namespace) -> DataFrame:

@@ -1,6 +1,7 @@
 """What jobs tell their operators, through the ``shoplake`` logger."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
@@ -36,8 +37,8 @@ def report(job: str, /, **figures: int | float | None) -> Figures:
     return figures
 
 
-def preview(job: str, title: str, rows: DataFrame, lines: int = 20) -> None:
-    """Log the first ``lines`` rows. Nothing is computed unless the logger would show them."""
+def preview(job: str, title: str, rows: Callable[[], DataFrame], lines: int = 20) -> None:
+    """Log the first ``lines`` rows. Nothing is listed or computed unless the logger would show them."""
     if log.isEnabledFor(logging.INFO):
-        for row in rows.take(lines):
+        for row in rows().take(lines):
             log.info("%s: %s: %s", job, title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))

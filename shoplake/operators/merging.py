@@ -1,19 +1,15 @@
 """Setting a batch of rows against a much larger table by key. Null is a key like any other here."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import broadcast_limit, fits_broadcast, join_null_safe
+from shoplake.operators.joins import join_null_safe
 
 DELETED = "_deleted"
 """The boolean column that marks, among changes, the keys to remove."""
 
-# A word of a Bloom filter is broadcast as two longs: its number and its bits.
-_BYTES_PER_WORD = 16
-
 
 def without_deleted(changes: DataFrame) -> DataFrame:
     return changes.filter(~F.col(DELETED)).drop(DELETED)
@@ -28,35 +24,10 @@ def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
 def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``batch``.
 
-    The table is scanned but hardly shuffled: a small batch is broadcast, and for a larger one only the rows that pass
-    :func:`probably_matching` are. ``batch`` should be read from files, so that Spark knows its size.
+    ``batch`` should be read from files: Spark then knows its size, and broadcasts a small one instead of shuffling the
+    table.
     """
-    wanted = batch.select(*keys).distinct()
-    if not fits_broadcast(wanted):
-        table = probably_matching(table, batch, keys)
-    # Spark would move a semi join in front of the filter's join; an inner join keeps its place.
-    return join_null_safe(table, wanted, keys, "inner")
-
-
-def probably_matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of ``table`` whose key occurs in ``batch``, and some others, by a Bloom filter of the batch's keys.
-
-    Each key sets three bits in one word. There are only as many words as the session allows to be broadcast, so a
-    larger batch makes the filter let more rows pass but never makes it grow.
-    """
-    word_count = broadcast_limit(table.sparkSession) // _BYTES_PER_WORD
-    if word_count < 1:
-        return table
-
-    def with_bits(rows: DataFrame) -> DataFrame:
-        digest = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
-        places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
-        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-        return rows.withColumns({"_word": F.pmod(digest, F.lit(word_count)), "_bits": reduce(Column.bitwiseOR, bits)})
-
-    words = with_bits(batch).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    all_set = F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")
-    return with_bits(table).join(F.broadcast(words), "_word").filter(all_set).select(*table.columns)
+    return join_null_safe(table, batch.select(*keys), keys, "left_semi")
 
 
 def unseen(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

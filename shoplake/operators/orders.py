@@ -31,12 +31,12 @@ def latest_dated(feed: DataFrame) -> DataFrame:
     return first_per_key(versions, [ORDERS.key], order).select(*ORDERS.columns)
 
 
-def with_user(orders: DataFrame, users: DataFrame, feed: DataFrame) -> DataFrame:
-    """Add the buyer's details, null for an unknown buyer. Several rows of one user repeat the order.
+def with_user(orders: DataFrame, users: DataFrame, feed: DataFrame, *more: str) -> DataFrame:
+    """Add the buyer's details and ``more`` columns, null for an unknown buyer. Several rows of a user repeat the order.
 
     ``feed`` is the one that the orders came from. It is only used to spot very active buyers.
     """
-    details = users.select("user_id", *(F.col(column).alias(name) for name, column in USER_DETAILS.items()))
+    details = users.select("user_id", *(F.col(column).alias(name) for name, column in USER_DETAILS.items()), *more)
     return salted_lookup(orders, details, "user_id", census=feed, spread_by="order_id")
 
 

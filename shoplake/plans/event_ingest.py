@@ -5,50 +5,51 @@ from pyspark.sql import functions as F
 
 from shoplake.layouts import EVENT_FIELDS
 from shoplake.operators.events import CLEAN_COLUMNS, first_arrivals, identified, with_event_time
-from shoplake.operators.merging import unseen
 from shoplake.operators.ranking import first_per_key
 from shoplake.scratch import materialize, scratch_path
+from shoplake.sinks.partitioning import by_day
+from shoplake.sinks.seen_ids import claim_new
 from shoplake.sinks.table import Table
-from shoplake.sources.event_files import parse_events, read_contents, split_records
+from shoplake.sources.event_files import read_contents, split_records
 from shoplake.sources.raw_zone import RawZone
 
 QUARANTINE = "quarantine"
 """The part of an event table that holds the input which could not go into it."""
 
 
-def run_event_ingest(spark: SparkSession, folder: str, table_path: str) -> Table:
+def run_event_ingest(spark: SparkSession, folder: str, target: str) -> Table:
     """Parse the plain or gzipped event files below a folder; see :func:`ingest_events`."""
-    return ingest_events(read_contents(spark, folder), table_path)
+    return ingest_events(read_contents(spark, folder), target)
 
 
-def ingest_events(files: DataFrame, table_path: str) -> Table:
+def ingest_events(files: DataFrame, target: str) -> Table:
     """Replace the table by every event in the files, and its quarantine by the corrupt records with their text."""
-    parsed = parse_events(split_records(files.select("file_path", "content")))
+    parsed = split_records(files)
     records = materialize(parsed.withColumn("record", F.when(F.col("is_corrupt"), F.col("record"))))
-    table = Table(files.sparkSession, table_path)
+    table = Table(files.sparkSession, target)
     with table.commit() as commit:
         commit.replace(records.filter(~F.col("is_corrupt")).select("file_path", "record_no", *EVENT_FIELDS))
         commit.replace(records.filter("is_corrupt").select("file_path", "record_no", "record"), QUARANTINE)
     return table
 
 
-def compact_events(files: DataFrame, table_path: str) -> Table:
+def compact_events(files: DataFrame, target: str) -> Table:
     """Add the events of many small files to a table with few files per event day, each event id once.
 
     Among copies the first by file path and place in the file is kept, and events already in the table stay.
     """
-    events = identified(parse_events(split_records(files.select("file_path", "content"))))
+    events = identified(split_records(files))
     firsts = with_event_time(first_per_key(events, ["event_id"], ["file_path", "record_no"]))
     firsts = firsts.select(*EVENT_FIELDS, "event_time", "file_path")
-    table = Table(files.sparkSession, table_path, by_day="event_time")
+    table = Table(files.sparkSession, target, by_day("event_day", "event_time"))
     with table.commit() as commit:
-        commit.append(unseen(materialize(firsts), commit.read(), ["event_id"]) if commit.has() else firsts)
+        commit.append(claim_new(commit, firsts, "event_id"))
     return table
 
 
-def clean_events(raw_events: DataFrame, table_path: str) -> Table:
+def clean_events(raw_events: DataFrame, target: str) -> Table:
     """Replace the table by the first arrival of each event id, typed, and its quarantine by the rows without an id."""
-    table = Table(raw_events.sparkSession, table_path, by_day="event_time")
+    table = Table(raw_events.sparkSession, target, by_day("event_day", "event_time"))
     with table.commit() as commit:
         commit.replace(first_arrivals(identified(raw_events), *CLEAN_COLUMNS))
         commit.replace(raw_events.filter(F.col("event_id").isNull()), QUARANTINE)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.defaults import MONTH_ENDS
@@ -11,11 +11,13 @@ from shoplake.functions.calendar import increments
 from shoplake.joblog import Figures, measure_together, preview, report, summary
 from shoplake.layouts import ORDERS, USERS, FeedLayout
 from shoplake.operators.feed import is_load, live_rows, net_changes
-from shoplake.operators.merging import DELETED, apply_changes, matching
+from shoplake.operators.joins import lookup
+from shoplake.operators.merging import DELETED
 from shoplake.operators.orders import USER_DETAILS, latest_dated, status_summary, with_user
 from shoplake.plans.user_dimension import dimension_rows
 from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks import ledger
+from shoplake.sinks.partitioning import by_day, by_key
 from shoplake.sinks.table import Commit, Table, scratch_table
 from shoplake.sources.change_files import feed_paths, read_feed
 from shoplake.sources.raw_zone import RawZone
@@ -27,32 +29,42 @@ BUYERS = "buyers"
 _BUYER = FeedLayout(USERS.name, USERS.key, tuple(USER_DETAILS.values()))
 
 
-def fact_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, by_day="order_date", keys=(ORDERS.key,))
+def fact_table(spark: SparkSession, place: str, name: str | None = None) -> Table:
+    return Table(spark, place, by_day("order_day", "order_date", (ORDERS.key,)), name=name)
 
 
-def run_orders_job(spark: SparkSession, load_path: str, changes_path: str, users_path: str, table_path: str) -> Figures:
-    """Rebuild the table at ``table_path`` from CSV load and change files and the dimension at ``users_path``."""
+def run_orders_job(spark: SparkSession, load_path: str, changes_path: str, users: str, target: str) -> Figures:
+    """Rebuild the table ``target`` from CSV load and change files and the dimension ``users``, each a name or a path."""
     feed = read_feed(spark, ORDERS, load_path, changes_path)
-    return rebuild_fact_orders(feed, Table(spark, users_path), fact_table(spark, table_path))
+    return rebuild_fact_orders(feed, Table(spark, users), fact_table(spark, target))
 
 
 def rebuild_fact_orders(feed: DataFrame, dimension: Table, table: Table) -> Figures:
-    """Replace the table by the latest version of every order, joined to the current versions of its buyer."""
-    users = dimension.read().filter("is_current")
-    fact = table.replace(with_user(latest_dated(feed), users, feed)).read()
-    preview("orders", "status", status_summary(fact))
-    figures = measure_together(
+    """Replace the table by the latest version of every order, joined to the current versions of its buyer.
+
+    The written rows are counted on their way out. An order counts with its buyer's first version, and so only once.
+    """
+    users, written = dimension.read().filter("is_current"), Observation()
+    numbered = users.withColumn("version", F.row_number().over(Window.partitionBy(USERS.key).orderBy(USERS.key)))
+
+    def take_figures(fact: DataFrame) -> DataFrame:
+        orders = F.count_if(F.coalesce("version", F.lit(1)) == 1).alias("deduplicated_orders")
+        return fact.observe(written, orders, F.count("*").alias("fact_rows")).drop("version")
+
+    with table.commit() as commit:
+        commit.replace(with_user(latest_dated(feed), numbered, feed, "version"), last_step=take_figures)
+    preview("orders", "enriched", table.read, 5)
+    preview("orders", "status", lambda: status_summary(table.read()))
+    read = measure_together(
         summary(feed, load_rows=F.count_if(is_load()), change_rows=F.count_if(~is_load())),
-        summary(fact, deduplicated_orders=F.count_distinct("order_id"), fact_rows=F.count("*")),
         summary(users, current_users=F.count("*")),
     )
-    return report("orders", **figures)
+    return report("orders", **read, **written.get)
 
 
-def run_orders_merge(spark: SparkSession, raw_folder: str, table_path: str, run: int) -> None:
+def run_orders_merge(spark: SparkSession, raw_folder: str, target: str, run: int) -> None:
     """Merge the new CSV files of orders and users in a raw zone; see :func:`merge_fact_orders`."""
-    table = fact_table(spark, table_path)
+    table = fact_table(spark, target)
     applied = ledger.applied_files(table)
     feeds = (read_feed(spark, layout, *feed_paths(raw_folder, layout), applied=applied) for layout in (ORDERS, USERS))
     merge_fact_orders(*feeds, table, run)
@@ -65,22 +77,26 @@ def merge_fact_orders(order_feed: DataFrame, user_feed: DataFrame, table: Table,
     that user's old orders too. Only the days that hold an affected order are rewritten.
     """
     with table.commit() as commit:
-        if batch := ledger.claim(commit, order_feed, user_feed):
+        if batch := ledger.claim_in_order(commit, {ORDERS: order_feed, USERS: user_feed}):
             new_orders, new_users = batch
-            orders = _affected_orders(commit, new_orders, new_users)
-            commit.merge(with_user(orders, commit.read(BUYERS), new_orders).withColumn("last_run", F.lit(run)))
+            orders, days = _affected_orders(commit, new_orders, new_users)
+            rows = with_user(orders, commit.read(BUYERS), new_orders).withColumn("last_run", F.lit(run))
+            commit.merge(rows, within=days)
 
 
-def _affected_orders(commit: Commit, order_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
-    """Bring the buyers up to date, and return the changed orders together with the stored ones of changed buyers."""
+def _affected_orders(commit: Commit, order_feed: DataFrame, user_feed: DataFrame) -> tuple[DataFrame, set[str]]:
+    """Bring the buyers up to date. Returns the changed orders with the stored ones of changed buyers, and their days."""
     changed = net_changes(order_feed, ORDERS).drop("changed_at")
     if not commit.has():
-        commit.replace(live_rows(user_feed, USERS).select(*_BUYER.columns), BUYERS)
-        return changed
-    buyers = materialize(net_changes(user_feed, USERS).select(*_BUYER.columns, DELETED))
-    commit.replace(apply_changes(commit.read(BUYERS), buyers, [USERS.key]), BUYERS)
-    stale = matching(commit.read(), buyers, [USERS.key]).select(*ORDERS.columns, F.lit(False).alias(DELETED))
-    return changed.unionByName(stale.join(changed.select(ORDERS.key), ORDERS.key, "left_anti"))
+        commit.replace(live_rows(user_feed, USERS).select(*_BUYER.columns), BUYERS, by_key(commit.table.spark, USERS.key))
+        return changed, set()
+    changed, buyers = materialize(changed), materialize(net_changes(user_feed, USERS).select(*_BUYER.columns, DELETED))
+    commit.merge(buyers, BUYERS)
+    stored = lookup(commit.read(), changed.select(ORDERS.key, F.lit(True).alias("order_changed")), ORDERS.key)
+    stored = lookup(stored, buyers.select(USERS.key, F.lit(True).alias("buyer_changed")), USERS.key)
+    reached = materialize(stored.filter("order_changed OR buyer_changed").select(*ORDERS.columns, "order_changed"))
+    stale = reached.filter(F.isnull("order_changed")).select(*ORDERS.columns, F.lit(False).alias(DELETED))
+    return changed.unionByName(stale), set(commit.partitions_of(reached))
 
 
 def fact_rows(raw: RawZone) -> DataFrame:

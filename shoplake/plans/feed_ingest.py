@@ -21,11 +21,11 @@ _LOGGED_REJECTIONS = 1_000
 
 
 def run_feed_ingest(
-    spark: SparkSession, layout: FeedLayout, folder: str, table_path: str, change_files: str = CHANGE_FILES
+    spark: SparkSession, layout: FeedLayout, folder: str, target: str, change_files: str = CHANGE_FILES
 ) -> Table:
     """Land the load files of a folder and its change files that match the pattern ``change_files``, if any."""
     parsed = read_files(spark, layout, f"{folder}/{LOAD_FILES}", f"{folder}/{change_files}")
-    return write_feed(parsed, layout, Table(spark, table_path))
+    return write_feed(parsed, layout, Table(spark, target))
 
 
 def write_feed(parsed: ParsedFiles, layout: FeedLayout, table: Table, *, numbered: bool = True) -> Table:
@@ -38,8 +38,12 @@ def write_feed(parsed: ParsedFiles, layout: FeedLayout, table: Table, *, numbere
         files = commit.read(FILES)
         records = typed(parsed.records, layout).drop("is_load")
         commit.replace(_numbered(records, files.filter("accepted")) if numbered else records)
-    for rejected in files.filter(~F.col("accepted")).take(_LOGGED_REJECTIONS):
-        log.warning("Rejected %s with %d records: wrong number of fields", rejected.file_path, rejected.record_count)
+    rejected = files.filter(~F.col("accepted"))
+    if examples := rejected.take(_LOGGED_REJECTIONS):
+        for example in examples:
+            log.warning("Rejected %s with %d records: wrong number of fields", example.file_path, example.record_count)
+        summary = "%d files rejected in all, %d of them named above; the part '%s' of %s lists every one"
+        log.warning(summary, rejected.count(), len(examples), FILES, table.path)
     return table
 
 

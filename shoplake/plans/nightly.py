@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from shoplake.defaults import RUN_TIME
 from shoplake.functions.rows import single_row
 from shoplake.joblog import Figures, log
-from shoplake.layouts import ORDERS, USERS
+from shoplake.layouts import ORDERS, USERS, FeedLayout
 from shoplake.operators.quality import Rule
-from shoplake.plans.fact_orders import fact_table, rebuild_fact_orders, run_orders_job
+from shoplake.plans.fact_orders import fact_table, rebuild_fact_orders
 from shoplake.plans.quality import FACT_RULES, check_quality
-from shoplake.plans.sessions import rebuild_sessions, run_sessions_job, sessions_table
-from shoplake.plans.user_dimension import dimension_table, run_users_job, update_dimension
+from shoplake.plans.sessions import rebuild_sessions, sessions_table
+from shoplake.plans.user_dimension import dimension_table, update_dimension
 from shoplake.plans.views import churn_view, funnel_view, revenue_view
 from shoplake.scratch import scratch_folder
-from shoplake.sinks.catalog import Catalog
+from shoplake.sinks.ledger import applied_files
 from shoplake.sinks.table import Table
-from shoplake.sources.change_files import feed_paths
+from shoplake.sources.change_files import feed_paths, read_feed
+from shoplake.sources.event_files import read_events
 from shoplake.sources.raw_zone import RawZone
 
 # The row counts that show how the data moves through each job.
@@ -45,34 +46,43 @@ STAGE_COUNTS = (
 
 @dataclass
 class NightlyRun:
-    """One run that writes its tables below ``warehouse``.
+    """One run that writes its tables below ``warehouse``, or without one in the folder of ``database``.
 
-    The views go into ``database``, or without one into the session. With ``gate`` a failed quality rule fails the
-    run before the views are moved to the new data.
+    Tables and views get their names in ``database``, or without one in the session. With ``gate`` a failed quality rule
+    fails the run, so that whatever is scheduled after it does not start.
     """
 
     spark: SparkSession
-    warehouse: str
+    warehouse: str | None
     run_time: datetime
     database: str | None = None
     rules: Sequence[Rule] = FACT_RULES
     gate: bool = False
 
     def __post_init__(self) -> None:
-        self.users = dimension_table(self.spark, f"{self.warehouse}/users_scd2")
-        self.sessions = sessions_table(self.spark, f"{self.warehouse}/sessions")
-        self.fact = fact_table(self.spark, f"{self.warehouse}/fact_orders")
-        self.quality_results = Table(self.spark, f"{self.warehouse}/quality_results")
-        self.run_log = Table(self.spark, f"{self.warehouse}/run_log")
-
-    def from_files(self, folder: str, *, joined: bool = False) -> DataFrame:
+        if not self.warehouse and not self.database:
+            raise ValueError("A run needs a warehouse folder or a database.")
+        self.users = dimension_table(self.spark, **self._table("users_scd2"))
+        self.sessions = sessions_table(self.spark, **self._table("sessions"))
+        self.fact = fact_table(self.spark, **self._table("fact_orders"))
+        self.quality_results = Table(self.spark, **self._table("quality_results"))
+        self.run_log = Table(self.spark, **self._table("run_log"))
+
+    def _table(self, table: str) -> dict[str, str]:
+        name = f"{self.database}.{table}" if self.database else table
+        return {"place": f"{self.warehouse}/{table}" if self.warehouse else name, "name": name}
+
+    def from_files(self, folder: str) -> DataFrame:
         """Run on the CSV and JSON files in ``cdc/users``, ``cdc/orders`` and ``clickstream`` below a folder."""
-        spark, user_files, order_files = self.spark, feed_paths(folder, USERS), feed_paths(folder, ORDERS)
+
+        def feed(layout: FeedLayout, applied: DataFrame | None = None) -> DataFrame:
+            return read_feed(self.spark, layout, *feed_paths(folder, layout), applied=applied)
+
         return self._run(
             {
-                "users": lambda: run_users_job(spark, *user_files, self.users.path, self.run_time),
-                "sessions": lambda: run_sessions_job(spark, f"{folder}/clickstream", self.sessions.path, joined=joined),
-                "orders": lambda: run_orders_job(spark, *order_files, self.users.path, self.fact.path),
+                "users": lambda: update_dimension(feed(USERS, applied_files(self.users)), self.users, self.run_time),
+                "sessions": lambda: rebuild_sessions(read_events(self.spark, f"{folder}/clickstream"), self.sessions),
+                "orders": lambda: rebuild_fact_orders(feed(ORDERS), self.users, self.fact),
             }
         )
 
@@ -98,9 +108,10 @@ class NightlyRun:
 
         with self._noting_failure(len(jobs) + 1, "quality"):
             check_quality(self.fact.read(), self.rules, self.quality_results, self.run_time, gate=self.gate)
-        catalog = Catalog(self.spark, self.database)
         for view, table in ((churn_view(), self.users), (funnel_view(), self.sessions), (revenue_view(), self.fact)):
-            view.publish(catalog, table)
+            if done:
+                table.publish()
+            view.publish(table)
 
         counts = self._successes().select("step", "job", F.explode("figures").alias("metric", "row_count"))
         return counts.filter(F.col("metric").isin(*STAGE_COUNTS))

@@ -14,15 +14,16 @@ from shoplake.operators.merging import matching
 from shoplake.operators.orders import is_cancelled
 from shoplake.operators.ranking import top
 from shoplake.scratch import materialize, scratch_path
-from shoplake.sinks.table import Table, scratch_table
+from shoplake.sinks.partitioning import by_day, by_key
+from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
 
-def orders_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, by_day="order_date", keys=(ORDERS.key,))
+def orders_table(spark: SparkSession, place: str) -> Table:
+    return Table(spark, place, by_day("order_day", "order_date", (ORDERS.key,)))
 
 
-def rebuild_orders(feed: DataFrame, table_path: str) -> Table:
+def rebuild_orders(feed: DataFrame, target: str) -> Table:
     """Replace the table by the orders that still exist, each in its newest state and with its ``change_count``."""
     newest = F.max_by(F.struct("op", *ORDERS.attributes, "changed_at"), position())
     orders = (
@@ -31,7 +32,7 @@ def rebuild_orders(feed: DataFrame, table_path: str) -> Table:
         .agg(newest.alias("newest"), F.count("*").alias("change_count"))
         .select(ORDERS.key, "newest.*", "change_count")
     )
-    return orders_table(feed.sparkSession, table_path).replace(orders.filter(F.col("op") != DELETE).drop("op"))
+    return orders_table(feed.sparkSession, target).replace(orders.filter(F.col("op") != DELETE).drop("op"))
 
 
 def purge_cancelled_orders(orders: Table, items: Table, before: datetime) -> Figures:
@@ -75,8 +76,8 @@ def cancelled_orders_purge(spark: SparkSession, raw_dir: str, before: datetime =
     had no order to begin with.
     """
     raw = RawZone(spark, raw_dir)
-    orders = scratch_table(raw.live(ORDERS), "orders")
-    items = scratch_table(raw.items(), "order_items")
+    orders = orders_table(spark, scratch_path(spark, "orders")).replace(raw.live(ORDERS))
+    items = Table(spark, scratch_path(spark, "order_items"), by_key(spark, ORDERS.key)).replace(raw.items())
     purge_cancelled_orders(orders, items, before)
 
     def remains(table: Table, name: str, key: str, amount: str) -> DataFrame:

@@ -9,28 +9,23 @@ from pyspark.sql import functions as F
 from shoplake.defaults import MONTH_ENDS
 from shoplake.functions.calendar import increments
 from shoplake.functions.measures import or_zero
-from shoplake.joblog import Figures, report
+from shoplake.joblog import Figures, preview, report
 from shoplake.operators.events import SESSION_COUNTS, SESSION_INPUT, SESSION_KEY, count_sessions, first_arrivals
-from shoplake.operators.merging import unseen
-from shoplake.scratch import materialize, scratch_path
+from shoplake.scratch import scratch_path
+from shoplake.sinks.partitioning import by_day
+from shoplake.sinks.seen_ids import claim_new
 from shoplake.sinks.table import Table
 from shoplake.sources.event_files import read_events
 from shoplake.sources.raw_zone import RawZone
 
-COUNTED_EVENTS = "counted_events"
-"""The part of an incrementally kept sessions table that holds the ids of all events counted in it."""
 
+def sessions_table(spark: SparkSession, place: str, name: str | None = None, *, hourly: bool = False) -> Table:
+    return Table(spark, place, by_day("session_day", "session_hour", SESSION_KEY, hourly=hourly), name=name)
 
-def sessions_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, by_day="session_hour", keys=SESSION_KEY)
 
-
-def run_sessions_job(spark: SparkSession, events_folder: str, table_path: str, *, joined: bool = False) -> Figures:
-    """Rebuild the table at ``table_path`` from the JSON event files below a folder.
-
-    ``joined`` is for collectors that write objects without line breaks between them.
-    """
-    return rebuild_sessions(read_events(spark, events_folder, joined=joined), sessions_table(spark, table_path))
+def run_sessions_job(spark: SparkSession, events_folder: str, target: str) -> Figures:
+    """Rebuild the table ``target``, a name or a path, from the JSON event files below a folder."""
+    return rebuild_sessions(read_events(spark, events_folder), sessions_table(spark, target))
 
 
 def rebuild_sessions(raw_events: DataFrame, table: Table) -> Figures:
@@ -47,6 +42,7 @@ def rebuild_sessions(raw_events: DataFrame, table: Table) -> Figures:
 
     with table.commit() as commit:
         commit.replace(count_sessions(first_arrivals(raw_events, *SESSION_INPUT)), last_step=take_figures)
+    preview("sessions", "session", table.read, 10)
     return report("sessions", **figures.get)
 
 
@@ -57,22 +53,17 @@ def add_to_sessions(raw_events: DataFrame, table: Table, run: int) -> None:
     an event are rewritten.
     """
     with table.commit() as commit:
-        new = materialize(first_arrivals(raw_events, *SESSION_INPUT))
-        days = set()
-        if commit.has():
-            new = materialize(unseen(new, commit.read(COUNTED_EVENTS), ["event_id"]))
-            days = table.days_of(new.withColumnRenamed("event_time", "session_hour"))
-            if not days:
-                return
+        new, days = claim_new(commit, first_arrivals(raw_events, *SESSION_INPUT), "event_id"), ()
+        if commit.has() and not (days := commit.partitions_of(new.withColumnRenamed("event_time", "session_hour"))):
+            return
         counts = count_sessions(new).drop("copies").withColumn("last_run", F.lit(run))
         if days:
             counts = (
-                counts.unionByName(commit.read(days=days))
+                counts.unionByName(commit.read(partitions=days))
                 .groupBy(*SESSION_KEY)
                 .agg(*(F.sum(name).alias(name) for name in SESSION_COUNTS), F.max("last_run").alias("last_run"))
             )
-        commit.replace(counts, days=days)
-        commit.append(new.select("event_id"), COUNTED_EVENTS)
+        commit.replace(counts, partitions=days)
 
 
 def session_rows(raw: RawZone) -> DataFrame:

@@ -15,6 +15,7 @@ from shoplake.operators.feed import FEED_ORDER, arrived_before, is_load
 from shoplake.operators.merging import matching
 from shoplake.scratch import scratch_path
 from shoplake.sinks import ledger
+from shoplake.sinks.partitioning import by_day
 from shoplake.sinks.table import Commit, Table
 from shoplake.sources.change_files import read_feed
 from shoplake.sources.raw_zone import RawZone
@@ -24,22 +25,22 @@ class AmbiguousBatchError(ValueError):
     """Several changes of one batch would match the same current version."""
 
 
-def dimension_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, by_day="effective_date")
+def dimension_table(spark: SparkSession, place: str, name: str | None = None) -> Table:
+    return Table(spark, place, by_day("effective_day", "effective_date"), name=name)
 
 
 def run_users_job(
     spark: SparkSession,
     load_path: str,
     changes_path: str,
-    table_path: str,
+    target: str,
     run_time: datetime,
     *,
     tracked: Sequence[str] | None = None,
     strict: bool = False,
 ) -> Figures:
-    """Bring the dimension at ``table_path`` up to date from CSV load and change files; see :func:`update_dimension`."""
-    table = dimension_table(spark, table_path)
+    """Bring the dimension ``target``, a name or a path, up to date from CSV files; see :func:`update_dimension`."""
+    table = dimension_table(spark, target)
     feed = read_feed(spark, USERS, load_path, changes_path, applied=ledger.applied_files(table))
     return update_dimension(feed, table, run_time, tracked=tracked, strict=strict)
 
@@ -55,13 +56,13 @@ def update_dimension(
     with table.commit() as commit:
         if strict:
             _refuse_if_ambiguous(commit, feed)
-        for batch in ledger.claim(commit, feed, run_time=run_time):
+        for batch in ledger.claim(commit, feed, run_time):
             days, stored = set(), None
             if commit.has():
                 current = commit.read().filter("is_current")
-                days = table.days_of(matching(current, scd2.closing_changes(batch), [USERS.key]))
-                stored = commit.read(days=days)
-            commit.replace(scd2.apply_batch(stored, batch, USERS, run_time, tracked), days=days)
+                days = commit.partitions_of(matching(current, scd2.closing_changes(batch), [USERS.key]))
+                stored = commit.read(partitions=days)
+            commit.replace(scd2.apply_batch(stored, batch, USERS, run_time, tracked), partitions=days)
     return _report_run(table, run_time)
 
 
@@ -91,7 +92,7 @@ def _report_run(table: Table, run_time: datetime) -> Figures:
     dimension = table.read()
     current = F.col("is_current")
     versions = summary(dimension, current_versions=F.count_if(current), closed_versions=F.count_if(~current))
-    preview("users", "current", current_sample(dimension))
+    preview("users", "current", lambda: current_sample(dimension))
     return report("users", **measure_together(taken_in, versions))
 
 
@@ -152,7 +153,8 @@ def users_unapplied_changes(spark: SparkSession, raw_dir: str, last_run: datetim
     """The backlog: the changes that a dimension last brought up to date at ``last_run`` has yet to take in."""
     feed = RawZone(spark, raw_dir).feed(USERS)
     table = dimension_table(spark, scratch_path(spark, "users_scd2"))
-    update_dimension(feed.filter(arrived_before(last_run)), table, last_run)
+    with table.commit() as commit:
+        ledger.claim(commit, feed.filter(arrived_before(last_run)), last_run)
     return ledger.unapplied(feed, table.read(ledger.LEDGER)).select("op", *USERS.columns, *FEED_ORDER)
 
 

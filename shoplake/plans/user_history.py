@@ -11,20 +11,54 @@ from shoplake.joblog import Figures, measure, report
 from shoplake.layouts import DELETE, INSERT, TRACKED_USER_COLUMNS, UPDATE, USERS
 from shoplake.operators import scd2
 from shoplake.operators.feed import change_rows, snapshot_diff, typed
+from shoplake.operators.joins import union_all
 from shoplake.scratch import materialize, scratch_path
-from shoplake.sinks.table import Table
+from shoplake.sinks.partitioning import Partitioning, bucket_sql, by_day, by_key
+from shoplake.sinks.table import Commit, Table
 from shoplake.sources.raw_zone import RawZone
 
 VERSION_KEY = (USERS.key, "version_no")
 
+DEPARTED = "departed"
+"""The part of a live history with the last version number of each deleted user, who may come back."""
 
-def history_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, by_day="effective_date", keys=VERSION_KEY)
 
+def history_table(spark: SparkSession, place: str) -> Table:
+    return Table(spark, place, by_day("effective_day", "effective_date", VERSION_KEY))
 
-def rebuild_history(feed: DataFrame, table_path: str, tracked: Sequence[str] | None = None) -> Table:
+
+def live_history_table(spark: SparkSession, place: str) -> Table:
+    """A history for :func:`add_changes`: current versions lie in buckets by user, closed ones under the day they ended."""
+    shelves = {
+        "key_bucket": f"IF(is_current, {bucket_sql(spark, USERS.key)}, NULL)",
+        "expiration_day": "to_date(expiration_date)",
+    }
+    return Table(spark, place, Partitioning(shelves, VERSION_KEY, follows_keys=False))
+
+
+def add_changes(commit: Commit, feed: DataFrame) -> None:
+    """Close and open versions in a live history. Only the current versions in the changed users' buckets are read."""
+    if not commit.has():
+        commit.append(scd2.history(feed, USERS))
+        _note_departures(commit, commit.read())
+        return
+    as_current = feed.withColumns({"is_current": F.lit(True), "expiration_date": F.lit(None).cast("timestamp")})
+    buckets = commit.partitions_of(as_current)
+    departed = commit.read(DEPARTED, partitions=commit.partitions_of(feed, DEPARTED))
+    newest = union_all([commit.read(partitions=buckets), departed])
+    versions = materialize(scd2.extend_history(newest, typed(feed, USERS), USERS))
+    commit.merge(versions, within=buckets)
+    _note_departures(commit, versions)
+
+
+def _note_departures(commit: Commit, versions: DataFrame) -> None:
+    users = versions.groupBy(USERS.key).agg(F.max("version_no").alias("version_no"), F.max("is_current").alias("stays"))
+    commit.append(users.filter(~F.col("stays")).drop("stays"), DEPARTED, by_key(commit.table.spark, USERS.key))
+
+
+def rebuild_history(feed: DataFrame, target: str, tracked: Sequence[str] | None = None) -> Table:
     """Replace the history by the one that the whole feed gives; see :func:`shoplake.operators.scd2.history`."""
-    return history_table(feed.sparkSession, table_path).replace(scd2.history(feed, USERS, tracked))
+    return history_table(feed.sparkSession, target).replace(scd2.history(feed, USERS, tracked))
 
 
 def resync_history(reload: DataFrame, table: Table, reload_time: datetime) -> Figures:
@@ -39,7 +73,10 @@ def resync_history(reload: DataFrame, table: Table, reload_time: datetime) -> Fi
         counts = measure(differences, **{name: F.count_if(F.col("op") == op) for name, op in kinds.items()})
         if any(counts.values()):
             dated = differences.withColumns({"file_time": F.lit(reload_time), "row_no": F.lit(1).cast("bigint")})
-            commit.merge(scd2.extend_history(stored, change_rows(dated, USERS), USERS))
+            versions = scd2.extend_history(stored, change_rows(dated, USERS), USERS)
+            commit.merge(versions)
+            if commit.has(DEPARTED):
+                _note_departures(commit, versions)
     return report("resync", **counts, unchanged=reload.count() - counts["added"] - counts["changed"])
 
 
@@ -67,7 +104,6 @@ def users_scd2_resync(spark: SparkSession, raw_dir: str, reload_time: datetime =
     new ones start there.
     """
     raw = RawZone(spark, raw_dir)
-    table = Table(spark, scratch_path(spark, "user_history"), keys=VERSION_KEY)
-    table.replace(scd2.history(raw.feed(USERS), USERS))
+    table = rebuild_history(raw.feed(USERS), scratch_path(spark, "user_history"))
     resync_history(raw.table("users_reload"), table, reload_time)
     return table.read()

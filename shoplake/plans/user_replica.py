@@ -11,20 +11,21 @@ from shoplake.layouts import ORDERS, USERS
 from shoplake.operators.feed import net_changes
 from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks import ledger
+from shoplake.sinks.partitioning import by_key
 from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
 _COLUMNS = ("user_id", "name", "email", "address", "status", "created_at")
 
 
-def replica_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, keys=(USERS.key,))
+def replica_table(spark: SparkSession, place: str) -> Table:
+    return Table(spark, place, by_key(spark, USERS.key))
 
 
 def update_replica(feed: DataFrame, table: Table) -> None:
-    """Apply the last change of each user among the feed rows that the table has not seen."""
+    """Apply the last change of each user among the feed rows that the table has not seen. Files may come in any order."""
     with table.commit() as commit:
-        for batch in ledger.claim(commit, feed):
+        for batch in ledger.claim_in_order(commit, {USERS: feed}):
             commit.merge(net_changes(batch, USERS))
 
 

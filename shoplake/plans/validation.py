@@ -1,6 +1,11 @@
-"""Checking raw rows before they are typed, so that bad values go to quarantine instead of silently becoming null."""
+"""Checking raw rows before they are typed, so that bad values go to quarantine instead of silently becoming null.
 
-from collections.abc import Collection, Iterable
+One write divides the rows by their verdict, and one switch makes both sides current. If the target has a name, the two
+are tables of their own to SQL readers: ``<name>_valid`` and ``<name>_quarantined``.
+"""
+
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +14,22 @@ from shoplake.functions.parsing import parse_amount, parse_time
 from shoplake.joblog import Figures, measure, report
 from shoplake.layouts import DELETE, DEVICES, EVENT_TYPES, OPS, ORDER_STATUSES, ORDERS
 from shoplake.operators.events import CLOCK_TOLERANCE, with_event_time
-from shoplake.operators.feed import FEED_ORDER, typed
+from shoplake.operators.feed import FEED_ORDER
 from shoplake.scratch import scratch_path
+from shoplake.sinks.catalog import publish_view
+from shoplake.sinks.partitioning import Partitioning
 from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
 
+@dataclass(frozen=True)
+class Verdicts:
+    valid: DataFrame
+    quarantined: DataFrame
+    reasons: Figures
+    """The number of quarantined rows with each fault."""
+
+
 def _not_among(column: str, values: Collection[str]) -> Column:
     return F.col(column).isNull() | ~F.col(column).isin(*values)
 
@@ -45,34 +60,50 @@ def order_faults() -> dict[str, Column]:
     }
 
 
-def validate_events(raw_events: DataFrame, valid: Table, quarantine: Table) -> Figures:
-    """Divide events between two tables; a quarantined row gets the first ``reason`` that applies. Counts by reason."""
+def validate_events(raw_events: DataFrame, target: str) -> Verdicts:
+    """Divide events into valid and quarantined ones; the latter get the first ``reason`` that applies."""
     faults = event_faults()
     reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
     checked = with_event_time(raw_events).select(*raw_events.columns, reason.alias("reason"))
-    quarantine.replace(checked.filter(F.col("reason").isNotNull()))
-    valid.replace(checked.filter(F.col("reason").isNull()).drop("reason"))
-    return report("event validation", **_count_reasons(quarantine, "reason", faults))
+    valid, quarantined = _divide(checked, "reason", target, raw_events.columns, checked.columns)
+    return Verdicts(valid, quarantined, report("event validation", **_count_reasons(quarantined, "reason", faults)))
 
 
-def validate_orders(feed: DataFrame, valid: Table, quarantine: Table) -> Figures:
-    """Write the sound rows of an order feed typed, and the others as text with all their ``reasons``.
+def validate_orders(feed: DataFrame, target: str) -> Verdicts:
+    """Divide an order feed into sound rows, typed, and the others, as text with all their ``reasons``.
 
-    Deletes need only their key and always pass. Returns the count for each reason.
+    Deletes need only their key and always pass.
     """
-    faults = order_faults()
-    reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+    faults, columns = order_faults(), ["op", *ORDERS.columns, *FEED_ORDER]
+    reasons = F.nullif(F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items())), F.lit(""))
+    parsed = {"order_date": parse_time("order_date"), "total_amount": parse_amount("total_amount")}
     checked = feed.select(
-        "op", *ORDERS.columns, *FEED_ORDER, F.when(F.col("op") == DELETE, "").otherwise(reasons).alias("reasons")
+        *columns,
+        *(value.alias(f"parsed_{name}") for name, value in parsed.items()),
+        F.when(~F.col("op").eqNullSafe(DELETE), reasons).alias("reasons"),
     )
-    quarantine.replace(checked.filter(F.col("reasons") != ""))
-    valid.replace(typed(checked.filter(F.col("reasons") == "").drop("reasons"), ORDERS))
-    return report("order validation", **_count_reasons(quarantine, "reasons", faults))
-
-
-def _count_reasons(quarantine: Table, column: str, names: Iterable[str]) -> Figures:
+    typed = [f"parsed_{name} AS {name}" if name in parsed else name for name in columns]
+    valid, quarantined = _divide(checked, "reasons", target, typed, [*columns, "reasons"])
+    return Verdicts(valid, quarantined, report("order validation", **_count_reasons(quarantined, "reasons", faults)))
+
+
+def _divide(
+    checked: DataFrame, fault: str, target: str, valid: Sequence[str], quarantined: Sequence[str]
+) -> list[DataFrame]:
+    """Write the rows by whether their ``fault`` is null, and return each side with its own columns."""
+    by_verdict = Partitioning({"verdict": f"IF({fault} IS NULL, 'valid', 'quarantined')"})
+    table, sides = Table(checked.sparkSession, target, by_verdict).replace(checked), []
+    for verdict, columns in {"valid": valid, "quarantined": quarantined}.items():
+        sides.append(table.read(where=F.col("verdict") == verdict).selectExpr(*columns))
+        if name := table.name:
+            query = f"SELECT {', '.join(columns)} FROM {name} WHERE verdict = '{verdict}'"
+            publish_view(table.spark, f"{name}_{verdict}", query)
+    return sides
+
+
+def _count_reasons(quarantined: DataFrame, column: str, names: Iterable[str]) -> Figures:
     listed = F.split(column, ",")
-    return measure(quarantine.read(), **{name: F.count_if(F.array_contains(listed, name)) for name in names})
+    return measure(quarantined, **{name: F.count_if(F.array_contains(listed, name)) for name in names})
 
 
 def events_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -80,9 +111,7 @@ def events_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Copies are checked like any row. Guests, late arrivals and events without a product or referrer are valid.
     """
-    valid, quarantine = (Table(spark, scratch_path(spark, name)) for name in ("valid_events", "quarantined_events"))
-    validate_events(RawZone(spark, raw_dir).events(), valid, quarantine)
-    return quarantine.read()
+    return validate_events(RawZone(spark, raw_dir).events(), scratch_path(spark, "checked_events")).quarantined
 
 
 def orders_feed_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -90,6 +119,4 @@ def orders_feed_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Values stay as the text that was delivered, and ``reasons`` is a comma-separated list.
     """
-    valid, quarantine = (Table(spark, scratch_path(spark, name)) for name in ("valid_orders", "quarantined_orders"))
-    validate_orders(RawZone(spark, raw_dir).feed(ORDERS), valid, quarantine)
-    return quarantine.read()
+    return validate_orders(RawZone(spark, raw_dir).feed(ORDERS), scratch_path(spark, "checked_orders")).quarantined

@@ -9,7 +9,7 @@ from shoplake.layouts import CHURNED_STATUSES
 from shoplake.plans.fact_orders import fact_rows
 from shoplake.plans.sessions import session_rows
 from shoplake.plans.user_dimension import dimension_rows
-from shoplake.sinks.catalog import Catalog
+from shoplake.sinks.catalog import beside, publish_view, quoted
 from shoplake.sinks.table import Table, scratch_table
 from shoplake.sources.raw_zone import RawZone
 
@@ -55,13 +55,10 @@ class View:
     query: str
     statuses: Sequence[str] = ()
 
-    def publish(self, catalog: Catalog, table: Table) -> DataFrame:
-        """Publish the newest version of the table and this view over it, and return the view's rows."""
-        catalog.publish_table(self.table_name, table)
-        escaped = (status.replace("\\", "\\\\").replace("'", "\\'") for status in self.statuses)
-        statuses = ", ".join(f"'{status}'" for status in escaped)
-        query = self.query.format(table=catalog.name(self.table_name), statuses=statuses)
-        return catalog.publish_query(self.name, query)
+    def publish(self, table: Table) -> DataFrame:
+        """Publish this view beside a table that has a name. It reads that name, and so follows every later commit."""
+        query = self.query.format(table=table.name, statuses=", ".join(map(quoted, self.statuses)))
+        return publish_view(table.spark, beside(table.name, self.name), query)
 
 
 def revenue_view(statuses: Sequence[str] = ("completed",)) -> View:
@@ -80,7 +77,7 @@ def funnel_view() -> View:
 
 
 def _publish_over(view: View, rows: DataFrame) -> DataFrame:
-    return view.publish(Catalog(rows.sparkSession), scratch_table(rows, view.table_name))
+    return view.publish(scratch_table(rows, view.table_name, name=view.table_name))
 
 
 def daily_revenue(spark: SparkSession, raw_dir: str, statuses: Sequence[str] = ("completed",)) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions import csv_text
+from shoplake.functions import csv_text, json_text
 from shoplake.functions.calendar import micros, micros_between
 from shoplake.functions.measures import or_zero, ratio
 from shoplake.layouts import DELETE, EVENT_JSON_FIELDS, INSERT, ORDERS, UPDATE, USERS, FeedLayout
@@ -27,9 +27,6 @@ _DELAY_BANDS = {
     "under_1d": timedelta(days=1),
 }
 
-# The type of a JSON value by its first character; all others start a number.
-_JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-
 
 def op_counts(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     """Rows, keys and files per day and operation. The load has no day."""
@@ -86,14 +83,8 @@ def audit_files(contents: DataFrame, layout: FeedLayout) -> DataFrame:
 
 def json_field_types(files: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in the objects of event files: how common it is, and where it first came."""
-
-    def json_type(_name: Column, value: Column) -> Column:
-        types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-        first_character = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-        return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))
-
-    objects = split_records(files.select("file_path", "content")).filter(~F.col("is_corrupt"))
-    shape = F.map_entries(F.transform_values(F.from_json("record", "map<string,variant>"), json_type))
+    objects = split_records(files).filter(~F.col("is_corrupt"))
+    shape = json_text.member_types(F.col("record"))
     # The objects of a file come in few shapes, so they are counted before their fields are unfolded.
     shapes = materialize(objects.groupBy("file_path", shape.alias("shape")).count())
     expected = F.col("field_name").isin(*EVENT_JSON_FIELDS) & F.col("json_type").isin("string", "null")

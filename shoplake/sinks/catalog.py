@@ -1,37 +1,107 @@
-"""Making tables and reporting views available to SQL users."""
+"""Tables and views under their names in Spark's catalog, for SQL readers that do not have this library.
+
+A dataset is an external, partitioned Parquet table. A catalog cannot change several partitions in one step, but it can
+change a view. So the name that readers use is a view which picks the current partitions, and Spark prunes through it.
+"""
+
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.sinks.table import ROWS, Table
-
-
-class Catalog:
-    """Publishes views into ``database``, where other sessions find them, or without one into this session only."""
-
-    def __init__(self, spark: SparkSession, database: str | None = None):
-        self.spark = spark
-        self.database = database
-        if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-
-    def name(self, view: str) -> str:
-        return f"{self.database}.{view}" if self.database else view
-
-    def publish_query(self, view: str, query: str) -> DataFrame:
-        kind = "VIEW" if self.database else "TEMPORARY VIEW"
-        self.spark.sql(f"CREATE OR REPLACE {kind} {self.name(view)} AS {query}")
-        return self.spark.table(self.name(view))
-
-    def publish_table(self, view: str, table: Table) -> None:
-        """Point ``view`` at the table's newest version. Its readers stay on that version until the next call."""
-        if not self.database:
-            table.read().createOrReplaceTempView(view)
-            return
-        with table.commit() as commit:
-            commit.merge_deferred()
-        if folders := table.manifest().folders_of(ROWS):
-            root = table.storage.absolute(table.path)
-            self.publish_query(view, f"SELECT * FROM parquet.`{root}/{{{','.join(folders)}}}`")
-        else:
-            columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.read().dtypes)
-            self.publish_query(view, f"SELECT {columns} WHERE false")
+from shoplake.scratch import scratch_path
+from shoplake.sinks.partitioning import NULL_PARTITION, folder_sql
+from shoplake.sinks.parts import WRITE_ID, Part
+
+_PATH_PROPERTY = "shoplake.path"
+
+
+def locate(spark: SparkSession, name: str) -> tuple[str, str]:
+    """The full name and the folder of a table. A new one lies in the folder of its database, which is made if missing."""
+    database, _, table = name.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    name = f"{database}.{table}"
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        return name, f"{spark.catalog.getDatabase(database).locationUri}/{table}"
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    if _PATH_PROPERTY not in properties:
+        raise ValueError(f"{name} is in the catalog, but not as a table of this library.")
+    return name, properties[_PATH_PROPERTY]
+
+
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """A new database in scratch space, dropped with all that is in it when the block ends."""
+    database = f"shoplake_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {quoted(scratch_path(spark, 'database'))}")
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def beside(name: str, other: str) -> str:
+    """The name ``other`` in the database of ``name``, if that has one."""
+    database, dot, _ = name.rpartition(".")
+    return f"{database}{dot}{other}"
+
+
+def publish_view(spark: SparkSession, name: str, query: str, properties: str = "") -> DataFrame:
+    """Create or switch a view. A name without a database is known to this session only."""
+    if "." not in name:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    elif spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {name} {properties} AS {query}")
+    return spark.table(name)
+
+
+def publish_table(spark: SparkSession, name: str, path: str, dataset: str, part: Part) -> None:
+    """Let ``name`` show the current rows of a registered dataset, with their partition columns."""
+    properties = f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {quoted(path)})"
+    publish_view(spark, name, current_rows_sql(dataset, part), properties)
+    spark.sql(f"ALTER VIEW {name} SET {properties}")
+
+
+def current_rows_sql(dataset: str, part: Part) -> str:
+    columns = ", ".join(f"`{name}`" for name in (*part.schema.names, *part.partitioning.columns))
+    folders = ", ".join(map(quoted, part.folders())) or "NULL"
+    return f"SELECT {columns} FROM {dataset} WHERE {folder_sql([WRITE_ID, *part.partitioning.columns])} IN ({folders})"
+
+
+def register_dataset(spark: SparkSession, stem: str, location: str, part: Part, also: Iterable[str] = ()) -> str:
+    """Keep an external table whose partitions are the current folders and those in ``also``. Returns its name.
+
+    The name holds a digest of the definition, so a table that is rebuilt with other columns does not disturb readers.
+    """
+    keys = ", ".join(part.partitioning.keys)
+    buckets = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {part.partitioning.buckets} BUCKETS"
+    definition = (
+        f"({part.ddl}, {WRITE_ID} string) USING parquet "
+        f"PARTITIONED BY ({', '.join([WRITE_ID, *part.partitioning.columns])}) "
+        f"{buckets if part.partitioning.buckets else ''} LOCATION {quoted(location)}"
+    )
+    dataset = f"{stem}_{sha256(definition.encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {stem.rpartition('.')[0]}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {dataset} {definition}")
+    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {dataset}").collect()}
+    if new := set(part.folders()) - known:
+        spark.sql(f"ALTER TABLE {dataset} ADD IF NOT EXISTS {' '.join(map(_partition_clause, new))}")
+    if old := known - {*part.folders(), *also}:
+        # The table is external, so its files stay.
+        spark.sql(f"ALTER TABLE {dataset} DROP IF EXISTS {', '.join(map(_partition_clause, old))}")
+    return dataset
+
+
+def quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_clause(folder: str) -> str:
+    levels = (level.split("=") for level in folder.split("/"))
+    values = (f"{name} = {'NULL' if value == NULL_PARTITION else quoted(value)}" for name, value in levels)
+    return f"PARTITION ({', '.join(values)})"

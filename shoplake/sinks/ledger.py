@@ -2,23 +2,33 @@
 
 Comparing values cannot do this: an old row offered again looks like a change. The ledger is a part of the table and
 is committed together with the rows. It notes a range of rows for each file, so a file may arrive in several pieces.
+
+Files may also arrive out of order. For that a table notes how far the feed of each key has come, deleted keys included.
+Those notes are only appended to, and read only when a late file turns up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.joblog import log, measure_together, summary
-from shoplake.layouts import DELETE, INSERT, UPDATE
-from shoplake.operators.feed import is_load
-from shoplake.operators.joins import union_all
+from shoplake.layouts import DELETE, INSERT, UPDATE, FeedLayout
+from shoplake.operators.feed import effective, is_load, position
+from shoplake.operators.joins import lookup, union_all
+from shoplake.operators.merging import matching
+from shoplake.scratch import materialize
+from shoplake.sinks.partitioning import by_day
 from shoplake.sinks.table import Commit, Table
 
 LEDGER = "applied_files"
 
 
+class LateFileError(ValueError):
+    """A change arrived after a later change of its key, in a table that cannot put it in its place."""
+
+
 def applied_files(table: Table) -> DataFrame | None:
     """The ledger of a table, or ``None`` before its first run."""
     return table.read(LEDGER) if table.has(LEDGER) else None
@@ -31,32 +41,65 @@ def unapplied(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     return feed.join(ranges, covered, "left_anti")
 
 
-def claim(commit: Commit, *feeds: DataFrame, run_time: datetime | None = None) -> list[DataFrame]:
-    """Enter the new rows of ``feeds`` into the ledger and return them, feed by feed; no frames if nothing is new."""
-    batch = _new_rows(feeds, commit) if commit.has(LEDGER) else list(feeds)
-    if batch:
-        commit.append(_entries(union_all(batch), run_time), LEDGER)
+def claim(commit: Commit, feed: DataFrame, run_time: datetime | None = None) -> list[DataFrame]:
+    """Enter the new rows of ``feed`` into the ledger and return them as one frame; no frame if nothing is new."""
+    return _claimed(commit, [feed], run_time)[0]
+
+
+def claim_in_order(commit: Commit, feeds: Mapping[FeedLayout, DataFrame], *, refuse: bool = False) -> list[DataFrame]:
+    """Like :func:`claim`, feed by feed, but without the rows that a later, applied change of their key has overtaken.
+
+    A table of newest rows thus ends up the same in whatever order the files come. A history would lack those rows, so
+    with ``refuse`` they raise ``LateFileError`` instead, and the table stays as it is.
+    """
+    batches, is_late = _claimed(commit, list(feeds.values()), None)
+    return [_not_overtaken(commit, batch, layout, is_late, refuse) for layout, batch in zip(feeds, batches)]
+
+
+def _not_overtaken(commit: Commit, batch: DataFrame, layout: FeedLayout, is_late: bool, refuse: bool) -> DataFrame:
+    part = f"{layout.name}_positions"
+    if is_late and commit.has(part):
+        batch = materialize(effective(batch, layout))
+        reached = matching(commit.read(part), batch, [layout.key]).groupBy(layout.key).agg(F.max("at").alias("at"))
+        marked = materialize(lookup(batch, reached, layout.key))
+        overtaken = (position() < F.col("at")).eqNullSafe(True)
+        if refuse and (example := marked.filter(overtaken).first()):
+            raise LateFileError(
+                f"{example.source_file} changes {example[layout.key]}, of which {commit.table.path} has a later change. "
+                "Build the table anew from all files."
+            )
+        batch = marked.filter(~overtaken).drop("at")
+    newest = effective(batch, layout).filter(~is_load()).groupBy(layout.key).agg(F.max(position()).alias("at"))
+    commit.append(newest.withColumn("noted_at", F.current_timestamp()), part, by_day("noted_day", "noted_at"))
     return batch
 
 
-def _new_rows(feeds: Sequence[DataFrame], commit: Commit) -> list[DataFrame]:
+def _claimed(commit: Commit, feeds: Sequence[DataFrame], run_time: datetime | None) -> tuple[list[DataFrame], bool]:
+    batches, is_late = _new_rows(feeds, commit) if commit.has(LEDGER) else (list(feeds), False)
+    if batches:
+        commit.append(_entries(union_all(batches), run_time), LEDGER)
+    return batches, is_late
+
+
+def _new_rows(feeds: Sequence[DataFrame], commit: Commit) -> tuple[list[DataFrame], bool]:
+    """The unapplied rows of each feed, and whether any may come before an applied one."""
     ledger = commit.read(LEDGER)
-    batch = [unapplied(feed, ledger) for feed in feeds]
+    batches = [unapplied(feed, ledger) for feed in feeds]
     start = F.unix_micros(F.min("file_time"))
     found = measure_together(
-        summary(union_all(batch), rows=F.count("*"), load_rows=F.count_if(is_load()), start=start),
+        summary(union_all(batches), rows=F.count("*"), load_rows=F.count_if(is_load()), start=start),
         summary(ledger, applied_until=F.unix_micros(F.max("file_time"))),
     )
     if not found["rows"]:
-        return []
+        return [], False
     if found["load_rows"]:
-        return batch
+        return batches, True
     if found["applied_until"] is None or found["start"] > found["applied_until"]:
         # The usual case. A time filter then selects the same rows without a join, and lets scans skip older files.
-        return [feed.filter(F.col("file_time") >= F.timestamp_micros(F.lit(found["start"]))) for feed in feeds]
+        return [feed.filter(F.col("file_time") >= F.timestamp_micros(F.lit(found["start"]))) for feed in feeds], False
     if found["start"] < found["applied_until"]:
         log.warning("%s takes in a file that is older than one it has applied before", commit.table.path)
-    return batch
+    return batches, True
 
 
 def _row() -> Column:

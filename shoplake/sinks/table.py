@@ -1,94 +1,84 @@
-"""Parquet tables that change all or nothing, on a Spark without a table-format plug-in.
+"""Partitioned Parquet tables that change all or nothing.
 
-Spark writes every change into a new folder. The change becomes visible when a small manifest that names the table's
-folders is published, so a failed job leaves the table as it was and a job may read the table that it replaces.
-Nothing is ever overwritten or removed, which also keeps earlier versions readable.
-
-Beside its rows a table can hold further named parts, such as a ledger of applied files, that change with them.
+Spark writes the partitions that a job changes into new folders, and one atomic switch makes them current. So a failed
+job leaves the table as it was, and a job may read the table that it replaces. Beside its rows a table can hold further
+parts, such as a ledger of applied files, which the same switch covers.
 """
 
 import copy
-from collections.abc import Callable, Collection, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shoplake.operators.joins import join_null_safe
 from shoplake.operators.merging import DELETED, apply_changes, matching, without_deleted
-from shoplake.operators.ranking import first_per_key
 from shoplake.scratch import materialize, scratch_path
 from shoplake.session import configure
-from shoplake.sinks.manifests import Manifest, ManifestLog, new_folder
+from shoplake.sinks import catalog
+from shoplake.sinks.partitioning import Partitioning, folder_sql
+from shoplake.sinks.parts import WRITE_ID, Current, Part
 from shoplake.storage import Storage
 
 ROWS = "rows"
 """The part that holds a table's own rows."""
 
-_DEFERRED = "deferred"
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-_UNPARTITIONED = "all"
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first. Nothing was switched, and the job can be run again."""
 
 
 class Table:
-    """The table at ``path``. It takes one writer at a time and any number of readers.
+    """The table at ``place``: a catalog identifier such as ``shop.fact_orders``, or a path if it holds a slash.
 
-    ``by_day`` names the time column whose UTC day partitions the rows, and ``keys`` the columns that identify a row
-    in merges and upserts. Both are stored by the first commit, so readers need only the path.
+    A table takes one writer at a time and any number of readers. One given by path can get a ``name`` too; without a
+    database, that is known to this session only. The name and the partitioning are stored with the table, and after
+    every commit ``spark.table(name)`` shows the new rows with their partition columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, by_day: str | None = None, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, place: str, partitioning: Partitioning = Partitioning(), *, name: str | None = None
+    ):
         self.spark = configure(spark)
-        self.path = str(path).rstrip("/")
+        self._name, path = (name, str(place)) if "/" in str(place) else catalog.locate(spark, place)
+        self.path = path.rstrip("/")
+        self.partitioning = partitioning
         self.storage = Storage(spark, self.path)
-        self._log = ManifestLog(self.storage, f"{self.path}/_manifests")
-        self._blank = Manifest(by_day=by_day, keys=list(keys))
+        self._switch = f"{self.path}/_current.json"
 
-    def manifest(self, version: int | None = None) -> Manifest:
-        """What makes up the newest or the given version. Version 0 is the table before its first commit."""
-        version = self._log.newest_version() if version is None else version
-        return self._log.read(version) if version else copy.deepcopy(self._blank)
+    def current(self) -> Current:
+        exists = self.storage.exists(self._switch)
+        return Current.from_json(self.storage.read_text(self._switch)) if exists else Current()
 
-    def has(self, part: str = ROWS) -> bool:
-        return part in self.manifest().schemas
+    @property
+    def name(self) -> str | None:
+        return self._name or self.current().name
 
-    def read(self, part: str = ROWS, *, days: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """A part as it stands now or stood at ``version``; with ``days`` (ISO dates) only their folders are listed."""
-        return _read(self, self.manifest(version), part, days)
+    def has(self, part: str = ROWS) -> bool:
+        return part in self.current().parts
 
-    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
-        """The data folders that only versions before the newest ``keep_versions`` use.
-
-        They can be deleted once no reader or published view is on those versions any more.
-        """
-        if keep_versions < 1:
-            raise ValueError("The newest version must be kept.")
-        last_used, newest = {}, self._log.newest_version()
-        for version in range(1, newest + 1):
-            manifest = self.manifest(version)
-            last_used.update({folder: version for part in manifest.folders for folder in manifest.folders_of(part)})
-        return [f"{self.path}/{folder}" for folder, version in last_used.items() if version <= newest - keep_versions]
-
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which such rows lie: one value per calendar day at most."""
-        manifest = self.manifest()
-        if manifest.by_day is None:
-            return {_UNPARTITIONED}
-        return {day for (day,) in rows.select(_day(manifest)).distinct().collect()}
+    def read(self, part: str = ROWS, *, where: Column | str | None = None) -> DataFrame:
+        """A part as it stands now. ``where`` may use the partition columns, and then skips the other partitions."""
+        return Commit(self, self.current()).read(part, where=where)
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
-        """Publish everything written in the block as one new version, or nothing if the block fails.
+        """Make everything written in the block current at once, or nothing if the block fails.
 
         Read the table inside the block: if another writer gets in between, ``ConcurrentWriteError`` is raised.
         """
-        base = self.manifest()
-        commit = Commit(self, copy.deepcopy(base))
-        yield commit
-        if commit.manifest != base:
-            commit.manifest.version += 1
-            self._log.publish(commit.manifest)
+        before = self.current()
+        after = copy.deepcopy(before)
+        after.name = self._name or before.name
+        yield Commit(self, after)
+        if after != before:
+            if self.current().commits != before.commits:
+                raise ConcurrentWriteError(f"{self.path} was changed while this job was writing to it.")
+            after.commits += 1
+            self.storage.replace_text(self._switch, after.to_json())
+        self._publish(after, before)
 
     def replace(self, rows: DataFrame) -> "Table":
         """Create or replace the rows in a commit of their own."""
@@ -102,174 +92,173 @@ class Table:
             commit.append(rows)
         return self
 
-    def compact(self) -> None:
-        """Compact the whole table in a commit of its own; see :meth:`Commit.compact`."""
-        with self.commit() as commit:
-            commit.compact()
+    def publish(self) -> None:
+        """Enter the table under its name in a catalog or session that has not seen its last commit."""
+        with self.commit():
+            pass
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that neither the table nor its views read. Delete them once earlier queries have ended."""
+        self.publish()
+        current, obsolete = self.current(), []
+        for name, part in current.parts.items():
+            folders = self.storage.folders_below(f"{self.path}/{name}", [WRITE_ID, *part.partitioning.columns])
+            replaced = sorted(set(folders) - set(part.folders()))
+            finished = (folder for folder in replaced if folder < f"{WRITE_ID}={_write_prefix(current)}")
+            obsolete += [f"{self.path}/{name}/{folder}" for folder in finished]
+        return obsolete
+
+    def _publish(self, current: Current, before: Current) -> None:
+        if not current.name or ROWS not in current.parts:
+            return
+        state = Commit(self, current)
+        if "." not in current.name:
+            state.scan(ROWS).createOrReplaceTempView(current.name)
+            return
+        # Queries that resolved the view just before the switch still need the partitions it had then.
+        dataset = state.registered(ROWS, also=before.parts[ROWS].folders() if ROWS in before.parts else ())
+        catalog.publish_table(self.spark, current.name, self.storage.absolute(self.path), dataset, current.parts[ROWS])
 
 
-def scratch_table(rows: DataFrame, name: str) -> Table:
+def scratch_table(rows: DataFrame, label: str, *, name: str | None = None) -> Table:
     """``rows`` as a table in scratch space. It is read whole and soon gone, so it is not partitioned."""
-    return Table(rows.sparkSession, scratch_path(rows.sparkSession, name)).replace(rows)
+    return Table(rows.sparkSession, scratch_path(rows.sparkSession, label), name=name).replace(rows)
 
 
 class Commit:
-    """The next version of a table while it is being written."""
+    """A table with the changes that a job has written so far. Partitions go by the names of their folders."""
 
-    def __init__(self, table: Table, manifest: Manifest):
+    def __init__(self, table: Table, current: Current):
         self.table = table
-        self.manifest = manifest
-
-    @property
-    def version(self) -> int:
-        """The version that this commit will be published as."""
-        return self.manifest.version + 1
-
-    @property
-    def marks(self) -> dict[str, int]:
-        return self.manifest.marks
+        self.current = current
 
     def has(self, part: str = ROWS) -> bool:
-        return part in self.manifest.schemas
-
-    def read(self, part: str = ROWS, *, days: Collection[str] | None = None) -> DataFrame:
-        """A part with everything that this commit has written so far."""
-        return _read(self.table, self.manifest, part, days)
-
-    def append(self, rows: DataFrame, part: str = ROWS) -> None:
-        """Add rows, creating the part if it is missing."""
-        self.replace(rows, part, days=())
+        return part in self.current.parts
+
+    def read(
+        self, part: str = ROWS, *, partitions: Collection[str] | None = None, where: Column | str | None = None
+    ) -> DataFrame:
+        rows = self.scan(part, partitions)
+        return (rows if where is None else rows.filter(where)).drop(*self.current.parts[part].partitioning.columns)
+
+    def scan(self, part: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows with their partition columns. Only the folders of the given ``partitions`` are listed."""
+        if not self.has(part):
+            raise FileNotFoundError(f"No committed '{part}' in table {self.table.path}.")
+        spark, stored, root = self.table.spark, self.current.parts[part], f"{self.table.path}/{part}"
+        if stored.partitioning.buckets and partitions is None:
+            return spark.sql(catalog.current_rows_sql(self.registered(part), stored))
+        if globs := stored.globs(partitions):
+            reader = spark.read.schema(f"{stored.ddl}, {WRITE_ID} string").option("basePath", root)
+            return reader.parquet(*(f"{root}/{glob}" for glob in globs)).drop(WRITE_ID)
+        return spark.createDataFrame([], stored.ddl).limit(0)
+
+    def registered(self, part: str, also: Collection[str] = ()) -> str:
+        """The catalog's name for the dataset of a part."""
+        location = self.table.storage.absolute(f"{self.table.path}/{part}")
+        stem = self.current.name if "." in (self.current.name or "") else "default.shoplake"
+        return catalog.register_dataset(self.table.spark, f"{stem}_{part}", location, self.current.parts[part], also)
+
+    def partitions_of(self, rows: DataFrame, part: str = ROWS) -> dict[str, int]:
+        """The partitions in which such rows lie, with the number of rows in each."""
+        partitioning = self.current.parts[part].partitioning
+        return dict(partitioning.add_to(rows).groupBy(F.expr(folder_sql(partitioning.columns))).count().collect())
+
+    def append(self, rows: DataFrame, part: str = ROWS, partitioning: Partitioning | None = None) -> None:
+        """Add rows. ``partitioning`` applies if that creates the part."""
+        self.replace(rows, part, partitioning, partitions=())
 
     def replace(
         self,
         rows: DataFrame,
         part: str = ROWS,
+        partitioning: Partitioning | None = None,
         *,
-        days: Collection[str] | None = None,
+        partitions: Collection[str] | None = None,
         last_step: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Let ``rows`` take the place of a whole part, or of its ``days``; rows of other days are added to those.
+        """Let ``rows`` take the place of a whole part, or of its ``partitions``; rows of others are added to those.
 
         ``last_step`` is applied in the tasks that write. Spark counts each of them once however often it is retried,
         so metrics observed there stay exact when executors are lost.
         """
-        if days is None:
-            for name in (ROWS, _DEFERRED) if part == ROWS else (part,):
-                self.manifest.drop(name)
-        elif part == ROWS:
-            self.merge_deferred()
-
-        by_day = self.manifest.by_day if part == ROWS else None
-        if by_day:
-            # Rebalancing gathers each day into few files and still splits a day that is too large for one task.
-            rows = rows.withColumn("_day", F.to_date(by_day)).hint("rebalance", "_day").drop("_day")
-        if last_step:
-            rows = last_step(rows)
-        schema = self._admit(part, rows.schema)
-        written = self._write(rows.select(*schema.names).to(schema), part, by_day)
-        folders = self.manifest.folders[part]
-        for day in days or ():
-            folders.pop(day, None)
-        for day, folder in written.items():
-            folders.setdefault(day, []).append(folder)
-
-    def merge(self, changes: DataFrame) -> None:
+        if self.has(part):
+            partitioning = self.current.parts[part].partitioning
+        partitioning = partitioning or (self.table.partitioning if part == ROWS else Partitioning())
+        rows = partitioning.add_to(rows)
+        if partitioning.buckets:
+            rows = rows.repartition(partitioning.buckets, *partitioning.keys)
+        elif partitioning.columns:
+            # Rebalancing gathers each partition into few files and still splits one that is too large for a task.
+            rows = rows.hint("rebalance", *partitioning.columns)
+        rows = last_step(rows) if last_step else rows
+
+        if partitions is None or not self.has(part):
+            self.current.parts[part] = Part(rows.schema.toNullable().toDDL(), partitioning)
+        else:
+            rows = partitioning.add_to(self._conformed(rows.drop(*partitioning.columns), part))
+        writes, write = self.current.parts[part].writes, f"{_write_prefix(self.current)}{uuid.uuid4().hex[:12]}"
+        written = self._write(rows, part, write)
+        for name in partitions or ():
+            writes.pop(name, None)
+        for name in written:
+            writes.setdefault(name, []).append(write)
+
+    def merge(self, changes: DataFrame, part: str = ROWS, *, within: Collection[str] | None = None) -> None:
         """Insert or update rows by key, or remove them where ``changes`` has a true ``DELETED`` column.
 
-        ``changes`` holds each key at most once. Only the days with a changed key are rewritten.
+        ``changes`` holds each key at most once. Only the partitions with a changed key are rewritten. A caller who
+        knows in which partitions the stored rows of those keys lie passes them as ``within``, and spares the search.
         """
-        changes, keys = _flagged(changes), self.manifest.keys
-        if not keys:
-            raise ValueError(f"Table {self.table.path} has no keys to merge by.")
-        if not self.has():
-            self.append(without_deleted(changes))
+        changes = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
+        if not self.has(part):
+            self.append(without_deleted(changes), part)
             return
-        self._admit(ROWS, without_deleted(changes).schema)
-        self.merge_deferred()
+        partitioning = self.current.parts[part].partitioning
+        if not (keys := partitioning.keys):
+            raise ValueError(f"Table {self.table.path} has no keys to merge by.")
+        self._conformed(without_deleted(changes), part)
         changes = materialize(changes)
-        days = self.table.days_of(matching(self.read(), changes, keys))
-        self.replace(apply_changes(self.read(days=days), changes, keys), days=days)
+        if within is None:
+            located = changes if partitioning.follows_keys else matching(self.read(part), changes, keys)
+            within = self.partitions_of(located, part)
+        if within or not partitioning.follows_keys:
+            self.replace(apply_changes(self.read(part, partitions=within), changes, keys), part, partitions=within)
 
     def delete(self, doomed: DataFrame) -> int:
         """Remove the rows that agree with a row of ``doomed`` in all its columns, and return their number.
 
-        Only the days that hold such a row are rewritten.
+        Only the partitions that hold such a row are rewritten.
         """
-        hits = matching(self.read(), doomed, doomed.columns)
-        per_day = dict(hits.groupBy(_day(self.manifest)).count().collect())
-        if per_day:
-            self.replace(join_null_safe(self.read(days=per_day), doomed, doomed.columns, "left_anti"), days=per_day)
-        return sum(per_day.values())
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Like :meth:`merge`, for the frequent small changes of a stream: it costs only the writing of ``changes``.
+        if hits := self.partitions_of(matching(self.read(), doomed, doomed.columns)):
+            kept = join_null_safe(self.read(partitions=hits), doomed, doomed.columns, "left_anti")
+            self.replace(kept, partitions=hits)
+        return sum(hits.values())
 
-        Readers lay them over the rows until :meth:`compact` merges all that have gathered at once.
-        """
-        changes = _flagged(changes)
-        self._admit(ROWS, without_deleted(changes).schema)
-        waiting = len(self.manifest.folders[_DEFERRED][_UNPARTITIONED]) if self.has(_DEFERRED) else 0
-        self.append(changes.withColumn("_upsert_no", F.lit(waiting)), _DEFERRED)
-
-    def merge_deferred(self) -> None:
-        """Merge the upserts that are waiting, if any, into the rows."""
-        if self.has(_DEFERRED):
-            changes = _newest(self.read(_DEFERRED), self.manifest.keys)
-            self.manifest.drop(_DEFERRED)
-            self.merge(changes)
-
-    def compact(self, after_version: int = 0) -> None:
-        """Merge deferred upserts, and gather the folders that a day has gained since ``after_version`` into one."""
-        self.merge_deferred()
-        scattered = self.manifest.take_scattered(after_version)
-        for part, days in scattered.folders.items():
-            rows = _read(self.table, scattered, part, None)
-            self.append(rows.hint("rebalance") if _UNPARTITIONED in days else rows, part)
-
-    def _admit(self, part: str, schema: StructType) -> StructType:
-        """Create a missing part with ``schema``, or check that it has these columns. Returns the part's schema."""
-        self.manifest.folders.setdefault(part, {})
-        stored = StructType.fromJson(self.manifest.schemas.setdefault(part, schema.toNullable().jsonValue()))
-        if odd := set(stored.names) ^ set(schema.names):
+    def compact(self) -> None:
+        """Rewrite each partition that several writes have added to."""
+        for part, stored in self.current.parts.items():
+            if scattered := [name for name, writes in stored.writes.items() if len(writes) > 1]:
+                rows = self.read(part, partitions=scattered)
+                self.replace(rows if stored.partitioning.columns else rows.hint("rebalance"), part, partitions=scattered)
+
+    def _conformed(self, rows: DataFrame, part: str) -> DataFrame:
+        schema = self.current.parts[part].schema
+        if odd := set(schema.names) ^ set(rows.columns):
             raise ValueError(f"The new rows and '{part}' of {self.table.path} differ in the columns {sorted(odd)}.")
-        return stored
-
-    def _write(self, rows: DataFrame, part: str, by_day: str | None) -> dict[str, str]:
-        """Write rows into a new folder, and return the sub-folder of each of their days."""
-        folder = new_folder(part, self.version)
-        path = f"{self.table.path}/{folder}"
-        if by_day is None:
-            rows.write.parquet(path)
-            return {_UNPARTITIONED: folder}
-        column = f"{by_day}_day"
-        rows.withColumn(column, F.to_date(by_day)).write.partitionBy(column).parquet(path)
-        names = (name for name in self.table.storage.names_in(path) if name.startswith(f"{column}="))
-        return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
-
-
-def _read(table: Table, manifest: Manifest, part: str, days: Collection[str] | None) -> DataFrame:
-    if part not in manifest.schemas:
-        raise FileNotFoundError(f"No committed '{part}' in table {table.path}.")
-    schema = StructType.fromJson(manifest.schemas[part])
-    if globs := manifest.globs_of(part, days):
-        rows = table.spark.read.schema(schema).parquet(*(f"{table.path}/{glob}" for glob in globs))
-    else:
-        rows = table.spark.createDataFrame([], schema).limit(0)
-    if part != ROWS or _DEFERRED not in manifest.schemas:
-        return rows
-    rows = apply_changes(rows, _newest(_read(table, manifest, _DEFERRED, None), manifest.keys), manifest.keys)
-    return rows if days is None else rows.filter(_day(manifest).isin(*days))
-
-
-def _day(manifest: Manifest) -> Column:
-    if manifest.by_day is None:
-        return F.lit(_UNPARTITIONED)
-    return F.coalesce(F.to_date(manifest.by_day).cast("string"), F.lit(_NULL_DAY))
-
-
-def _flagged(changes: DataFrame) -> DataFrame:
-    return changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
-
-
-def _newest(deferred: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return first_per_key(deferred, keys, [F.desc("_upsert_no")]).drop("_upsert_no")
+        return rows.select(*schema.names).to(schema)
+
+    def _write(self, rows: DataFrame, part: str, write: str) -> list[str]:
+        """Write rows that have their partition columns, and return their partitions."""
+        stored, folder = self.current.parts[part], f"{self.table.path}/{part}/{WRITE_ID}={write}"
+        columns = list(stored.partitioning.columns)
+        if stored.partitioning.buckets:
+            rows.select(*stored.schema.names, F.lit(write), *columns).write.insertInto(self.registered(part))
+        else:
+            rows.write.partitionBy(*columns).parquet(folder)
+        return self.table.storage.folders_below(folder, columns)
+
+
+def _write_prefix(current: Current) -> str:
+    """Write ids sort by the commit that they were made for."""
+    return f"c{current.commits + 1:010d}_"

@@ -1,109 +1,87 @@
-"""JSON event files, plain or gzipped, in dated sub-folders."""
+"""JSON event files, plain or gzipped, in dated sub-folders.
 
-import json
-import re
-from collections.abc import Iterator
+Collectors write one object per line, or many without a break between them, of which Spark's JSON reader would silently
+keep only the first. So lines are cut here: complete objects are taken one after another from the start of a line, and
+whatever is left of it is one corrupt record. All of this runs in the JVM.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shoplake.functions.rows import computed_once
+from shoplake.functions import json_text
 from shoplake.layouts import EVENT_FIELDS, EVENT_JSON_FIELDS, text_schema
 from shoplake.session import configure
 
 LANDED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_RECORDS_PER_BATCH = 10_000
+_INVALID = "_invalid"
+_PARSED = text_schema(*EVENT_JSON_FIELDS, "landed_at", _INVALID)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _INVALID}
 
 
-def read_events(spark: SparkSession, folder: str, *, joined: bool = False) -> DataFrame:
-    """The raw events below a folder. A corrupt line gives a row that is null but for ``landed_at``.
+def read_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw event below a folder. A corrupt record gives a row that is null but for ``landed_at``."""
+    return scan_events(configure(spark).read, folder)
 
-    Pass ``joined`` if a line may hold several objects: Spark's JSON reader would silently keep only the first.
+
+def scan_events(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """:func:`read_events` for a batch or a stream. Files are read line by line, so they may be of any size.
+
+    An event landed when its file was written, unless the landing job has noted the time in it.
     """
-    return scan_events(configure(spark).read, folder, joined=joined)
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    records = lines.select("_metadata.file_modification_time", F.inline(_records(F.col("value"))))
+    landed_at = F.coalesce(F.col("event.landed_at").try_cast("timestamp"), "file_modification_time")
+    return records.select(*_event_columns(), landed_at.alias("landed_at"))
 
 
 def read_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``landed_at`` and unzipped ``content`` of each file. A file is one flush of a bounded buffer."""
-    return _scan_contents(configure(spark).read, folder)
+    """``file_path`` and unzipped ``content`` of each file. A file is one flush of a bounded buffer."""
+    files = configure(spark).read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select("_metadata.file_path", F.col("value").alias("content"))
 
 
-def scan_events(reader: DataFrameReader | DataStreamReader, folder: str, *, joined: bool) -> DataFrame:
-    """:func:`read_events` for a batch or a stream.
+def split_records(files: DataFrame) -> DataFrame:
+    """The records in each file's ``content``: ``record_no`` from 1, the text ``record``, ``is_corrupt`` and the fields.
 
-    An event landed when its file was written. The landing job, whose files are never joined, notes the time in them.
+    A field that is not a string appears as its JSON text, exactly as it was written.
     """
-    if joined:
-        return parse_events(split_records(_scan_contents(reader, folder))).select(*EVENT_FIELDS, "landed_at")
-    schema = f"{text_schema(*EVENT_JSON_FIELDS)}, landed_at timestamp"
-    rows = reader.schema(schema).json(folder, recursiveFileLookup=True)
-    return rows.select(
-        *(F.col(field).alias(name) for field, name in zip(EVENT_JSON_FIELDS, EVENT_FIELDS)),
-        F.coalesce("landed_at", "_metadata.file_modification_time").alias("landed_at"),
+    records = F.flatten(F.transform(F.split("content", "\n"), _records))
+    return (
+        files.select("file_path", F.posexplode(records))
+        .select("file_path", (F.col("pos") + 1).cast("bigint").alias("record_no"), "col.*")
+        .select("file_path", "record_no", "record", F.col("event").isNull().alias("is_corrupt"), *_event_columns())
     )
 
 
-def _scan_contents(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("content"),
-    )
+def _event_columns() -> list[Column]:
+    return [F.col("event")[field].alias(name) for field, name in zip(EVENT_JSON_FIELDS, EVENT_FIELDS)]
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its records: ``record_no`` from 1, the text ``record`` and ``is_corrupt``.
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-    From the start of each line complete JSON objects are taken one after another; whatever is left of the line is one
-    corrupt record. No built-in function finds the end of an object that nests to any depth, hence the step in Python.
-    It only cuts the text, and it uses nothing from this package, which executors therefore need not have.
-    """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def refuse(constant: str) -> None:
-            raise ValueError(f"{constant} is not JSON")
-
-        decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse).raw_decode
-        skip_space = re.compile(r"[ \t\r]*").match
-
-        def records_of(line: str) -> Iterator[tuple[str, bool]]:
-            end = 0
-            while (start := skip_space(line, end).end()) < len(line):
-                try:
-                    value, end = decode(line, start)
-                except (ValueError, RecursionError):
-                    value = None
-                if not isinstance(value, dict):
-                    yield line[start:], True
-                    return
-                yield line[start:end], False
-
-        def to_batch(of_files: pa.RecordBatch, found: list[tuple[int, int, str, bool]]) -> pa.RecordBatch:
-            rows, numbers, texts, flags = map(pa.array, zip(*found))
-            added = {"record_no": numbers, "record": texts, "is_corrupt": flags}
-            return pa.record_batch({**dict(zip(of_files.schema.names, of_files.take(rows).columns)), **added})
-
-        for batch in batches:
-            of_files, found = batch.drop_columns("content"), []
-            for row, content in enumerate(batch["content"]):
-                records = (record for line in content.as_py().split("\n") for record in records_of(line))
-                found.extend((row, number, *record) for number, record in enumerate(records, 1))
-                if len(found) >= _RECORDS_PER_BATCH:
-                    yield to_batch(of_files, found)
-                    found = []
-            if found:
-                yield to_batch(of_files, found)
-
-    schema = f"{files.drop('content').schema.toNullable().toDDL()}, record_no bigint, record string, is_corrupt boolean"
-    return files.mapInArrow(cut, schema)
-
-
-def parse_events(records: DataFrame) -> DataFrame:
-    """Add the event fields to split records. Values that are not strings appear as their JSON text."""
-    event = F.when(~F.col("is_corrupt"), F.from_json("record", text_schema(*EVENT_JSON_FIELDS)))
-    return records.withColumn("event", computed_once(event)).select(
-        *records.columns, *(F.col("event")[field].alias(name) for field, name in zip(EVENT_JSON_FIELDS, EVENT_FIELDS))
-    )
+def _records(line: Column) -> Column:
+    """The ``record`` texts of a line, each with its ``event``, which is null for a corrupt one."""
+
+    def parsed(text: Column) -> Column:
+        def checked(event: Column) -> Column:
+            as_written = F.from_json(json_text.with_values_quoted(text), _PARSED, _STRICT)
+            return F.when(event[_INVALID].isNull(), F.when(json_text.has_bare_values(text), as_written).otherwise(event))
+
+        return F.struct(text.alias("record"), _once(F.from_json(text, _PARSED, _STRICT), checked).alias("event"))
+
+    def before_first_invalid(objects: Column) -> Column:
+        invalid = F.array_position(F.transform(objects, lambda own: own["event"].isNull()), True)
+        return F.when(invalid == 0, objects).otherwise(F.slice(objects, 1, invalid.cast("int") - 1))
+
+    def with_rest(objects: Column) -> Column:
+        taken = F.aggregate(objects, F.lit(0), lambda length, own: length + F.octet_length(own["record"]))
+        rest = F.ltrim(F.substr(line.cast("binary"), taken + 1).cast("string"), F.lit(" \t\r"))
+        corrupt = F.struct(rest.alias("record"), F.lit(None).cast(f"struct<{_PARSED}>").alias("event"))
+        return F.when(rest == "", objects).otherwise(F.array_append(objects, corrupt))
+
+    return _once(_once(F.transform(json_text.leading_objects(line), parsed), before_first_invalid), with_rest)

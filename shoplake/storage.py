@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that they reach every file system that Spark itself can reach."""
 
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +11,8 @@ class Storage:
     """The file system that holds ``root``. Only for metadata: rows are always read and written by Spark jobs."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -20,7 +23,20 @@ class Storage:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def names_in(self, folder: str) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(path.getName() for path in self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder))))
+
+    def folders_below(self, folder: str, columns: Sequence[str]) -> list[str]:
+        """The partitions of a dataset with these partition columns, as relative paths. Without columns it is one."""
+        if not columns:
+            return [""]
+        names = [name for name in self.names_in(folder) if name.startswith(f"{columns[0]}=")] if self.exists(folder) else []
+        below = ((name, self.folders_below(f"{folder}/{name}", columns[1:])) for name in names)
+        return [f"{name}/{rest}".rstrip("/") for name, rests in below for rest in rests]
+
+    def date_in_order_of_name(self, folder: str) -> None:
+        """Give the files of a folder rising modification times, from now on."""
+        for millisecond, name in enumerate(self.names_in(folder), time.time_ns() // 10**6):
+            self._fs.setTimes(self._path(f"{folder}/{name}"), millisecond, -1)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -29,16 +45,23 @@ class Storage:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Make a new file appear with all its text at once. Raises ``FileExistsError`` if the name is taken."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def replace_text(self, path: str, text: str) -> None:
+        """Create or replace a file by an atomic rename, so that readers see all of the old text or all of the new."""
+        # The local file system would keep a checksum in a second file, which cannot be renamed in the same step.
+        is_local = self._fs.getUri().getScheme() == "file"
+        files = self._fs.getRawFileSystem() if is_local else self._fs
+        draft, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
+        stream = files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        if not is_local:
+            overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, target, overwrite)
+        elif not files.rename(draft, target):
+            raise OSError(f"Could not replace {path}.")
 
 
 class TemporaryFolder(Storage):

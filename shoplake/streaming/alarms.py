@@ -25,7 +25,7 @@ _COUNTS = ("row_count", "incomplete_rows")
 
 def start_alarms(
     raw_events: DataFrame,
-    table_path: str,
+    target: str,
     interval: timedelta | None = EVERY_MINUTE,
     max_incomplete: float = MAX_INCOMPLETE,
 ) -> list[StreamingQuery]:
@@ -48,12 +48,12 @@ def start_alarms(
         hours = commit.read()
         _alert(commit, hours.filter(F.col("landing_hour") < hours.agg(F.max("landing_hour")).scalar()))
 
-    return [stream_into(Table(raw_events.sparkSession, table_path), raw_events, add_batch, interval)]
+    return [stream_into(Table(raw_events.sparkSession, target), raw_events, add_batch, interval)]
 
 
-def finish_alarms(spark: SparkSession, table_path: str) -> None:
+def finish_alarms(spark: SparkSession, target: str) -> None:
     """After the stream has ended for good: write the alert of the last hour, if it has one."""
-    with Table(spark, table_path).commit() as commit:
+    with Table(spark, target).commit() as commit:
         _alert(commit, commit.read())
 
 

@@ -2,6 +2,7 @@
 
 Each job first takes in the full load and then follows the stream. Both go through the table's ledger, so neither a
 restart nor changes that are delivered a second time can alter the table, for example by reviving a deleted order.
+Nor can a file that arrives after later ones: its overtaken changes are skipped, or refused by the user history.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,16 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.defaults import REPLAY_CUTS
 from shoplake.functions.measures import money_sum
-from shoplake.layouts import ORDERS, USERS
-from shoplake.operators.feed import net_changes, typed
+from shoplake.layouts import ORDERS, USERS, FeedLayout
+from shoplake.operators.feed import net_changes
 from shoplake.operators.joins import union_all
 from shoplake.operators.merging import DELETED, matching, without_deleted
 from shoplake.operators.orders import USER_DETAILS, is_completed, with_user
-from shoplake.operators.scd2 import extend_history, history
 from shoplake.plans.fact_orders import fact_table
-from shoplake.plans.user_history import history_table
+from shoplake.plans.user_history import add_changes, live_history_table
 from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks import ledger
+from shoplake.sinks.partitioning import by_key
 from shoplake.sinks.table import Commit, Table, scratch_table
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay, stream_into
@@ -32,41 +33,38 @@ DAILY_TOTALS = "daily_totals"
 
 
 def start_user_history(
-    load: DataFrame | None, changes: DataFrame, table_path: str, interval: timedelta | None = EVERY_MINUTE
+    load: DataFrame | None, changes: DataFrame, target: str, interval: timedelta | None = EVERY_MINUTE
 ) -> list[StreamingQuery]:
-    """Close and open versions in the user history as changes arrive."""
-
-    def changed_rows(commit: Commit, feed: DataFrame) -> DataFrame:
-        return extend_history(commit.read(), typed(feed, USERS), USERS) if commit.has() else history(feed, USERS)
-
-    return _follow(history_table(changes.sparkSession, table_path), load, changes, changed_rows, interval)
+    """Close and open versions in the user history as changes arrive. A change that comes too late stops the stream."""
+    table = live_history_table(changes.sparkSession, target)
+    return _follow(table, USERS, load, changes, add_changes, interval, refuse_late=True)
 
 
 def start_fact_orders(
-    load: DataFrame | None, changes: DataFrame, users: Table, table_path: str, interval: timedelta | None = EVERY_MINUTE
+    load: DataFrame | None, changes: DataFrame, users: Table, target: str, interval: timedelta | None = EVERY_MINUTE
 ) -> list[StreamingQuery]:
     """Upsert and delete orders in the fact table, each with its buyer as ``users`` has them by then.
 
     ``users`` is a replica, or a history of which the current versions are used.
     """
 
-    def changed_rows(commit: Commit, feed: DataFrame) -> DataFrame:
+    def apply_feed(commit: Commit, feed: DataFrame) -> None:
         buyers = matching(users.read(), feed, [USERS.key])
         if "is_current" in buyers.columns:
             buyers = buyers.filter("is_current")
         orders = with_user(net_changes(feed, ORDERS), buyers, feed)
-        return orders.select(*ORDERS.columns, *USER_DETAILS, "changed_at", DELETED)
+        commit.merge(orders.select(*ORDERS.columns, *USER_DETAILS, "changed_at", DELETED))
 
-    return _follow(fact_table(changes.sparkSession, table_path), load, changes, changed_rows, interval)
+    return _follow(fact_table(changes.sparkSession, target), ORDERS, load, changes, apply_feed, interval)
 
 
 def start_daily_revenue(
-    load: DataFrame | None, changes: DataFrame, table_path: str, interval: timedelta | None = EVERY_MINUTE
+    load: DataFrame | None, changes: DataFrame, target: str, interval: timedelta | None = EVERY_MINUTE
 ) -> list[StreamingQuery]:
     """Keep completed orders and revenue per day in the part ``DAILY_TOTALS``.
 
-    A delete carries only its key, so the table remembers what every order contributes. Each batch takes back the old
-    contributions of its orders and adds the new ones.
+    A delete carries only its key, so the table remembers what every order contributes, in buckets by order. Each
+    batch takes back the old contributions of its orders and adds the new ones.
     """
 
     def contribution(orders: DataFrame, sign: int) -> DataFrame:
@@ -76,40 +74,49 @@ def start_daily_revenue(
             (sign * F.col("total_amount")).alias("revenue"),
         )
 
-    def changed_rows(commit: Commit, feed: DataFrame) -> DataFrame:
+    def apply_feed(commit: Commit, feed: DataFrame) -> None:
         dropped = (F.col(DELETED) | ~is_completed().eqNullSafe(True)).alias(DELETED)
         orders = materialize(net_changes(feed, ORDERS).select(ORDERS.key, "order_date", "total_amount", dropped))
-        entries = [contribution(without_deleted(orders), 1)]
+        entries, buckets = [contribution(without_deleted(orders), 1)], ()
         if commit.has():
-            entries += [contribution(matching(commit.read(), orders, [ORDERS.key]), -1), commit.read(DAILY_TOTALS)]
+            buckets = commit.partitions_of(orders)
+            stored = matching(commit.read(partitions=buckets), orders, [ORDERS.key])
+            entries += [contribution(stored, -1), commit.read(DAILY_TOTALS)]
         totals = (
             union_all(entries)
             .groupBy("order_day")
             .agg(F.sum("order_count").alias("order_count"), money_sum("revenue").alias("revenue"))
         )
         commit.replace(totals.filter(F.col("order_count") > 0), DAILY_TOTALS)
-        return orders
+        commit.merge(orders, within=buckets)
 
-    return _follow(fact_table(changes.sparkSession, table_path), load, changes, changed_rows, interval)
+    table = Table(changes.sparkSession, target, by_key(changes.sparkSession, ORDERS.key))
+    return _follow(table, ORDERS, load, changes, apply_feed, interval)
 
 
 def _follow(
     table: Table,
+    layout: FeedLayout,
     load: DataFrame | None,
     changes: DataFrame,
-    changed_rows: Callable[[Commit, DataFrame], DataFrame],
+    apply_feed: Callable[[Commit, DataFrame], None],
     interval: timedelta | None,
+    *,
+    refuse_late: bool = False,
 ) -> list[StreamingQuery]:
-    """``changed_rows`` turns new feed rows into the rows to insert, update or delete in the table."""
+    """``apply_feed`` writes what new feed rows change in the table."""
+
+    def apply_new(commit: Commit, rows: DataFrame) -> None:
+        for feed in ledger.claim_in_order(commit, {layout: rows}, refuse=refuse_late):
+            apply_feed(commit, feed)
+
     if load is not None and not table.has():
         with table.commit() as commit:
-            for feed in ledger.claim(commit, load):
-                commit.merge(changed_rows(commit, feed))
+            apply_new(commit, load)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         # A stored batch is parsed only once, and has a size that joins can be planned by.
-        for feed in ledger.claim(commit, materialize(batch)):
-            commit.upsert(changed_rows(commit, feed))
+        apply_new(commit, materialize(batch))
 
     return [stream_into(table, changes, apply_batch, interval)]
 

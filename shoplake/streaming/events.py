@@ -9,13 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.defaults import REPLAY_CUTS
 from shoplake.operators.events import CLEAN_COLUMNS, first_arrivals, identified
-from shoplake.operators.merging import unseen
-from shoplake.scratch import materialize, scratch_path
+from shoplake.scratch import scratch_path
+from shoplake.sinks.partitioning import by_day
+from shoplake.sinks.seen_ids import claim_new
 from shoplake.sinks.table import Commit, Table
 from shoplake.sources.event_files import LANDED_AT_FORMAT, read_events
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay, stream_into, triggered
 
+# A gzip file is read by one task, so none may grow with the size of a flush.
+_EVENTS_PER_FILE = 1_000_000
+
 
 def start_landing(
     raw_events: DataFrame, folder: str, interval: timedelta | None = EVERY_MINUTE
@@ -29,25 +33,27 @@ def start_landing(
         .withColumn("landing_day", F.to_date("landed_at"))
         .writeStream.format("json")
         .partitionBy("landing_day")
+        .option("maxRecordsPerFile", _EVENTS_PER_FILE)
         .options(compression="gzip", timestampFormat=LANDED_AT_FORMAT, checkpointLocation=f"{folder}/_checkpoint")
     )
     return [triggered(writer, interval).start(folder)]
 
 
 def start_deduplication(
-    raw_events: DataFrame, table_path: str, interval: timedelta | None = EVERY_MINUTE
+    raw_events: DataFrame, target: str, interval: timedelta | None = EVERY_MINUTE
 ) -> list[StreamingQuery]:
     """Append the first arrival of each event id to a table.
 
     Copies come days late, beyond any watermark that would keep state small. So the stream keeps no state at all, and
-    each batch is checked against the id column of the table.
+    each batch is checked against the bucketed ids that the table has seen.
     """
 
     def append_new(commit: Commit, batch: DataFrame) -> None:
         firsts = first_arrivals(identified(batch), *CLEAN_COLUMNS).drop("copies")
-        commit.append(unseen(materialize(firsts), commit.read(), ["event_id"]) if commit.has() else firsts)
+        commit.append(claim_new(commit, firsts, "event_id"))
 
-    return [stream_into(Table(raw_events.sparkSession, table_path), raw_events, append_new, interval)]
+    table = Table(raw_events.sparkSession, target, by_day("landing_day", "landed_at"))
+    return [stream_into(table, raw_events, append_new, interval)]
 
 
 def stream_clickstream_landing(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:

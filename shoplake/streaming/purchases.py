@@ -15,9 +15,10 @@ from shoplake.operators.events import identified, with_event_time
 from shoplake.operators.feed import typed
 from shoplake.operators.merging import unseen
 from shoplake.scratch import materialize, scratch_path
+from shoplake.sinks.partitioning import by_day
 from shoplake.sinks.table import Commit, Table
 from shoplake.sources.raw_zone import RawZone
-from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, checkpoint_of, replay, stream_into
+from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, checkpoint_of, replay_in_order, stream_into
 from shoplake.streaming.timeliness import distinct_on_time
 
 CHECKOUT_TIME = timedelta(minutes=10)
@@ -27,7 +28,7 @@ _PURCHASE = ("event_id", "user_id", "event_time")
 
 
 def start_matching(
-    raw_events: DataFrame, order_changes: DataFrame, table_path: str, interval: timedelta | None = EVERY_MINUTE
+    raw_events: DataFrame, order_changes: DataFrame, target: str, interval: timedelta | None = EVERY_MINUTE
 ) -> list[StreamingQuery]:
     """Append each purchase with every order that its user places within ``CHECKOUT_TIME``.
 
@@ -52,12 +53,13 @@ def start_matching(
         .join(offers, belong_together, "left_outer")
         .select(*_PURCHASE, "order_id", "order_date")
     )
-    return [stream_into(Table(raw_events.sparkSession, table_path), matches, Commit.append, interval)]
+    table = Table(raw_events.sparkSession, target, by_day("event_day", "event_time"))
+    return [stream_into(table, matches, Commit.append, interval)]
 
 
-def finish_matching(spark: SparkSession, table_path: str) -> None:
+def finish_matching(spark: SparkSession, target: str) -> None:
     """After both streams have ended for good: append the purchases that were still waiting for an order."""
-    table = Table(spark, table_path)
+    table = Table(spark, target)
     state = spark.read.format("statestore").option("joinSide", "left").load(checkpoint_of(table))
     with table.commit() as commit:
         waiting = materialize(state.select(*(F.col("value")[name].alias(name) for name in _PURCHASE)))
@@ -73,6 +75,6 @@ def stream_purchase_order_match(spark: SparkSession, raw_dir: str, cuts: Sequenc
     raw, path = RawZone(spark, raw_dir), scratch_path(spark, "purchase_orders")
     raw_events = raw.events().select("event_id", "user_id", "event_type", "event_timestamp", "landed_at")
     inputs = (raw_events, "landed_at"), (raw.changes(ORDERS), "file_time")
-    replay(lambda events, orders: start_matching(events, orders, path, CATCH_UP), *inputs, cuts=cuts)
+    replay_in_order(lambda events, orders: start_matching(events, orders, path, CATCH_UP), *inputs, cuts=cuts)
     finish_matching(spark, path)
     return Table(spark, path).read()

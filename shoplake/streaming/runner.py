@@ -2,23 +2,31 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake.functions.calendar import increments
+from shoplake.operators.joins import union_all
 from shoplake.scratch import scratch_folder, scratch_scope
 from shoplake.sinks.table import Commit, Table
+from shoplake.storage import Storage
 
 EVERY_MINUTE = timedelta(seconds=60)
 CATCH_UP = None
 """As an interval: work off what has arrived, then stop."""
 
 COMPACT_EVERY = "spark.shoplake.compactEvery"
-"""Session setting: after how many batches a stream gathers their small writes and merges their upserts."""
+"""Session setting: after how many batches a stream rewrites the partitions that it has added small files to."""
 
-_DEFAULT_COMPACT_EVERY = 30
-_LAST_BATCH, _COMPACTED_VERSION = "last_batch", "compacted_version"
+REPLAY_BATCH_ROWS = "spark.shoplake.replayBatchRows"
+"""Session setting: about how many rows a micro-batch of :func:`replay_in_order` holds."""
+
+_DEFAULT_COMPACT_EVERY = 360
+_REPLAY_ROWS_PER_TASK = 5_000
+_REPLAY_ROWS_PER_FILE = 1_000_000
 
 
 def triggered(writer: DataStreamWriter, interval: timedelta | None) -> DataStreamWriter:
@@ -47,7 +55,7 @@ def stream_into(
 
     def write(batch: DataFrame, number: int) -> None:
         with scratch_scope(), table.commit() as commit:
-            last = commit.marks.get(_LAST_BATCH, -1)
+            last = commit.current.last_batch
             if number < last:
                 raise RuntimeError(f"{table.path} is at batch {last}, but its checkpoint has gone back to {number}.")
             if number == last:
@@ -55,10 +63,9 @@ def stream_into(
                 batch.write.format("noop").mode("append").save()
                 return
             apply_batch(commit, batch)
-            commit.marks[_LAST_BATCH] = number
+            commit.current.last_batch = number
             if (number + 1) % compact_every == 0:
-                commit.compact(after_version=commit.marks.get(_COMPACTED_VERSION, 0))
-                commit.marks[_COMPACTED_VERSION] = commit.version
+                commit.compact()
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_of(table))
     return triggered(writer.foreachBatch(write), interval).start()
@@ -67,7 +74,7 @@ def stream_into(
 def replay(
     start: Callable[..., Sequence[StreamingQuery]], *inputs: tuple[DataFrame, str], cuts: Sequence[datetime]
 ) -> None:
-    """Backfill through a streaming job: pass stored rows to it in order of arrival, in one delivery per increment.
+    """Backfill through a streaming job without state: pass stored rows to it in one delivery per increment.
 
     Each input is a table and its column of arrival times. For each delivery ``start`` is called with one stream per
     input and must start its queries with ``CATCH_UP``; they go on from their checkpoints as after any restart.
@@ -81,6 +88,33 @@ def replay(
         await_all(start(*streams))
 
 
+def replay_in_order(
+    start: Callable[..., Sequence[StreamingQuery]], *inputs: tuple[DataFrame, str], cuts: Sequence[datetime]
+) -> None:
+    """A :func:`replay` for jobs with state: each delivery is worked off in bounded micro-batches, in order of arrival.
+
+    The watermark then moves between them, and the state follows the size of a batch, not the length of the input. All
+    inputs travel in the same files, so that none runs ahead of another.
+    """
+    spark = inputs[0][0].sparkSession
+    usual = _REPLAY_ROWS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batch_rows = int(spark.conf.get(REPLAY_BATCH_ROWS, str(usual)))
+    batch_files, inbox = ceil(batch_rows / _REPLAY_ROWS_PER_FILE), scratch_folder(spark, "inbox")
+    names = [f"input_{number}" for number in range(len(inputs))]
+    merged = union_all(
+        rows.select(F.col(arrival).alias("arrival"), F.struct("*").alias(name))
+        for name, (rows, arrival) in zip(names, inputs)
+    )
+    stream = spark.readStream.schema(merged.schema).option("maxFilesPerTrigger", batch_files).parquet(f"{inbox}/*")
+    for number, arrived in enumerate(increments("arrival", cuts)):
+        delivery = merged.filter(arrived)
+        files = max(ceil(delivery.count() * batch_files / batch_rows), 1)
+        delivery.repartitionByRange(files, "arrival").write.parquet(f"{inbox}/{number}")
+        # A file stream takes the oldest files first.
+        Storage(spark, inbox).date_in_order_of_name(f"{inbox}/{number}")
+        await_all(start(*(stream.filter(F.col(name).isNotNull()).select(f"{name}.*") for name in names)))
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
     try:

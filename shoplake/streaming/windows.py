@@ -1,7 +1,8 @@
 """Live counts over event-time windows: sessions per hour, and the funnel of the last hour.
 
-Both run in update mode and upsert, so their tables show open windows too and nothing has to be flushed at the end.
-The watermark releases the state of a window once no on-time event can reach it any more.
+Both run in update mode and merge, so their tables show open windows too and nothing has to be flushed at the end.
+The watermark releases the state of a window once no on-time event can reach it any more. A new table is partitioned by
+hour, so that a batch rewrites only the few open hours; for a backfill, whose batches span days, pass ``hourly=False``.
 """
 
 from collections.abc import Sequence
@@ -17,9 +18,10 @@ from shoplake.layouts import EVENT_FIELDS
 from shoplake.operators.events import SESSION_COUNTS, SESSION_KEY, identified, with_event_time
 from shoplake.plans.sessions import sessions_table
 from shoplake.scratch import scratch_path
+from shoplake.sinks.partitioning import by_day
 from shoplake.sinks.table import Commit, Table
 from shoplake.sources.raw_zone import RawZone
-from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay, stream_into
+from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay_in_order, stream_into
 from shoplake.streaming.timeliness import distinct_on_time, is_on_time
 
 
@@ -28,7 +30,7 @@ def _countable(raw_events: DataFrame) -> DataFrame:
 
 
 def start_sessions(
-    raw_events: DataFrame, table_path: str, set_aside_path: str, interval: timedelta | None = EVERY_MINUTE
+    raw_events: DataFrame, target: str, aside: str, interval: timedelta | None = EVERY_MINUTE, *, hourly: bool = True
 ) -> list[StreamingQuery]:
     """Keep event counts per session and hour in one table, and the rows that are late or have no id in another."""
     spark = raw_events.sparkSession
@@ -42,13 +44,13 @@ def start_sessions(
     countable = F.col("event_id").isNotNull() & is_on_time("event_time", "landed_at")
     set_aside = with_event_time(raw_events).filter(~countable).drop("event_time")
     return [
-        stream_into(sessions_table(spark, table_path), counts, Commit.upsert, interval, "update"),
-        stream_into(Table(spark, set_aside_path), set_aside, Commit.append, interval),
+        stream_into(sessions_table(spark, target, hourly=hourly), counts, Commit.merge, interval, "update"),
+        stream_into(Table(spark, aside, by_day("landing_day", "landed_at")), set_aside, Commit.append, interval),
     ]
 
 
 def start_funnel(
-    raw_events: DataFrame, table_path: str, interval: timedelta | None = EVERY_MINUTE
+    raw_events: DataFrame, target: str, interval: timedelta | None = EVERY_MINUTE, *, hourly: bool = True
 ) -> list[StreamingQuery]:
     """Keep the funnel of each referrer for windows of one hour that start every 15 minutes."""
     counts = (
@@ -58,8 +60,8 @@ def start_funnel(
         .select(F.col("window.start").alias("window_start"), "*", ratio("purchases", "views").alias("conversion"))
         .drop("window")
     )
-    table = Table(raw_events.sparkSession, table_path, by_day="window_start", keys=("window_start", "referrer"))
-    return [stream_into(table, counts, Commit.upsert, interval, "update")]
+    by_window = by_day("window_day", "window_start", ("window_start", "referrer"), hourly=hourly)
+    return [stream_into(Table(raw_events.sparkSession, target, by_window), counts, Commit.merge, interval, "update")]
 
 
 def stream_sessions(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
@@ -68,9 +70,9 @@ def stream_sessions(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime]
     It counts the events that arrived on time, see :mod:`shoplake.streaming.timeliness`. Unlike in the batch job, rows
     are copies only if all their event fields agree.
     """
-    path, set_aside_path = scratch_path(spark, "live_sessions"), scratch_path(spark, "events_set_aside")
-    events = RawZone(spark, raw_dir).events()
-    replay(lambda stream: start_sessions(stream, path, set_aside_path, CATCH_UP), (events, "landed_at"), cuts=cuts)
+    path, aside = scratch_path(spark, "live_sessions"), scratch_path(spark, "events_set_aside")
+    events = (RawZone(spark, raw_dir).events(), "landed_at")
+    replay_in_order(lambda stream: start_sessions(stream, path, aside, CATCH_UP, hourly=False), events, cuts=cuts)
     return Table(spark, path).read()
 
 
@@ -80,6 +82,6 @@ def stream_funnel_windows(spark: SparkSession, raw_dir: str, cuts: Sequence[date
     Each on-time event counts once in the four windows that hold it. ``conversion`` is purchases per view.
     """
     path = scratch_path(spark, "live_funnel")
-    events = RawZone(spark, raw_dir).events()
-    replay(lambda stream: start_funnel(stream, path, CATCH_UP), (events, "landed_at"), cuts=cuts)
+    events = (RawZone(spark, raw_dir).events(), "landed_at")
+    replay_in_order(lambda stream: start_funnel(stream, path, CATCH_UP, hourly=False), events, cuts=cuts)
     return Table(spark, path).read()

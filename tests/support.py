@@ -74,17 +74,31 @@ def data_files(table: Table, day: str = "") -> set[str]:
     return {path for path in table.read().inputFiles() if not day or f"={day}/" in path}
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan that a frame ran with."""
+    rows.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def spoil(files: set[str]) -> None:
+    """Overwrite a test's data files, so that whatever opens them fails."""
+    assert files
+    for uri in files:
+        Path(uri.removeprefix("file://")).write_text("made up to be unreadable")
+
+
 @contextmanager
 def storage_that_can_fail() -> Iterator[None]:
     """Lets :func:`failing_commits` take effect; all other tables work as usual."""
-    publish = Storage.publish_text
+    publish = Storage.replace_text
 
     def publish_or_fail(storage: Storage, path: str, text: str) -> None:
-        if str(Path(path).parents[1]) in _FAILING_TABLES:
+        if str(Path(path).parent) in _FAILING_TABLES:
             raise OSError("storage is down")
         publish(storage, path, text)
 
-    with patch.object(Storage, "publish_text", publish_or_fail):
+    with patch.object(Storage, "replace_text", publish_or_fail):
         yield
 
 

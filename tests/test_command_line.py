@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shoplake import cli
+from shoplake.plans.views import revenue_view
 from shoplake.sinks.table import Table
 from shoplake.streaming.changes import DAILY_TOTALS
-from tests.support import at, event_line, rows_of, write_files
+from tests.support import at, captured_log, event_line, rows_of, write_files
 
 LANDED = {"landed_at": "2026-03-01T10:01:00Z"}
 FILES = {
@@ -50,7 +51,7 @@ def test_the_nightly_run_stops_at_a_failure_and_resumes_there(spark, tmp_path):
 
     write_files(tmp_path, {"cdc/orders/20260302-000000000.csv": "U,o1,u1,2026-01-05,15,completed\n"})
     assert run(f"{NIGHTLY} --database shop --gate") == 0
-    assert [table(name).manifest().version for name in ("users_scd2", "sessions", "fact_orders")] == [1, 1, 1]
+    assert [table(name).obsolete_folders() for name in ("users_scd2", "sessions", "fact_orders")] == [[], [], []]
     assert table("quality_results").read().filter("passed").count() == 10
     assert rows_of(spark.table("shop.daily_revenue")) == [
         (at("2026-01-05").date(), 1, 15),
@@ -60,6 +61,26 @@ def test_the_nightly_run_stops_at_a_failure_and_resumes_there(spark, tmp_path):
     assert rows_of(spark.table("shop.conversion_funnel")) == [("direct", 1, 0, 0, 1, 0.0, None, None)]
 
 
+def test_jobs_take_names_and_the_views_follow_a_job_run_alone(spark, tmp_path):
+    run, reader = shell(spark, tmp_path), spark.newSession()
+    assert run("nightly --raw ~ --database named --run-time 2026-05-01") == 0
+    assert rows_of(reader.sql("SELECT revenue FROM named.daily_revenue")) == [(10,), (20,)]
+    write_files(tmp_path, {"cdc/orders/20260302-000000000.csv": "U,o1,u1,2026-01-05,15,completed\n"})
+    with captured_log() as logged:
+        assert run(f"orders {ORDER_FILES} --users named.users_scd2 --table named.fact_orders") == 0
+    assert rows_of(reader.sql("SELECT revenue FROM named.daily_revenue")) == [(15,), (20,)]
+    assert "enriched: order_id=o2" in logged.getvalue()
+
+
+def test_a_view_follows_the_batches_of_a_stream(spark, tmp_path):
+    run, stream = shell(spark, tmp_path), f"stream-orders {ORDER_FILES} --users ~/users --table live.fact_orders {ONCE}"
+    assert run(f"replicate-users {USER_FILES} --table ~/users") == run(stream) == 0
+    revenue_view().publish(Table(spark, "live.fact_orders"))
+    write_files(tmp_path, {"cdc/orders/20260302-000000000.csv": "D,o1,,,,\n"})
+    assert run(stream) == 0
+    assert rows_of(spark.sql("SELECT revenue FROM live.daily_revenue")) == [(20,)]
+
+
 def test_a_failed_rule_fails_a_gated_run_before_the_views_are_published(spark, tmp_path):
     run = shell(spark, tmp_path)
     write_files(tmp_path, {"cdc/orders/20260302-000000000.csv": "I,o3,stranger,2026-03-02,5,pending\n"})
@@ -74,14 +95,14 @@ def test_a_failed_rule_fails_a_gated_run_before_the_views_are_published(spark, t
     ("command", "rows"),
     [
         (f"users {USER_FILES} --run-time 2026-05-01 --tracked address status", 2),
-        (f"sessions {EVENTS} --joined", 1),
+        (f"sessions {EVENTS}", 1),
         (f"merge-sessions {EVENTS} --run 1", 1),
         ("merge-orders --raw ~ --run 1", 2),
         ("ingest-feed --source orders --folder ~/cdc/orders --pattern 2027*.csv", 1),
         (f"replicate-users {USER_FILES}", 1),
         (f"replicate-orders {ORDER_FILES}", 2),
-        (f"check-orders {ORDER_FILES} --quarantine ~/quarantine", 2),
-        (f"check-events {EVENTS} --quarantine ~/quarantine", 3),
+        (f"check-orders {ORDER_FILES}", 2),
+        (f"check-events {EVENTS}", 3),
         (f"dedup-events {EVENTS}", 2),
         (f"ingest-events {EVENTS}", 3),
         (f"fold-events {EVENTS}", 2),
@@ -125,7 +146,7 @@ def test_the_sessions_job_reads_what_the_landing_job_wrote(spark, tmp_path):
 def test_a_stream_can_take_joined_objects(spark, tmp_path):
     run = shell(spark, tmp_path)
     write_files(tmp_path, {"clickstream/2026/03/01/11/b.json.gz": '{"event_id": "e3"}{"event_id": "e4"}'})
-    assert run(f"stream-dedup {EVENTS} --joined --table ~/events {ONCE}") == 0
+    assert run(f"stream-dedup {EVENTS} --table ~/events {ONCE}") == 0
     assert Table(spark, f"{tmp_path}/events").read().count() == 4
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -13,9 +14,23 @@ from shoplake.plans.event_ingest import (
     events_json_ingest,
     run_event_ingest,
 )
+from shoplake.plans.sessions import run_sessions_job
 from shoplake.reports.deliveries import events_json_schema
-from shoplake.sources.event_files import read_contents, read_events
-from tests.support import assert_same_rows, data_files, read_time, rows_of, run_sql, write_files, write_raw_zone
+from shoplake.sources.event_files import read_contents, read_events, split_records
+from shoplake.streaming.events import start_landing
+from shoplake.streaming.runner import CATCH_UP, await_all
+from shoplake.streaming.sources import event_stream
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    plan_of,
+    read_time,
+    rows_of,
+    run_sql,
+    write_files,
+    write_raw_zone,
+)
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array"}
 
@@ -96,10 +111,32 @@ def test_gzip_files_in_dated_folders_are_ingested_and_corrupt_text_is_kept(spark
     assert all(row[0].endswith("2026/03/01/07/one.json.gz") for row in corrupt)
 
 
-def test_joined_objects_need_the_option(spark, tmp_path):
-    write_files(tmp_path, {"2026/03/01/07/one.json.gz": '{"event_id": "a"}{"event_id": "b"}'})
-    assert read_events(spark, str(tmp_path)).count() == 1
-    assert rows_of(read_events(spark, str(tmp_path), joined=True).select("event_id")) == [("a",), ("b",)]
+def test_the_sessions_job_and_the_stream_read_every_record_of_the_delivered_files(spark, zones, tmp_path):
+    write_files(tmp_path / "raw", dict(run_sql(zones["sample"], "SELECT * FROM event_files")))
+    ids = [(as_text((fields or {}).get("event_id")),) for _, _, fields in records_in(zones["sample"])]
+    figures = run_sessions_job(spark, f"{tmp_path}/raw", f"{tmp_path}/sessions")
+    assert (figures["raw_events"], figures["deduplicated_events"]) == (len(ids), len(set(ids)))
+    await_all(start_landing(event_stream(spark, f"{tmp_path}/raw"), f"{tmp_path}/landed", CATCH_UP))
+    assert_same_rows(read_events(spark, f"{tmp_path}/landed").select("event_id"), ids)
+
+
+def test_joined_objects_keep_their_landing_time_and_no_row_goes_to_python(spark, tmp_path):
+    text = '{"event_id": "a", "landed_at": "2026-03-01T07:00:00Z"} {"event_id": "b", "landed_at": "2026-03-02"}\r\n'
+    write_files(tmp_path, {"2026/03/01/07/one.json.gz": text})
+    events = read_events(spark, str(tmp_path))
+    assert rows_of(events.select("event_id", "landed_at")) == [("a", at("2026-03-01 07:00")), ("b", at("2026-03-02"))]
+    assert not re.search("Python|Arrow", plan_of(events) + plan_of(split_records(read_contents(spark, str(tmp_path)))))
+
+
+def test_values_keep_their_spelling_and_their_type(spark, tmp_path):
+    deep, long = '{"a":' * 150 + "1" + "}" * 150, "[" + '"]\\"", ' * 50_000 + "0]"
+    values = ["1.50", "1e400", "-12345678901234567890.5", '{"k": 1,"k":"}"}', deep, "[ 1,2 ]", long, "true"]
+    content = "".join(f'{{ "user\\u005fid" : {value} , "device": null}}' for value in values)
+    raw_dir = write_raw_zone(tmp_path, event_files=[("file", content + '{"user_id": 01}{"user_id": 2}')])
+    events = rows_of(events_json_ingest(spark, raw_dir).select("record_no", "user_id", "device", "is_corrupt"))
+    assert events == [(number, value, None, value is None) for number, value in enumerate([*values, None], 1)]
+    types = rows_of(events_json_schema(spark, raw_dir).filter("field_name = 'user_id'").select("json_type", "share"))
+    assert types == [("array", 2 / 8), ("boolean", 1 / 8), ("number", 3 / 8), ("object", 2 / 8)]
 
 
 def test_compaction_writes_one_file_per_day_and_can_be_rerun(spark, tmp_path):

@@ -63,7 +63,6 @@ def test_cleaning_accounts_for_every_row(spark, zones, tmp_path):
 
 def test_valid_and_quarantined_events_together_are_the_input(spark, zones, tmp_path):
     events = RawZone(spark, zones["awkward"]).events()
-    valid, quarantine = Table(spark, f"{tmp_path}/valid"), Table(spark, f"{tmp_path}/quarantine")
-    figures = validate_events(events, valid, quarantine)
-    assert_same_rows(valid.read().unionByName(quarantine.read().drop("reason")), events)
-    assert figures == dict(rows_of(quarantine.read().groupBy("reason").count()))
+    verdicts = validate_events(events, f"{tmp_path}/checked")
+    assert_same_rows(verdicts.valid.unionByName(verdicts.quarantined.drop("reason")), events)
+    assert verdicts.reasons == dict(rows_of(verdicts.quarantined.groupBy("reason").count()))

@@ -6,10 +6,11 @@ import pytest
 
 from shoplake.defaults import LAST_CLOSE, RUN_TIME
 from shoplake.layouts import ORDERS, USERS
-from shoplake.plans.fact_orders import run_orders_job, run_orders_merge
+from shoplake.plans.fact_orders import BUYERS, run_orders_job, run_orders_merge
 from shoplake.plans.order_replica import purge_cancelled_orders, rebuild_orders
 from shoplake.plans.user_dimension import run_users_job
 from shoplake.plans.validation import validate_orders
+from shoplake.sinks.partitioning import KEY_BUCKETS
 from shoplake.sinks.table import Table, scratch_table
 from shoplake.sources.change_files import LayoutError, feed_paths
 from shoplake.sources.raw_zone import RawZone
@@ -59,11 +60,12 @@ def test_the_rebuild_reads_files_joins_the_written_dimension_and_survives_a_bad_
     assert orders() == expected
 
 
-def test_a_merge_touches_only_affected_days_and_applies_nothing_twice(spark, tmp_path):
+def test_a_merge_touches_only_affected_days_and_buyers_and_applies_nothing_twice(spark, tmp_path):
+    spark.conf.set(KEY_BUCKETS, 1_000)
     table = Table(spark, f"{tmp_path}/fact")
     write_files(tmp_path, LOADS)
     run_orders_merge(spark, str(tmp_path), table.path, 1)
-    untouched = data_files(table, "2026-01-03")
+    untouched, buyers = data_files(table, "2026-01-03"), set(table.read(BUYERS).inputFiles())
 
     changes = {
         "cdc/orders/20260301-000000000.csv": "U,o1,u1,2026-01-09,10,completed\nD,o4,,,,\n",
@@ -78,6 +80,7 @@ def test_a_merge_touches_only_affected_days_and_applies_nothing_twice(spark, tmp
     orders = rows_of(table.read().selectExpr("order_id", "day(order_date)", "user_name", "last_run"))
     assert orders == [("o1", 9, "Ada", 3), ("o2", 2, "Bob", 3), ("o3", 3, None, 1)]
     assert data_files(table, "2026-01-03") == untouched and not data_files(table, "2026-01-01")
+    assert (len(buyers), len(buyers & set(table.read(BUYERS).inputFiles()))) == (2, 1)
 
 
 def test_a_purge_stopped_halfway_leaves_no_orphan_and_a_restart_finishes_it(spark, zones, tmp_path):
@@ -97,11 +100,11 @@ def test_a_purge_stopped_halfway_leaves_no_orphan_and_a_restart_finishes_it(spar
     assert orphans() == orphans_before
 
 
-def test_validation_divides_the_feed_and_types_the_sound_rows(spark, zones, tmp_path):
+def test_validation_divides_the_feed_and_types_the_sound_rows(spark, zones):
     feed = RawZone(spark, zones["awkward"]).feed(ORDERS)
-    valid, quarantine = Table(spark, f"{tmp_path}/valid"), Table(spark, f"{tmp_path}/quarantine")
-    figures = validate_orders(feed, valid, quarantine)
-    assert valid.read().count() + quarantine.read().count() == feed.count()
-    assert valid.read().filter("op <> 'D' AND (order_date IS NULL OR NOT total_amount >= 0)").isEmpty()
-    assert dict(valid.read().dtypes)["total_amount"] == "decimal(10,2)"
+    figures = validate_orders(feed, "checked.orders").reasons
+    valid, quarantined = spark.table("checked.orders_valid"), spark.table("checked.orders_quarantined")
+    assert valid.count() + quarantined.count() == feed.count()
+    assert valid.filter("op <> 'D' AND (order_date IS NULL OR NOT total_amount >= 0)").isEmpty()
+    assert [dict(side.dtypes)["total_amount"] for side in (valid, quarantined)] == ["decimal(10,2)", "string"]
     assert figures["missing_user"] == feed.filter("user_id IS NULL AND NOT op <=> 'D'").count()

@@ -6,21 +6,17 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.baskets import _extend
+from shoplake.operators.hot_keys import PIECES, HotKeys
 from shoplake.operators.joins import lookup, salted_lookup
-from shoplake.operators.merging import matching, probably_matching
 from shoplake.operators.timeline import Timeline
 from shoplake.plans.fact_orders import latest_orders, order_status_summary
 from shoplake.plans.sessions import session_rows
 from shoplake.reports.audience import active_users_rolling
+from shoplake.sinks.seen_ids import SEEN_IDS, claim_new, not_among
+from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
-from tests.support import assert_same_rows
-
-
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan that a frame ran with."""
-    rows.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    rows.toArrow()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def skewed_rows(spark: SparkSession) -> DataFrame:
@@ -56,9 +52,24 @@ def test_unused_columns_are_not_read(spark, zones, query, unused):
     assert scanned and not any(column in scanned for column in unused)
 
 
-def test_a_timeline_spreads_a_hot_key(spark):
-    timeline = Timeline("key", ["id"], F.floor(F.col("id") / 1000))
-    assert largest_task_share(timeline.annotate(skewed_rows(spark), before={"previous": F.col("id")})) < 0.2
+@pytest.mark.parametrize("time", ["id", "7", "CAST(NULL AS int)"], ids=["spread out", "one burst", "no times"])
+def test_a_timeline_spreads_a_hot_key(spark, time):
+    rows = skewed_rows(spark).withColumn("time", F.expr(time))
+    numbered = Timeline("key", ["time"]).annotate(rows, totals={"number": F.lit(1)})
+    assert largest_task_share(numbered) < 0.2
+    assert rows_of(numbered.filter("key = -1").select("number")) == [(number,) for number in range(1, 40_001)]
+
+
+def test_a_key_is_hot_by_its_rows_however_small_its_share(spark):
+    census = spark.range(60_000_000).select(F.greatest("id", F.lit(25_000)).alias("key"))
+    marked = HotKeys(census, "key").mark(spark.range(24_990, 25_010).toDF("key"))
+    assert rows_of(marked.filter(F.isnotnull(PIECES)).select("key")) == [(25_000,)]
+
+
+def test_the_pairs_of_a_large_basket_are_spread_over_tasks(spark):
+    basket = skewed_rows(spark).filter("id < 600").selectExpr("1 AS basket", "id AS item_1", "6 AS blocks")
+    pairs = _extend(basket, ["item_1", "item_2"])
+    assert pairs.count() == 600 * 599 // 2 and largest_task_share(pairs) < 0.3
 
 
 def test_a_salted_lookup_spreads_a_hot_key_by_itself_and_keeps_every_row(spark):
@@ -75,15 +86,15 @@ def test_a_small_table_is_broadcast_instead_of_salted(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
-def test_a_batch_too_large_to_broadcast_thins_out_the_table_before_its_shuffle(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
-    table = spark.range(200_000).select(F.nullifzero("id").alias("key"))
-    batch = spark.range(5_000).select((F.nullifzero("id") * 7).cast("int").alias("key"))
-    assert 5_000 <= probably_matching(table, batch, ["key"]).count() < 10_000
+def test_stored_ids_are_not_shuffled_against_a_batch_too_large_to_broadcast(spark, tmp_path):
+    table, ids = Table(spark, f"{tmp_path}/table"), skewed_rows(spark).select(F.nullifzero("id").cast("string").alias("id"))
+    for end, new in [(1_000, 1_000), (3_000, 2_000), (3_000, 0)]:
+        with table.commit() as commit:
+            assert claim_new(commit, ids.limit(end), "id").count() == new
 
-    matched = matching(table, batch, ["key"])
-    assert_same_rows(matched, batch)
-    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*BroadcastHashJoin \[_word", plan_of(matched))
+    plan = plan_of(not_among(ids.toDF("seen_id"), table.read(SEEN_IDS)))
+    from_join_to_scan = re.search(r"LeftSemi(.*?)FileScan.*?Bucketed: true", plan, re.DOTALL)[1]
+    assert "Exchange" not in from_join_to_scan and "Broadcast" not in plan
 
 
 def test_a_lookup_in_a_freshly_grouped_table_spreads_a_hot_key(spark):

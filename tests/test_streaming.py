@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.defaults import utc
-from shoplake.layouts import ORDERS, USERS
+from shoplake.layouts import EVENT_FIELDS, ORDERS, USERS
 from shoplake.plain_sql import plain_sql
 from shoplake.sinks.table import Table, scratch_table
 from shoplake.sources.event_files import read_events
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming import alarms, changes, events, purchases, windows
-from shoplake.streaming.runner import CATCH_UP, COMPACT_EVERY, replay
+from shoplake.streaming.runner import CATCH_UP, COMPACT_EVERY, REPLAY_BATCH_ROWS, replay, replay_in_order
 from shoplake.streaming.sources import event_stream
 from tests.support import assert_same_rows, data_files, event_line, rows_of, run_sql, select, write_files
 
@@ -150,7 +150,7 @@ def test_a_live_stream_shows_open_hours_sets_late_rows_aside_and_releases_state(
     assert state == [1, 1]
 
 
-def test_a_stream_gathers_its_small_writes_and_rewrites_each_only_once(spark, zones, tmp_path):
+def test_a_stream_gathers_its_small_writes(spark, zones, tmp_path):
     spark.conf.set(COMPACT_EVERY, 2)
     raw, table = RawZone(spark, zones["awkward"]), Table(spark, f"{tmp_path}/events")
     replay(
@@ -159,13 +159,33 @@ def test_a_stream_gathers_its_small_writes_and_rewrites_each_only_once(spark, zo
         cuts=[*CUTS, utc("2026-04-01")],
     )
     assert_same_rows(table.read(), result_of(events.stream_events_dedup, raw))
-    assert len(data_files(table)) == 2 and set(table.read(version=2).inputFiles()) < data_files(table)
+    assert len(data_files(table, "2026-03-01")) == 1
+
+
+def test_the_state_of_a_replay_does_not_grow_with_its_length(spark, tmp_path):
+    def peak_state(days: int) -> int:
+        time = F.timestamp_seconds(F.col("id") * 7 % (days * 240) * 360 + 1_772_323_200)
+        fields = {name: F.col("id").cast("string") for name in EVENT_FIELDS} | {"event_timestamp": time.cast("string")}
+        rows = spark.range(days * 240).withColumns({**fields, "landed_at": time}).drop("id")
+        table, queries = Table(spark, f"{tmp_path}/{days}"), []
+
+        def start(stream: DataFrame) -> list[StreamingQuery]:
+            queries.extend(windows.start_funnel(stream, table.path, CATCH_UP, hourly=False))
+            return queries
+
+        replay_in_order(start, (rows, "landed_at"), cuts=[])
+        assert table.read().agg(F.sum("event_count")).first()[0] == 4 * days * 240
+        return max(sum(step.numRowsTotal for step in batch.stateOperators) for batch in queries[0].recentProgress)
+
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    spark.conf.set(REPLAY_BATCH_ROWS, 240)
+    assert peak_state(6) < 1.4 * peak_state(2)
 
 
 def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start_over(spark, zones, tmp_path):
     rows, table = RawZone(spark, zones["awkward"]).events(), Table(spark, f"{tmp_path}/events")
     with table.commit() as commit:
-        commit.marks["last_batch"] = 7
+        commit.current.last_batch = 7
     with pytest.raises(StreamingQueryException, match="checkpoint has gone back"):
         replay(lambda stream: events.start_deduplication(stream, table.path, CATCH_UP), (rows, "landed_at"), cuts=[])
 

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.merging import DELETED
 from shoplake.scratch import materialize, scratch_folder, scratch_scope
-from shoplake.sinks.catalog import Catalog
-from shoplake.sinks.manifests import ConcurrentWriteError
-from shoplake.sinks.table import Table
-from tests.support import data_files, failing_commits, rows_of
+from shoplake.sinks.partitioning import by_day
+from shoplake.sinks.table import ConcurrentWriteError, Table
+from tests.support import data_files, failing_commits, rows_of, spoil
 
 
 def frame(spark: SparkSession, *rows: tuple[str | None, int | None, int]) -> DataFrame:
@@ -26,8 +25,8 @@ def content(rows: DataFrame) -> list[tuple]:
     return rows_of(rows.select("key", F.day("time"), "value"))
 
 
-def small_table(spark: SparkSession, folder: Path) -> Table:
-    table = Table(spark, f"{folder}/table", by_day="time", keys=["key"])
+def small_table(spark: SparkSession, place: Path | str) -> Table:
+    table = Table(spark, place, by_day("day", "time", ["key"]))
     return table.replace(frame(spark, ("a", 1, 10), ("b", 2, 20), ("c", 3, 30), (None, None, 40)))
 
 
@@ -47,7 +46,7 @@ def test_a_table_can_be_rebuilt_from_itself_while_readers_keep_their_version(spa
     reader = table.read()
     table.replace(table.read().filter("key = 'a'"))
     assert content(table.read()) == [("a", 1, 10)]
-    assert reader.count() == table.read(version=1).count() == 4
+    assert reader.count() == 4
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -69,29 +68,6 @@ def test_a_merge_moves_and_removes_rows_and_leaves_other_days_alone(spark, tmp_p
     assert not data_files(table, "2026-03-02")
 
 
-def test_upserts_show_at_once_and_rewrite_nothing_until_they_are_merged(spark, tmp_path):
-    table = small_table(spark, tmp_path)
-    first_day = data_files(table, "2026-03-01")
-    for value in (1, 2, 3):
-        with table.commit() as commit:
-            commit.upsert(frame(spark, ("a", 2, value)))
-        assert content(table.read(days=["2026-03-01", "2026-03-02"])) == [("a", 2, value), ("b", 2, 20)]
-        assert data_files(table, "2026-03-01") == first_day
-    rows = content(table.read())
-    table.compact()
-    assert content(table.read()) == rows and not data_files(table, "2026-03-01")
-
-
-def test_a_table_can_begin_with_upserts(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/table", by_day="time", keys=["key"])
-    with table.commit() as commit:
-        commit.upsert(frame(spark, ("a", 1, 1), ("b", 1, 1)))
-        commit.upsert(frame(spark, ("a", 1, 2)))
-    assert content(table.read()) == [("a", 1, 2), ("b", 1, 1)]
-    table.compact()
-    assert content(table.read()) == [("a", 1, 2), ("b", 1, 1)] and len(data_files(table)) == 1
-
-
 def test_a_delete_counts_its_rows_and_leaves_other_days_alone(spark, tmp_path):
     table = small_table(spark, tmp_path).append(frame(spark, ("a", 2, 21)))
     untouched = data_files(table, "2026-03-03")
@@ -104,11 +80,12 @@ def test_compaction_keeps_the_rows_and_tells_which_folders_are_left_over(spark,
     table = small_table(spark, tmp_path)
     table.append(frame(spark, ("d", 1, 1))).append(frame(spark, ("e", 1, 2)))
     rows, scattered = content(table.read()), data_files(table, "2026-03-01")
-    table.compact()
+    with table.commit() as commit:
+        commit.compact()
+        assert table.obsolete_folders() == []
     assert content(table.read()) == rows
     assert (len(scattered), len(data_files(table, "2026-03-01"))) == (3, 1)
-    assert table.obsolete_folders(keep_versions=2) == []
-    left_over = {f"file://{folder}" for folder in table.obsolete_folders(keep_versions=1)}
+    left_over = {f"file://{folder}" for folder in table.obsolete_folders()}
     assert left_over == {path.rpartition("/")[0] for path in scattered}
 
 
@@ -127,15 +104,38 @@ def test_a_missing_table_is_an_error_and_an_empty_one_has_its_columns(spark, tmp
     assert table.replace(frame(spark)).read().columns == ["key", "time", "value"]
 
 
-def test_a_published_table_is_found_by_other_sessions(spark, tmp_path):
-    table = small_table(spark, tmp_path)
-    with table.commit() as commit:
-        commit.upsert(frame(spark, ("a", 9, 99)))
-    catalog, other = Catalog(spark, "published"), spark.newSession()
-    catalog.publish_table("things", table)
-    assert rows_of(other.table("published.things")) == rows_of(table.read())
-    catalog.publish_table("things", table.replace(frame(spark)))
-    assert other.table("published.things").isEmpty()
+def test_the_name_shows_other_sessions_each_commit_and_no_failed_one(spark):
+    table, other = small_table(spark, "followed.things"), spark.newSession()
+    assert content(other.table("followed.things")) == content(table.read())
+    with Table(spark, table.path).commit() as commit:
+        commit.merge(frame(spark, ("a", 9, 99), (None, None, 41)))
+    with failing_commits(table):
+        table.replace(frame(spark))
+    assert content(other.table("followed.things")) == [(None, None, 41), ("a", 9, 99), ("b", 2, 20), ("c", 3, 30)]
+
+    Table(spark, "followed.things").replace(frame(spark, ("x", 1, 1)).withColumn("note", F.lit("new")))
+    spoil({str(path) for folder in table.obsolete_folders() for path in Path(folder.removeprefix("file:")).glob("part*")})
+    assert rows_of(other.sql("SELECT key, note FROM followed.things")) == [("x", "new")]
+    assert table.replace(frame(spark)) and other.table("followed.things").isEmpty()
+
+
+def test_a_filter_on_one_day_opens_only_the_files_of_that_day(spark):
+    table = small_table(spark, "pruned.things")
+    spoil(data_files(table) - data_files(table, "2026-03-02"))
+    for rows in (spark.table("pruned.things").filter("day = '2026-03-02'"), table.read(where="day = '2026-03-02'")):
+        assert content(rows) == [("b", 2, 20)]
+
+
+def test_a_name_that_belongs_to_something_else_is_refused(spark):
+    spark.sql("CREATE VIEW default.not_ours AS SELECT 1 AS one")
+    with pytest.raises(ValueError, match="not_ours"):
+        Table(spark, "not_ours")
+
+
+def test_a_table_on_another_file_system_is_switched_too(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tables.link./mounted", tmp_path.as_uri())
+    table = small_table(spark, "viewfs://tables/mounted/table").append(frame(spark, ("d", 4, 40)))
+    assert table.read().count() == Table(spark, f"{tmp_path}/table").read().count() == 5
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark, tmp_path):

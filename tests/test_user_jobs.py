@@ -55,9 +55,9 @@ def test_a_stopped_run_applies_nothing_and_a_repeated_run_nothing_twice(spark, t
         run(table, 2, CHANGES)
     assert len(versions(table)) == 3
     run(table, 2, {})
-    manifest = table.manifest()
+    before = table.current()
     run(table, 3, {})
-    assert table.manifest() == manifest and len(versions(table)) == 5
+    assert table.current() == before and len(versions(table)) == 5
 
 
 def test_a_file_that_arrives_late_is_still_applied_and_closed_days_are_not_rewritten(spark, tmp_path):
@@ -77,7 +77,7 @@ def test_strict_mode_refuses_two_updates_of_a_stored_user(spark, tmp_path):
     twice = {"20260301-120000000.csv": "U,u1,Ada,,,,premium\nU,u1,Ada,,,,inactive\n"}
     with pytest.raises(AmbiguousBatchError, match="u1"):
         run(table, 2, twice, strict=True)
-    assert table.manifest().version == 1
+    assert table.current().commits == 1
     run(table, 2, {})
     assert ("u1", "inactive", 2, None) in versions(table)
 
@@ -99,10 +99,10 @@ def test_a_resync_makes_the_current_versions_equal_the_reload_once(spark, zones,
     assert_same_rows(table.read().filter("is_current").select(*USERS.columns), typed(reload, USERS))
     assert figures["changed"] + figures["removed"] + figures["unchanged"] == current_before
 
-    manifest = table.manifest()
+    before = table.current()
     again = resync_history(reload, table, utc("2026-05-09"))
     assert again == {"added": 0, "changed": 0, "removed": 0, "unchanged": reload.count()}
-    assert table.manifest() == manifest
+    assert table.current() == before
 
 
 def test_changes_offered_again_do_not_undo_a_bulk_update(spark, zones, tmp_path):
