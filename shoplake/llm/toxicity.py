@@ -32,6 +32,8 @@ _STEM_LENGTHS = (4, 6)
 _ALL_WORDS = 0
 # A term is tied to toxicity if the G-test says so at p = 0.0001, and it at least quadruples the odds.
 _LEAST_G, _LEAST_ODDS_RATIO = 15.1, 4
+# So many uses count from one example at most, and so many toxic examples must have the term.
+_COUNTED_USES = 3
 # An example is left out as a near copy unless it is the first with its label to have 10 of its 16 minhashes.
 _MINHASHES, _OWN_MINHASHES = 16, 10
 _LEAST_DISTANCE = 0.01
@@ -144,8 +146,8 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     """The terms that toxic examples use far more often than chance explains, the surest first."""
-    uses = sample.select("text", "toxic").mapInArrow(_count_uses, "term string, toxic long, clean long")
-    uses = materialize(uses.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    uses = sample.select("text", "toxic").mapInArrow(_count_uses, "term string, toxic long, clean long, witnesses long")
+    uses = materialize(uses.groupBy("term").agg(*(F.sum(name).alias(name) for name in uses.columns[1:])))
     all_toxic, all_clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return []
@@ -156,7 +158,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
         return F.coalesce(2 * seen * F.log(seen / expected), F.lit(0.0))
 
     g = surprise(toxic, all_toxic) + surprise(clean, all_clean)
-    telling = uses.filter((g >= _LEAST_G) & (toxic >= clean * (_LEAST_ODDS_RATIO * all_toxic / all_clean)))
+    raises_odds = toxic >= clean * (_LEAST_ODDS_RATIO * all_toxic / all_clean)
+    telling = uses.filter((g >= _LEAST_G) & raises_odds & (F.col("witnesses") >= _COUNTED_USES))
     return [row.term for row in telling.orderBy(g.desc(), "term").take(max_terms)]
 
 
@@ -181,10 +184,11 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple:
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
-        vocabulary, owners, terms, _, _ = _term_counts(batch["text"])
-        is_toxic = batch["toxic"].to_numpy()[owners] == 1
-        toxic, clean = (np.bincount(terms[chosen], minlength=len(vocabulary)) for chosen in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"term": vocabulary, "toxic": toxic, "clean": clean})
+        vocabulary, owners, terms, counts, _ = _term_counts(batch["text"])
+        label, uses = batch["toxic"].to_numpy()[owners], np.minimum(counts, _COUNTED_USES)
+        amounts = {"toxic": uses * label, "clean": uses * (1 - label), "witnesses": label}
+        sums = {name: np.bincount(terms, own, len(vocabulary)).astype(np.int64) for name, own in amounts.items()}
+        yield pa.record_batch({"term": vocabulary, **sums})
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> Iterator[pa.RecordBatch]:
