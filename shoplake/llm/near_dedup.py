@@ -64,7 +64,9 @@ def find_near_duplicates(
     vertices = rows.filter(F.col("row") == F.col("vertex")).drop("row")
     sets = sketches.withColumnRenamed("row", "vertex").join(vertices, "vertex", "left_semi")
     cells = materialize(lookup(candidate_cells(sets, forest), vertices, "vertex", "inner"))
-    needed = lookup(texts, cells.select("key", "vertex").distinct(), "key", "inner").select("vertex", "text")
+    # The candidates grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
+    candidates = cells.select("key", "vertex").distinct().hint("shuffle_hash")
+    needed = lookup(texts, candidates, "key", "inner").select("vertex", "text")
     shingles = needed.mapInArrow(partial(_full_sets, width=shingle_words), "vertex long, shingles binary")
     roots = _confirmed_components(cells.drop("key"), materialize(shingles), threshold, block_size)
 
