@@ -83,7 +83,7 @@ def candidate_cells(sets: DataFrame, forest: Forest) -> DataFrame:
     levels = [materialize(lookup(_in_company(first), sets.select("vertex", "signature"), "vertex", "inner"))]
     is_large = F.col("members") > forest.leaf_size
     while len(levels) < forest.depth and not (large := levels[-1].filter(is_large)).isEmpty():
-        levels.append(materialize(_in_company(_children(large, forest))))
+        levels.append(materialize(_in_company(materialize(_children(large, forest)))))
 
     small = union_all(levels).filter(~is_large).select("node", "vertex", "signature")
     compare = partial(_compare_nodes, least_agreement=forest.least_agreement)
@@ -103,7 +103,7 @@ def _children(placed: DataFrame, forest: Forest) -> DataFrame:
         order = F.pmod(F.xxhash64("node", F.lit(slot)), F.lit(SIGNATURE_BYTES)).cast("int")
         child = F.xxhash64("node", F.lit(slot), F.substring("signature", order + 1, 1))
         children.append(F.when(uniform(F.lit(slot), "node") < chance, child))
-    return placed.select("vertex", "signature", F.explode(F.array(*children)).alias("node")).dropna(subset="node")
+    return placed.select("vertex", "signature", F.explode(F.array_compact(F.array(*children))).alias("node"))
 
 
 def _compare_nodes(batches: Iterator[pa.RecordBatch], least_agreement: int) -> Iterator[pa.RecordBatch]:
