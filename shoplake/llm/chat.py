@@ -85,8 +85,8 @@ def format_chats(
     """Windows from rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     A window has ``conv_id``, ``first_turn`` (the place of its first new turn, from 0), ``text``, ``n_tokens``,
-    ``n_repeated`` (how many of its leading turns an earlier window had), ``n_new`` and ``loss_spans``: the ``start`` and
-    ``end``, in code points from 0, of each new assistant text, with its closing marker if ``learn_closing``.
+    ``n_repeated`` (how many of its leading turns an earlier window had), ``n_new`` and ``loss_spans``: the ``start``
+    and ``end``, in code points from 0, of each new assistant text, with its closing marker if ``learn_closing``.
 
     History is at most ``history_turns`` turns and ``history_tokens`` tokens, and gives way to the first new turn. No
     turn is cut: one that does not fit beside the system turn gets a window of its own, marked ``over_budget``. A new
@@ -128,7 +128,8 @@ def _in_stretches(turns: DataFrame, history_turns: int, stretch_turns: int) -> D
         return turns.withColumns(whole)
 
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
-    numbered = with_sums_before(join_null_safe(turns, long, ["conv_id"], "inner"), ["conv_id"], order, place=F.lit(1))
+    of_long = materialize(join_null_safe(turns, long, ["conv_id"], "inner"))
+    numbered = with_sums_before(of_long, ["conv_id"], order, place=F.lit(1))
     place, final = F.col("place"), F.col("length") - 1
     reach = F.when((place == 0) & (F.col("role") == "system"), final).otherwise(F.least(place + history_turns, final))
     cut = (
@@ -174,11 +175,13 @@ def _spans(stretches: DataFrame, budget: int, history_turns: int, history_tokens
         return F.struct(F.coalesce(F.array_min(allowed), own).alias("since"), first.alias("first"))
 
     def with_turn(spans: Column, turn: Column) -> Column:
-        joins_last = (F.size(spans) > 0) & (fits(F.try_element_at(spans, F.lit(-1))["since"], turn) | (turn == n_system))
+        last = F.try_element_at(spans, F.lit(-1))
+        joins_last = last.isNotNull() & (fits(last["since"], turn) | (turn == n_system))
         return F.when(joins_last, spans).otherwise(F.array_append(spans, opened_at(turn)))
 
     def with_ends(spans: Column) -> Column:
-        return F.transform(spans, lambda span, i: span.withField("end", F.coalesce(F.get(spans, i + 1)["first"], length)))
+        ends = F.array_append(F.slice(spans["first"], 2, length), length)
+        return F.zip_with(spans, ends, lambda span, end: span.withField("end", end))
 
     none = F.array().cast("array<struct<since: int, first: int>>")
     spans = F.aggregate(F.sequence("n_carried", length - 1), none, with_turn, with_ends)

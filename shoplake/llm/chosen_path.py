@@ -87,7 +87,8 @@ def candidate_cells(sets: DataFrame, forest: Forest) -> DataFrame:
 
     small = union_all(levels).filter(~is_large).select("node", "vertex", "signature")
     compare = partial(_compare_nodes, least_agreement=forest.least_agreement)
-    compared = small.repartition("node").sortWithinPartitions("node", "vertex").mapInArrow(compare, "cell long, vertex long")
+    by_node = small.repartition("node").sortWithinPartitions("node", "vertex")
+    compared = by_node.mapInArrow(compare, "cell long, vertex long")
     return compared.union(levels[-1].filter(is_large).select("least", "vertex")).distinct()
 
 

@@ -24,7 +24,8 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
 def farthest_first(points: np.ndarray) -> Iterator[tuple[int, float, np.ndarray]]:
     """Add centres one by one, each the farthest from the earlier ones.
 
-    Yields the centre, the radius within which the centres so far cover all points, and the nearest centre of each point.
+    Yields the centre, the radius within which the centres so far cover all points, and the nearest centre of each
+    point.
     """
     cosines, nearest, centre = np.full(len(points), -np.inf), np.zeros(len(points), np.int32), 0
     for _ in range(len(points)):
@@ -125,6 +126,6 @@ def join_trees(left: CoverTree, right: CoverTree | None, threshold: float) -> tu
 
 
 def _cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Of ``left[a]`` with ``right[b]``. For many pairs, one product of the rows in use is cheaper than fetching each."""
+    """Of ``left[a]`` with ``right[b]``. One product of the rows in use is cheaper than fetching each pair."""
     used_a, used_b = np.bincount(a, minlength=len(left)) > 0, np.bincount(b, minlength=len(right)) > 0
     return (left[used_a] @ right[used_b].T)[(np.cumsum(used_a) - 1)[a], (np.cumsum(used_b) - 1)[b]]

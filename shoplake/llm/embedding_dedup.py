@@ -5,8 +5,9 @@ vectors move to the nearest, and the true radii are measured. Pairs of nodes des
 soon as their radii cannot bridge their distance. Below a node that fits a task the tree goes on inside that task, and
 every surviving pair of such nodes is traversed by :func:`shoplake.llm.cover_tree.join_trees`.
 
-How much is pruned depends on the data: clustered vectors cost little more than their number, while vectors spread evenly
-over many dimensions leave any exact method with all pairs of a label, which are then shared out in bounded tiles.
+How much is pruned depends on the data: clustered vectors cost little more than their number, while vectors spread
+evenly over many dimensions leave any exact method with all pairs of a label, which are then shared out in bounded
+tiles.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from shoplake.scratch import materialize
 
 _MOST_CHILDREN = 16
 _CANDIDATE_CENTRES = 256
+_POINT = ("vertex", "weight", "point")
 
 
 @releases_scratch
@@ -57,9 +59,11 @@ def find_similar_vectors(
 
     links = found.groupBy("vertex").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("vertex").alias("a"), F.col("joined").alias("b")))
-    results = lookup(lookup(points.select("point_id", "vertex"), links, "vertex"), roots.toDF("vertex", "root"), "vertex")
+    results = lookup(points.select("point_id", "vertex"), links, "vertex")
+    results = lookup(results, roots.toDF("vertex", "root"), "vertex")
     members = lookup(rows.select("vec_id", "row", _point_id().alias("point_id")), results, "point_id")
-    members = materialize(members.select("vec_id", "row", "links", F.coalesce("root", "vertex", "row").alias("component")))
+    component = F.coalesce("root", "vertex", "row").alias("component")
+    members = materialize(members.select("vec_id", "row", "links", component))
     first = F.min(F.struct(F.col("vec_id").isNull(), "vec_id", "row")).alias("first")
     return lookup(members, members.groupBy("component").agg(first), "component", "inner").select(
         "vec_id",
@@ -83,7 +87,7 @@ def _point_id() -> Column:
 
 
 def _on_sphere(vectors: DataFrame, label: Column) -> DataFrame:
-    """Each ``row`` with its vector as a ``point`` of length 1, null if it links with nothing, and the point's ``space``."""
+    """Each ``row`` with its ``space`` and its vector as a ``point`` of length 1, null if it links with nothing."""
 
     @F.arrow_udf("array<double>")
     def unit_vectors(lists: pa.Array) -> pa.Array:
@@ -111,7 +115,7 @@ def _upper_levels(points: DataFrame, threshold: float, cell_size: int) -> tuple[
     A node is named by its path from the root. Nodes are split until they fit a task, or until splitting makes no
     headway, as for vectors that are all equally far apart; such a node is dealt into cells at random.
     """
-    placed = points.select(F.col("space").alias("node"), "vertex", "weight", "point")
+    placed = points.select(F.col("space").alias("node"), *_POINT)
     root = {"centre": F.lit(None).cast("array<double>"), "radius": F.lit(2.0), "stuck": F.lit(False)}
     nodes = materialize(placed.groupBy("node").agg(F.count("*").alias("size")).withColumns(root))
     pairs, settled = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")), []
@@ -129,7 +133,7 @@ def _upper_levels(points: DataFrame, threshold: float, cell_size: int) -> tuple[
         )
         nodes = materialize(children.unionByName(nodes.filter(~is_large).withColumn("parent", F.col("node"))))
         pairs = materialize(_descended(pairs, nodes, threshold))
-        placed = lookup(moved.select("node", "vertex", "weight", "point"), nodes.select("node", "size"), "node", "inner")
+        placed = lookup(moved.select("node", *_POINT), nodes.select("node", "size"), "node", "inner")
     return union_all([*settled, placed]), pairs
 
 
@@ -164,7 +168,8 @@ def _moved_to_children(placed: DataFrame, nodes: DataFrame, cell_size: int) -> D
             F.concat_ws("/", "node", "child").alias("node"),
             _chord(F.col("cosines")[F.col("child")]).alias("distance"),
             F.when(own.isNotNull(), F.col("point")).alias("centre"),
-            *("size", "vertex", "weight", "point"),
+            "size",
+            *_POINT,
         )
     )
 
@@ -177,13 +182,14 @@ def _halving_centres(points: np.ndarray, limit: int) -> list[int]:
 
 def _descended(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Replace both nodes of each pair by their children, and keep the pairs whose radii can bridge their distance."""
+    children = nodes.select("parent", F.struct("node", "centre", "radius"))
     for side in ("a", "b"):
-        children = nodes.select(F.col("parent").alias(side), F.struct("node", "centre", "radius").alias(f"child_{side}"))
-        pairs = lookup(pairs, children, side, "inner")
+        pairs = lookup(pairs, children.toDF(side, f"child_{side}"), side, "inner")
     a, b = F.col("child_a"), F.col("child_b")
     gap = _chord(_dot(a["centre"], b["centre"])) - a["radius"] - b["radius"]
     once = (F.col("a") != F.col("b")) | (a["node"] <= b["node"])
-    return pairs.filter(once & (gap <= float(chord(threshold)) + SLACK)).select(a["node"].alias("a"), b["node"].alias("b"))
+    may_link = gap <= float(chord(threshold)) + SLACK
+    return pairs.filter(once & may_link).select(a["node"].alias("a"), b["node"].alias("b"))
 
 
 def _matrix(points: pa.ListArray) -> np.ndarray:
@@ -193,7 +199,7 @@ def _matrix(points: pa.ListArray) -> np.ndarray:
 def _traverse(cells: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """For each ``vertex`` and pair of cells in which it has ``links``: how many, and a vertex it is ``joined`` to."""
     packed = "node string, tree struct<vertices: binary, weights: binary, points: binary, levels: binary>"
-    trees = materialize(cells.select("node", "vertex", "weight", "point").groupBy("node").applyInArrow(_pack_tree, packed))
+    trees = materialize(cells.select("node", *_POINT).groupBy("node").applyInArrow(_pack_tree, packed))
     for side in ("a", "b"):
         pairs = lookup(pairs, trees.toDF(side, f"tree_{side}"), side, "inner")
     tiles = pairs.select((F.col("a") == F.col("b")).alias("same"), "tree_a", "tree_b")
@@ -224,4 +230,5 @@ def _join_cells(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
             (vertices, left), (others, right) = _unpack_tree(tile["tree_a"]), _unpack_tree(tile["tree_b"])
             links, least = join_trees(left, None if tile["same"] else right, threshold)
             vertices, linked = np.append(vertices, others), np.flatnonzero(links)
-            yield pa.record_batch({"vertex": vertices[linked], "links": links[linked], "joined": vertices[least[linked]]})
+            joined = vertices[least[linked]]
+            yield pa.record_batch({"vertex": vertices[linked], "links": links[linked], "joined": joined})

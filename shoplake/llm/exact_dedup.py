@@ -1,6 +1,6 @@
 """Exact deduplication by a tree merge of sorted digest runs.
 
-Every partition sorts its digests into runs. In each round ``fan_in`` neighbouring partitions merge their runs, and of
+Every partition sorts its digests into runs. In each round teams of ``fan_in`` partitions merge their runs, and of
 each text only the least rank and a count go on. While the partitions join up, the digests are cut into ever more
 slices: each slice has a binomial tree of its own, no node outgrows a task, and no root gathers everything. However many
 copies a text has, it takes one entry in a run.
@@ -84,7 +84,8 @@ def _identify(batches: Iterator[pa.RecordBatch], ignore_case: bool) -> Iterator[
 def _merge_tree(ranked: DataFrame, fan_in: int, run_rows: int) -> DataFrame:
     """The least rank and the ``count`` of each ``identity`` that occurs more than once."""
     nodes = max(shuffle_partitions(ranked), ceil(ranked.count() / run_rows))
-    teams, slices = ranked.rdd.getNumPartitions(), []
+    leaves = max(ranked.rdd.getNumPartitions(), 1)
+    teams, slices = leaves, []
     while teams > 1 or not slices:
         teams = max(ceil(teams / fan_in), 1)
         slices.append(ceil(nodes / teams))
@@ -92,7 +93,7 @@ def _merge_tree(ranked: DataFrame, fan_in: int, run_rows: int) -> DataFrame:
     def exchanged(runs: DataFrame) -> DataFrame:
         return runs.repartition("node").sortWithinPartitions("node")
 
-    runs = ranked.mapInArrow(partial(_leaves, fan_in=fan_in, slices=slices[0], run_rows=run_rows), _RUNS)
+    runs = ranked.mapInArrow(partial(_leaves, teams=ceil(leaves / fan_in), slices=slices[0], run_rows=run_rows), _RUNS)
     for held, passed in pairwise(slices):
         runs = exchanged(runs).mapInArrow(partial(_branches, fan_in=fan_in, held=held, passed=passed), _RUNS)
     return exchanged(runs).mapInArrow(_roots, "identity binary, no_id long, order long, serial long, count long")
@@ -120,8 +121,8 @@ def _addressed(run: np.ndarray, team: int, slices: int) -> pa.RecordBatch:
     return pa.record_batch({"node": team * slices + numbers[starts], "entries": pieces})
 
 
-def _leaves(batches: Iterator[pa.RecordBatch], fan_in: int, slices: int, run_rows: int) -> Iterator[pa.RecordBatch]:
-    team, waiting = TaskContext.get().partitionId() // fan_in, []
+def _leaves(batches: Iterator[pa.RecordBatch], teams: int, slices: int, run_rows: int) -> Iterator[pa.RecordBatch]:
+    team, waiting = TaskContext.get().partitionId() % teams, []
     for batch in batches:
         entries = np.ones(len(batch), _ENTRY)
         entries["identity"] = text_bytes(batch["identity"])[0].view(_ENTRY["identity"])

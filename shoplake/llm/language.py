@@ -8,7 +8,7 @@ A long text outweighs them, and they decide where the text is short or missing.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,14 @@ _DECLARED_RIGHT, _DECLARED_PAGES = 0.9, 20.0
 # Hosts are pooled by their last one, two and three labels: suffix, domain, and a site below a domain such as co.uk.
 _LEVELS = ("suffix", "domain", "site")
 
+# The country suffixes under which one language prevails. It starts there with this share, until pages say otherwise.
+_COUNTRY_SUFFIXES = {
+    "cs": "cz", "da": "dk", "de": "at de", "el": "gr", "en": "au ie nz uk us", "es": "ar cl es mx pe", "fi": "fi",
+    "fr": "fr", "hu": "hu", "it": "it", "ja": "jp", "ko": "kr", "nl": "nl", "no": "no", "pl": "pl", "pt": "br pt",
+    "ro": "ro", "ru": "ru", "sv": "se", "th": "th", "tr": "tr", "uk": "ua", "vi": "vn", "zh": "cn tw",
+}
+_COUNTRY_SHARE = 0.75
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -79,8 +87,17 @@ def host_of(url: Column | str) -> Column:
 
 
 @releases_scratch
-def identify_languages(pages: DataFrame, model: TextModel, *, smoothing: float = 5.0) -> DataFrame:
-    """For each row of ``page_id``, ``url`` and ``html``: ``lang``, its posterior ``confidence``, and the evidence.
+def identify_languages(
+    pages: DataFrame,
+    model: TextModel,
+    *,
+    ids: Sequence[str] = ("page_id",),
+    text: Column | None = None,
+    smoothing: float = 5.0,
+) -> DataFrame:
+    """For each row of ``url`` and ``html``: its ``ids``, ``lang``, the posterior ``confidence``, and the evidence.
+
+    ``text`` defaults to the :func:`visible_text` of the markup.
 
     The evidence is ``text_lang``, ``declared_lang``, ``host`` and ``host_lang``, each null where there is none. Each
     level of an address starts from the level above it, as if it had seen ``smoothing`` pages of that kind, and adds the
@@ -92,10 +109,10 @@ def identify_languages(pages: DataFrame, model: TextModel, *, smoothing: float =
     """
     languages = model.languages or [UNDETERMINED]
     read = pages.select(
-        "page_id",
+        F.struct(*ids).alias("ids"),
         F.nullif(host_of("url"), F.lit("")).alias("host"),
         F.nullif(declared_language("html"), F.lit("")).alias("declared_lang"),
-        _text_evidence(model, visible_text("html")).alias("text"),
+        _text_evidence(model, visible_text("html") if text is None else text).alias("text"),
     )
     evidence = materialize(read).withColumns(
         {
@@ -108,7 +125,7 @@ def identify_languages(pages: DataFrame, model: TextModel, *, smoothing: float =
     overall = sum(counts.values(), np.ones(len(languages)))
     overall = F.lit((overall / overall.sum()).tolist())
 
-    hosts = _host_priors(evidence, overall, len(languages), smoothing)
+    hosts = _host_priors(evidence, overall, languages, smoothing)
     nothing = F.array_repeat(F.lit(0.0), len(languages))
     own_prior = _smoothed(F.col("host_pages"), F.coalesce("pages", nothing), F.col("prior"), smoothing)
     declaration = F.coalesce(F.get(_declaration_likelihoods(counts, len(languages)), "declared"), nothing)
@@ -125,7 +142,7 @@ def identify_languages(pages: DataFrame, model: TextModel, *, smoothing: float =
     informed = F.col("text").isNotNull() | (F.col("declared") > 0) | F.col("host").isNotNull()
     informed &= F.lit(bool(model.languages))
     return fused.select(
-        "page_id",
+        "ids.*",
         F.when(informed, best("posterior")).otherwise(UNDETERMINED).alias("lang"),
         F.when(informed, F.array_max(_normalised(F.col("posterior")))).otherwise(0.0).alias("confidence"),
         best("text").alias("text_lang"),
@@ -199,14 +216,18 @@ def _smoothed(pages: Column, left_out: Column, parent: Column, smoothing: float)
     return _normalised(F.zip_with(others, parent, lambda count, share: count + smoothing * share))
 
 
-def _host_priors(evidence: DataFrame, overall: Column, n_languages: int, smoothing: float) -> DataFrame:
+def _host_priors(evidence: DataFrame, overall: Column, languages: list[str], smoothing: float) -> DataFrame:
     """Each ``host`` with its ``host_pages`` by language, and the ``prior`` that the levels above it hand down."""
+    n_languages = len(languages)
     hosts = materialize(evidence.filter(F.col("host").isNotNull()).groupBy("host").agg(_sum_pages(n_languages)))
     hosts = hosts.withColumns({level: F.substring_index("host", ".", -n) for n, level in enumerate(_LEVELS, 1)})
     joined = hosts.withColumnRenamed("pages", "host_pages")
     for level in _LEVELS:
         joined = lookup(joined, hosts.groupBy(level).agg(_sum_pages(n_languages).alias(f"{level}_pages")), level)
-    joined = joined.withColumn("prior", overall)
+    at_home = F.array(*(F.col("suffix").isin(_COUNTRY_SUFFIXES.get(code, "").split()) for code in languages))
+    bonus = _COUNTRY_SHARE / (1 - _COUNTRY_SHARE)
+    tilted = F.zip_with(overall, at_home, lambda share, is_home: share + bonus * is_home.cast("int"))
+    joined = joined.withColumn("prior", _normalised(tilted))
     for level, below in zip(_LEVELS, (*_LEVELS[1:], "host")):
         prior = _smoothed(F.col(f"{level}_pages"), F.col(f"{below}_pages"), F.col("prior"), smoothing)
         joined = joined.withColumn("prior", prior)

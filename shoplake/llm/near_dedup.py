@@ -1,8 +1,9 @@
 """Near-duplicate documents: a chosen-path similarity join of their word shingles, confirmed on the full sets.
 
 Documents with the same set take part as one. The trees of :mod:`shoplake.llm.chosen_path` see only sketches, and name
-cells of likely partners. The full sets of those alone are then compared within their cells. Tasks report which sets hang
-together, never the pairs, so the rows between stages grow with the documents even where thousands resemble each other.
+cells of likely partners. The full sets of those alone are then compared within their cells. Tasks report which sets
+hang together, never the pairs, so the rows between stages grow with the documents even where thousands resemble each
+other.
 """
 
 from collections.abc import Iterator
@@ -15,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import cut_bytes, least_connected, list_array, offsets_of, owners_of, run_starts
-from shoplake.llm.batches import text_slices, whole_groups
+from shoplake.llm.batches import cut_bytes, list_array, offsets_of, owners_of, run_starts, text_slices, whole_groups
 from shoplake.llm.chosen_path import Forest, candidate_cells
 from shoplake.llm.corpus import KEY_TYPE, releases_scratch, row_key, take_rows
 from shoplake.llm.shingles import per_set, scramble, shingle_sets
@@ -68,7 +68,8 @@ def find_near_duplicates(
     candidates = cells.select("key", "vertex").distinct().hint("shuffle_hash")
     needed = lookup(texts, candidates, "key", "inner").select("vertex", "text")
     shingles = needed.mapInArrow(partial(_full_sets, width=shingle_words), "vertex long, shingles binary")
-    roots = _confirmed_components(cells.drop("key"), materialize(shingles), threshold, block_size)
+    shingles = materialize(shingles.dropDuplicates(["vertex"]))
+    roots = _confirmed_components(cells.drop("key"), shingles, threshold, block_size)
 
     component = F.coalesce("root", "vertex", "row").alias("component")
     members = lookup(rows, roots, "vertex").select("key", "row", "n_shingles", component)
@@ -109,11 +110,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, forest: Forest) -> It
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The set of each vertex. Rows that repeat in all columns come together and give it once."""
-    done = np.zeros(0, np.int64)
     for batch in text_slices(batches, _SLICE_BYTES):
-        vertices, firsts = np.unique(batch["vertex"].to_numpy(), return_index=True)
-        batch, done = batch.take(firsts[~np.isin(vertices, done)]), vertices
         shingles, offsets = shingle_sets(batch["text"], width)
         yield pa.record_batch({"vertex": batch["vertex"], "shingles": cut_bytes(shingles.view(np.uint8), 8 * offsets)})
 
@@ -132,11 +129,11 @@ def _confirmed_components(cells: DataFrame, shingles: DataFrame, threshold: floa
 
     cells = cells.withColumn("load", F.greatest("n_shingles", F.lit(_USUAL_SHINGLES)))
     block_load = block_size * _USUAL_SHINGLES
-    sized = lookup(cells, cells.groupBy("cell").agg(F.ceil(F.sum("load") / block_load).alias("blocks")), "cell", "inner")
-    sized = materialize(sized)
+    blocks = cells.groupBy("cell").agg(F.ceil(F.sum("load") / block_load).alias("blocks"))
+    sized = materialize(lookup(cells, blocks, "cell", "inner"))
     deals = sized.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
-    block = F.pmod(F.xxhash64("vertex", "cell", "deal"), "blocks")
-    roots = connected_components(links(deals.withColumn("tile", F.xxhash64("cell", "deal", block)))).toDF("vertex", "root")
+    tile = F.xxhash64("cell", "deal", F.pmod(F.xxhash64("vertex", "cell", "deal"), "blocks"))
+    roots = connected_components(links(deals.withColumn("tile", tile))).toDF("vertex", "root")
 
     large = sized.filter(F.col("blocks") > 1)
     if large.isEmpty():

@@ -99,7 +99,9 @@ class Segmenter:
                 if is_bpe:
                     for piece, length, _, verdicts in state[2]:
                         allowed = verdicts.get(before := last[-length])
-                        if allowed or (allowed is None and verdicts.setdefault(before, self._stay_apart(before, piece))):
+                        if allowed is None:
+                            allowed = verdicts[before] = self._stay_apart(before, piece)
+                        if allowed:
                             break
                 else:
                     score, _, piece = max((forward[-length] + own, length, piece) for piece, length, own, _ in state[2])
@@ -116,11 +118,10 @@ class Segmenter:
         while len(tail) > 1 and tail not in self._beginnings:
             tail = tail[1:]
         if tail not in self._states:
-            ends = [tail[start:] for start in range(len(tail)) if tail[start:] in self._scores or start == len(tail) - 1]
             candidates = [
                 (end, len(end), self._scores.get(end, self._unknown_score), self._verdicts.setdefault(end, {"": True}))
-                for end in ends
-                if not self._is_bpe or self._history(end)[-1][0] == end
+                for end in (tail[start:] for start in range(len(tail)))
+                if (end in self._scores or len(end) == 1) and (not self._is_bpe or self._history(end)[-1][0] == end)
             ]
             self._states[tail] = (tail, {}, candidates)
         return self._states[tail]

@@ -13,6 +13,7 @@ def with_sums_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
     Spark cuts the order into ranges of even size, also through ties. Each range is summed on its own and shifted by the
     totals of the ranges before it, so one task sees a range of a group or one total per range, never the group.
+    If the order has ties, ``rows`` must come straight from files, so that a retried task breaks them the same way.
     """
     numbered = rows.withColumn("_tie", F.monotonically_increasing_id())
     stretch = F.struct(*keys, F.spark_partition_id().alias("_range"))

@@ -77,13 +77,14 @@ def remove_repeats(
     """For each row of ``docs``: ``doc_id``, the ``text`` that remains, and what was ``removed``.
 
     ``removed`` holds the ``start`` and ``end`` of each cut, in code points of the original text, from 0. It is summed
-    up in ``removed_chars``, ``repeated_units`` and ``repeated_passages``. A cut takes the white space on one side along.
+    up in ``removed_chars``, ``repeated_units`` and ``repeated_passages``. A cut takes the white space on one side
+    along.
 
     ``unit`` is ``"line"`` or ``"paragraph"``. Units compare in NFKC and lower case, whatever their white space; those
     below ``min_words`` or ``min_chars`` recur by chance and always stay. Every later copy of a passage of
-    ``passage_words`` is cut too, but for less than a fifth of that many words at either end, and no run of phrases below
-    three fifths is; ``None`` compares whole units only. Occurrences go by the integer ``rank``, by default ``doc_id``,
-    and then by their place, so repeats within a document are cut as well.
+    ``passage_words`` is cut too, but for less than a fifth of that many words at either end, and no run of phrases
+    below three fifths is; ``None`` compares whole units only. Occurrences go by the integer ``rank``, by default
+    ``doc_id``, and then by their place, so repeats within a document are cut as well.
 
     Null and empty texts stay as they are. Null ranks come last, and ties go by a hash. Rows equal in id, rank and text
     are one document, and all get its result. No rows give no rows.
@@ -181,7 +182,8 @@ def _cut(text: str, places: np.ndarray, rules: _Rules) -> tuple[str, list[tuple[
     if n_units < len(places):
         starts, ends = _covered(firsts[lengths == 0], np.full(len(places) - n_units, rules.phrase_words), n_words)
         long = ends - starts >= rules.run_words
-        firsts, lengths, n_passages = np.append(firsts, starts[long]), np.append(lengths, (ends - starts)[long]), long.sum()
+        firsts, lengths = np.append(firsts, starts[long]), np.append(lengths, (ends - starts)[long])
+        n_passages = np.count_nonzero(long)
 
     cuts = []
     for first, end in zip(*_covered(firsts, lengths, n_words)):

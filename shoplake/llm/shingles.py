@@ -64,6 +64,7 @@ def minhashes(shingles: np.ndarray, offsets: np.ndarray, count: int, seed: int,
     filled = np.flatnonzero(np.diff(offsets))
     # A block of sets stays in the processor's cache while it goes through all orders.
     for sets in np.split(filled, run_starts(offsets[filled] // _MINHASH_BLOCK))[1:]:
-        block, starts = shingles[offsets[sets[0]] : offsets[sets[-1] + 1]].astype(dtype), offsets[sets] - offsets[sets[0]]
+        first, end = offsets[sets[0]], offsets[sets[-1] + 1]
+        block, starts = shingles[first:end].astype(dtype), offsets[sets] - first
         least[sets] = np.column_stack([np.minimum.reduceat(block * factor, starts) for factor in factors])
     return scramble(least)

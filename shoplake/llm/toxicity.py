@@ -197,9 +197,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> It
         _, owners, terms, counts, n_words = _term_counts(batch["text"], pa.array(vocabulary))
         starts = np.searchsorted(owners, np.arange(len(batch) + 1))
         offsets = starts + np.arange(len(batch) + 1)
-        columns = {"terms": np.insert(terms, starts[:-1], _ALL_WORDS), "counts": np.insert(counts, starts[:-1], n_words + 1)}
-        lists = {name: list_array(offsets, values.astype(np.int32)) for name, values in columns.items()}
-        yield pa.record_batch({"key": batch["key"], **lists})
+        terms, counts = np.insert(terms, starts[:-1], _ALL_WORDS), np.insert(counts, starts[:-1], n_words + 1)
+        terms, counts = (list_array(offsets, values.astype(np.int32)) for values in (terms, counts))
+        yield pa.record_batch({"key": batch["key"], "terms": terms, "counts": counts})
 
 
 def _unit_weights(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -221,7 +221,8 @@ def _indexed(labelled: pa.Table, vocabulary: list[str], idf: np.ndarray, neighbo
     terms = [np.array(own) for own, _ in directions]
     weights = [_unit_weights(own, np.array(shares), idf) for own, (_, shares) in zip(terms, directions)]
     lengths = np.array([len(own) for own in terms], np.int64)
-    index = BlockMaxIndex(lengths, np.concatenate([lengths[:0], *terms]), np.concatenate([[], *weights]), len(vocabulary))
+    terms, weights = np.concatenate([[], *terms]).astype(np.int64), np.concatenate([[], *weights])
+    index = BlockMaxIndex(lengths, terms, weights, len(vocabulary))
     members = [groups[direction] for direction in directions]
     facts = np.array([(min(own)[0], len(own), sum(label for _, label in own)) for own in members], np.int64)
     return _Examples(vocabulary, idf, index, *facts.reshape(-1, 3).T, neighbours)

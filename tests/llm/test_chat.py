@@ -54,7 +54,8 @@ def test_spans_are_those_of_a_greedy_loop(spark, stretch_turns):
         tokens = [len(f"<|{role}|>\n{text}</s>\n") for role, text in zip(roles, texts)]
         n_system, first = int(roles[0] == "system"), 0
         while first < length:
-            room, since, end = budget - sum(tokens[:n_system]), max(first, n_system), min(max(first, n_system) + 1, length)
+            room, since = budget - sum(tokens[:n_system]), max(first, n_system)
+            end = min(since + 1, length)
             while since > max(first - 2, n_system) and sum(tokens[since - 1 : first]) <= min(70, room - tokens[first]):
                 since -= 1
             while end < length and end % stretch_turns and sum(tokens[since : end + 1]) <= room:
@@ -87,7 +88,8 @@ def test_hostile_texts_nulls_ties_and_repeats_are_read_back(spark, template):
     ]
     rows += [*rows[:30], *40 * [(50, 0, "system", "same")], (51, 0, "assistant", "long " * 100_000)]
     turns = with_clashing_columns(table(spark, "conversations", rows))
-    assert_same_rows(audited(format_chats(turns, template=template, budget=90, stretch_turns=16), template), digests(rows))
+    windows = format_chats(turns, template=template, budget=90, stretch_turns=16)
+    assert_same_rows(audited(windows, template), digests(rows))
 
 
 def test_the_sample_is_read_back_without_python(spark, zones):

@@ -16,7 +16,8 @@ def clustered(seed: int, count: int, dimensions: int) -> np.ndarray:
     """Unit vectors around a few centres, at spreads from none to wide."""
     noise = np.random.default_rng(seed)
     spreads = noise.choice([0, 1e-6, 0.01, 0.2, 0.3, 3], (count, 1))
-    points = noise.normal(size=(6, dimensions))[noise.integers(6, size=count)] + spreads * noise.normal(size=(count, dimensions))
+    centres = noise.normal(size=(6, dimensions))[noise.integers(6, size=count)]
+    points = centres + spreads * noise.normal(size=(count, dimensions))
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -39,7 +40,8 @@ def test_levels_nest_cover_and_separate():
 @pytest.mark.parametrize("dimensions", [2, 8, 64])
 def test_the_traversal_counts_and_connects_exactly(dimensions, threshold):
     points, weights = clustered(dimensions, 500, dimensions), np.arange(500) % 3 + 1
-    left, right = (CoverTree(points[half], weights[half], build_levels(points[half])) for half in np.split(np.arange(500), [200]))
+    sides = slice(200), slice(200, None)
+    left, right = (CoverTree(points[side], weights[side], build_levels(points[side])) for side in sides)
     links, least = join_trees(left, right, threshold)
     linked = left.points @ right.points.T >= threshold
     assert links.tolist() == [*(linked @ right.weights), *(left.weights @ linked)]

@@ -19,7 +19,8 @@ def test_the_sample_agrees_with_its_sql(spark, zones):
 @pytest.mark.parametrize(("keep", "choose", "fan_in"), [("smallest", min, 2), ("largest", max, 3)])
 def test_trees_of_several_rounds_keep_the_right_row(spark, keep, choose, fan_in):
     pick, groups = random.Random(keep), defaultdict(list)
-    texts = [None, "", "É", "é", *(f"{word} {number}" for word in ("Text", "tEXT") for number in range(700)), *700 * ["hot"]]
+    texts = [None, "", "É", "é", *(f"{word} {number}" for word in ("Text", "tEXT") for number in range(700))]
+    texts += 700 * ["hot"]
     rows = [(doc_id, pick.choice(texts)) for doc_id in pick.sample(range(-5_000, 5_000), 3_000)]
     for doc_id, text in rows:
         groups[(text or "").encode().lower()].append(doc_id)

@@ -36,7 +36,8 @@ def test_the_sample_meets_its_targets_in_complete_epochs_without_python(spark, z
     assert_same_rows([row[:4] for row in rows], expected)
     for row in rows:
         by_source[row.source].append(row)
-        assert row.copies - row.target // row.source_size in (0, 1) and row.taken == row.copies * row.size <= 3 * row.size
+        assert row.copies - row.target // row.source_size in (0, 1)
+        assert row.taken == row.copies * row.size <= 3 * row.size
     for source, own in by_source.items():
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2
 

@@ -48,12 +48,14 @@ def test_pairs_exactly_at_the_threshold_are_found_with_the_stated_recall_and_non
     for number in range(1_500):
         words = prose(number, 104, 10**6).split()
         texts += [" ".join(words), " ".join(words[: 84 if number < 1_000 else 83])]
-    dropped = find_near_duplicates(table(spark, "documents", enumerate(texts)), threshold=0.8).filter("NOT kept").collect()
+    docs = table(spark, "documents", enumerate(texts))
+    dropped = find_near_duplicates(docs, threshold=0.8).filter("NOT kept").collect()
     assert len(dropped) >= 997 and all(row.doc_id < 2_000 and row.component_id == row.doc_id - 1 for row in dropped)
 
 
 def test_forests_grow_with_the_corpus_and_the_recall():
-    small, large, surer = (Forest.for_recall(recall, 0.8, n, 256, 0) for recall, n in [(0.99, 10), (0.99, 10**9), (0.9999, 10)])
+    cases = [(0.99, 10), (0.99, 10**9), (0.9999, 10)]
+    small, large, surer = (Forest.for_recall(recall, 0.8, sets, 256, 0) for recall, sets in cases)
     assert small.depth == 1 < large.depth and small.roots < min(large.roots, surer.roots)
 
 

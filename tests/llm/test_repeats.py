@@ -1,6 +1,7 @@
 """Repeated lines, paragraphs and passages go, the earliest stays, and the offsets tell where they were."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -53,9 +54,9 @@ def test_paragraphs_compare_whole(spark):
 def test_every_passage_inside_a_line_is_cut_and_short_quotes_are_not(spark):
     passages = [prose(f"passage {number}", 50 + number % 3 * 40).replace("w", "p") for number in range(60)]
     quote = prose("quote", 29).replace("w", "q")
-    texts = [f"{prose(n, n % 40)} {passages[n % 60]} {prose(-n, 25)} {quote} {prose(n + 0.5, 9)}" for n in range(1, 181)]
+    texts = [f"{prose(n, n % 40)} {passages[n % 60]} {prose(-n, 25)} {quote} {prose(n / 7, 9)}" for n in range(1, 181)]
     for number, (row, original) in enumerate(zip(cleaned(spark, texts), texts)):
-        assert [word for word in row.text.split() if word[0] != "p"] == [word for word in original.split() if word[0] != "p"]
+        assert re.findall(r"[wq]\d+", row.text) == re.findall(r"[wq]\d+", original)
         assert row.text == original if number < 60 else row.repeated_passages == 1 and row.text.count("p") <= 18
 
 

@@ -14,7 +14,8 @@ from shoplake.llm.queries import document_tokens
 from shoplake.llm.tokenizing import DEFAULT_MODEL, decode, encode, load_model
 from tests.llm.support import odd_documents, stored, table, with_clashing_columns
 
-FRAGMENTS = [*"  aeht.\n\r\t", "the", "    ", "ing", "é", "é", "ﬁ", "梦", "𐍈", "🙂", "\x00", "</s>", "<0x41>", "====", ");"]
+FRAGMENTS = [*"  aeht.\n\r\t", "the", "    ", "ing", "é", "é", "ﬁ", "梦", "𐍈", "🙂", "\x00"]
+FRAGMENTS += ["</s>", "<0x41>", "====", ");"]
 
 
 def library() -> SentencePieceProcessor:
@@ -61,7 +62,8 @@ def test_models_with_ties_normalisation_and_no_byte_fallback(spark, tmp_path, ki
 
 def test_shared_prefixes_give_the_best_path_of_each_word():
     def best(word: str) -> float:
-        return max(scores[word[:n]] + best(word[n:]) for n in range(1, len(word) + 1) if word[:n] in scores) if word else 0
+        firsts = [piece for piece in scores if word.startswith(piece)]
+        return max((scores[piece] + best(word[len(piece) :]) for piece in firsts), default=0)
 
     scores = toy_scores(random.Random(3), "ab")
     words = sorted("".join(word) for length in range(1, 9) for word in product("ab", repeat=length))

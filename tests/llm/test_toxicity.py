@@ -63,7 +63,8 @@ def test_whole_texts_are_scored_by_density_with_evidence_and_copies_teach_nothin
     viral = prose("viral", 80).replace("w", "topic")
     docs += [(doc_id, f"{edited(viral, doc_id, 1)} grobnik zarfle") for doc_id in range(1_000, 1_150)]
     labels += [(doc_id, None, 1) for doc_id in range(1_000, 1_150)]
-    probes = [insulting("new").upper(), insulting("only at the end", 30_000), f"{prose(1, 30_000)} zarfle", viral, "", None]
+    probes = [insulting("new").upper(), insulting("only at the end", 30_000), f"{prose(1, 30_000)} zarfle"]
+    probes += [viral, "", None]
     scores = score_toxicity(table(spark, "documents", [*docs, *enumerate(probes)]), table(spark, "labels", labels))
     rows = scores.orderBy("doc_id").take(len(probes))
     assert [row.score >= 0.5 for row in rows] == [True, True, False, False, False, False]
@@ -74,8 +75,10 @@ def test_whole_texts_are_scored_by_density_with_evidence_and_copies_teach_nothin
 
 def test_odd_rows_and_labels_keep_all_clean_rows(spark):
     docs, labels = labelled_corpus()
-    labels += [(None, None, 1), (101, None, None), (100, None, 0), (6, None, 0), (1, None, 0), (12345, None, 1), *labels[:9]]
-    given = with_clashing_columns(table(spark, "documents", [*docs, *odd_documents(), (None, insulting(0)), (5, insulting(5))]))
+    labels += [(None, None, 1), (101, None, None), (100, None, 0), (6, None, 0), (1, None, 0)]
+    labels += [(12345, None, 1), *labels[:9]]
+    with_odd_ids = [(None, insulting(0)), (5, insulting(5))]
+    given = with_clashing_columns(table(spark, "documents", [*docs, *odd_documents(), *with_odd_ids]))
     clean = with_clashing_columns(table(spark, "documents", [*(doc for doc in docs if doc[0] % 5), *odd_documents()]))
     assert_same_rows(drop_toxic(given, table(spark, "labels", labels), max_examples=200), clean)
 
