@@ -3,7 +3,8 @@
 Following Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2018), a node selects on average
 ``1 / threshold`` minwise orders, and a set moves on to the child named by its least token in each. Two sets meet in a
 child with the probability of their Jaccard similarity. A small node is compared exhaustively by signatures; a large one
-branches again. Independent trees are added until a pair at the threshold meets with the wanted recall.
+branches again, unless its sets are so alike that they would stay together. Independent trees are added until a pair at
+the threshold meets with the wanted recall.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import least_connected, text_bytes, whole_groups
@@ -28,6 +29,7 @@ SIGNATURE_BYTES = 128
 
 # Trees are deep enough to part sets that are this similar, such as documents that share a passage.
 _BACKGROUND_SIMILARITY = 0.25
+_CARRIED = ("vertex", "signature", "parities")
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,16 @@ class Forest:
             roots += 1
         return cls(threshold, leaf_size, depth, roots, least_agreement, seed)
 
-    def sketch(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each set, its first node in every tree, and its signature."""
+    @property
+    def dense(self) -> float:
+        """The similarity from which the trees' branches would together hold more pairs of a group than it has."""
+        return (self.threshold ** (self.depth - 1) / self.roots) ** (1 / self.depth)
+
+    def sketch(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each set: its first node in every tree, its signature, and the parities of 64 bytes of that."""
         first_nodes = minhashes(shingles, offsets, self.roots, 2 * self.seed, np.uint64).view(np.int64)
-        return first_nodes, minhashes(shingles, offsets, SIGNATURE_BYTES, 2 * self.seed + 1, np.uint32).astype(np.uint8)
+        signatures = minhashes(shingles, offsets, SIGNATURE_BYTES, 2 * self.seed + 1, np.uint32).astype(np.uint8)
+        return first_nodes, signatures, np.packbits(signatures[:, :64] & 1).view(np.int64)
 
 
 def _selection_chances(threshold: float) -> list[float]:
@@ -73,23 +81,30 @@ def _selection_chances(threshold: float) -> list[float]:
 
 
 def candidate_cells(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Rows of ``cell`` and ``vertex`` for sets with ``vertex``, ``first_nodes`` and ``signature``.
+    """Rows of ``cell`` and ``vertex`` for sets with ``vertex``, ``first_nodes``, ``signature`` and ``parities``.
 
-    A cell holds the sets of a small node that their signatures connect, or a whole node that is still large at full
-    depth, which takes very similar sets. It is named by its least vertex, so that most cells which different trees find
+    A cell holds the sets of a small node that their signatures connect, or a whole large node that does not branch
+    because it is dense or at full depth. It is named by its least vertex, so that most cells which different trees find
     for one group of sets fall together.
     """
     first = sets.select("vertex", F.explode("first_nodes").alias("node"))
-    levels = [materialize(lookup(_in_company(first), sets.select("vertex", "signature"), "vertex", "inner"))]
-    is_large = F.col("members") > forest.leaf_size
+    levels = [materialize(lookup(_in_company(first), sets.select(*_CARRIED), "vertex", "inner"))]
+    is_large, whole = F.col("members") > forest.leaf_size, []
     while len(levels) < forest.depth and not (large := levels[-1].filter(is_large)).isEmpty():
-        levels.append(materialize(_in_company(materialize(_children(large, forest)))))
+        nodes = large.groupBy("node").agg(_mean_similarity().alias("similarity"))
+        branching = materialize(nodes.filter(F.col("similarity") < forest.dense).select("node"))
+        if branching.isEmpty():
+            break
+        whole.append(lookup(large, branching, "node", "left_anti"))
+        children = materialize(_children(lookup(large, branching, "node", "left_semi"), forest))
+        levels.append(materialize(_in_company(children)))
+    whole.append(levels[-1].filter(is_large))
 
     small = union_all(levels).filter(~is_large).select("node", "vertex", "signature")
     compare = partial(_compare_nodes, least_agreement=forest.least_agreement)
     by_node = small.repartition("node").sortWithinPartitions("node", "vertex")
     compared = by_node.mapInArrow(compare, "cell long, vertex long")
-    return compared.union(levels[-1].filter(is_large).select("least", "vertex")).distinct()
+    return compared.union(union_all(whole).select("least", "vertex")).distinct()
 
 
 def _in_company(placed: DataFrame) -> DataFrame:
@@ -98,13 +113,19 @@ def _in_company(placed: DataFrame) -> DataFrame:
     return lookup(placed, nodes.filter(F.col("members") > 1), "node", "inner")
 
 
+def _mean_similarity() -> Column:
+    """Aggregate: the mean similarity of all pairs, as sets of similarity s share (1 + s) / 2 of their parities."""
+    biases = (f"pow(2 * sum(getbit(parities, {bit})) / count(*) - 1, 2)" for bit in range(64))
+    return F.expr(" + ".join(biases)) / 64
+
+
 def _children(placed: DataFrame, forest: Forest) -> DataFrame:
     children = []
     for slot, chance in enumerate(_selection_chances(forest.threshold)):
         order = F.pmod(F.xxhash64("node", F.lit(slot)), F.lit(SIGNATURE_BYTES)).cast("int")
         child = F.xxhash64("node", F.lit(slot), F.substring("signature", order + 1, 1))
         children.append(F.when(uniform(F.lit(slot), "node") < chance, child))
-    return placed.select("vertex", "signature", F.explode(F.array_compact(F.array(*children))).alias("node"))
+    return placed.select(*_CARRIED, F.explode(F.array_compact(F.array(*children))).alias("node"))
 
 
 def _compare_nodes(batches: Iterator[pa.RecordBatch], least_agreement: int) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from shoplake.operators.joins import lookup
 from shoplake.scratch import materialize
 
 _SLICE_BYTES = 4 << 20
-_SKETCHES = f"key {KEY_TYPE}, n_shingles long, set_id binary, first_nodes array<long>, signature binary"
+_SKETCHES = f"key {KEY_TYPE}, n_shingles long, set_id binary, first_nodes array<long>, signature binary, parities long"
 # A block holds ``block_size`` sets of this many shingles, or fewer and larger ones.
 _USUAL_SHINGLES = 1_000
 _MATRIX_COLUMNS = 2_048
@@ -97,7 +97,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, forest: Forest) -> It
     for batch in text_slices(batches, _SLICE_BYTES):
         shingles, offsets = shingle_sets(batch["text"], width)
         set_ids = np.column_stack([per_set(np.add, values, offsets) for values in (shingles, scramble(shingles))])
-        first_nodes, signatures = forest.sketch(shingles, offsets)
+        first_nodes, signatures, parities = forest.sketch(shingles, offsets)
         yield pa.record_batch(
             {
                 "key": batch["key"],
@@ -105,6 +105,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, forest: Forest) -> It
                 "set_id": _packed(set_ids),
                 "first_nodes": list_array(np.arange(len(batch) + 1) * forest.roots, first_nodes.ravel()),
                 "signature": _packed(signatures),
+                "parities": parities,
             }
         )
 
@@ -125,7 +126,7 @@ def _confirmed_components(cells: DataFrame, shingles: DataFrame, threshold: floa
 
     def links(dealt: DataFrame) -> DataFrame:
         tiles = lookup(dealt.select("tile", "vertex"), shingles, "vertex", "inner")
-        return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
+        return tiles.repartition("tile").sortWithinPartitions("tile", "vertex").mapInArrow(compare, "a long, b long")
 
     cells = cells.withColumn("load", F.greatest("n_shingles", F.lit(_USUAL_SHINGLES)))
     block_load = block_size * _USUAL_SHINGLES
