@@ -9,7 +9,7 @@ from shoplake.llm import tokenizing
 from shoplake.llm.corpus import read_table
 from shoplake.llm.embedding_dedup import find_similar_vectors
 from shoplake.llm.exact_dedup import find_exact_duplicates
-from shoplake.llm.language import fit_text_model, identify_languages
+from shoplake.llm.language import fit_text_model, identify_languages, visible_text
 from shoplake.llm.mixing import plan_mix
 from shoplake.llm.near_dedup import find_near_duplicates
 from shoplake.llm.repeats import remove_repeats
@@ -54,10 +54,16 @@ def document_tokens(spark: SparkSession, corpus_dir: str, model_path: str | None
     )
 
 
-def page_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The language of every web page, with a text model learned from all documents."""
-    model = fit_text_model(read_table(spark, corpus_dir, "documents"))
-    return identify_languages(read_table(spark, corpus_dir, "pages"), model)
+def corpus_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The language of every web page, by ``page_id``, and of every document, by ``doc_id``; the other id is null.
+
+    The text model is learned from all documents. A document has no markup, and its source stands for its host.
+    """
+    docs, pages = read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "pages")
+    texts = pages.select("page_id", "url", "html", visible_text("html").alias("text")).unionByName(
+        docs.select("doc_id", F.concat(F.lit("//"), "source").alias("url"), "text"), allowMissingColumns=True
+    )
+    return identify_languages(texts, fit_text_model(docs), ids=("page_id", "doc_id"), text=F.col("text"))
 
 
 def documents_without_repeats(spark: SparkSession, corpus_dir: str) -> DataFrame:

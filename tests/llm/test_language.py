@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.corpus import read_table
 from shoplake.llm.language import TextModel, declared_language, fit_text_model, host_of, identify_languages
-from shoplake.llm.queries import page_languages
+from shoplake.llm.queries import corpus_languages
 from tests.llm.support import odd_documents, stored, table, with_clashing_columns
 
 ENGLISH = "the weather was thought to be rather warm with showers throughout the night " * 3
@@ -16,7 +16,8 @@ GERMAN = "das wetter schien ziemlich schön und die nächte waren nicht zu kühl
 
 
 def small_model(spark) -> TextModel:
-    return fit_text_model(table(spark, "documents", [(1, ENGLISH, "en-GB"), (2, GERMAN, "DE"), (3, "x"), (4, None, "fr")]))
+    docs = [(1, ENGLISH, "en-GB"), (2, GERMAN, "DE"), (3, "x"), (4, None, "fr")]
+    return fit_text_model(table(spark, "documents", docs))
 
 
 def identified(spark, pages: list[tuple]) -> dict:
@@ -26,11 +27,14 @@ def identified(spark, pages: list[tuple]) -> dict:
     return {row.page_id: row for row in found}
 
 
-def test_the_sample_pages_get_the_language_they_declare(spark, zones):
-    declared = {page["page_id"]: re.search('lang="(..)"', page["html"])[1] for page in stored(zones["sample"], "pages")}
-    rows = page_languages(spark, zones["sample"]).collect()
-    assert sorted(row.page_id for row in rows) == sorted(declared)
-    assert np.mean([row.lang == declared[row.page_id] for row in rows]) >= 0.97
+def test_the_sample_gets_the_languages_it_declares(spark, zones):
+    pages, docs = stored(zones["sample"], "pages"), stored(zones["sample"], "documents")
+    declared = {(page["page_id"], None): re.search('lang="(..)"', page["html"])[1] for page in pages}
+    declared |= {(None, doc["doc_id"]): doc["lang"] for doc in docs}
+    rows = corpus_languages(spark, zones["sample"]).collect()
+    assert len(rows) == len(declared) and {row[:2] for row in rows} == set(declared)
+    for own in ([row for row in rows if row.doc_id is None], [row for row in rows if row.page_id is None]):
+        assert np.mean([row.lang == declared[row[:2]] for row in own]) >= 0.97
 
 
 def test_held_out_texts_are_identified_without_other_evidence(spark, zones):
@@ -42,7 +46,8 @@ def test_held_out_texts_are_identified_without_other_evidence(spark, zones):
 
 
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_missing(spark):
-    hosts = {"a.invalid": (GERMAN, 30), "big.test": (ENGLISH, 90), "www.shop.test": (GERMAN, 20), "en.shop.test": (ENGLISH, 9)}
+    hosts = {"a.invalid": (GERMAN, 30), "big.test": (ENGLISH, 90)}
+    hosts |= {"www.shop.test": (GERMAN, 20), "en.shop.test": (ENGLISH, 9)}
     pages = [
         (None, f"https://{host}/", f"<html lang={'de' if text is GERMAN else 'en'}><p>{text}")
         for host, (text, count) in hosts.items()
@@ -55,6 +60,7 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_missing(spark
         ("de", "https://new.shop.test/", None),
         ("de", "https://unseen.invalid/", ""),
         ("en", "https://unseen.test/", '<html lang="tlh">'),
+        ("de", "https://example.at/", None),
         ("und", "no address", None),
         ("de", None, "<" * 50_000 + GERMAN * 2_000 + "<!--" + ENGLISH * 5_000),
     ]
