@@ -1,8 +1,8 @@
 """From raw documents to training tokens: drop toxic texts, copies and near copies, mix the sources, and tokenize.
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last return the
-columns they were given. Null and empty texts pass like any other: they are not toxic, and they are copies of each other.
-Null and repeated ids are allowed, and an empty table gives an empty table.
+columns they were given. Null and empty texts pass like any other: they are not toxic, and they are copies of each
+other. Null and repeated ids are allowed, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents until the sources have their weights. A document is a row for each time it is taken."""
+    """Sample and repeat documents until the sources have their weights. Each time one is taken gives a row."""
     return mix(docs, SOURCE_WEIGHTS)
 
 
