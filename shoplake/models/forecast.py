@@ -115,7 +115,8 @@ def revenue_forecast(
 ) -> DataFrame:
     """The forecast for each category and each of the coming days, beside the value that was then ordered.
 
-    The value is that of the lines of live orders in any status. All days before ``start``, and no others, are learned from.
+    The value is that of the lines of live orders in any status. All days before ``start``, and no others, are learned
+    from.
     """
     raw = RawZone(spark, raw_dir)
     forecast = forecast_categories(raw.live(ORDERS), raw.items(), raw.products(), start, days, half_life_weeks)

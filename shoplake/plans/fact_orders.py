@@ -34,7 +34,7 @@ def fact_table(spark: SparkSession, place: str, name: str | None = None) -> Tabl
 
 
 def run_orders_job(spark: SparkSession, load_path: str, changes_path: str, users: str, target: str) -> Figures:
-    """Rebuild the table ``target`` from CSV load and change files and the dimension ``users``, each a name or a path."""
+    """Rebuild the table ``target`` from CSV files and the dimension ``users``, each a name or a path."""
     feed = read_feed(spark, ORDERS, load_path, changes_path)
     return rebuild_fact_orders(feed, Table(spark, users), fact_table(spark, target))
 
@@ -85,10 +85,11 @@ def merge_fact_orders(order_feed: DataFrame, user_feed: DataFrame, table: Table,
 
 
 def _affected_orders(commit: Commit, order_feed: DataFrame, user_feed: DataFrame) -> tuple[DataFrame, set[str]]:
-    """Bring the buyers up to date. Returns the changed orders with the stored ones of changed buyers, and their days."""
+    """Update the buyers. Returns the changed orders with the stored ones of changed buyers, and their days."""
     changed = net_changes(order_feed, ORDERS).drop("changed_at")
     if not commit.has():
-        commit.replace(live_rows(user_feed, USERS).select(*_BUYER.columns), BUYERS, by_key(commit.table.spark, USERS.key))
+        buyers = live_rows(user_feed, USERS).select(*_BUYER.columns)
+        commit.replace(buyers, BUYERS, by_key(commit.table.spark, USERS.key))
         return changed, set()
     changed, buyers = materialize(changed), materialize(net_changes(user_feed, USERS).select(*_BUYER.columns, DELETED))
     commit.merge(buyers, BUYERS)

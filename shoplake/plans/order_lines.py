@@ -19,7 +19,7 @@ _COLUMNS = (
 
 
 def rebuild_order_lines(orders: DataFrame, items: DataFrame, products: DataFrame, target: str) -> Figures:
-    """Replace the table ``target`` by the lines of the live ``orders``. Reports what found no partner on either side."""
+    """Replace the table ``target`` by the lines of the live ``orders``. Reports what found no partner."""
     is_priced = (F.col("quantity") > 0) & (F.col("price_at_time") > 0)
     weight = F.when(is_priced, F.col("quantity") * F.col("price_at_time") * 100).otherwise(0).cast("decimal(20,0)")
     items = items.withColumn("weight", weight)
@@ -48,7 +48,8 @@ def _with_allocated_amount(lines: DataFrame) -> DataFrame:
 
     ranked = Timeline("order_id", ["lost", "item_id"]).annotate(cut, totals={"place": F.lit(1)})
     shared_out = cut.groupBy("order_id").agg(F.sum("share").alias("shared_out"))
-    allocated = (F.col("share") + (F.col("place") <= cents - F.col("shared_out")).cast("int")).cast("decimal(10,0)") / 100
+    gets_a_cent = F.col("place") <= cents - F.col("shared_out")
+    allocated = (F.col("share") + gets_a_cent.cast("int")).cast("decimal(10,0)") / 100
     signed = F.when(F.col("total_amount") < 0, -allocated).otherwise(allocated).cast("decimal(10,2)")
     return lookup(ranked, shared_out, "order_id", "inner").withColumn("allocated_amount", signed)
 

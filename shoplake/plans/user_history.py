@@ -28,7 +28,7 @@ def history_table(spark: SparkSession, place: str) -> Table:
 
 
 def live_history_table(spark: SparkSession, place: str) -> Table:
-    """A history for :func:`add_changes`: current versions lie in buckets by user, closed ones under the day they ended."""
+    """A history for :func:`add_changes`: current versions lie in buckets by user, closed ones under their last day."""
     shelves = {
         "key_bucket": f"IF(is_current, {bucket_sql(spark, USERS.key)}, NULL)",
         "expiration_day": "to_date(expiration_date)",

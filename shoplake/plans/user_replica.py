@@ -23,7 +23,7 @@ def replica_table(spark: SparkSession, place: str) -> Table:
 
 
 def update_replica(feed: DataFrame, table: Table) -> None:
-    """Apply the last change of each user among the feed rows that the table has not seen. Files may come in any order."""
+    """Apply the last change of each user among the feed rows that the table has not seen, in any order of files."""
     with table.commit() as commit:
         for batch in ledger.claim_in_order(commit, {USERS: feed}):
             commit.merge(net_changes(batch, USERS))

@@ -19,7 +19,7 @@ _PATH_PROPERTY = "shoplake.path"
 
 
 def locate(spark: SparkSession, name: str) -> tuple[str, str]:
-    """The full name and the folder of a table. A new one lies in the folder of its database, which is made if missing."""
+    """The full name and the folder of a table. A new one lies in that of its database, which is made if missing."""
     database, _, table = name.rpartition(".")
     database = database or spark.catalog.currentDatabase()
     name = f"{database}.{table}"

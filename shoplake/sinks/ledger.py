@@ -65,7 +65,7 @@ def _not_overtaken(commit: Commit, batch: DataFrame, layout: FeedLayout, is_late
         overtaken = (position() < F.col("at")).eqNullSafe(True)
         if refuse and (example := marked.filter(overtaken).first()):
             raise LateFileError(
-                f"{example.source_file} changes {example[layout.key]}, of which {commit.table.path} has a later change. "
+                f"{example.source_file} changes {example[layout.key]} too late for {commit.table.path}. "
                 "Build the table anew from all files."
             )
         batch = marked.filter(~overtaken).drop("at")

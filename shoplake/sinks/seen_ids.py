@@ -25,5 +25,5 @@ def claim_new(commit: Commit, rows: DataFrame, key: str) -> DataFrame:
 
 
 def not_among(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored ids are scanned in place: a small batch is broadcast to them, a large one shuffled to their buckets."""
+    """Stored ids are scanned in place: a small batch is broadcast to them, a large one shuffled to their buckets."""
     return batch.join(stored.join(batch, _ID, "left_semi"), _ID, "left_anti")

@@ -240,7 +240,8 @@ class Commit:
         for part, stored in self.current.parts.items():
             if scattered := [name for name, writes in stored.writes.items() if len(writes) > 1]:
                 rows = self.read(part, partitions=scattered)
-                self.replace(rows if stored.partitioning.columns else rows.hint("rebalance"), part, partitions=scattered)
+                rows = rows if stored.partitioning.columns else rows.hint("rebalance")
+                self.replace(rows, part, partitions=scattered)
 
     def _conformed(self, rows: DataFrame, part: str) -> DataFrame:
         schema = self.current.parts[part].schema

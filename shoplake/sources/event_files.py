@@ -5,6 +5,8 @@ keep only the first. So lines are cut here: complete objects are taken one after
 whatever is left of it is one corrupt record. All of this runs in the JVM.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -59,7 +61,7 @@ def _event_columns() -> list[Column]:
     return [F.col("event")[field].alias(name) for field, name in zip(EVENT_JSON_FIELDS, EVENT_FIELDS)]
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
 
@@ -70,7 +72,8 @@ def _records(line: Column) -> Column:
     def parsed(text: Column) -> Column:
         def checked(event: Column) -> Column:
             as_written = F.from_json(json_text.with_values_quoted(text), _PARSED, _STRICT)
-            return F.when(event[_INVALID].isNull(), F.when(json_text.has_bare_values(text), as_written).otherwise(event))
+            valid = F.when(json_text.has_bare_values(text), as_written).otherwise(event)
+            return F.when(event[_INVALID].isNull(), valid)
 
         return F.struct(text.alias("record"), _once(F.from_json(text, _PARSED, _STRICT), checked).alias("event"))
 

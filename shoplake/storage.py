@@ -23,13 +23,16 @@ class Storage:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def names_in(self, folder: str) -> list[str]:
-        return sorted(path.getName() for path in self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder))))
+        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
+        return sorted(path.getName() for path in paths)
 
     def folders_below(self, folder: str, columns: Sequence[str]) -> list[str]:
         """The partitions of a dataset with these partition columns, as relative paths. Without columns it is one."""
         if not columns:
             return [""]
-        names = [name for name in self.names_in(folder) if name.startswith(f"{columns[0]}=")] if self.exists(folder) else []
+        if not self.exists(folder):
+            return []
+        names = [name for name in self.names_in(folder) if name.startswith(f"{columns[0]}=")]
         below = ((name, self.folders_below(f"{folder}/{name}", columns[1:])) for name in names)
         return [f"{name}/{rest}".rstrip("/") for name, rests in below for rest in rests]
 

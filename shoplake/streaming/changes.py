@@ -24,7 +24,7 @@ from shoplake.plans.user_history import add_changes, live_history_table
 from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks import ledger
 from shoplake.sinks.partitioning import by_key
-from shoplake.sinks.table import Commit, Table, scratch_table
+from shoplake.sinks.table import ROWS, Commit, Table, scratch_table
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay, stream_into
 
@@ -49,15 +49,20 @@ def start_fact_orders(
     """
 
     def apply_feed(commit: Commit, feed: DataFrame) -> None:
-        buyers = matching(users.read(), feed, [USERS.key])
-        if "is_current" in buyers.columns:
-            buyers = buyers.filter("is_current")
+        buyers = matching(_current_users(users), feed, [USERS.key])
         orders = with_user(net_changes(feed, ORDERS), buyers, feed)
         commit.merge(orders.select(*ORDERS.columns, *USER_DETAILS, "changed_at", DELETED))
 
     return _follow(fact_table(changes.sparkSession, target), ORDERS, load, changes, apply_feed, interval)
 
 
+def _current_users(users: Table) -> DataFrame:
+    """All rows of a replica, or the current versions of a history. A live history's closed ones are not opened."""
+    is_live_history = "expiration_day" in users.current().parts[ROWS].partitioning.columns
+    rows = users.read(where=F.isnull("expiration_day") if is_live_history else None)
+    return rows.filter("is_current") if "is_current" in rows.columns else rows
+
+
 def start_daily_revenue(
     load: DataFrame | None, changes: DataFrame, target: str, interval: timedelta | None = EVERY_MINUTE
 ) -> list[StreamingQuery]:

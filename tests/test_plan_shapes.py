@@ -87,7 +87,8 @@ def test_a_small_table_is_broadcast_instead_of_salted(spark):
 
 
 def test_stored_ids_are_not_shuffled_against_a_batch_too_large_to_broadcast(spark, tmp_path):
-    table, ids = Table(spark, f"{tmp_path}/table"), skewed_rows(spark).select(F.nullifzero("id").cast("string").alias("id"))
+    table = Table(spark, f"{tmp_path}/table")
+    ids = skewed_rows(spark).select(F.nullifzero("id").cast("string").alias("id"))
     for end, new in [(1_000, 1_000), (3_000, 2_000), (3_000, 0)]:
         with table.commit() as commit:
             assert claim_new(commit, ids.limit(end), "id").count() == new

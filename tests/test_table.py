@@ -114,7 +114,8 @@ def test_the_name_shows_other_sessions_each_commit_and_no_failed_one(spark):
     assert content(other.table("followed.things")) == [(None, None, 41), ("a", 9, 99), ("b", 2, 20), ("c", 3, 30)]
 
     Table(spark, "followed.things").replace(frame(spark, ("x", 1, 1)).withColumn("note", F.lit("new")))
-    spoil({str(path) for folder in table.obsolete_folders() for path in Path(folder.removeprefix("file:")).glob("part*")})
+    obsolete = [Path(folder.removeprefix("file:")) for folder in table.obsolete_folders()]
+    spoil({str(path) for folder in obsolete for path in folder.glob("part*")})
     assert rows_of(other.sql("SELECT key, note FROM followed.things")) == [("x", "new")]
     assert table.replace(frame(spark)) and other.table("followed.things").isEmpty()
 

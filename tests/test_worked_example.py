@@ -163,7 +163,10 @@ EXPECTED = {
         (day("04-01"), 3, 0, 1, 0, 0.0),
     ],
     "oldest_cancelled_orders": [("o4", 1, on("03-06"), SEVEN, 1), ("o5", 2, None, 5, 0)],
-    "order_status_transitions": [("pending", "completed", 1, 1, 48.0, 48.0), ("pending", "cancelled", 1, 1, 72.0, 72.0)],
+    "order_status_transitions": [
+        ("pending", "completed", 1, 1, 48.0, 48.0),
+        ("pending", "cancelled", 1, 1, 72.0, 72.0),
+    ],
     "order_totals_reconciliation": [
         ("o2", "no_order", 1, None, 20, None),
         ("o3", "mismatch", 3, 45, 44, 1),
