@@ -6,7 +6,7 @@ Records are ordered by key, then id, then a serial number; a later field splits
 ones, so records with one key stay together unless they themselves overfill a shard.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ _POSITION = np.dtype([(field, np.int64) for field in _FIELDS])
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _PARTS = 16
 _SAMPLES_PER_PART = 16
+_FEWEST_ROWS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -82,9 +83,9 @@ def assign_shards(
         F.greatest((text_size("text") if size is None else size).cast("long"), F.lit(1)).alias("size"),
     )
     staged = materialize(docs.withColumn(record, fields))
-    ranges = _even_ranges(staged.select(f"{record}.*"), shards, tolerance, rows_per_task)
+    ranges, shard = _even_ranges(staged.select(f"{record}.*"), shards, tolerance, rows_per_task)
 
-    shard, rows_before = ranges.shard_numbers(shards), offsets_of(ranges.rows)[:-1]
+    rows_before = offsets_of(ranges.rows)[:-1]
     first_slot = rows_before - rows_before[np.searchsorted(shard, shard)]
     position = [F.col(record)[field] for field in _FIELDS]
     placed = staged.withColumn(place, _range_of(position, ranges.starts, shard=shard, first_slot=first_slot))
@@ -113,14 +114,27 @@ def _range_of(position: list[Column | str], starts: np.ndarray, **facts: np.ndar
     return find_range.asNondeterministic()(*position)
 
 
-def _even_ranges(records: DataFrame, shards: int, tolerance: float, rows_per_task: int) -> _Ranges:
-    ranges = _measure(records, np.array([(_LOWEST,) * 3], _POSITION))
-    overfull, parts = ranges.rows > 1, max(_PARTS * shards, 4 * shuffle_partitions(records))
-    while overfull.any():
-        wanted = np.where(overfull, np.maximum(parts, 2 * ranges.rows // rows_per_task), 0)
-        splitters = np.array(list(_splitters(records, ranges, wanted)), _POSITION)
-        ranges, parts = _measure(records, np.union1d(ranges.starts, splitters)), _PARTS
-        overfull = (ranges.rows > 1) & ((ranges.overfill(shards) > tolerance) | (ranges.rows > rows_per_task))
+def _even_ranges(records: DataFrame, shards: int, tolerance: float, rows_per_task: int) -> tuple[_Ranges, np.ndarray]:
+    """Ranges that fit a task, and the shard of each. The shards are fixed first, so the cluster has no say in them."""
+    whole = _measure(records, np.array([(_LOWEST,) * 3], _POSITION))
+
+    def for_shards(ranges: _Ranges) -> np.ndarray:
+        overfill = ranges.overfill(shards)
+        return np.where(overfill > tolerance, _PARTS * np.ceil(2 * overfill), 0).astype(np.int64)
+
+    def for_tasks(ranges: _Ranges) -> np.ndarray:
+        return np.where(ranges.rows > limit, 4 * ranges.rows // limit, 0)
+
+    limit = min(rows_per_task, max(whole.rows.sum() // shuffle_partitions(records), _FEWEST_ROWS_PER_TASK))
+    coarse = _subdivided(records, whole, for_shards)
+    fine = _subdivided(records, coarse, for_tasks)
+    return fine, coarse.shard_numbers(shards)[np.searchsorted(coarse.starts, fine.starts, side="right") - 1]
+
+
+def _subdivided(records: DataFrame, ranges: _Ranges, parts_wanted: Callable[[_Ranges], np.ndarray]) -> _Ranges:
+    while (parts := parts_wanted(ranges) * (ranges.rows > 1)).any():
+        splitters = np.array(list(_splitters(records, ranges, parts)), _POSITION)
+        ranges = _measure(records, np.union1d(ranges.starts, splitters))
     return ranges
 
 

@@ -61,9 +61,9 @@ def test_a_group_with_a_third_of_the_rows_is_subdivided_and_small_groups_are_not
     assert [key for key, shards in shards_of.items() if len(shards) > 1] == [7]
 
 
-def test_the_result_does_not_depend_on_the_partitions_of_the_input(spark):
+def test_the_result_does_not_depend_on_the_partitions_or_the_tasks(spark):
     rows = [(doc_id, doc_id % 500, 1 + doc_id % 90) for doc_id in range(3_000)]
-    assert_same_rows(by_key(spark, rows, 5, 2, rows_per_task=40), by_key(spark, rows[::-1], 5, 5, rows_per_task=40))
+    assert_same_rows(by_key(spark, rows, 5, 2, rows_per_task=40), by_key(spark, rows[::-1], 5, 5))
 
 
 def test_odd_rows_keep_all_their_columns_and_are_written_by_shard(spark, tmp_path):
