@@ -44,14 +44,10 @@ def document_shards(spark: SparkSession, corpus_dir: str, shards: int = 8) -> Da
 
 def document_tokens(spark: SparkSession, corpus_dir: str, model_path: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, their number, and whether decoding them gives the text back."""
-    model = tokenizing.load_model(model_path)
-    encoded = tokenizing.encode(read_table(spark, corpus_dir, "documents").select("doc_id", "text"), model)
-    return tokenizing.decode(encoded, model, into="decoded").select(
-        "doc_id",
-        "ids",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    encoded = tokenizing.encode_verified(docs, tokenizing.load_model(model_path))
+    n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def corpus_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """SentencePiece encoding and decoding by shared-prefix Viterbi search, without a shuffle.
 
-A task cuts a batch of texts into marked words, wherever no piece of the vocabulary could span the cut. Only the distinct
-words are searched, in sorted order, and their ids are then gathered for all occurrences at once.
+A task cuts a batch of texts into marked words, wherever no piece of the vocabulary could span the cut. Only the
+distinct words are searched, in sorted order, and their ids are then gathered for all occurrences at once.
 """
 
 import os
 from collections.abc import Iterator
 from pathlib import Path
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +15,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import cut_bytes, list_array, offsets_of, text_bytes
+from shoplake.llm.batches import cut_bytes, list_array, offsets_of, text_bytes, text_slices
+from shoplake.llm.corpus import free_name
 from shoplake.llm.piece_model import WORD_MARK, PieceModel, Segmenter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_SLICE_BYTES = 5 << 20
+
 
 def load_model(path: str | Path | None = None) -> PieceModel:
     """Read a model file of this machine; by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names."""
@@ -33,11 +35,10 @@ def encode(docs: DataFrame, model: PieceModel, *, text: str = "text", into: str
     A null text has null ids, and an empty text none. Strings such as ``</s>`` are ordinary text. As in the library,
     the sign U+2581 is read as a space; with byte fallback and no normalisation, all else decodes as it was.
     """
-    vocabulary = SimpleNamespace(**vars(model))
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Encoder(vocabulary).encode, batches)
+        yield from map(_Encoder(model).encode, _sliced(batches))
 
     # Marked so, the texts are encoded once however many later expressions use the ids.
     return docs.withColumn(into, encode_texts.asNondeterministic()(text))
@@ -49,28 +50,57 @@ def decode(docs: DataFrame, model: PieceModel, *, ids: str = "ids", into: str =
     Null ids give a null text. Control ids give nothing, an id that is null or outside the vocabulary reads as the
     unknown piece, and bytes that are not UTF-8 become U+FFFD.
     """
-    surfaces, unknown_id = model.surfaces, model.unknown_id
-    drops_space = np.zeros(len(surfaces), bool)
-    drops_space[[number for piece, number in model.ids.items() if piece.startswith(" ")]] = model.adds_space
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(surfaces, pa.binary())
-        for lists in batches:
-            numbers = lists.flatten().fill_null(unknown_id).to_numpy()
-            numbers = np.where((numbers >= 0) & (numbers < len(table)), numbers, unknown_id)
-            data, offsets = text_bytes(table.take(numbers))
-            firsts = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            first_visible = np.searchsorted(offsets, offsets[firsts[:-1]], side="right") - 1
-            starts = offsets[firsts[:-1]] + drops_space[np.append(numbers, unknown_id)[first_visible]]
-            texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, offsets[firsts[1:]])]
-            yield pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+        yield from map(_Decoder(model).decode, batches)
 
     return docs.withColumn(into, decode_ids(ids))
 
 
+def encode_verified(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Add ``ids`` as :func:`encode` does, and ``round_trip``: whether :func:`decode` gives the ``text`` back from them.
+
+    Both happen in one Python worker, so the ids do not travel to the JVM and back in between.
+    """
+
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _Encoder(model), _Decoder(model)
+        for texts in _sliced(batches):
+            ids = encoder.encode(texts)
+            same = pc.equal(decoder.decode(ids), texts).fill_null(True)
+            yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+    both = free_name(docs, "both")
+    encoded = docs.withColumn(both, encode_and_decode.asNondeterministic()("text"))
+    return encoded.withColumns({name: F.col(both)[name] for name in ("ids", "round_trip")}).drop(both)
+
+
+def _sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    named = (pa.record_batch({"text": texts}) for texts in batches)
+    return (part["text"] for part in text_slices(named, _SLICE_BYTES))
+
+
+class _Decoder:
+    def __init__(self, model: PieceModel):
+        self._surfaces, self._unknown_id = pa.array(model.surfaces, pa.binary()), model.unknown_id
+        self._drops_space = np.zeros(len(model.surfaces), bool)
+        self._drops_space[[number for piece, number in model.ids.items() if piece.startswith(" ")]] = model.adds_space
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
+        data, offsets = text_bytes(self._surfaces.take(ids))
+        bounds = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        first_visible = np.searchsorted(offsets, bounds[:-1], side="right") - 1
+        starts = bounds[:-1] + np.append(self._drops_space[ids], False)[first_visible]
+        texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, bounds[1:])]
+        return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+
+
 class _Encoder:
-    def __init__(self, model: SimpleNamespace):
+    def __init__(self, model: PieceModel):
         self._model = model
         self._segmenter = Segmenter(model.scores, model.is_bpe)
         self._normaliser = model.normaliser and sentencepiece.SentencePieceProcessor(model_proto=model.normaliser)
@@ -91,7 +121,8 @@ class _Encoder:
         order = pc.sort_indices(words.dictionary).to_numpy()
         of_sorted = self._ids_of(words.dictionary.take(order).cast(pa.string()).to_pylist())
         of_words = of_sorted.take(pa.array(np.argsort(order), pa.int32()).take(words.indices))
-        ids, offsets = of_words.values.to_numpy(), of_words.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
+        first_words = np.searchsorted(word_offsets, text_offsets)
+        ids, offsets = of_words.values.to_numpy(), of_words.offsets.to_numpy()[first_words]
         if not self._model.byte_ids:
             ids, offsets = self._with_unknowns_joined(ids, offsets)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())

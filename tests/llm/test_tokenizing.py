@@ -11,7 +11,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from shoplake.llm.piece_model import Segmenter
 from shoplake.llm.queries import document_tokens
-from shoplake.llm.tokenizing import DEFAULT_MODEL, decode, encode, load_model
+from shoplake.llm.tokenizing import DEFAULT_MODEL, decode, encode, encode_verified, load_model
 from tests.llm.support import odd_documents, stored, table, with_clashing_columns
 
 FRAGMENTS = [*"  aeht.\n\r\t", "the", "    ", "ing", "é", "é", "ﬁ", "梦", "𐍈", "🙂", "\x00"]
@@ -78,5 +78,10 @@ def test_control_unknown_and_broken_ids_decode(spark):
     assert [row.text for row in decoded.collect()] == ["Hello", "Hello" + 3 * " ⁇ ", "�", "", None]
 
 
+def test_verification_flags_only_the_word_mark(spark):
+    docs = with_clashing_columns(table(spark, "documents", [*odd_documents(), (7, "a▁b")]))
+    assert [row.doc_id for row in encode_verified(docs, load_model()).collect() if not row.round_trip] == [7]
+
+
 def test_no_rows_give_no_rows(spark):
     assert encode(table(spark, "documents", []), load_model()).collect() == []
