@@ -6,6 +6,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import lookup
 from shoplake.operators.ranking import top_per_key
 from shoplake.scratch import scratch_path, scratch_scope
 from shoplake.session import configure
@@ -63,7 +64,8 @@ def row_key(docs: DataFrame) -> Column:
 def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose :func:`row_key` is a ``key`` of ``wanted``, each exactly ``copies`` times.
 
-    Decisions are made on narrow rows; this is the one place where they meet the texts again, in a single shuffle.
+    Decisions are made on narrow rows; here they meet the texts again, in a single shuffle. Rows that are equal in all
+    columns travel as one, and one task repeats it.
     """
     key, copies, rank = (free_name(docs, stem) for stem in ("key", "copies", "rank"))
     distinct = top_per_key(docs.withColumn(key, row_key(docs).cast(KEY_TYPE)), [key], [key], 1, rank)
@@ -72,6 +74,14 @@ def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return repeated.drop(key, copies, rank)
 
 
+def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose :func:`row_key` is no ``key`` of ``unwanted``. Repeated rows are not gathered."""
+    key = free_name(docs, "key")
+    # These keys grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
+    keys = unwanted.select(F.col("key").alias(key)).distinct().hint("shuffle_hash")
+    return lookup(docs.withColumn(key, row_key(docs).cast(KEY_TYPE)), keys, key, "left_anti").drop(key)
+
+
 def releases_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator run at once and keep only its result in scratch space, not the tables that led to it."""
 

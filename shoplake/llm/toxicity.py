@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplake.llm.batches import list_array, offsets_of, owners_of, ranges, split_words, text_slices
 from shoplake.llm.block_max import BlockMaxIndex
-from shoplake.llm.corpus import KEY_TYPE, releases_scratch, row_key, take_rows, uniform
+from shoplake.llm.corpus import KEY_TYPE, drop_rows, releases_scratch, row_key, uniform
 from shoplake.llm.shingles import minhashes, shingle_sets
 from shoplake.operators.ranking import first_per_key
 from shoplake.scratch import materialize
@@ -115,8 +115,7 @@ def score_toxicity(
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, *, threshold: float = 0.5, **options) -> DataFrame:
     """The rows, with all their columns, that :func:`score_toxicity` scores below ``threshold``."""
-    clean = score_toxicity(docs, labels, **options).filter(F.col("score") < threshold)
-    return take_rows(docs, clean.groupBy("key").agg(F.count("*").alias("copies")))
+    return drop_rows(docs, score_toxicity(docs, labels, **options).filter(F.col("score") >= threshold))
 
 
 def _sampled(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -32,4 +32,4 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path))
-    assert tokens.columns == ["doc_id", "source", "ids", "n_tokens"] and tokens.isEmpty()
+    assert tokens.columns == ["doc_id", "source", "ids", "n_tokens", "round_trip"] and tokens.isEmpty()
