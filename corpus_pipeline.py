@@ -39,10 +39,10 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``source``, the SentencePiece ``ids`` and ``n_tokens`` of each row. A null text has no tokens."""
+    """Each row's SentencePiece ``ids``, their number, and whether they decode to its text. Null has no tokens."""
     texts = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = tokenizing.encode(texts, tokenizing.load_model())
-    return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    encoded = tokenizing.encode_verified(texts, tokenizing.load_model())
+    return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 STAGES = [
