@@ -87,4 +87,10 @@ def _records(line: Column) -> Column:
         corrupt = F.struct(rest.alias("record"), F.lit(None).cast(f"struct<{_PARSED}>").alias("event"))
         return F.when(rest == "", objects).otherwise(F.array_append(objects, corrupt))
 
-    return _once(_once(F.transform(json_text.leading_objects(line), parsed), before_first_invalid), with_rest)
+    def whole_line(event: Column) -> Column:
+        return F.struct(line.alias("record"), F.when(event[_INVALID].isNull(), event).alias("event"))
+
+    # The usual line has its only closing brace at the end. It is then one record, valid or not, and needs no cutting.
+    is_plain = line.startswith("{") & (F.instr(line, "}") == F.length(line)) & ~json_text.has_bare_values(line)
+    cut = _once(_once(F.transform(json_text.leading_objects(line), parsed), before_first_invalid), with_rest)
+    return F.when(is_plain, F.transform(F.array(F.from_json(line, _PARSED, _STRICT)), whole_line)).otherwise(cut)
