@@ -51,12 +51,13 @@ def update_dimension(
     """Merge the files of ``feed`` that the table has not seen, as one batch and one commit, and report on the run.
 
     ``tracked`` makes updates count only if they alter one of those columns. With ``strict`` an ambiguous batch is
-    refused before anything is written; otherwise the last update of a user wins.
+    refused before anything is written; otherwise the last update of a user wins. Of a file that arrives late, the
+    changes that an earlier run has overtaken are skipped, so it neither revives a deleted user nor undoes an update.
     """
     with table.commit() as commit:
         if strict:
             _refuse_if_ambiguous(commit, feed)
-        for batch in ledger.claim(commit, feed, run_time):
+        for batch in ledger.claim_in_order(commit, {USERS: feed}, run_time):
             days, stored = set(), None
             if commit.has():
                 current = commit.read().filter("is_current")

@@ -46,13 +46,15 @@ def claim(commit: Commit, feed: DataFrame, run_time: datetime | None = None) ->
     return _claimed(commit, [feed], run_time)[0]
 
 
-def claim_in_order(commit: Commit, feeds: Mapping[FeedLayout, DataFrame], *, refuse: bool = False) -> list[DataFrame]:
+def claim_in_order(
+    commit: Commit, feeds: Mapping[FeedLayout, DataFrame], run_time: datetime | None = None, *, refuse: bool = False
+) -> list[DataFrame]:
     """Like :func:`claim`, feed by feed, but without the rows that a later, applied change of their key has overtaken.
 
     A table of newest rows thus ends up the same in whatever order the files come. A history would lack those rows, so
     with ``refuse`` they raise ``LateFileError`` instead, and the table stays as it is.
     """
-    batches, is_late = _claimed(commit, list(feeds.values()), None)
+    batches, is_late = _claimed(commit, list(feeds.values()), run_time)
     return [_not_overtaken(commit, batch, layout, is_late, refuse) for layout, batch in zip(feeds, batches)]
 
 

@@ -71,6 +71,14 @@ def test_a_file_that_arrives_late_is_still_applied_and_closed_days_are_not_rewri
     assert "older than one it has applied" in logged.getvalue()
 
 
+def test_a_late_file_neither_revives_a_deleted_user_nor_undoes_an_update(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/users")
+    run(table, 1, LOAD | CHANGES)
+    run(table, 2, {"20260215-000000000.csv": "".join(f"U,u{n},,,,,suspended\n" for n in (1, 2, 3))})
+    current = table.read(where="is_current").select("user_id", "status")
+    assert rows_of(current) == [("u1", "premium"), ("u3", "suspended"), ("u4", "active")]
+
+
 def test_strict_mode_refuses_two_updates_of_a_stored_user(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/users")
     run(table, 1, LOAD, strict=True)
