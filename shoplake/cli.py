@@ -13,6 +13,7 @@ from shoplake.defaults import LOAD_TIME, utc
 from shoplake.joblog import log
 from shoplake.layouts import ORDERS, USERS, FeedLayout
 from shoplake.plans.change_capture import capture_changes
+from shoplake.plans.erasure import deleted_users, erase_users, superseded_folders
 from shoplake.plans.event_ingest import clean_events, compact_events, run_event_ingest
 from shoplake.plans.fact_orders import run_orders_job, run_orders_merge
 from shoplake.plans.feed_ingest import run_feed_ingest
@@ -27,7 +28,7 @@ from shoplake.plans.validation import validate_events, validate_orders
 from shoplake.queries import all_queries, read_parameters, settable_parameters
 from shoplake.session import build_session
 from shoplake.sinks.table import Table
-from shoplake.sources.change_files import CHANGE_FILES, read_feed
+from shoplake.sources.change_files import CHANGE_FILES, feed_paths, read_feed
 from shoplake.sources.event_files import read_contents, read_events
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming import alarms, changes, events, purchases, windows
@@ -54,7 +55,9 @@ _OPTIONS = {
     "changes": {"required": True, "help": "path or glob of the CSV change files"},
     "events": {"required": True, "help": "folder of JSON event files"},
     "table": {"required": True, "help": "name or path of the table"},
-    "users": {"required": True, "help": "name or path of the table to take the buyers from"},
+    "users": {"required": True, "help": "name or path of the table of users"},
+    "sessions": {"required": True, "help": "name or path of the sessions table"},
+    "fact": {"required": True, "help": "name or path of the fact table"},
     "results": {"required": True, "help": "name or path of the table of quality results"},
     "set-aside": {"required": True, "help": "name or path of the table for rows that are late or have no id"},
     "tracked": {"nargs": "+", "choices": USERS.attributes, "help": "make a version only if one of these changes"},
@@ -196,6 +199,15 @@ def capture(spark: SparkSession, args: Namespace) -> None:
     capture_changes(old, new, _LAYOUTS[args.source], args.folder, args.run_time)
 
 
+@_command("raw", "users", "sessions", "fact")
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase deleted users from the curated tables, and print the superseded folders that must then be deleted."""
+    tables = [Table(spark, place) for place in (args.users, args.sessions, args.fact)]
+    erase_users(*tables, deleted_users(read_feed(spark, USERS, *feed_paths(args.raw, USERS))))
+    for folder in superseded_folders(*tables):
+        print(folder)
+
+
 @_command("table")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the partitions that many small commits have scattered. No job may write to the table meanwhile."""

@@ -225,14 +225,14 @@ class Commit:
         if within or not partitioning.follows_keys:
             self.replace(apply_changes(self.read(part, partitions=within), changes, keys), part, partitions=within)
 
-    def delete(self, doomed: DataFrame) -> int:
+    def delete(self, doomed: DataFrame, part: str = ROWS) -> int:
         """Remove the rows that agree with a row of ``doomed`` in all its columns, and return their number.
 
         Only the partitions that hold such a row are rewritten.
         """
-        if hits := self.partitions_of(matching(self.read(), doomed, doomed.columns)):
-            kept = join_null_safe(self.read(partitions=hits), doomed, doomed.columns, "left_anti")
-            self.replace(kept, partitions=hits)
+        if hits := self.partitions_of(matching(self.read(part), doomed, doomed.columns), part):
+            kept = join_null_safe(self.read(part, partitions=hits), doomed, doomed.columns, "left_anti")
+            self.replace(kept, part, partitions=hits)
         return sum(hits.values())
 
     def compact(self) -> None:
