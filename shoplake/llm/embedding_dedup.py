@@ -10,8 +10,6 @@ evenly over many dimensions leave any exact method with all pairs of a label, wh
 tiles.
 """
 
-from collections.abc import Iterator
-from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -19,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.corpus import releases_scratch
+from shoplake.llm.batches import least_connected, offsets_of
+from shoplake.llm.corpus import releases_scratch, shuffle_partitions
 from shoplake.llm.cover_tree import SLACK, CoverTree, build_levels, chord, farthest_first, join_trees
 from shoplake.operators.graph import connected_components
 from shoplake.operators.joins import lookup, union_all
@@ -28,6 +27,7 @@ from shoplake.scratch import materialize
 
 _MOST_CHILDREN = 16
 _CANDIDATE_CENTRES = 256
+_BLOCK_BYTES = 16 << 20
 _POINT = ("vertex", "weight", "point")
 
 
@@ -39,7 +39,7 @@ def find_similar_vectors(
 
     Two rows are linked exactly if they agree in the column ``within`` and their cosine, in double precision, is at
     least ``threshold``. ``within=None`` compares all rows. A component is named by its smallest ``vec_id``, and that
-    row is kept. A task holds two cells of about ``cell_size`` distinct vectors at most.
+    row is kept. A cell has up to ``cell_size`` distinct vectors, and a task holds two blocks of about 16 MB of cells.
 
     A row links with nothing if its label is null, or if its vector is null, empty, zero, or holds a null or a number
     that is not finite. Vectors of different lengths are not compared. Repeated rows link with each other, null ids come
@@ -197,13 +197,34 @@ def _matrix(points: pa.ListArray) -> np.ndarray:
 
 
 def _traverse(cells: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """For each ``vertex`` and pair of cells in which it has ``links``: how many, and a vertex it is ``joined`` to."""
-    packed = "node string, tree struct<vertices: binary, weights: binary, points: binary, levels: binary>"
+    """For each ``vertex`` and tile in which it has ``links``: how many, and a vertex it is ``joined`` to."""
+    packed = "node string, bytes long, tree struct<vertices: binary, weights: binary, points: binary, levels: binary>"
     trees = materialize(cells.select("node", *_POINT).groupBy("node").applyInArrow(_pack_tree, packed))
-    for side in ("a", "b"):
-        pairs = lookup(pairs, trees.toDF(side, f"tree_{side}"), side, "inner")
-    tiles = pairs.select((F.col("a") == F.col("b")).alias("same"), "tree_a", "tree_b")
-    return tiles.mapInArrow(partial(_join_cells, threshold=threshold), "vertex long, links long, joined long")
+    tiles = lookup(_tiles(pairs, trees), trees.drop("bytes"), "node", "inner").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: _join_cells(tile, threshold), "vertex long, links long, joined long")
+
+
+def _tiles(pairs: DataFrame, trees: DataFrame) -> DataFrame:
+    """Each ``tile`` with every ``node`` that it needs, and the ``partners`` that this node meets there.
+
+    The cells of a label are dealt into blocks, and a tile takes the pairs between two blocks. A tree thus travels once
+    per block that it has partners in, not once per partner. Blocks shrink until there is one for every task.
+    """
+
+    def root(node: str) -> Column:
+        return F.substring_index(node, "/", 1).alias("root")
+
+    total = trees.agg(F.sum("bytes")).first()[0] or 1
+    block_bytes = min(_BLOCK_BYTES, total / shuffle_partitions(trees))
+    blocks = trees.groupBy(root("node")).agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
+    sides = [F.pmod(F.xxhash64(side), "blocks") for side in ("a", "b")]
+    tile = F.xxhash64("root", F.least(*sides), F.greatest(*sides))
+    return (
+        lookup(pairs.select("a", "b", root("a")), blocks, "root", "inner")
+        .select(tile.alias("tile"), F.posexplode(F.array("a", "b")).alias("side", "node"), "b")
+        .groupBy("tile", "node")
+        .agg(F.collect_list(F.when(F.col("side") == 0, F.col("b"))).alias("partners"))
+    )
 
 
 def _pack_tree(cell: pa.Table) -> pa.Table:
@@ -215,7 +236,7 @@ def _pack_tree(cell: pa.Table) -> pa.Table:
         "levels": build_levels(points),
     }
     tree = pa.StructArray.from_arrays([pa.array([array.tobytes()]) for array in arrays.values()], list(arrays))
-    return pa.table({"node": cell["node"][:1], "tree": tree})
+    return pa.table({"node": cell["node"][:1], "bytes": [tree.nbytes], "tree": tree})
 
 
 def _unpack_tree(packed: dict[str, bytes]) -> tuple[np.ndarray, CoverTree]:
@@ -224,11 +245,20 @@ def _unpack_tree(packed: dict[str, bytes]) -> tuple[np.ndarray, CoverTree]:
     return vertices, CoverTree(points, weights, np.frombuffer(packed["levels"], np.int32).reshape(-1, len(vertices)))
 
 
-def _join_cells(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tile in batch.to_pylist():
-            (vertices, left), (others, right) = _unpack_tree(tile["tree_a"]), _unpack_tree(tile["tree_b"])
-            links, least = join_trees(left, None if tile["same"] else right, threshold)
-            vertices, linked = np.append(vertices, others), np.flatnonzero(links)
-            joined = vertices[least[linked]]
-            yield pa.record_batch({"vertex": vertices[linked], "links": links[linked], "joined": joined})
+def _join_cells(tile: pa.Table, threshold: float) -> pa.Table:
+    """Traverse all pairs of a tile. However many partners a vertex has there, it leaves as one row."""
+    numbers = {node: number for number, node in enumerate(tile["node"].to_pylist())}
+    vertices, trees = zip(*map(_unpack_tree, tile["tree"].to_pylist()))
+    offsets, vertices = offsets_of(list(map(len, vertices))), np.concatenate(vertices)
+    everyone = np.arange(len(vertices))
+    places, links, least = np.split(everyone, offsets[1:-1]), np.zeros(len(vertices), np.int64), everyone
+    for own, partners in enumerate(tile["partners"].to_pylist()):
+        edges = [(everyone, least)]
+        for other in map(numbers.get, partners):
+            both = places[own] if other == own else np.append(places[own], places[other])
+            gained, joined = join_trees(trees[own], None if other == own else trees[other], threshold)
+            links[both] += gained
+            edges.append((both, both[joined]))
+        least = least_connected(len(vertices), *map(np.concatenate, zip(*edges)))
+    linked = np.flatnonzero(links)
+    return pa.table({"vertex": vertices[linked], "links": links[linked], "joined": vertices[least[linked]]})
