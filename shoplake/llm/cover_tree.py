@@ -6,10 +6,11 @@ dual-tree algorithms" (2013). Distances are chords of the unit sphere.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from shoplake.llm.batches import least_connected, offsets_of, ranges
+from shoplake.llm.batches import least_connected
 
 SLACK = 1e-6
 """Bounds leave this much room for rounding, so that only a pair's own cosine decides a close case."""
@@ -63,20 +64,20 @@ class CoverTree:
     """How many equal vectors each point stands for."""
     levels: np.ndarray
 
-    def radii(self, level: int) -> np.ndarray:
-        """For each centre, the distance to the farthest point of its node; -1 if the node holds no other."""
-        centres, radii = self.levels[level], np.full(len(self.points), -1.0)
-        below = np.flatnonzero(centres != np.arange(len(centres)))
-        cosines = np.einsum("ij,ij->i", self.points[below], self.points[centres[below]])
-        np.maximum.at(radii, centres[below], chord(cosines))
+    @cached_property
+    def radii(self) -> np.ndarray:
+        """For each level and centre, the distance to the farthest point of its node; -1 if the node holds no other."""
+        radii = np.full(self.levels.shape, -1.0)
+        for centres, of_level in zip(self.levels, radii):
+            below = np.flatnonzero(centres != np.arange(len(centres)))
+            cosines = np.einsum("ij,ij->i", self.points[below], self.points[centres[below]])
+            np.maximum.at(of_level, centres[below], chord(cosines))
         return radii
 
-    def children(self, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The children of each of these nodes, joined, and how many each has."""
-        finer = np.flatnonzero(self.levels[level + 1] == np.arange(len(self.points)))
-        parents = self.levels[level][finer]
-        counts = np.bincount(parents, minlength=len(self.points))
-        return finer[np.argsort(parents)][ranges(offsets_of(counts)[nodes], counts[nodes])], counts[nodes]
+    def children(self, level: int, nodes: np.ndarray) -> np.ndarray:
+        """The centres that these nodes have on the next level."""
+        points = self.below(level, nodes)
+        return points[self.levels[level + 1][points] == points]
 
     def node_weights(self, level: int) -> np.ndarray:
         return np.bincount(self.levels[level], self.weights, len(self.points))
@@ -97,11 +98,11 @@ def join_trees(left: CoverTree, right: CoverTree | None, threshold: float) -> tu
     reach, split = chord(threshold), len(left.points)
     links, edges = np.zeros(split + len(right.points)), []
     a = b = np.zeros(1, np.int64)
+    cosines = left.points[:1] @ right.points[0]
     for level in range(len(left.levels)):
-        cosines = _cosines(left.points, a, right.points, b)
         if alone:
             cosines[a == b] = 1
-        radius_a, radius_b = left.radii(level)[a], right.radii(level)[b]
+        radius_a, radius_b = left.radii[level][a], right.radii[level][b]
         distances, spread = chord(cosines), np.maximum(radius_a, 0) + np.maximum(radius_b, 0) + SLACK
         single = (radius_a < 0) & (radius_b < 0)
         linked = np.where(single, cosines >= threshold, distances + spread <= reach)
@@ -118,14 +119,29 @@ def join_trees(left: CoverTree, right: CoverTree | None, threshold: float) -> tu
 
         if not undecided.any():
             break
-        a, counts = left.children(level, a[undecided])
-        b, counts = right.children(level, np.repeat(b[undecided], counts))
-        a = np.repeat(a, counts)
+        a, b, cosines = _descend(left, a[undecided], right, b[undecided], level, reach)
     least = least_connected(len(links), *map(np.concatenate, zip(*edges)))
     return (links[:split] - 1 if alone else links).astype(np.int64), least[:split] if alone else least
 
 
-def _cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Of ``left[a]`` with ``right[b]``. One product of the rows in use is cheaper than fetching each pair."""
-    used_a, used_b = np.bincount(a, minlength=len(left)) > 0, np.bincount(b, minlength=len(right)) > 0
-    return (left[used_a] @ right[used_b].T)[(np.cumsum(used_a) - 1)[a], (np.cumsum(used_b) - 1)[b]]
+def _descend(
+    left: CoverTree, a: np.ndarray, right: CoverTree, b: np.ndarray, level: int, reach: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of children of the nodes ``a`` and ``b`` that may hold a link, and the cosines of their centres.
+
+    One product gives all cosines. Two radii bridge no more than twice the larger, which is a bound for a whole row or
+    column of that product, so most pairs are dropped before they are ever listed.
+    """
+
+    def least_cosines(tree: CoverTree, nodes: np.ndarray) -> np.ndarray:
+        return 1 - (reach + 2 * np.maximum(tree.radii[level + 1][nodes], 0)) ** 2 / 2 - SLACK
+
+    own, other = left.children(level, a), right.children(level, b)
+    cosines = left.points[own] @ right.points[other].T
+    close = (cosines >= least_cosines(left, own)[:, None]) | (cosines >= least_cosines(right, other))
+    rows, columns = np.divmod(np.flatnonzero(close), len(other))
+    own, other = own[rows], other[columns]
+    paired = np.zeros((len(left.points), len(right.points)), bool)
+    paired[a, b] = True
+    kept = paired[left.levels[level][own], right.levels[level][other]]
+    return own[kept], other[kept], cosines[rows[kept], columns[kept]]
