@@ -56,6 +56,14 @@ def test_labels_that_span_many_cells(spark, dimensions, within):
     assert_same_rows(find_similar_vectors(vectors, within=within, cell_size=50), expected)
 
 
+@pytest.mark.parametrize("tasks", [1, 23])
+def test_the_result_does_not_depend_on_how_cells_are_dealt_into_tiles(spark, tasks):
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    points = clustered(4, 400, 16)
+    vectors = table(spark, "vec_id long, embedding array<double>, label int", zip(range(400), points, 400 * [1]))
+    assert_same_rows(find_similar_vectors(vectors, cell_size=60), all_pairs(points, np.ones(400), 0.93))
+
+
 def test_vectors_that_are_all_equally_far_apart_are_split_too(spark):
     points = np.hstack([np.full((150, 1), 0.8), 0.6 * np.eye(150)])
     vectors = table(spark, "embeddings", [(number, point, 1) for number, point in enumerate(points)])
