@@ -7,7 +7,7 @@ from shoplake.functions.measures import or_zero
 from shoplake.functions.rows import single_row
 from shoplake.joblog import measure
 from shoplake.operators.joins import lookup, union_all
-from shoplake.scratch import materialize
+from shoplake.scratch import iterate, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -23,10 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the number of edges.
     """
     ends = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(ends.filter(F.col("node") != F.col("root")).distinct())
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    distinct = ends.filter(F.col("node") != F.col("root")).distinct()
+    return iterate(distinct, lambda links: _small_star(_large_star(links)), until=_is_star_forest)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Working space on shared storage, for intermediate results that must outlive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -15,6 +15,10 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a folder below ``spark.checkpoint.dir``. It lasts until the application or :func:`scratch_scope` ends."""
+    return _new_folder(spark, label).path
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
@@ -23,7 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = TemporaryFolder(spark, root, f"shoplake-{label}")
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return folder.path
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -44,7 +48,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage like a checkpoint, but later scans can prune columns and joins know the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _stored(rows)[0]
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` again and again, each time to a stored result. A copy is removed once the next is complete."""
+    rows, folder = _stored(rows)
+    while not until(rows):
+        spent = folder
+        rows, folder = _stored(step(rows))
+        spent.remove()
+    return rows
+
+
+def _stored(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+    folder = _new_folder(rows.sparkSession, "stage")
+    path = f"{folder.path}/stage"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), folder
