@@ -30,7 +30,7 @@ _WORD = re.compile(r"([^\x20\x09-\x0D]+)")
 _SLICE_BYTES = 4 << 20
 
 # A unit's place is one number: its first word in the upper half, and in the lower its words, or 0 for a phrase.
-_UNITS = "digest long, rank long, document long, place long, outranked boolean"
+_UNITS = "digest long, rank long, document long, place long, outranked boolean, short boolean"
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -46,8 +46,8 @@ _RESULT = pa.schema(
 @dataclass(frozen=True)
 class _Rules:
     separator: str
-    min_words: int
     min_chars: int
+    chance_count: int
     passage_words: int | None
 
     @property
@@ -69,8 +69,8 @@ def remove_repeats(
     docs: DataFrame,
     *,
     unit: str = "line",
-    min_words: int = 3,
     min_chars: int = 20,
+    chance_count: int = 2,
     passage_words: int | None = 50,
     rank: Column | None = None,
 ) -> DataFrame:
@@ -80,27 +80,33 @@ def remove_repeats(
     up in ``removed_chars``, ``repeated_units`` and ``repeated_passages``. A cut takes the white space on one side
     along.
 
-    ``unit`` is ``"line"`` or ``"paragraph"``. Units compare in NFKC and lower case, whatever their white space; those
-    below ``min_words`` or ``min_chars`` recur by chance and always stay. Every later copy of a passage of
-    ``passage_words`` is cut too, but for less than a fifth of that many words at either end, and no run of phrases
-    below three fifths is; ``None`` compares whole units only. Occurrences go by the integer ``rank``, by default
-    ``doc_id``, and then by their place, so repeats within a document are cut as well.
+    ``unit`` is ``"line"`` or ``"paragraph"``. All units that are not blank compare, in NFKC and lower case, whatever
+    their white space. One below ``min_chars`` can recur by chance, so it is spared while the whole corpus holds it at
+    most ``chance_count`` times. Beyond that it loses all its later copies, like any other; 1 spares none.
+
+    Every later copy of a passage of ``passage_words`` is cut too, but for less than a fifth of that many words at
+    either end, and no run of phrases below three fifths is; ``None`` compares whole units only. Occurrences go by the
+    integer ``rank``, by default ``doc_id``, and then by their place, so repeats within a document are cut as well.
 
     Null and empty texts stay as they are. Null ranks come last, and ties go by a hash. Rows equal in id, rank and text
     are one document, and all get its result. No rows give no rows.
     """
     if unit not in _SEPARATORS or (passage_words is not None and passage_words < 10):
         raise ValueError("The unit is 'line' or 'paragraph', and a passage has at least 10 words.")
-    rules = _Rules(_SEPARATORS[unit], max(min_words, 1), min_chars, passage_words)
+    rules = _Rules(_SEPARATORS[unit], min_chars, max(chance_count, 1), passage_words)
     rank = F.coalesce((F.col("doc_id") if rank is None else rank).cast("long"), F.lit(2**63 - 1))
     texts = docs.select(
         F.col("doc_id").cast("long"), "text", rank.alias("rank"), F.xxhash64(rank, "doc_id", "text").alias("document")
     )
     units = texts.drop("doc_id").mapInArrow(partial(_hash_units, rules=rules), _UNITS)
-    standing = F.rank().over(Window.partitionBy("digest").orderBy("outranked", "rank", "document", "place"))
+    copies = Window.partitionBy("digest")
+    # Equal rows share a standing, so the highest standing counts the occurrences.
+    standing = F.dense_rank().over(copies.orderBy("outranked", "rank", "document", "place"))
     repeats = (
         units.withColumn("standing", standing)
         .filter(F.col("outranked") | (F.col("standing") > 1))
+        .withColumn("occurrences", F.max("standing").over(copies))
+        .filter(F.col("outranked") | ~F.col("short") | (F.col("occurrences") > rules.chance_count))
         .groupBy("rank", "document")
         .agg(F.collect_set("place").alias("places"))
     )
@@ -112,18 +118,27 @@ def _hash_units(batches: Iterator[pa.RecordBatch], rules: _Rules) -> Iterator[pa
     for batch in text_slices(batches, _SLICE_BYTES):
         batch = batch.take(np.unique(batch["document"].to_numpy(), return_index=True)[1])
         batch = batch.sort_by([("rank", "ascending"), ("document", "ascending")])
-        digests, owners, places = _units_of(batch["text"], rules)
+        digests, owners, places, short = _units_of(batch["text"], rules)
         documents = batch["document"].to_numpy()[owners]
         # A repeat within the batch is settled already. It gets a digest of its own, so a common line makes no hot key.
-        outranked = np.ones(len(digests), bool)
-        outranked[np.unique(digests, return_index=True)[1]] = False
+        # Of a short unit, just enough copies keep their digest to show that it is too common for chance.
+        outranked = _earlier_copies(digests) > np.where(short, rules.chance_count, 0)
         digests[outranked] = scramble(documents[outranked] ^ places[outranked])
-        columns = (digests.view(np.int64), batch["rank"].to_numpy()[owners], documents, places, outranked)
-        yield pa.record_batch(list(columns), ["digest", "rank", "document", "place", "outranked"])
+        columns = (digests.view(np.int64), batch["rank"].to_numpy()[owners], documents, places, outranked, short)
+        yield pa.record_batch(list(columns), ["digest", "rank", "document", "place", "outranked", "short"])
+
+
+def _earlier_copies(digests: np.ndarray) -> np.ndarray:
+    """For each digest, how many equal ones come before it."""
+    order = np.argsort(digests, kind="stable")
+    starts = run_starts(digests[order])
+    earlier = np.empty(len(order), np.int64)
+    earlier[order] = ranges(np.zeros_like(starts), np.diff(starts, append=len(order)))
+    return earlier
 
 
-def _units_of(texts: pa.Array, rules: _Rules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The digest, the text's number and the place of all lines or paragraphs, and then of all phrases, in order."""
+def _units_of(texts: pa.Array, rules: _Rules) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The digest, text's number, place and shortness of all lines or paragraphs, and then of all phrases, in order."""
     parts = pc.split_pattern_regex(texts.fill_null(""), rules.separator)
     distinct, numbers, part_of_word = split_words(parts.flatten())
     distinct = pc.utf8_lower(pc.utf8_normalize(distinct, "NFKC"))
@@ -134,8 +149,9 @@ def _units_of(texts: pa.Array, rules: _Rules) -> tuple[np.ndarray, np.ndarray, n
     offsets = offsets_of(lengths)
     in_order = scramble(words + (np.arange(len(words)) - offsets[part_of_word]).astype(np.uint64))
     chars = per_set(np.add, pc.utf8_length(distinct).to_numpy()[numbers] + 1, offsets) - 1
-    counted = (lengths >= rules.min_words) & (chars >= rules.min_chars)
-    digests, firsts, lengths = per_set(np.add, in_order, offsets)[counted], offsets[:-1][counted], lengths[counted]
+    filled = lengths > 0
+    digests, firsts, lengths = per_set(np.add, in_order, offsets)[filled], offsets[:-1][filled], lengths[filled]
+    short = chars[filled] < rules.min_chars
 
     if rules.passage_words and len(words) >= rules.window:
         phrases, complete = run_hashes(words, text_of_word, rules.phrase_words)
@@ -146,10 +162,10 @@ def _units_of(texts: pa.Array, rules: _Rules) -> tuple[np.ndarray, np.ndarray, n
         picked = picked[run_starts(picked)]
         picked = picked[~_echoes(phrases[picked], picked, rules.phrase_words)]
         digests, firsts = np.append(digests, phrases[picked]), np.append(firsts, picked)
-        lengths = np.append(lengths, np.zeros_like(picked))
+        lengths, short = np.append(lengths, np.zeros_like(picked)), np.append(short, np.zeros(len(picked), bool))
 
     owners = text_of_word[firsts]
-    return digests, owners, (firsts - np.searchsorted(text_of_word, owners)) << 32 | lengths
+    return digests, owners, (firsts - np.searchsorted(text_of_word, owners)) << 32 | lengths, short
 
 
 def _echoes(digests: np.ndarray, firsts: np.ndarray, phrase_words: int) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm.queries import documents_without_repeats
@@ -29,15 +31,48 @@ def test_lines_agree_with_a_loop_over_all_documents(spark):
     pick, seen, expected = random.Random(1), set(), []
     lines = [prose(number, 1 + number % 7) for number in range(300)] + 150 * ["the line of a third of all"]
     texts = ["\n".join(pick.choices(lines, k=pick.randrange(1, 9))) for _ in range(400)]
+    counts = Counter(line for text in texts for line in text.split("\n"))
     for text in texts:
         expected.append([])
         for line in text.split("\n"):
-            if line not in seen or len(line) < 20 or len(line.split()) < 3:
+            if line not in seen or (len(line) < 20 and counts[line] <= 2):
                 expected[-1].append(line)
             seen.add(line)
     assert [row.text for row in cleaned(spark, texts, passage_words=None)] == ["\n".join(own) for own in expected]
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_short_lines_are_counted_over_the_whole_corpus(spark, partitions):
+    lines = 2 * ["Yes."] + 3 * ["Share"] + 250 * ["Go to top of a page"]
+    docs = table(spark, "documents", [(n, f"w{n}\n{line}") for n, line in enumerate(lines)], partitions)
+    expected = [(f"w{n}\n{line}", 0) if n in (0, 1, 2, 5) else (f"w{n}", 1) for n, line in enumerate(lines)]
+    assert [(row.text, row.repeated_units) for row in sorted(remove_repeats(docs).collect())] == expected
+
+
+def test_copies_add_up_over_batches_and_equal_rows_count_once(spark):
+    docs = table(spark, "documents", [(1, "Yes.\nShare"), *3 * [(2, "Yes.\nSHARE")], (3, "share\nNo.")])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    expected = [(1, "Yes.\nShare"), *3 * [(2, "Yes.")], (3, "No.")]
+    assert_same_rows(remove_repeats(docs).select("doc_id", "text"), expected)
+
+
+def test_a_long_line_is_cut_however_few_words_it_has(spark):
+    text = "https://example.com/unsubscribe\nAdvertisement below:\n本网站的所有内容均受版权保护未经许可不得转载"
+    assert [(row.text, row.repeated_units) for row in cleaned(spark, [text, text])] == [(text, 0), ("", 3)]
+
+
+@pytest.mark.parametrize("unit", ["line", "paragraph"])
+def test_short_repeats_within_a_text_are_cut_and_blank_lines_stay(spark, unit):
+    (row,) = cleaned(spark, ["Menu\n\na\n\nMenu\n\nb\n\nc\n\nMenu"], unit=unit)
+    assert (row.text, row.repeated_units) == ("Menu\n\na\n\nb\n\nc", 2)
+
+
+def test_the_count_that_passes_for_chance_can_be_chosen(spark):
+    texts = ["a\nb", "a\nb", "b"]
+    assert [row.text for row in cleaned(spark, texts, chance_count=1)] == ["a\nb", "", ""]
+    assert [row.text for row in cleaned(spark, texts, chance_count=3)] == texts
+
+
 def test_units_are_normalised_but_offsets_are_those_of_the_original(spark):
     texts = ["Öffice hours are nine to ﬁve\nend", "🙂 start\r\n  ÖFFICE\thours are  nine to five\r\nend"]
     first, second = cleaned(spark, texts)
