@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -25,7 +25,9 @@ REPLAY_BATCH_ROWS = "spark.shoplake.replayBatchRows"
 """Session setting: about how many rows a micro-batch of :func:`replay_in_order` holds."""
 
 _DEFAULT_COMPACT_EVERY = 360
-_REPLAY_ROWS_PER_TASK = 5_000
+_BATCHES_PER_DELIVERY = 4
+_FEWEST_ROWS_PER_TASK = 5_000
+_MOST_ROWS_PER_TASK = 100_000
 _REPLAY_ROWS_PER_FILE = 1_000_000
 
 
@@ -97,24 +99,37 @@ def replay_in_order(
     inputs travel in the same files, so that none runs ahead of another.
     """
     spark = inputs[0][0].sparkSession
-    usual = _REPLAY_ROWS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batch_rows = int(spark.conf.get(REPLAY_BATCH_ROWS, str(usual)))
-    batch_files, inbox = ceil(batch_rows / _REPLAY_ROWS_PER_FILE), scratch_folder(spark, "inbox")
+    inbox = scratch_folder(spark, "inbox")
     names = [f"input_{number}" for number in range(len(inputs))]
     merged = union_all(
         rows.select(F.col(arrival).alias("arrival"), F.struct("*").alias(name))
         for name, (rows, arrival) in zip(names, inputs)
     )
-    stream = spark.readStream.schema(merged.schema).option("maxFilesPerTrigger", batch_files).parquet(f"{inbox}/*")
     for number, arrived in enumerate(increments("arrival", cuts)):
         delivery = merged.filter(arrived)
-        files = max(ceil(delivery.count() * batch_files / batch_rows), 1)
+        backlog = delivery.count()
+        batch_rows = replay_batch_rows(spark, backlog)
+        batch_files = ceil(batch_rows / _REPLAY_ROWS_PER_FILE)
+        files = max(ceil(backlog * batch_files / batch_rows), 1)
         delivery.repartitionByRange(files, "arrival").write.parquet(f"{inbox}/{number}")
         # A file stream takes the oldest files first.
         Storage(spark, inbox).date_in_order_of_name(f"{inbox}/{number}")
+        stream = spark.readStream.schema(merged.schema).option("maxFilesPerTrigger", batch_files).parquet(f"{inbox}/*")
         await_all(start(*(stream.filter(F.col(name).isNotNull()).select(f"{name}.*") for name in names)))
 
 
+def replay_batch_rows(spark: SparkSession, backlog: int) -> int:
+    """How many rows of a ``backlog`` go into one micro-batch, unless the session sets ``REPLAY_BATCH_ROWS``.
+
+    However few rows a batch has, every state store is loaded, committed and reported on. So a longer backlog gets
+    larger batches rather than more of them, up to a fixed number of rows per task, which bounds the state.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = ceil(backlog / _BATCHES_PER_DELIVERY)
+    usual = min(max(share, _FEWEST_ROWS_PER_TASK * tasks), _MOST_ROWS_PER_TASK * tasks)
+    return int(spark.conf.get(REPLAY_BATCH_ROWS, str(usual)))
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
     try:

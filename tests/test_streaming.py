@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,15 @@ from shoplake.sinks.table import Table, scratch_table
 from shoplake.sources.event_files import read_events
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming import alarms, changes, events, purchases, windows
-from shoplake.streaming.runner import CATCH_UP, COMPACT_EVERY, REPLAY_BATCH_ROWS, replay, replay_in_order
+from shoplake.streaming.runner import (
+    CATCH_UP,
+    COMPACT_EVERY,
+    REPLAY_BATCH_ROWS,
+    replay,
+    replay_batch_rows,
+    replay_in_order,
+    triggered,
+)
 from shoplake.streaming.sources import event_stream
 from tests.support import assert_same_rows, data_files, event_line, rows_of, run_sql, select, write_files
 
@@ -200,3 +208,24 @@ def test_old_changes_delivered_again_do_not_revive_deleted_orders(spark, zones,
         cuts=[much_later],
     )
     assert_same_rows(table.read(changes.DAILY_TOTALS), result_of(changes.stream_daily_revenue, raw))
+
+
+def replayed_batches(rows: DataFrame, folder: Path, *figures: Column) -> list[tuple]:
+    """The ``figures`` of each micro-batch, when rows are replayed in the order of their ``id``."""
+
+    def start(stream: DataFrame) -> list[StreamingQuery]:
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(tuple(batch.agg(*figures).first())))
+        return [triggered(writer.option("checkpointLocation", str(folder)), CATCH_UP).start()]
+
+    batches = []
+    replay_in_order(start, (rows, "id"), cuts=[])
+    return batches
+
+
+def test_a_longer_backlog_gets_larger_batches_up_to_a_bound(spark, tmp_path):
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    sizes = [size for (size,) in replayed_batches(spark.range(120_000), tmp_path, F.count("*"))]
+    assert len(sizes) == 4 and sum(sizes) == 120_000
+    assert replay_batch_rows(spark, 10**7) == replay_batch_rows(spark, 10**12) == 200_000
+    spark.conf.set(REPLAY_BATCH_ROWS, 240)
+    assert replay_batch_rows(spark, 10**7) == 240
