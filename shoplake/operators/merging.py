@@ -15,9 +15,13 @@ def without_deleted(changes: DataFrame) -> DataFrame:
     return changes.filter(~F.col(DELETED)).drop(DELETED)
 
 
-def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table after ``changes``, which hold each key at most once, have replaced, added or removed its rows."""
-    kept = join_null_safe(table, changes.select(*keys), keys, "left_anti")
+def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str], *, broadcast: bool = True) -> DataFrame:
+    """The table after ``changes``, which hold each key at most once, have replaced, added or removed its rows.
+
+    Without ``broadcast`` the changed keys stay on the executors, even if they are few.
+    """
+    changed = changes.select(*keys)
+    kept = join_null_safe(table, changed if broadcast else changed.hint("merge"), keys, "left_anti")
     return kept.unionByName(without_deleted(changes).select(*table.columns))
 
 

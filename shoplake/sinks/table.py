@@ -204,11 +204,14 @@ class Commit:
         for name in written:
             writes.setdefault(name, []).append(write)
 
-    def merge(self, changes: DataFrame, part: str = ROWS, *, within: Collection[str] | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, part: str = ROWS, *, within: Collection[str] | None = None, broadcast: bool = True
+    ) -> None:
         """Insert or update rows by key, or remove them where ``changes`` has a true ``DELETED`` column.
 
         ``changes`` holds each key at most once. Only the partitions with a changed key are rewritten. A caller who
         knows in which partitions the stored rows of those keys lie passes them as ``within``, and spares the search.
+        If those partitions are hardly larger than ``changes``, a ``broadcast`` of the keys saves nothing; turn it off.
         """
         changes = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
         if not self.has(part):
@@ -223,7 +226,8 @@ class Commit:
             located = changes if partitioning.follows_keys else matching(self.read(part), changes, keys)
             within = self.partitions_of(located, part)
         if within or not partitioning.follows_keys:
-            self.replace(apply_changes(self.read(part, partitions=within), changes, keys), part, partitions=within)
+            merged = apply_changes(self.read(part, partitions=within), changes, keys, broadcast=broadcast)
+            self.replace(merged, part, partitions=within)
 
     def delete(self, doomed: DataFrame, part: str = ROWS) -> int:
         """Remove the rows that agree with a row of ``doomed`` in all its columns, and return their number.

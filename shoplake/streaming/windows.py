@@ -29,6 +29,11 @@ def _countable(raw_events: DataFrame) -> DataFrame:
     return distinct_on_time(with_event_time(identified(raw_events)), "event_time", "landed_at", *EVENT_FIELDS)
 
 
+def _merge_counts(commit: Commit, counts: DataFrame) -> None:
+    """Every row of the table comes in some batch, so broadcasts would in the end collect all its keys in one place."""
+    commit.merge(counts, broadcast=False)
+
+
 def start_sessions(
     raw_events: DataFrame, target: str, aside: str, interval: timedelta | None = EVERY_MINUTE, *, hourly: bool = True
 ) -> list[StreamingQuery]:
@@ -44,7 +49,7 @@ def start_sessions(
     countable = F.col("event_id").isNotNull() & is_on_time("event_time", "landed_at")
     set_aside = with_event_time(raw_events).filter(~countable).drop("event_time")
     return [
-        stream_into(sessions_table(spark, target, hourly=hourly), counts, Commit.merge, interval, "update"),
+        stream_into(sessions_table(spark, target, hourly=hourly), counts, _merge_counts, interval, "update"),
         stream_into(Table(spark, aside, by_day("landing_day", "landed_at")), set_aside, Commit.append, interval),
     ]
 
@@ -61,7 +66,7 @@ def start_funnel(
         .drop("window")
     )
     by_window = by_day("window_day", "window_start", ("window_start", "referrer"), hourly=hourly)
-    return [stream_into(Table(raw_events.sparkSession, target, by_window), counts, Commit.merge, interval, "update")]
+    return [stream_into(Table(raw_events.sparkSession, target, by_window), counts, _merge_counts, interval, "update")]
 
 
 def stream_sessions(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:

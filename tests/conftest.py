@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from shoplake.joblog import log
 from shoplake.session import build_session, configure
 from tests.awkward_shop import AwkwardShop
-from tests.support import storage_that_can_fail, write_raw_zone
+from tests.support import storage_that_can_fail, write_raw_zone, writes_that_can_be_watched
 
 OUTCOME = pytest.StashKey[Future]()
 
@@ -38,7 +38,7 @@ def application(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session("shoplake tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     log.setLevel(logging.INFO)
-    with storage_that_can_fail():
+    with storage_that_can_fail(), writes_that_can_be_watched():
         yield session
     session.stop()
 

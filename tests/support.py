@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from shoplake.joblog import log
 from shoplake.plain_sql import with_shared_relations
-from shoplake.sinks.table import Table
+from shoplake.sinks.table import Commit, Table
 from shoplake.sources.raw_zone import SCHEMAS
 from shoplake.storage import Storage
 
@@ -35,6 +35,7 @@ _ARROW_TYPES = {
 }
 
 _FAILING_TABLES: set[str] = set()
+_WRITE_PLANS: dict[str, list[str]] = {}
 
 Rows = DataFrame | pa.Table | list[tuple]
 
@@ -111,6 +112,25 @@ def failing_commits(table: Table) -> Iterator[None]:
     _FAILING_TABLES.remove(table.path)
 
 
+@contextmanager
+def writes_that_can_be_watched() -> Iterator[None]:
+    """Lets :func:`write_plans` take effect."""
+    write = Commit._write
+
+    def note_and_write(commit: Commit, rows: DataFrame, *place: str) -> list[str]:
+        if commit.table.path in _WRITE_PLANS:
+            _WRITE_PLANS[commit.table.path].append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(commit, rows, *place)
+
+    with patch.object(Commit, "_write", note_and_write):
+        yield
+
+
+def write_plans(table: Table) -> list[str]:
+    """A list that from now on gains the physical plan of every write to the table."""
+    return _WRITE_PLANS.setdefault(table.path, [])
+
+
 @contextmanager
 def captured_log() -> Iterator[io.StringIO]:
     """What the jobs in the block log, without the lines of tests in other threads."""

@@ -27,7 +27,7 @@ from shoplake.streaming.runner import (
     triggered,
 )
 from shoplake.streaming.sources import event_stream
-from tests.support import assert_same_rows, data_files, event_line, rows_of, run_sql, select, write_files
+from tests.support import assert_same_rows, data_files, event_line, rows_of, run_sql, select, write_files, write_plans
 
 # Both cuts fall into the middle of a busy hour of the awkward zone.
 CUTS = [utc("2026-03-01 00:00:30"), utc("2026-03-01 00:31:00")]
@@ -229,3 +229,19 @@ def test_a_longer_backlog_gets_larger_batches_up_to_a_bound(spark, tmp_path):
     assert replay_batch_rows(spark, 10**7) == replay_batch_rows(spark, 10**12) == 200_000
     spark.conf.set(REPLAY_BATCH_ROWS, 240)
     assert replay_batch_rows(spark, 10**7) == 240
+
+
+def test_counts_are_merged_without_broadcasting_their_keys(spark, zones, tmp_path):
+    sessions, funnel = Table(spark, f"{tmp_path}/sessions"), Table(spark, f"{tmp_path}/funnel")
+
+    def start(stream: DataFrame) -> list[StreamingQuery]:
+        return [
+            *windows.start_sessions(stream, sessions.path, f"{tmp_path}/aside", CATCH_UP, hourly=False),
+            *windows.start_funnel(stream, funnel.path, CATCH_UP, hourly=False),
+        ]
+
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    written = [write_plans(table) for table in (sessions, funnel)]
+    replay(start, (RawZone(spark, zones["awkward"]).events(), "landed_at"), cuts=CUTS[:1])
+    for plans in map("".join, written):
+        assert "LeftAnti" in plans and "Broadcast" not in plans
