@@ -1,9 +1,9 @@
 """Products to suggest to each buyer: those that go with what they have bought, filled up with best-sellers."""
 
 from datetime import datetime
-from math import log, sqrt
+from math import ceil, log, sqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.defaults import LAST_CLOSE
@@ -11,6 +11,7 @@ from shoplake.functions.measures import or_zero
 from shoplake.joblog import Figures, measure, report
 from shoplake.layouts import ORDERS
 from shoplake.operators.baskets import directed_pairs
+from shoplake.operators.hot_keys import PIECES, HotKeys
 from shoplake.operators.joins import lookup, salted_lookup, union_all
 from shoplake.operators.orders import baskets_of, is_completed, lines_of
 from shoplake.operators.ranking import cumulate, top_per_key
@@ -19,6 +20,7 @@ from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 
 _RANKS_PER_ROW = 1_000
+_OFFERS_PER_TASK = 400_000
 _PURCHASE = ["user_id", "product_id"]
 
 
@@ -31,10 +33,12 @@ def recommend(raw: RawZone, cutoff: datetime, table: Table, size: int = 10) -> F
     purchases = materialize(sold.select("order_id", "order_date", *_PURCHASE).dropna())
     candidates = materialize(_candidates(purchases.filter(F.col("order_date") < cutoff), size))
 
-    learned = top_per_key(candidates, ["user_id"], [F.desc("score"), "sales_rank"], size, "rec_rank")
+    learned, best_sellers = (
+        top_per_key(candidates.filter(F.col(place) <= size), ["user_id"], order, size, "rec_rank")
+        for place, order in _rankings().items()
+    )
     table.replace(learned.select("user_id", "rec_rank", "product_id"))
 
-    best_sellers = top_per_key(candidates, ["user_id"], ["sales_rank"], size, "rec_rank")
     lists = {"hits": table.read(), "best_seller_hits": best_sellers}
     offered = union_all(rows.select(*_PURCHASE, F.lit(name).alias("list")) for name, rows in lists.items())
     taken = offered.join(purchases.filter(F.col("order_date") >= cutoff).select(*_PURCHASE).distinct(), _PURCHASE)
@@ -43,28 +47,52 @@ def recommend(raw: RawZone, cutoff: datetime, table: Table, size: int = 10) -> F
     return report("recommendations", **hits)
 
 
-def _candidates(purchases: DataFrame, size: int) -> DataFrame:
-    """Products that a buyer does not own, with ``score`` and ``sales_rank``.
+def _rankings() -> dict[str, list[Column | str]]:
+    """The order of the learned list and that of the best-seller list, by the column that holds a place in it."""
+    return {"by_score": [F.desc("score"), "sales_rank"], "by_sales": ["sales_rank"]}
+
+
+def _candidates(purchases: DataFrame, size: int, offers_per_task: int = _OFFERS_PER_TASK) -> DataFrame:
+    """Products that a buyer does not own and that may be among their best ``size``, with ``score`` and ``sales_rank``.
 
     Each owned product votes for all that it has an affinity with. A product's share of all purchases is added, which
-    ranks the products without votes.
+    ranks the products without votes. Votes far outnumber purchases, so they are counted first and then summed in as
+    many tasks as they need. The products of a very active buyer are divided into pieces, each with its own places.
     """
     owned = materialize(purchases.select(*_PURCHASE).distinct())
     chart = materialize(_sales_chart(owned))
-    neighbours = lookup(affinities(baskets_of(purchases), chart.count()), chart, "product_id", "inner")
+    neighbours = materialize(lookup(affinities(baskets_of(purchases), chart.count()), chart, "product_id", "inner"))
     voters = owned.toDF("user_id", "item")
     votes = salted_lookup(voters, neighbours, "item", "inner", census=voters, spread_by="user_id")
     fillers = lookup(_ranks_to_try(owned, size), chart, "sales_rank", "inner")
+    offers = HotKeys(owned, "user_id").mark(union_all([votes, fillers, owned.withColumn("owned", F.lit(True))]))
+    offers = offers.withColumn("piece", F.pmod(F.xxhash64("product_id"), F.coalesce(PIECES, F.lit(1))))
+    usual_tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(ceil(_count_offers(owned, neighbours, size) / offers_per_task), usual_tasks)
+
+    # The order of a sum changes its last digits; without them equal scores tie the same way in every run.
+    score = F.round(or_zero(F.sum("affinity")) + F.max("share"), 12)
+    piece = Window.partitionBy("user_id", "piece")
+    places = {place: F.row_number().over(piece.orderBy(*order)) for place, order in _rankings().items()}
     return (
-        union_all([votes, fillers])
-        .groupBy(*_PURCHASE)
-        .agg((or_zero(F.sum("affinity")) + F.max("share")).alias("score"), F.max("sales_rank").alias("sales_rank"))
-        # The order of a sum changes its last digits; without them equal scores tie the same way in every run.
-        .withColumn("score", F.round("score", 12))
-        .join(owned, _PURCHASE, "left_anti")
+        offers.repartition(tasks, "user_id", "piece")
+        .groupBy("piece", *_PURCHASE)
+        .agg(score.alias("score"), F.max("sales_rank").alias("sales_rank"), F.max("owned").alias("owned"))
+        .filter(F.isnull("owned"))
+        .withColumns(places)
+        .filter(F.least(*places) <= size)
+        .drop("piece", "owned")
     )
 
 
+def _count_offers(owned: DataFrame, neighbours: DataFrame, size: int) -> int:
+    """At most how many votes, best-sellers and owned products there are to be summed, without listing them."""
+    buyers = owned.groupBy(F.col("product_id").alias("item")).agg(F.count("*").alias("buyers"))
+    votes = neighbours.groupBy("item").count().join(buyers, "item").select(F.col("count") * F.col("buyers"))
+    others = owned.groupBy("user_id").count().select(2 * F.col("count") + size)
+    return measure(votes.union(others).toDF("offers"), offers=or_zero(F.sum("offers")))["offers"]
+
+
 def affinities(baskets: DataFrame, products: int) -> DataFrame:
     """For each ``item``, the share of its orders that hold ``product_id`` beyond what chance explains, if positive.
 

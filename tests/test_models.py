@@ -16,8 +16,9 @@ from shoplake.models.churn import churn_prediction, engaged_users
 from shoplake.models.classifier import Classifier
 from shoplake.models.forecast import revenue_forecast
 from shoplake.models.propensity import PURCHASE, predict_purchases, purchase_propensity
-from shoplake.models.recommendations import affinities, recommend
+from shoplake.models.recommendations import _candidates, affinities, recommend
 from shoplake.models.segments import buyer_measures, customer_segments, segment_buyers
+from shoplake.operators.hot_keys import HOT_KEY_ROWS
 from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import RawZone
 from tests.awkward_shop import AwkwardShop
@@ -236,3 +237,24 @@ def test_an_outage_and_a_flood_are_found_at_any_volume(spark, usual):
     alarms = flag_anomalies(spark.createDataFrame(volumes, "series string, hour timestamp, observed bigint"))
     found = rows_of(alarms.filter("alarm IS NOT NULL").select("hour", "alarm"))
     assert found == [(at("2026-03-10 06:00"), "drop"), (at("2026-03-20 18:00"), "spike")]
+
+
+def test_votes_are_summed_in_bounded_tasks_that_pass_on_only_the_best(spark):
+    family_orders = spark.range(600).selectExpr("id DIV 20 AS order_id", "id % 100 AS product_id")
+    single_orders = spark.range(100, 2_100).selectExpr("id AS order_id", "id % 100 AS product_id")
+    purchases = family_orders.union(single_orders).selectExpr("*", "order_id AS user_id")
+    found = _candidates(purchases, 2, offers_per_task=2_000)
+    found = rows_of(found.selectExpr("user_id", "product_id", "by_score", "spark_partition_id()"))
+    assert len({task for *_, task in found}) >= 2_000 * 19 / 2_000
+    assert max(Counter(user for user, *_ in found).values()) <= 4
+    best = [(user, product) for user, product, place, _ in found if user >= 100 and place <= 2]
+    family = {user: [n for n in range(100) if n // 20 == user % 100 // 20 and n != user % 100] for user, _ in best}
+    assert best == [(user, product) for user in range(100, 2_100) for product in family[user][:2]]
+
+
+def test_dividing_active_buyers_does_not_change_their_recommendations(spark, zones, tmp_path):
+    raw, whole, divided = RawZone(spark, zones["sample"]), Table(spark, f"{tmp_path}/a"), Table(spark, f"{tmp_path}/b")
+    figures = recommend(raw, LAST_CLOSE, whole)
+    spark.conf.set(HOT_KEY_ROWS, 5)
+    assert recommend(raw, LAST_CLOSE, divided) == figures
+    assert_same_rows(divided.read(), whole.read())
