@@ -37,8 +37,8 @@ class Storage:
         return [f"{name}/{rest}".rstrip("/") for name, rests in below for rest in rests]
 
     def date_in_order_of_name(self, folder: str) -> None:
-        """Give the files of a folder rising modification times, from now on."""
-        for millisecond, name in enumerate(self.names_in(folder), time.time_ns() // 10**6):
+        """Give the files of a folder rising modification times, from now on. Names with longer numbers come last."""
+        for millisecond, name in enumerate(sorted(self.names_in(folder), key=len), time.time_ns() // 10**6):
             self._fs.setTimes(self._path(f"{folder}/{name}"), millisecond, -1)
 
     def read_text(self, path: str) -> str:

@@ -28,7 +28,8 @@ _DEFAULT_COMPACT_EVERY = 360
 _BATCHES_PER_DELIVERY = 4
 _FEWEST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 100_000
-_REPLAY_ROWS_PER_FILE = 1_000_000
+_FEWEST_ROWS_PER_FILE = 25_000
+_MOST_ROWS_PER_FILE = 1_000_000
 
 
 def triggered(writer: DataStreamWriter, interval: timedelta | None) -> DataStreamWriter:
@@ -109,7 +110,7 @@ def replay_in_order(
         delivery = merged.filter(arrived)
         backlog = delivery.count()
         batch_rows = replay_batch_rows(spark, backlog)
-        batch_files = ceil(batch_rows / _REPLAY_ROWS_PER_FILE)
+        batch_files = _files_per_batch(spark, batch_rows)
         files = max(ceil(backlog * batch_files / batch_rows), 1)
         delivery.repartitionByRange(files, "arrival").write.parquet(f"{inbox}/{number}")
         # A file stream takes the oldest files first.
@@ -130,6 +131,12 @@ def replay_batch_rows(spark: SparkSession, backlog: int) -> int:
     return int(spark.conf.get(REPLAY_BATCH_ROWS, str(usual)))
 
 
+def _files_per_batch(spark: SparkSession, batch_rows: int) -> int:
+    """A file is read and parsed by one task, so a batch comes in a file per task as far as it has the rows."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(batch_rows // _FEWEST_ROWS_PER_FILE, tasks), ceil(batch_rows / _MOST_ROWS_PER_FILE))
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
     try:

@@ -214,6 +214,7 @@ def replayed_batches(rows: DataFrame, folder: Path, *figures: Column) -> list[tu
     """The ``figures`` of each micro-batch, when rows are replayed in the order of their ``id``."""
 
     def start(stream: DataFrame) -> list[StreamingQuery]:
+        stream = stream.withColumn("task", F.spark_partition_id())
         writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(tuple(batch.agg(*figures).first())))
         return [triggered(writer.option("checkpointLocation", str(folder)), CATCH_UP).start()]
 
@@ -245,3 +246,13 @@ def test_counts_are_merged_without_broadcasting_their_keys(spark, zones, tmp_pat
     replay(start, (RawZone(spark, zones["awkward"]).events(), "landed_at"), cuts=CUTS[:1])
     for plans in map("".join, written):
         assert "LeftAnti" in plans and "Broadcast" not in plans
+
+
+def test_all_tasks_read_a_replayed_batch_and_batches_keep_their_order(spark, tmp_path):
+    spark.conf.set("spark.sql.shuffle.partitions", 4)
+    spark.conf.set("spark.sql.files.minPartitionNum", 4)
+    spark.conf.set(REPLAY_BATCH_ROWS, 100_000)
+    figures = F.count_distinct("task"), F.count("*"), F.min("id"), F.max("id") + 1
+    tasks, sizes, starts, ends = zip(*replayed_batches(spark.range(300_000), tmp_path, *figures))
+    assert tasks == (4, 4, 4) and sum(sizes) == 300_000
+    assert (*starts, 300_000) == (0, *ends)
