@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shoplake.functions.measures import EVENT_COUNTS, event_counts
 from shoplake.functions.parsing import parse_time
 from shoplake.functions.rows import computed_once
+from shoplake.operators.joins import sift
 from shoplake.operators.timeline import Timeline
+from shoplake.scratch import materialize
 
 EVENT_ORDER = ("event_time", "event_id")
 CLEAN_COLUMNS = ("user_id", "event_type", "product_id", "event_time", "session_id", "device", "referrer", "landed_at")
@@ -42,6 +44,18 @@ def first_arrivals(raw_events: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def stored_first_arrivals(raw_events: DataFrame, *columns: str) -> DataFrame:
+    """The rows of :func:`first_arrivals`, from scratch space and so cheap to read again.
+
+    Most events come once. Hashes of the ids are counted first, and only events that may have a copy are shuffled.
+    """
+    events, hashed = materialize(raw_events), F.xxhash64("event_id")
+    repeated = events.groupBy(hashed).count().filter(F.col("count") > 1).drop("count")
+    doubtful, single = sift(events, hashed, repeated)
+    firsts = materialize(first_arrivals(doubtful, *columns))
+    return firsts.unionByName(with_event_time(single).select("event_id", *columns, F.lit(1).alias("copies")))
+
+
 def identified(raw_events: DataFrame) -> DataFrame:
     """The rows that have an event id; corrupt lines have none."""
     return raw_events.filter(F.col("event_id").isNotNull())

@@ -3,10 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.hot_keys import PIECES, HotKeys
+from shoplake.scratch import materialize
+
+# This bounds the broadcast of a sieve. Each word has 64 bits.
+_SIEVE_WORDS = 2**20
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -47,6 +51,23 @@ def salted_lookup(
     return lookup(dealt.drop(PIECES), repeated.drop(PIECES), [key, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, hashed: Column, wanted: DataFrame, words: int = _SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of ``rows``: those whose ``hashed`` may be among the ``wanted`` hashes, and all others.
+
+    Only some bits of each hash are compared, so the first part can hold further rows, the more as more are wanted.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(value, F.lit(64)).cast("int"))
+        return F.pmod(F.shiftright(value, 6), F.lit(words)), bit
+
+    word, bit = place(F.col("hash"))
+    sieve = materialize(wanted.toDF("hash").groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word, bit = place(hashed)
+    caught = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(sieve), caught, "left_semi"), rows.join(F.broadcast(sieve), caught, "left_anti")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if the session allows no broadcasts."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -40,7 +40,7 @@ def compact_events(files: DataFrame, target: str) -> Table:
     """
     events = identified(split_records(files))
     firsts = with_event_time(first_per_key(events, ["event_id"], ["file_path", "record_no"]))
-    firsts = firsts.select(*EVENT_FIELDS, "event_time", "file_path")
+    firsts = materialize(firsts.select(*EVENT_FIELDS, "event_time", "file_path"))
     table = Table(files.sparkSession, target, by_day("event_day", "event_time"))
     with table.commit() as commit:
         commit.append(claim_new(commit, firsts, "event_id"))

@@ -11,7 +11,7 @@ from shoplake.functions.calendar import increments
 from shoplake.functions.measures import or_zero
 from shoplake.joblog import Figures, preview, report
 from shoplake.operators.events import SESSION_COUNTS, SESSION_INPUT, SESSION_KEY, count_sessions, first_arrivals
-from shoplake.scratch import scratch_path
+from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks.partitioning import by_day
 from shoplake.sinks.seen_ids import claim_new
 from shoplake.sinks.table import Table
@@ -53,7 +53,7 @@ def add_to_sessions(raw_events: DataFrame, table: Table, run: int) -> None:
     an event are rewritten.
     """
     with table.commit() as commit:
-        new, days = claim_new(commit, first_arrivals(raw_events, *SESSION_INPUT), "event_id"), ()
+        new, days = claim_new(commit, materialize(first_arrivals(raw_events, *SESSION_INPUT)), "event_id"), ()
         if commit.has() and not (days := commit.partitions_of(new.withColumnRenamed("event_time", "session_hour"))):
             return
         counts = count_sessions(new).drop("copies").withColumn("last_run", F.lit(run))

@@ -14,16 +14,23 @@ _ID = "seen_id"
 
 
 def claim_new(commit: Commit, rows: DataFrame, key: str) -> DataFrame:
-    """Note and return the rows whose ``key`` the table has not seen. ``rows`` holds each key once; null is a key."""
+    """Note and return the rows whose ``key`` the table has not seen. ``rows`` holds each key once; null is a key.
+
+    ``rows`` is read several times, mostly for its keys alone, so it should come from files.
+    """
     # A prefix sets ids apart from null. A null-safe join would do that too, but could not use the buckets.
-    new = materialize(rows.withColumn(_ID, F.coalesce(F.concat(F.lit("="), key), F.lit(""))))
+    new = rows.withColumn(_ID, F.coalesce(F.concat(F.lit("="), key), F.lit("")))
     if commit.has(SEEN_IDS):
-        new = materialize(not_among(new, commit.read(SEEN_IDS)))
+        new = not_among(new, commit.read(SEEN_IDS), search_now=True)
     by_id = Partitioning({"seen_day": "to_date(seen_at)"}, (_ID,), buckets=key_buckets(rows.sparkSession))
     commit.append(new.select(_ID, F.current_timestamp().alias("seen_at")), SEEN_IDS, by_id)
     return new.drop(_ID)
 
 
-def not_among(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored ids are scanned in place: a small batch is broadcast to them, a large one shuffled to their buckets."""
-    return batch.join(stored.join(batch, _ID, "left_semi"), _ID, "left_anti")
+def not_among(batch: DataFrame, stored: DataFrame, *, search_now: bool = False) -> DataFrame:
+    """Stored ids are scanned in place: a small batch is broadcast to them, a large one shuffled to their buckets.
+
+    ``search_now`` scans them once and keeps the ids found. If those are few, Spark drops them without moving the rows.
+    """
+    known = stored.join(batch, _ID, "left_semi").select(_ID)
+    return batch.join(materialize(known) if search_now else known, _ID, "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.defaults import REPLAY_CUTS
-from shoplake.operators.events import CLEAN_COLUMNS, first_arrivals, identified
+from shoplake.operators.events import CLEAN_COLUMNS, identified, stored_first_arrivals
 from shoplake.scratch import scratch_path
 from shoplake.sinks.partitioning import by_day
 from shoplake.sinks.seen_ids import claim_new
@@ -49,7 +49,7 @@ def start_deduplication(
     """
 
     def append_new(commit: Commit, batch: DataFrame) -> None:
-        firsts = first_arrivals(identified(batch), *CLEAN_COLUMNS).drop("copies")
+        firsts = stored_first_arrivals(identified(batch), *CLEAN_COLUMNS).drop("copies")
         commit.append(claim_new(commit, firsts, "event_id"))
 
     table = Table(raw_events.sparkSession, target, by_day("landing_day", "landed_at"))

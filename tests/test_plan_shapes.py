@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.baskets import _extend
 from shoplake.operators.hot_keys import PIECES, HotKeys
-from shoplake.operators.joins import lookup, salted_lookup
+from shoplake.operators.joins import lookup, salted_lookup, sift
 from shoplake.operators.timeline import Timeline
 from shoplake.plans.fact_orders import latest_orders, order_status_summary
 from shoplake.plans.sessions import session_rows
@@ -103,3 +103,11 @@ def test_a_lookup_in_a_freshly_grouped_table_spreads_a_hot_key(spark):
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         spark.conf.set(f"spark.sql.adaptive.{setting}", "100k")
     assert largest_task_share(lookup(skewed, skewed.groupBy("key").count(), "key")) < 0.2
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 20_000), (2**20, 1_010)])
+def test_a_sieve_catches_all_wanted_rows_however_full_it_is(spark, words, most):
+    wanted = spark.range(1_000).select(F.xxhash64("id"))
+    caught, passed = map(rows_of, sift(spark.range(20_000), F.xxhash64("id"), wanted, words))
+    assert sorted(caught + passed) == [(n,) for n in range(20_000)]
+    assert caught[:1_000] == [(n,) for n in range(1_000)] and len(caught) <= most

@@ -256,3 +256,17 @@ def test_all_tasks_read_a_replayed_batch_and_batches_keep_their_order(spark, tmp
     tasks, sizes, starts, ends = zip(*replayed_batches(spark.range(300_000), tmp_path, *figures))
     assert tasks == (4, 4, 4) and sum(sizes) == 300_000
     assert (*starts, 300_000) == (0, *ends)
+
+
+def test_deduplication_shuffles_an_event_without_copies_only_to_its_day(spark, tmp_path):
+    time = F.timestamp_seconds(F.col("id") + 1_772_323_200)
+    fields = dict.fromkeys(EVENT_FIELDS, F.col("id").cast("string")) | {"event_id": (F.col("id") % 990).cast("string")}
+    rows = spark.range(1_000).union(spark.range(5)).withColumns({**fields, "landed_at": time}).drop("id")
+    table = Table(spark, f"{tmp_path}/events")
+    plans, cuts = write_plans(table), [utc("2026-03-01 00:10:00")]
+    replay(lambda stream: events.start_deduplication(stream, table.path, CATCH_UP), (rows, "landed_at"), cuts=cuts)
+    assert_same_rows(table.read().select("event_id", "user_id"), [(str(n), str(n)) for n in range(990)])
+    appends = [plan for plan in plans if "landing_day" in plan]
+    assert len(appends) == 2
+    for plan in appends:
+        assert "event_timestamp" in plan and plan.count("Exchange hashpartitioning") == 1
