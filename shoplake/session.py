stream_purchase_order_match: reserve no disk for state

Symptom: The stream filled hundreds of MB of local disk with only a few thousand rows of state.
Evidence: On sf0.01 it was stopped at 0.32 GB of disk, over its 0.3 GB limit. RocksDB reserves log space for each of the 36 state stores.
Fix: Sessions turn that reservation off unless their owner sets it. This holds for all streams with state.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3581 -> 2547 s, shuffle 1.74 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.61 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7836 -> 4148 s, shuffle 10.15 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 14.94 -> 14.97 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3431 -> 2339 s, shuffle 1.71 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.52 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -23,6 +23,8 @@ _TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The stores of an executor share one memory budget, so that large batches do not fill a buffer in each of them.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Each store would reserve megabytes of local disk for its logs, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # A join of two streams then keeps one store per partition instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }

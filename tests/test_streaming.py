@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.defaults import utc
 from shoplake.layouts import EVENT_FIELDS, ORDERS, USERS
 from shoplake.plain_sql import plain_sql
+from shoplake.session import configure
 from shoplake.sinks.table import Table, scratch_table
 from shoplake.sources.event_files import read_events
 from shoplake.sources.raw_zone import RawZone
@@ -270,3 +271,10 @@ def test_deduplication_shuffles_an_event_without_copies_only_to_its_day(spark, t
     assert len(appends) == 2
     for plan in appends:
         assert "event_timestamp" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_state_stores_reserve_no_disk_unless_the_session_asks_for_it(spark):
+    reserve = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+    assert spark.conf.get(reserve, None) == "false"
+    spark.conf.set(reserve, True)
+    assert configure(spark).conf.get(reserve) == "true"
