stream_purchase_order_match: snapshot state in a catch-up

Symptom: After a backfill, a restart and the search for waiting purchases each did the join's state work over again.
Evidence: At 10 x sf0.1, reading 67 waiting purchases took 19 % of all JVM CPU, because the state was rebuilt from the change logs of every batch.
Fix: A catch-up saves the state itself instead of a log of its changes. Live streams keep the log and can go on from the same checkpoint.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3581 -> 2547 s, shuffle 1.74 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.61 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7836 -> 4148 s, shuffle 10.15 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 14.94 -> 14.97 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3431 -> 2339 s, shuffle 1.71 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.52 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,6 +1,7 @@
 """Spark session settings that the library relies on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give a session other settings until the block ends. A stream that starts in the block keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(app_name).config(

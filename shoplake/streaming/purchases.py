@@ -15,10 +15,18 @@ from shoplake.operators.events import identified, with_event_time
 from shoplake.operators.feed import typed
 from shoplake.operators.merging import unseen
 from shoplake.scratch import materialize, scratch_path
+from shoplake.session import overriding
 from shoplake.sinks.partitioning import by_day
 from shoplake.sinks.table import Commit, Table
 from shoplake.sources.raw_zone import RawZone
-from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, checkpoint_of, replay_in_order, stream_into
+from shoplake.streaming.runner import (
+    CATCH_UP,
+    EVERY_MINUTE,
+    checkpoint_of,
+    replay_in_order,
+    state_settings,
+    stream_into,
+)
 from shoplake.streaming.timeliness import distinct_on_time
 
 CHECKOUT_TIME = timedelta(minutes=10)
@@ -54,7 +62,8 @@ def start_matching(
         .select(*_PURCHASE, "order_id", "order_date")
     )
     table = Table(raw_events.sparkSession, target, by_day("event_day", "event_time"))
-    return [stream_into(table, matches, Commit.append, interval)]
+    with overriding(table.spark, state_settings(interval)):
+        return [stream_into(table, matches, Commit.append, interval)]
 
 
 def finish_matching(spark: SparkSession, target: str) -> None:

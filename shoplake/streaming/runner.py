@@ -38,6 +38,17 @@ def triggered(writer: DataStreamWriter, interval: timedelta | None) -> DataStrea
     return writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
 
 
+def state_settings(interval: timedelta | None) -> dict[str, str]:
+    """The settings to start a stream with state under: a catch-up saves the state itself, not a log of its changes.
+
+    Its long batches replace nearly all state, and whoever loads it next would have to repeat each of those changes.
+    Spark reads both forms, so a live stream can go on from the same checkpoint.
+    """
+    if interval is CATCH_UP:
+        return {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"}
+    return {}
+
+
 def checkpoint_of(table: Table) -> str:
     """A stream's checkpoint lies inside its table, so that the two are always kept, copied or dropped together."""
     return f"{table.path}/checkpoint"
