stream_purchase_order_match: write and open fewer files

Symptom: Much of the CPU went into writing tiny files and opening them again.
Evidence: A stream with state ignores the table's rebalance hint, so each join task wrote a file per day. At 10 x sf0.1, scanning the 53,177 result rows took 552 tasks, and finishing scanned them all for 67 waiting purchases.
Fix: A batch is written with adaptive execution, which gathers each day and still splits a large one. Finishing opens only the days of the waiting purchases.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3581 -> 2547 s, shuffle 1.74 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.61 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7836 -> 4148 s, shuffle 10.15 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 14.94 -> 14.97 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3431 -> 2339 s, shuffle 1.71 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.52 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -63,7 +63,17 @@ def start_matching(
     )
     table = Table(raw_events.sparkSession, target, by_day("event_day", "event_time"))
     with overriding(table.spark, state_settings(interval)):
-        return [stream_into(table, matches, Commit.append, interval)]
+        return [stream_into(table, matches, _append_gathered, interval)]
+
+
+def _append_gathered(commit: Commit, matches: DataFrame) -> None:
+    """A stream with state runs without adaptive execution, and Spark then ignores the table's hint to gather each day.
+
+    Every task of the join would write a file for every day. The join is planned by now, so only the write adapts.
+    """
+    adaptive = "spark.sql.adaptive.enabled"
+    with overriding(matches.sparkSession, {adaptive: commit.table.spark.conf.get(adaptive)}):
+        commit.append(matches)
 
 
 def finish_matching(spark: SparkSession, target: str) -> None:
@@ -73,7 +83,8 @@ def finish_matching(spark: SparkSession, target: str) -> None:
     with table.commit() as commit:
         waiting = materialize(state.select(*(F.col("value")[name].alias(name) for name in _PURCHASE)))
         no_order = {"order_id": F.lit(None).cast("string"), "order_date": F.lit(None).cast("timestamp")}
-        commit.append(unseen(waiting, commit.read(), _PURCHASE).withColumns(no_order))
+        appended = commit.read(partitions=commit.partitions_of(waiting))
+        commit.append(unseen(waiting, appended, _PURCHASE).withColumns(no_order))
 
 
 def stream_purchase_order_match(spark: SparkSession, raw_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:

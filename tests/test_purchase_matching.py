@@ -12,7 +12,7 @@ from shoplake.sinks.table import Table
 from shoplake.sources.raw_zone import SCHEMAS
 from shoplake.streaming.purchases import finish_matching, start_matching
 from shoplake.streaming.runner import CATCH_UP, await_all, checkpoint_of
-from tests.support import assert_same_rows, write_raw_zone
+from tests.support import assert_same_rows, data_files, spoil, write_raw_zone
 
 
 def purchase(event_id: str | None, user_id: str | None, time: str) -> tuple:
@@ -53,3 +53,19 @@ def test_a_catch_up_leaves_no_log_to_repeat_and_a_live_stream_goes_on_from_it(sp
     assert ".changelog" in saved_as()
     finish_matching(spark, table.path)
     assert_same_rows(table.read().select("event_id", "order_id"), [("e1", "o1"), ("e1", None), ("e2", None)])
+
+
+def test_a_batch_writes_one_file_per_day_and_finishing_opens_only_the_days_that_wait(spark, tmp_path):
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    table, first, last = Table(spark, f"{tmp_path}/matches"), "2026-03-01T10:00:00", "2026-03-05T10:00:00"
+    bought = [purchase(f"e{number}", f"u{number}", first) for number in range(30)]
+    placed = [order(f"o{number}", f"u{number}", first) for number in range(30)]
+    bought += [purchase("matched", "u1", last), purchase("waiting", "u2", last)]
+    write_raw_zone(tmp_path / "raw/1", click_events=bought, orders_cdc=[*placed, order("last", "u1", last)])
+    await_all(start_matching(*streams(spark, tmp_path / "raw"), table.path, CATCH_UP))
+    assert table.read().count() == 31 and len(data_files(table, "2026-03-01")) == 1
+
+    spoil(data_files(table, "2026-03-01"))
+    finish_matching(spark, table.path)
+    last_day = table.read(where="event_day = '2026-03-05'").select("event_id", "order_id")
+    assert_same_rows(last_day, [("matched", "last"), ("waiting", None)])
