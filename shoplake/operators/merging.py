stream_sessions: read the counts of new days once

Symptom: Each batch of counts was read three times and all its keys were joined, even for days that the table did not have yet.
Evidence: At 10 x sf0.1, a batch of 34,452 counts was scanned to find its days, to join its keys and to write it, although only its first days could meet stored rows.
Fix: The session and funnel merges stage rows beyond the table's last partition apart, without a sort. The search and the join skip those files.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2068 -> 2424 s, shuffle 5.13 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.61 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10151 -> 6168 s, shuffle 30.06 -> 29.16 GB, spill 0.00 -> 0.00 GB, read 22.71 -> 21.86 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2604 -> 2546 s, shuffle 5.16 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.68 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -15,12 +15,20 @@ def without_deleted(changes: DataFrame) -> DataFrame:
     return changes.filter(~F.col(DELETED)).drop(DELETED)
 
 
-def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str], *, broadcast: bool = True) -> DataFrame:
+def apply_changes(
+    table: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    *,
+    broadcast: bool = True,
+    replacing: DataFrame | None = None,
+) -> DataFrame:
     """The table after ``changes``, which hold each key at most once, have replaced, added or removed its rows.
 
-    Without ``broadcast`` the changed keys stay on the executors, even if they are few.
+    Without ``broadcast`` the changed keys stay on the executors, even if they are few. If only some of the changes can
+    have a key of the table, pass those as ``replacing``, and the others take no part in the join.
     """
-    changed = changes.select(*keys)
+    changed = (changes if replacing is None else replacing).select(*keys)
     kept = join_null_safe(table, changed if broadcast else changed.hint("merge"), keys, "left_anti")
     return kept.unionByName(without_deleted(changes).select(*table.columns))
 

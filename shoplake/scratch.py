@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.session import is_local
+from shoplake.session import is_local, overriding
 from shoplake.storage import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -43,12 +43,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, apart_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from a Parquet copy in scratch space.
 
-    This cuts the lineage like a checkpoint, but later scans can prune columns and joins know the true size.
+    This cuts the lineage like a checkpoint, but later scans can prune columns and joins know the true size. If
+    ``apart_by`` names a boolean column, a filter on that column does not read the other rows.
     """
-    return _stored(rows)[0]
+    return _stored(rows, apart_by)[0]
 
 
 def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
@@ -61,8 +62,13 @@ def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Call
     return rows
 
 
-def _stored(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+def _stored(rows: DataFrame, apart_by: str | None = None) -> tuple[DataFrame, TemporaryFolder]:
     folder = _new_folder(rows.sparkSession, "stage")
     path = f"{folder.path}/stage"
-    rows.write.parquet(path)
+    if apart_by:
+        # Below this limit a task writes its two files side by side, and need not sort its rows.
+        with overriding(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            rows.write.partitionBy(apart_by).parquet(path)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), folder

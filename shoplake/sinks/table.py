@@ -205,13 +205,20 @@ class Commit:
             writes.setdefault(name, []).append(write)
 
     def merge(
-        self, changes: DataFrame, part: str = ROWS, *, within: Collection[str] | None = None, broadcast: bool = True
+        self,
+        changes: DataFrame,
+        part: str = ROWS,
+        *,
+        within: Collection[str] | None = None,
+        broadcast: bool = True,
+        advancing: bool = False,
     ) -> None:
         """Insert or update rows by key, or remove them where ``changes`` has a true ``DELETED`` column.
 
         ``changes`` holds each key at most once. Only the partitions with a changed key are rewritten. A caller who
         knows in which partitions the stored rows of those keys lie passes them as ``within``, and spares the search.
         If those partitions are hardly larger than ``changes``, a ``broadcast`` of the keys saves nothing; turn it off.
+        Changes are ``advancing`` if many lie beyond the last stored partition. Those are then read once and not joined.
         """
         changes = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
         if not self.has(part):
@@ -221,12 +228,16 @@ class Commit:
         if not (keys := partitioning.keys):
             raise ValueError(f"Table {self.table.path} has no keys to merge by.")
         self._conformed(without_deleted(changes), part)
-        changes = materialize(changes)
+        if advancing and partitioning.follows_keys:
+            changes, replacing = self._staged_apart(changes, part)
+        else:
+            changes = replacing = materialize(changes)
         if within is None:
-            located = changes if partitioning.follows_keys else matching(self.read(part), changes, keys)
+            located = replacing if partitioning.follows_keys else matching(self.read(part), changes, keys)
             within = self.partitions_of(located, part)
-        if within or not partitioning.follows_keys:
-            merged = apply_changes(self.read(part, partitions=within), changes, keys, broadcast=broadcast)
+        if within or not partitioning.follows_keys or (advancing and not changes.isEmpty()):
+            stored = self.read(part, partitions=within)
+            merged = apply_changes(stored, changes, keys, broadcast=broadcast, replacing=replacing)
             self.replace(merged, part, partitions=within)
 
     def delete(self, doomed: DataFrame, part: str = ROWS) -> int:
@@ -247,6 +258,15 @@ class Commit:
                 rows = rows if stored.partitioning.columns else rows.hint("rebalance")
                 self.replace(rows, part, partitions=scattered)
 
+    def _staged_apart(self, changes: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
+        """From scratch space: all ``changes``, and those whose partition is not beyond the last stored one by name."""
+        stored, flag = self.current.parts[part], "_may_replace"
+        columns = stored.partitioning.columns
+        may_replace = F.expr(folder_sql(columns)) <= max(stored.writes, default="")
+        marked = stored.partitioning.add_to(changes).withColumn(flag, may_replace).drop(*columns)
+        staged = materialize(marked, apart_by=flag)
+        return staged.drop(flag), staged.filter(flag).drop(flag)
+
     def _conformed(self, rows: DataFrame, part: str) -> DataFrame:
         schema = self.current.parts[part].schema
         if odd := set(schema.names) ^ set(rows.columns):

@@ -31,7 +31,7 @@ def _countable(raw_events: DataFrame) -> DataFrame:
 
 def _merge_counts(commit: Commit, counts: DataFrame) -> None:
     """Every row of the table comes in some batch, so broadcasts would in the end collect all its keys in one place."""
-    commit.merge(counts, broadcast=False)
+    commit.merge(counts, broadcast=False, advancing=True)
 
 
 def start_sessions(

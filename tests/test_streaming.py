@@ -1,5 +1,6 @@
 """Streams give the same tables however they are cut into batches, stopped or made to repeat a batch."""
 
+import re
 from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
@@ -249,6 +250,19 @@ def test_counts_are_merged_without_broadcasting_their_keys(spark, zones, tmp_pat
         assert "LeftAnti" in plans and "Broadcast" not in plans
 
 
+def test_the_counts_of_new_days_are_read_once_and_not_joined(spark, zones, tmp_path):
+    def start(stream: DataFrame) -> list[StreamingQuery]:
+        return windows.start_sessions(stream, table.path, f"{tmp_path}/aside", CATCH_UP, hourly=False)
+
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    raw, table = RawZone(spark, zones["awkward"]), Table(spark, f"{tmp_path}/sessions")
+    plans = write_plans(table)
+    replay(start, (raw.events(), "landed_at"), cuts=CUTS[:1])
+    assert_same_rows(table.read(), result_of(windows.stream_sessions, raw))
+    keys, counts = re.findall(r"FileScan parquet \S*_may_replace.*PartitionFilters: \[(.*?)\]", plans[-1])
+    assert "_may_replace" in keys and not counts
+
+
 def test_all_tasks_read_a_replayed_batch_and_batches_keep_their_order(spark, tmp_path):
     spark.conf.set("spark.sql.shuffle.partitions", 4)
     spark.conf.set("spark.sql.files.minPartitionNum", 4)

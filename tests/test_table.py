@@ -68,6 +68,23 @@ def test_a_merge_moves_and_removes_rows_and_leaves_other_days_alone(spark, tmp_p
     assert not data_files(table, "2026-03-02")
 
 
+def test_advancing_changes_reach_earlier_later_and_null_days(spark, tmp_path):
+    def merged(*rows: tuple) -> list[tuple]:
+        with table.commit() as commit:
+            commit.merge(frame(spark, *rows).withColumn(DELETED, F.col("value") == 0), advancing=True)
+        return content(table.read())
+
+    table = Table(spark, tmp_path, by_day("day", "time", ["key", "time"]))
+    assert merged() == []
+    assert merged(("a", 2, 1), (None, 2, 1)) == [(None, 2, 1), ("a", 2, 1)]
+    kept = [(None, 2, 2), ("a", 1, 2), ("a", 3, 2)]
+    assert merged(*kept, ("a", 2, 0), ("unknown", 4, 0)) == kept
+    commits = table.current().commits
+    assert merged() == kept and table.current().commits == commits
+    for value in (3, 4):
+        assert merged(("b", None, value)) == [*kept, ("b", None, value)]
+
+
 def test_a_delete_counts_its_rows_and_leaves_other_days_alone(spark, tmp_path):
     table = small_table(spark, tmp_path).append(frame(spark, ("a", 2, 21)))
     untouched = data_files(table, "2026-03-03")
