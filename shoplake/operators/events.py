catalog_publish_job: shuffle only events that may repeat

Symptom: The job shuffled 650 MB for 0.07 GB of input.
Evidence: At 10 x sf0.1, whole events took 272 MB to be grouped by id, though few have a copy. That scattered the sessions, so counting them took another 130 MB.
Fix: A refresh counts hashes of the ids first and compares only the events that a sieve of bounded size catches. The others are counted in the task that reads them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 742 -> 861 s, shuffle 6.60 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 3.01 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 2605 -> 2321 s, shuffle 42.11 -> 20.67 GB, spill 0.00 -> 0.00 GB, read 10.28 -> 17.62 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 608 MB; with hot keys, at 1 GB of input CPU 861 -> 810 s, shuffle 6.45 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.99 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -44,16 +44,27 @@ def first_arrivals(raw_events: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def stored_first_arrivals(raw_events: DataFrame, *columns: str) -> DataFrame:
-    """The rows of :func:`first_arrivals`, from scratch space and so cheap to read again.
+def sifted_first_arrivals(events: DataFrame, *columns: str) -> DataFrame:
+    """The rows of :func:`first_arrivals`, for events that are cheap to scan again.
 
     Most events come once. Hashes of the ids are counted first, and only events that may have a copy are shuffled.
     """
-    events, hashed = materialize(raw_events), F.xxhash64("event_id")
+    doubtful, single = _sift_copies(events, *columns)
+    return first_arrivals(doubtful, *columns).unionByName(single)
+
+
+def stored_first_arrivals(raw_events: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`sifted_first_arrivals`, but the events are read once, and the result is cheap to read again."""
+    doubtful, single = _sift_copies(materialize(raw_events), *columns)
+    return materialize(first_arrivals(doubtful, *columns)).unionByName(single)
+
+
+def _sift_copies(events: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The raw events that may have a copy, and all others as first arrivals."""
+    hashed = F.xxhash64("event_id")
     repeated = events.groupBy(hashed).count().filter(F.col("count") > 1).drop("count")
     doubtful, single = sift(events, hashed, repeated)
-    firsts = materialize(first_arrivals(doubtful, *columns))
-    return firsts.unionByName(with_event_time(single).select("event_id", *columns, F.lit(1).alias("copies")))
+    return doubtful, with_event_time(single).select("event_id", *columns, F.lit(1).alias("copies"))
 
 
 def identified(raw_events: DataFrame) -> DataFrame:

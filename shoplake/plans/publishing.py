@@ -47,7 +47,7 @@ def refresh(raw: RawZone, names: CuratedTables, run_time: datetime, until: datet
         users, orders = (feed.filter(arrived_before(until)) for feed in (users, orders))
         events = events.filter(F.col("landed_at") < until)
     update_dimension(users, dimension_table(spark, names.users), run_time)
-    rebuild_sessions(events, sessions_table(spark, names.sessions))
+    rebuild_sessions(events, sessions_table(spark, names.sessions), landed=True)
     rebuild_fact_orders(orders, Table(spark, names.users), fact_table(spark, names.fact))
 
     counts, row_count = [], F.count("*").alias("row_count")

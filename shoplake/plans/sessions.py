@@ -10,7 +10,14 @@ from shoplake.defaults import MONTH_ENDS
 from shoplake.functions.calendar import increments
 from shoplake.functions.measures import or_zero
 from shoplake.joblog import Figures, preview, report
-from shoplake.operators.events import SESSION_COUNTS, SESSION_INPUT, SESSION_KEY, count_sessions, first_arrivals
+from shoplake.operators.events import (
+    SESSION_COUNTS,
+    SESSION_INPUT,
+    SESSION_KEY,
+    count_sessions,
+    first_arrivals,
+    sifted_first_arrivals,
+)
 from shoplake.scratch import materialize, scratch_path
 from shoplake.sinks.partitioning import by_day
 from shoplake.sinks.seen_ids import claim_new
@@ -28,9 +35,13 @@ def run_sessions_job(spark: SparkSession, events_folder: str, target: str) -> Fi
     return rebuild_sessions(read_events(spark, events_folder), sessions_table(spark, target))
 
 
-def rebuild_sessions(raw_events: DataFrame, table: Table) -> Figures:
-    """Replace the table by the counts of all events. The events are read once, for the table and the report alike."""
-    figures = Observation()
+def rebuild_sessions(raw_events: DataFrame, table: Table, *, landed: bool = False) -> Figures:
+    """Replace the table by the counts of all events. The events are read once, for the table and the report alike.
+
+    Events ``landed`` as Parquet cost less to scan again than to shuffle. Those without a copy are then counted in the
+    task that reads them, where the events of a session still lie together.
+    """
+    figures, deduplicate = Observation(), sifted_first_arrivals if landed else first_arrivals
 
     def take_figures(sessions: DataFrame) -> DataFrame:
         return sessions.observe(
@@ -41,7 +52,7 @@ def rebuild_sessions(raw_events: DataFrame, table: Table) -> Figures:
         ).drop("copies")
 
     with table.commit() as commit:
-        commit.replace(count_sessions(first_arrivals(raw_events, *SESSION_INPUT)), last_step=take_figures)
+        commit.replace(count_sessions(deduplicate(raw_events, *SESSION_INPUT)), last_step=take_figures)
     preview("sessions", "session", table.read, 10)
     return report("sessions", **figures.get)
 
