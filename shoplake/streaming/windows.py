stream_sessions: restart without redoing state changes

Symptom: After a backfill, a restart applied every earlier change of the stream's state again before it counted anything.
Evidence: At 10 x sf0.1, the state stages of the first batch after the restart took 20 % of all JVM CPU, four times those of the next batch.
Fix: A catch-up of the session stream saves the state itself instead of a log of its changes. Live streams keep the log.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2068 -> 2424 s, shuffle 5.13 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.61 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10151 -> 6168 s, shuffle 30.06 -> 29.16 GB, spill 0.00 -> 0.00 GB, read 22.71 -> 21.86 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2604 -> 2546 s, shuffle 5.16 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.68 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -18,10 +18,11 @@ from shoplake.layouts import EVENT_FIELDS
 from shoplake.operators.events import SESSION_COUNTS, SESSION_KEY, identified, with_event_time
 from shoplake.plans.sessions import sessions_table
 from shoplake.scratch import scratch_path
+from shoplake.session import overriding
 from shoplake.sinks.partitioning import by_day
 from shoplake.sinks.table import Commit, Table
 from shoplake.sources.raw_zone import RawZone
-from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay_in_order, stream_into
+from shoplake.streaming.runner import CATCH_UP, EVERY_MINUTE, replay_in_order, state_settings, stream_into
 from shoplake.streaming.timeliness import distinct_on_time, is_on_time
 
 
@@ -48,10 +49,11 @@ def start_sessions(
     )
     countable = F.col("event_id").isNotNull() & is_on_time("event_time", "landed_at")
     set_aside = with_event_time(raw_events).filter(~countable).drop("event_time")
-    return [
-        stream_into(sessions_table(spark, target, hourly=hourly), counts, _merge_counts, interval, "update"),
-        stream_into(Table(spark, aside, by_day("landing_day", "landed_at")), set_aside, Commit.append, interval),
-    ]
+    with overriding(spark, state_settings(interval)):
+        return [
+            stream_into(sessions_table(spark, target, hourly=hourly), counts, _merge_counts, interval, "update"),
+            stream_into(Table(spark, aside, by_day("landing_day", "landed_at")), set_aside, Commit.append, interval),
+        ]
 
 
 def start_funnel(

@@ -263,6 +263,17 @@ def test_the_counts_of_new_days_are_read_once_and_not_joined(spark, zones, tmp_p
     assert "_may_replace" in keys and not counts
 
 
+def test_a_catch_up_of_sessions_leaves_no_state_changes_for_a_restart_to_repeat(spark, zones, tmp_path):
+    def start(stream: DataFrame) -> list[StreamingQuery]:
+        return windows.start_sessions(stream, f"{tmp_path}/sessions", f"{tmp_path}/aside", CATCH_UP, hourly=False)
+
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    settings = spark.conf.getAll
+    replay(start, (RawZone(spark, zones["awkward"]).events(), "landed_at"), cuts=[])
+    assert any(tmp_path.rglob("*.zip")) and not any(tmp_path.rglob("*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 def test_all_tasks_read_a_replayed_batch_and_batches_keep_their_order(spark, tmp_path):
     spark.conf.set("spark.sql.shuffle.partitions", 4)
     spark.conf.set("spark.sql.files.minPartitionNum", 4)
